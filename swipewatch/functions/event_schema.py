@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import parse_utc
-from swipewatch.functions.strict_json import as_number, as_string, member
+from swipewatch.functions.strict_json import as_number, as_string, has_member, member
 
 # Reason codes as they appear in the reject topic: the three validation stages and the gate.
 BAD_JSON = "json_invalido"
@@ -100,10 +100,7 @@ def violations(parsed: Column, payload: Column) -> Column:
         fields = {"member_name": name, "broken_rule": rule, "message": message}
         return F.when(broken, F.struct(*(F.lit(text).alias(key) for key, text in fields.items())))
 
-    present = {
-        name: member(parsed, name).isNotNull() | F.array_contains(F.json_object_keys(payload), name)
-        for name in MEMBERS
-    }
+    present = {name: has_member(parsed, payload, name) for name in MEMBERS}
     entries = [entry(~present[name], name, "required", f"[]: {name} is required") for name in MEMBERS]
     entries += [
         entry(check.broken & present[name], name, check.rule, f"['{name}']: {check.message}")
@@ -113,6 +110,13 @@ def violations(parsed: Column, payload: Column) -> Column:
     return F.array_compact(F.array(*entries))
 
 
+def may_have_extras(payload: Column) -> Column:
+    """A quick test that a valid event has more quotes than the schema's names and string values need."""
+    quotes = F.octet_length(payload) - F.octet_length(F.replace(payload, F.lit('"')))
+    return quotes > 2 * (2 * len(MEMBERS) - 1)
+
+
 def extra_names(payload: Column) -> Column:
-    """The distinct top-level member names that the schema does not know, ascending."""
-    return F.sort_array(F.array_except(F.json_object_keys(payload), F.lit(list(MEMBERS))))
+    """The distinct top-level member names of a valid event that the schema does not know, ascending."""
+    unknown = F.sort_array(F.array_except(F.json_object_keys(payload), F.lit(list(MEMBERS))))
+    return F.when(may_have_extras(payload), unknown).otherwise(F.array())

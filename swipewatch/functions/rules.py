@@ -1,5 +1,7 @@
 """The four threshold rules, as expressions over a window's statistics."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,22 +17,36 @@ MULTI_MERCHANT = "MULTI_MERCHANT"
 METRICS = ("transaction_count", "amount_sum", "country_count", "merchant_count")
 
 
-def rule_tests(thresholds: Thresholds = Thresholds()) -> dict[str, Column]:
-    """For each alert type, whether a row of window statistics meets it."""
-    return {
-        HIGH_FREQUENCY: F.col("transaction_count") >= thresholds.min_payments,
-        HIGH_AMOUNT: F.col("amount_sum") > thresholds.amount_above,
-        MULTI_COUNTRY: F.col("country_count") >= thresholds.min_countries,
-        MULTI_MERCHANT: F.col("merchant_count") >= thresholds.min_merchants,
-    }
+class Rule(NamedTuple):
+    """A lower limit on one window statistic."""
+
+    alert_type: str
+    metric: str
+    threshold: int
+    is_inclusive: bool = True
+
+    def is_met(self) -> Column:
+        """Whether a row of window statistics meets the rule."""
+        value = F.col(self.metric)
+        return value >= self.threshold if self.is_inclusive else value > self.threshold
+
+
+def builtin_rules(thresholds: Thresholds = Thresholds()) -> list[Rule]:
+    """The detector's four rules."""
+    return [
+        Rule(HIGH_FREQUENCY, "transaction_count", thresholds.min_payments),
+        Rule(HIGH_AMOUNT, "amount_sum", thresholds.amount_above, is_inclusive=False),
+        Rule(MULTI_COUNTRY, "country_count", thresholds.min_countries),
+        Rule(MULTI_MERCHANT, "merchant_count", thresholds.min_merchants),
+    ]
 
 
 def rules_met(thresholds: Thresholds = Thresholds()) -> Column:
     """The alert types that a row of window statistics meets, ascending."""
-    tests = rule_tests(thresholds)
-    return F.array_compact(F.array(*(F.when(tests[name], name) for name in sorted(tests))))
+    rules = sorted(builtin_rules(thresholds))
+    return F.concat(*(F.array_repeat(F.lit(rule.alert_type), rule.is_met().cast("int")) for rule in rules))
 
 
 def is_alerting(thresholds: Thresholds = Thresholds()) -> Column:
     """Whether a row of window statistics meets at least one rule."""
-    return F.greatest(*rule_tests(thresholds).values())
+    return F.greatest(*(rule.is_met() for rule in builtin_rules(thresholds)))

@@ -77,6 +77,11 @@ def member(parsed: Column, name: str) -> Column:
     return parsed[_TAG + name]
 
 
+def has_member(parsed: Column, text: Column, name: str) -> Column:
+    """Whether the object has a member, even if that is JSON null."""
+    return member(parsed, name).isNotNull() | F.array_contains(F.json_object_keys(text), name)
+
+
 def member_types(text: Column) -> Column:
     """The (name, json_type) of each distinct top-level member of a JSON object."""
     found = _single_value(text, "map<string, string>", lambda last: last["end"].isNotNull())

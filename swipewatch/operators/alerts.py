@@ -1,18 +1,14 @@
-"""From window statistics to alerts, by the four built-in rules or by a table of rule settings."""
+"""From window statistics to alerts, by the four built-in rules."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import DAY, iso_text
+from swipewatch.functions.clock import iso_text
 from swipewatch.functions.rules import METRICS, is_alerting, rules_met
-from swipewatch.operators.windows import STATISTICS, WINDOW, assign_windows
+from swipewatch.operators.windows import STATISTICS, WINDOW
 from swipewatch.settings import Thresholds
 
 ALERT_COLUMNS = ("alert_id", *WINDOW, "alert_type", *STATISTICS)
-MAX_RULE_WINDOW_SECONDS = 7 * DAY
-MAX_RULES = 10_000
 
 
 def raise_alerts(stats: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -44,56 +40,3 @@ def first_crossings(steps: DataFrame, thresholds: Thresholds = Thresholds()) ->
     newly_met = F.when(F.col("transaction_count") > 0, F.array_except("_met", rules_met(thresholds)))
     crossed = before.withColumn("alert_type", F.explode(newly_met.otherwise(F.col("_met"))))
     return crossed.withColumns({name: F.col("_after")[name] for name in METRICS}).drop("_met", "_after")
-
-
-@dataclass(frozen=True)
-class RuleBook:
-    """The usable rules of a settings table at one moment, as JSON text that travels with the plan."""
-
-    text: str
-
-    _LAYOUT = (
-        "array<struct<rule_id: long, alert_type: string, metric: string,"
-        " window_seconds: long, threshold: long, is_inclusive: boolean, is_enabled: boolean>>"
-    )
-
-    @classmethod
-    def load(cls, settings: DataFrame) -> "RuleBook":
-        """Read hand-edited settings, skipping rules with a missing or senseless value."""
-        usable = settings.where(
-            F.col("metric").isin(*METRICS)
-            & F.col("threshold").isNotNull()
-            & F.col("window_seconds").between(1, MAX_RULE_WINDOW_SECONDS)
-        ).fillna(False, ["is_inclusive", "is_enabled"])
-        rules = usable.select(F.to_json(F.struct("*"))).take(MAX_RULES + 1)
-        if len(rules) > MAX_RULES:
-            raise ValueError(f"the settings table holds more than {MAX_RULES} usable rules")
-        return cls(f"[{','.join(sorted(rule for (rule,) in rules))}]")
-
-    def assign_windows(self, payments: DataFrame, include_disabled: bool = False) -> DataFrame:
-        """Repeat each payment once per window length in use; rules of one length share a window."""
-        rules = self._rules if include_disabled else self._enabled
-        lengths = payments.withColumn("_length", F.explode(F.array_distinct(rules["window_seconds"])))
-        return assign_windows(lengths, F.col("_length")).drop("_length")
-
-    def evaluate(self, stats: DataFrame) -> DataFrame:
-        """One row for each enabled rule and window of its length in which it fires."""
-        length = F.unix_seconds("window_end") - F.unix_seconds("window_start")
-        metrics = F.map_from_arrays(F.lit(list(METRICS)), F.array(*METRICS))
-
-        def fires(rule: Column) -> Column:
-            value, threshold = F.col("_metrics")[rule["metric"]], rule["threshold"]
-            reached = (value > threshold) | (rule["is_inclusive"] & (value == threshold))
-            return (rule["window_seconds"] == length) & reached
-
-        fired = stats.withColumn("_metrics", metrics).withColumn("_rule", F.explode(F.filter(self._enabled, fires)))
-        value = F.col("_metrics")[F.col("_rule.metric")].alias("metric_value")
-        return fired.select("_rule.rule_id", *WINDOW, "_rule.alert_type", value, "_rule.threshold")
-
-    @property
-    def _rules(self) -> Column:
-        return F.from_json(F.lit(self.text), self._LAYOUT)
-
-    @property
-    def _enabled(self) -> Column:
-        return F.filter(self._rules, lambda rule: rule["is_enabled"])

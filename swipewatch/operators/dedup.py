@@ -37,15 +37,26 @@ def flag_duplicates(
         seen: `seen_events` of the payments that came before these, if there were any.
         order: The columns that give the sequence in which payments arrive.
     """
-    split = KeySplit.plan(payments, ["event_id"], order)
     rows = payments.withColumns(clock_columns(limits, limits.dedup_horizon_seconds))
     if seen is not None:
         rows = with_seeds(rows, seen.select("event_id", F.unix_micros("expires_at").alias(EXPIRY)))
+    return _flagged(rows, KeySplit.plan(payments, ["event_id"], order)).select(*payments.columns, "is_duplicate")
+
+
+def flag_under_horizons(payments: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """Each payment once per `horizon_seconds`, with `is_duplicate` and whether it `is_first` of its id."""
+    trials = payments.withColumn("horizon_seconds", F.explode(F.lit(list(horizons))))
+    rows = trials.withColumns(clock_columns(Limits(), F.col("horizon_seconds").cast("long")))
+    flagged = _flagged(rows, KeySplit.plan(trials, ["event_id", "horizon_seconds"], ARRIVAL))
+    return flagged.select(*trials.columns, "is_duplicate", (F.col("_horizon") == folds.LONG_AGO).alias("is_first"))
+
+
+def _flagged(rows: DataFrame, split: KeySplit) -> DataFrame:
     rows = split.numbered(rows)
     if split.cuts is not None:
         rows = with_seeds(rows, _segment_entries(rows, split))
     followed = without_seeds(_with_horizons(split.in_order(rows), split.lane))
-    return followed.select(*payments.columns, (F.col(NOW) < F.col("_horizon")).alias("is_duplicate"))
+    return followed.withColumn("is_duplicate", F.col(NOW) < F.col("_horizon"))
 
 
 def _with_horizons(ordered: DataFrame, lane: Sequence[str]) -> DataFrame:
@@ -64,9 +75,9 @@ def _segment_entries(rows: DataFrame, split: KeySplit) -> DataFrame:
     hot = rows.where(split.is_hot).select(*split.lane, *split.order, NOW, EXPIRY)
     ranked = hot.withColumns({"_second": second, "_spent": F.col(EXPIRY) <= F.col(NOW)})
     deciding = first_per_key(ranked, [*split.lane, "_second"], ["_spent", *split.order])
-    ordered = deciding.repartition("event_id").sortWithinPartitions(*split.lane, *split.order)
-    entries = _with_horizons(ordered, ["event_id"]).groupBy(*split.lane).agg(F.min_by("_horizon", position).alias(EXPIRY))
-    return entries.where(F.col(EXPIRY) != folds.LONG_AGO)
+    ordered = deciding.repartition(*split.keys).sortWithinPartitions(*split.lane, *split.order)
+    segments = _with_horizons(ordered, split.keys).groupBy(*split.lane)
+    return segments.agg(F.min_by("_horizon", position).alias(EXPIRY)).where(F.col(EXPIRY) != folds.LONG_AGO)
 
 
 def seen_events(flagged: DataFrame, limits: Limits = Limits(), earlier: DataFrame | None = None) -> DataFrame:

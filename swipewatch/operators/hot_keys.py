@@ -33,13 +33,13 @@ class Running:
     Attributes:
         local: The aggregate for a row, over the ordered window of its own segment.
         summary: The aggregate of a whole segment, given the rows' position column.
-        carry: The aggregate over the summaries of all earlier segments.
-        merge: Joins the local result with the carry, which is null in a key's first segment.
+        carry: What a segment takes over from the others, given their summaries in order.
+        merge: Joins the local result with the carry, which is null if there is nothing to take over.
     """
 
     local: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
-    carry: Callable[[Column], Column]
+    carry: Callable[[Column, WindowSpec], Column]
     merge: Callable[[Column, Column], Column]
 
 
@@ -56,7 +56,7 @@ def running_sum(value: Column | str) -> Running:
     return Running(
         local=lambda window: F.sum(value).over(_so_far(window)),
         summary=lambda _: F.sum(value),
-        carry=F.sum,
+        carry=lambda sums, window: F.sum(sums).over(_before(window)),
         merge=lambda local, carry: local + F.coalesce(carry, F.lit(0)),
     )
 
@@ -78,7 +78,7 @@ def running_union(values: Column | str) -> Running:
     return Running(
         local=lambda window: distinct(F.flatten(F.collect_set(values).over(_so_far(window)))),
         summary=lambda _: union(values),
-        carry=F.collect_set,
+        carry=lambda unions, window: F.collect_set(unions).over(_before(window)),
         merge=lambda local, carry: F.coalesce(distinct(F.concat(local, F.flatten(carry))), local),
     )
 
@@ -88,7 +88,7 @@ def earlier_max(value: Column | str) -> Running:
     return Running(
         local=lambda window: F.max(value).over(_before(window)),
         summary=lambda _: F.max(value),
-        carry=F.max,
+        carry=lambda maxima, window: F.max(maxima).over(_before(window)),
         merge=F.greatest,
     )
 
@@ -98,11 +98,31 @@ def previous(value: Column | str) -> Running:
     return Running(
         local=lambda window: F.lag(value).over(window),
         summary=lambda position: F.max_by(value, position),
-        carry=F.last,
+        carry=lambda lasts, window: F.lag(lasts).over(window),
         merge=F.coalesce,
     )
 
 
+def following(value: Column | str) -> Running:
+    """A non-null value of the row just after; null on the key's last row."""
+    return Running(
+        local=lambda window: F.lead(value).over(window),
+        summary=lambda position: F.min_by(value, position),
+        carry=lambda firsts, window: F.lead(firsts).over(window),
+        merge=F.coalesce,
+    )
+
+
+def opening(value: Column | str) -> Running:
+    """A non-null value of the key's first row."""
+    return Running(
+        local=lambda window: F.first(value).over(_so_far(window)),
+        summary=lambda position: F.min_by(value, position),
+        carry=lambda firsts, window: F.first(firsts).over(_before(window)),
+        merge=lambda local, carry: F.coalesce(carry, local),
+    )
+
+
 @dataclass(frozen=True, eq=False)
 class KeySplit:
     """Where the hot keys of some rows are cut. Build one with `KeySplit.plan`."""
@@ -167,12 +187,12 @@ class KeySplit:
 
         numbered = self.numbered(rows)
         carried = {f"_carry_{name}": each for name, each in aggregates.items()}
-        earlier = _before(Window.partitionBy(*self.keys).orderBy(SEGMENT))
+        segments = Window.partitionBy(*self.keys).orderBy(SEGMENT)
         carries = (
             numbered.where(self.is_hot)
             .groupBy(*self.lane)
             .agg(*(each.summary(F.struct(*self.order)).alias(name) for name, each in carried.items()))
-            .withColumns({name: each.carry(F.col(name)).over(earlier) for name, each in carried.items()})
+            .withColumns({name: each.carry(F.col(name), segments) for name, each in carried.items()})
         )
         window = Window.partitionBy(*self.lane).orderBy(*self.order)
         results = {
@@ -180,7 +200,8 @@ class KeySplit:
             for name, each in aggregates.items()
         }
         # One row per segment of a hot key: at most two for each cut.
-        return numbered.join(F.broadcast(carries), self.lane, "left").withColumns(results).drop(SEGMENT, *carried)
+        joined = numbered.join(F.broadcast(carries), self.lane, "left")
+        return joined.withColumns(results).drop(SEGMENT, *carried)
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to a table with one row per key, using the segments as salt for hot keys."""
@@ -208,3 +229,10 @@ class KeySplit:
             return F.when(passes(F.get(self.cuts, found + step - 1)), found + step).otherwise(found)
 
         return F.aggregate(steps, F.lit(0), advance)
+
+
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join stored or cached `rows` to one row per key, spreading hot keys along the `salt` columns."""
+    return KeySplit.plan(rows, keys, salt).join(rows, per_key, how)

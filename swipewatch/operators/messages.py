@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions import strict_json
-from swipewatch.functions.clock import parse_utc
+from swipewatch.functions.clock import iso_text, parse_utc
+from swipewatch.functions.event_schema import MEMBERS
 from swipewatch.functions.strict_json import as_integer, as_string, as_string_list, member
 from swipewatch.operators.validation import check_events, valid_events
 from swipewatch.settings import Topics
@@ -40,6 +41,14 @@ def _column_name(member_name: str) -> str:
     return "card_key" if member_name == "key" else member_name
 
 
+def payment_payload() -> Column:
+    """The JSON event of a row of decoded payments, with its `extras` as members again."""
+    values = {name: F.col(_column_name(name)) for name in MEMBERS} | {"event_time": iso_text("event_time")}
+    known = F.to_json(F.struct(*(value.alias(name) for name, value in values.items())))
+    unknown = F.regexp_extract("extras", r'(?s)\A\s*\{\s*(".*)\}\s*\z', 1)
+    return F.when(unknown != "", F.concat(F.lit("{"), unknown, F.overlay(known, F.lit(","), 1))).otherwise(known)
+
+
 def encode_events(events: DataFrame) -> DataFrame:
     """Add the `msg_key` and `msg_value` of the processed topic: the event id and the whole payload."""
     return events.withColumns({"msg_key": F.col("event_id"), "msg_value": F.col("payload")})

@@ -17,7 +17,7 @@ from swipewatch.settings import Limits
 _STOPPED_CLOCK = LONG_AGO // 2
 
 
-def clock_columns(limits: Limits, lifetime_seconds: int) -> dict[str, Column]:
+def clock_columns(limits: Limits, lifetime_seconds: Column | int) -> dict[str, Column]:
     """The clock when a row arrives, and the time at which the state that it leaves expires."""
     return {
         NOW: F.unix_micros("arrival_time") if limits.expiring else F.lit(_STOPPED_CLOCK),

@@ -1,15 +1,17 @@
 """Grouping of a card's activity into stretches that no long gap interrupts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import floor_time, plus_seconds
-from swipewatch.operators.hot_keys import KeySplit
+from swipewatch.operators.hot_keys import salted_join
 
 SESSION = ("card_key", "session_start", "session_end")
 
 
-def join_sessions(spans: DataFrame, gap_seconds: int, salt: str) -> DataFrame:
+def join_sessions(spans: DataFrame, gap_seconds: int, salt: Sequence[str]) -> DataFrame:
     """Widen each row's `session_start` and `session_end` to those of the session it belongs to.
 
     Spans of one card share a session unless more than `gap_seconds` lie between them. Spans that
@@ -19,7 +21,7 @@ def join_sessions(spans: DataFrame, gap_seconds: int, salt: str) -> DataFrame:
     Args:
         spans: Stored or cached rows with the `SESSION` columns; a single event is a span of no length.
         gap_seconds: The longest pause within a session; must be positive.
-        salt: A column with many values, along which a crowded period is split.
+        salt: Columns with many values, along which a crowded period is split.
     """
     period = ["card_key", "_period"]
     rows = spans.withColumn("_period", floor_time("session_start", gap_seconds))
@@ -34,5 +36,4 @@ def join_sessions(spans: DataFrame, gap_seconds: int, salt: str) -> DataFrame:
         .withColumn("session_end", F.max("_last").over(Window.partitionBy("card_key", "session_start")))
         .select(*period, "session_start", "session_end")
     )
-    split = KeySplit.plan(rows, period, [salt])
-    return split.join(rows.drop("session_start", "session_end"), bounds).drop("_period")
+    return salted_join(rows.drop("session_start", "session_end"), bounds, period, salt).drop("_period")

@@ -46,11 +46,6 @@ def invalid_messages(checked: DataFrame) -> DataFrame:
     return explained.drop("members", "payload")
 
 
-def readable_text(text: Column) -> Column:
-    """`text` with each maximal ill-formed UTF-8 subsequence replaced by one U+FFFD."""
-    return F.make_valid_utf8(text)
-
-
 # These expressions take hundreds of calls to the JVM to build, so streams build them only once.
 @cache
 def _validation_columns() -> tuple[Column, dict[str, Column], Column]:
@@ -74,5 +69,5 @@ def _rejection_columns() -> tuple[Column, Column, Column]:
     return (
         F.when(code == BAD_SCHEMA, event_schema.violations(F.col("members"), payload)),
         F.concat(code, F.lit(": "), detail),
-        readable_text(payload),
+        F.make_valid_utf8(payload),
     )

@@ -31,6 +31,11 @@ def assign_sliding_windows(payments: DataFrame, seconds: int, slide_seconds: int
     return spans.withColumns({"window_start": F.col("_span.start"), "window_end": F.col("_span.end")}).drop("_span")
 
 
+def window_length() -> Column:
+    """The length of a row's window in seconds."""
+    return F.unix_seconds("window_end") - F.unix_seconds("window_start")
+
+
 def closing_time(limits: Limits = Limits()) -> Column:
     """The time on the arrival clock from which a row's window accepts nothing more."""
     return plus_seconds("window_end", limits.allowed_lateness_seconds)

@@ -1 +1,36 @@
-"""Ready-made jobs and reports, each a function of a session and a folder of tables."""
+"""Ready-made jobs and reports, each a function of a session and a folder of tables.
+
+Those that also write tables or models put them below `output` if they take one, and otherwise into
+scratch space that lasts as long as the application.
+"""
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+AREAS = (
+    "detection",
+    "consumption",
+    "partitions",
+    "validation",
+    "lateness",
+    "resends",
+    "windows",
+    "review",
+    "tuning",
+    "estimates",
+    "network",
+    "learning",
+)
+
+
+def catalogue() -> dict[str, Callable[..., DataFrame]]:
+    """All jobs and reports by name, area by area."""
+    return {
+        name: plan
+        for module in (import_module(f"{__name__}.{area}") for area in AREAS)
+        for name, plan in vars(module).items()
+        if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -84,9 +84,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` as a new Parquet table and return them as read from it."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -29,7 +29,7 @@ def from_records(records: DataFrame) -> DataFrame:
 
 def to_records(messages: DataFrame) -> DataFrame:
     """The `msg_key` and `msg_value` of messages as the UTF-8 `key` and `value` of Kafka records."""
-    return messages.select(F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))
+    return messages.select(*(F.col(f"msg_{name}").cast("binary").alias(name) for name in ("key", "value")))
 
 
 @dataclass(frozen=True)
@@ -51,23 +51,33 @@ class Broker:
         """The messages that `topics` hold now."""
         return from_records(spark.read.format("kafka").options(**self.subscription(topics)).load())
 
-    def stream(self, spark: SparkSession, topics: Sequence[str], max_messages_per_batch: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, topics: Sequence[str], max_batch_messages: int | None = None) -> DataFrame:
         """The messages of `topics` as a stream. The position is kept in the job's checkpoint."""
         reader = spark.readStream.format("kafka").options(**self.subscription(topics))
-        if max_messages_per_batch is not None:
-            reader = reader.option("maxOffsetsPerTrigger", max_messages_per_batch)
+        if max_batch_messages is not None:
+            reader = reader.option("maxOffsetsPerTrigger", max_batch_messages)
         return from_records(reader.load())
 
 
 @dataclass(frozen=True)
 class TopicSink:
-    """Writes rows to a topic at least once; their stable keys let consumers absorb the repeats."""
+    """Writes rows to a topic at least once; their stable keys let consumers absorb the repeats.
+
+    With an `order`, the messages of a key are sent in that order, which takes a single producer per key.
+    """
 
     broker: Broker
     topic: str
     encode: Callable[[DataFrame], DataFrame]
+    order: Sequence[str] = ()
+
+    def records(self, rows: DataFrame) -> DataFrame:
+        """The Kafka records of `rows`, as they are sent."""
+        messages = self.encode(rows)
+        if self.order:
+            messages = messages.repartition("msg_key").sortWithinPartitions("msg_key", *self.order)
+        return to_records(messages)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Send one batch."""
-        records = to_records(self.encode(rows))
-        records.write.format("kafka").options(**self.broker.connection(), topic=self.topic).save()
+        self.records(rows).write.format("kafka").options(**self.broker.connection(), topic=self.topic).save()

@@ -6,9 +6,12 @@ system that renames atomically.
 """
 
 from collections.abc import Callable, Sequence
-from typing import Protocol
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import Protocol, TypeVar
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -16,6 +19,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from swipewatch.operators.ranking import last_per_key
 from swipewatch.sources.folders import Folder
 
+Result = TypeVar("Result")
+
 
 class Sink(Protocol):
     """Anything that takes numbered batches of rows."""
@@ -46,11 +51,24 @@ class BatchTable:
         target = self.batch_folder(batch)
         if target.exists():
             return False
-        draft = self.folder / f"_draft-{uuid4().hex}"
+        draft = self._new_draft()
         rows.write.format(self._format).save(draft.path)
         draft.move_to(target)
         return True
 
+    def write_each(self, rows: DataFrame) -> None:
+        """Add the batches that the column `batch` numbers and the table lacks, oldest first.
+
+        They are computed in one pass, so a load of many days reads its input only once.
+        """
+        self._schema = rows.drop("batch").schema
+        draft = self._new_draft()
+        new = rows.where(~F.col("batch").isin(self.batches()))
+        new.write.format(self._format).partitionBy("batch").save(draft.path)
+        for batch in draft.numbers("batch"):
+            (draft / f"batch={batch}").move_to(self.batch_folder(batch))
+        draft.remove()
+
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their number in the column `batch`."""
         reader = self.folder.spark.read.format(self._format).option("basePath", self.folder.path)
@@ -59,6 +77,9 @@ class BatchTable:
         paths = [self.folder.path] if batches is None else [self.batch_folder(batch).path for batch in batches]
         return reader.load(paths).withColumn("batch", F.col("batch").cast("long"))
 
+    def _new_draft(self) -> Folder:
+        return self.folder / f"_draft-{uuid4().hex}"
+
 
 class SnapshotTable:
     """A table that each run of a batch job replaces as a whole.
@@ -69,6 +90,10 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
         self._editions = BatchTable(spark, path, file_format)
 
+    def exists(self) -> bool:
+        """Whether the table has been written at all."""
+        return bool(self._editions.batches())
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's content, and return them as read from it."""
         self._editions.write(rows, max(self._editions.batches(), default=0) + 1)
@@ -94,15 +119,17 @@ class UpsertTable:
 
     def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]) -> None:
         self.changes = BatchTable(spark, f"{path}/changes")
-        self._compacted = BatchTable(spark, f"{path}/compacted")
+        self._compacted = Folder(spark, f"{path}/compacted")
         self._merge = merge
 
     def write(self, rows: DataFrame, batch: int) -> bool:
         """Upsert a batch of rows unless the table has that batch already; says whether it was new."""
-        if not self.changes.batch_folder(batch).exists() and any(batch < n for n in self._compacted.batches()):
-            raise ValueError(f"batch {batch} is older than the table's last compaction")
         return self.changes.write(rows, batch)
 
+    def write_each(self, rows: DataFrame) -> None:
+        """Upsert the batches that the column `batch` numbers and the table lacks."""
+        self.changes.write_each(rows)
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._merged(self.changes.batches()).drop("batch")
@@ -110,17 +137,36 @@ class UpsertTable:
     def compact(self) -> None:
         """Store the current rows, so that readers no longer merge the changes made so far."""
         if batches := self.changes.batches():
-            self._compacted.write(self._merged(batches).drop("batch"), batches[-1])
+            self._edition(len(batches)).write(self._merged(batches).drop("batch"), batches[-1])
+
+    def _edition(self, size: int) -> BatchTable:
+        return BatchTable(self._compacted.spark, (self._compacted / f"changes={size}").path)
 
     def _merged(self, batches: Sequence[int]) -> DataFrame:
-        editions = self._compacted.batches()
-        if not editions:
-            return self._merge(self.changes.read(batches))
-        base = self._compacted.read(editions[-1:])
-        newer = [batch for batch in batches if batch > editions[-1]]
-        return self._merge(base.unionByName(self.changes.read(newer))) if newer else base
+        # An edition is named for the number of batches in it and the last of them. If an older batch
+        # has been loaded since, the two no longer fit together, and the edition is passed over.
+        for size in reversed(self._compacted.numbers("changes")):
+            if size <= len(batches) and batches[size - 1] in self._edition(size).batches():
+                base, newer = self._edition(size).read([batches[size - 1]]), batches[size:]
+                return self._merge(base.unionByName(self.changes.read(newer))) if newer else base
+        return self._merge(self.changes.read(batches))
 
 
 def latest_by(*keys: str, then: Sequence[str] = ()) -> Callable[[DataFrame], DataFrame]:
     """The merge in which a key's row from the latest batch wins; `then` orders rows within a batch."""
     return lambda rows: last_per_key(rows, keys, ["batch", *then])
+
+
+def write_together(spark: SparkSession, *writes: Callable[[], Result]) -> list[Result]:
+    """Run independent writes side by side, in the caller's job group, and return their results."""
+    with ThreadPoolExecutor() as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        return [each.result() for each in pending]
+
+
+def replace_tables(path: str, file_format: str = "parquet", **contents: DataFrame) -> dict[str, DataFrame]:
+    """Replace the named `SnapshotTable`s below `path` side by side, and return them as stored."""
+    spark = next(iter(contents.values())).sparkSession
+    tables = (SnapshotTable(spark, f"{path}/{name}", file_format) for name in contents)
+    writes = (partial(table.replace, rows) for table, rows in zip(tables, contents.values(), strict=True))
+    return dict(zip(contents, write_together(spark, *writes), strict=True))

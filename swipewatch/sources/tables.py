@@ -1,6 +1,9 @@
 """The input tables: their declared schemas, and readers for batches and streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swipewatch.sources.folders import Folder
@@ -56,6 +59,12 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return rows.repartition(tasks) if tasks > 1 and size <= cores * _SMALL_BYTES_PER_CORE else rows
 
 
+def literal_table(spark: SparkSession, rows: Sequence[tuple], layout: str) -> DataFrame:
+    """A few constant rows as part of the plan, so that reading them starts no Python worker."""
+    items = F.array(*(F.struct(*map(F.lit, row)).cast(StructType.fromDDL(layout)) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(items))
+
+
 def stream_folder(
     spark: SparkSession, path: str, schema: StructType | str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:

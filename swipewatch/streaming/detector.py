@@ -57,32 +57,19 @@ class Outputs:
         )
 
 
+@dataclass(eq=False)
 class Detector(StreamJob):
     """Validates, gates and deduplicates messages, and keeps an alert current for each rule a window meets.
 
-    Args:
-        spark: The session.
-        output: The folder of the counters, and of the three outputs unless `outputs` is given.
-        checkpoint: The folder of the job's position and state; below `output` by default.
-        outputs: Other places for the three outputs, such as `Outputs.topics`.
-        limits: The time limits of all stages.
-        thresholds: The thresholds of the four rules.
+    Attributes:
+        outputs: Where the three outputs go, such as `Outputs.topics`; tables below `output` by default.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        checkpoint: str | None = None,
-        outputs: Outputs | None = None,
-        limits: Limits = Limits(),
-        thresholds: Thresholds = Thresholds(),
-    ) -> None:
-        super().__init__(spark, output, checkpoint)
-        self.outputs = outputs or Outputs.tables(spark, output)
-        self.tallies = BatchTable(spark, f"{output}/tallies")
-        self.limits = limits
-        self.thresholds = thresholds
+    outputs: Outputs | None = None
+
+    def __post_init__(self) -> None:
+        self.outputs = self.outputs or Outputs.tables(self.spark, self.output)
+        self.tallies = self.append_table("tallies")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return check_events(stream.select(*ARRIVAL, "partition_id", "msg_offset", "msg_value"))
@@ -90,19 +77,18 @@ class Detector(StreamJob):
     def process(self, batch: MicroBatch) -> None:
         marks, seen = batch.state(stages.CARDS), batch.state(stages.EVENTS)
         screening = screen(batch.rows, batch.cache, self.limits, marks, seen)
-        stages.save_marks(batch, screening.gated, marks, self.limits)
-        stages.save_seen(batch, screening.flagged, seen, self.limits)
+        stages.save_marks(batch, screening.gated, marks)
+        stages.save_seen(batch, screening.flagged, seen)
 
         processed = screening.processed()
         batch.emit(self.outputs.processed, processed.withColumn("run", F.lit(batch.run)))
         batch.emit(self.outputs.rejects, screening.rejects())
-        clock = F.timestamp_micros(F.lit(batch.clock).cast("long"))
-        batch.emit(self.tallies, screening.tally().withColumn("last_arrival", clock))
+        batch.emit(self.tallies, screening.tally().withColumn("last_arrival", batch.last_arrival))
         self.alert(batch, processed)
 
     def alert(self, batch: MicroBatch, processed: DataFrame) -> None:
         """Add the batch's kept events to their windows, and emit the alerts of those that changed."""
-        windows = stages.open_windows(batch, assign_windows(processed, self.limits.window_seconds), self.limits)
+        windows = stages.open_windows(batch, assign_windows(processed, self.limits.window_seconds))
         batch.emit(self.outputs.alerts, stamp(raise_alerts(windows.where("changed"), self.thresholds)))
 
     def counters(self) -> DataFrame:
@@ -131,5 +117,5 @@ def detect(
     """Start the detector on a stream of messages from `Broker.stream` or `stream_folder`."""
     if mode is Mode.BOUNDED:
         limits = replace(limits, expiring=False)
-    detector = Detector(messages.sparkSession, output, checkpoint, outputs, limits, thresholds)
+    detector = Detector(messages.sparkSession, output, checkpoint, limits, thresholds, outputs)
     return detector.start(messages, trigger_seconds if mode is Mode.CONTINUOUS else None)

@@ -3,27 +3,26 @@
 The clock of every job is `arrival_time`, and micro-batches must follow it. Each decision about a
 row uses that row's own arrival time, so results do not depend on where batches end.
 
-State lives in one of two places. Aggregates that do not depend on order use Spark's state store,
-where partial aggregation absorbs hot keys. Order-dependent stages would put a hot key's whole
-traffic through one task there, so they run as the batch operators, which split hot keys, and keep
-their live state as a table in the checkpoint.
+State lives in one of two places. Aggregates of bounded size that do not depend on order use Spark's
+state store, where partial aggregation absorbs hot keys. The other stages would put a hot key's whole
+traffic through one task there, so they run in `foreachBatch` as the batch operators, which split hot
+keys, and keep their live state as a table in the checkpoint.
 """
 
-import time
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cached_property, partial
+from dataclasses import dataclass, field
+from functools import partial
+from typing import ClassVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swipewatch.functions.clock import MICROS
-from swipewatch.settings import Limits
+from swipewatch.functions.clock import plus_seconds
+from swipewatch.settings import Limits, Thresholds
 from swipewatch.sources.folders import Folder
-from swipewatch.sources.outputs import BatchTable, Sink
+from swipewatch.sources.outputs import BatchTable, Sink, UpsertTable, write_together
 
 TRIGGER_SECONDS = 10
 # Output batches are numbered run * BATCHES_PER_RUN + micro-batch, so that they keep rising when a
@@ -51,22 +50,38 @@ class StateTable:
         """The state after `batch`, or after the latest one."""
         return self._table.read(self._table.batches()[-1:] if batch is None else [batch]).drop("batch")
 
+    def size(self, batch: int) -> int:
+        """The bytes that the state after `batch` takes up."""
+        return self._table.batch_folder(batch).size()
 
+
+@dataclass(eq=False)
 class StreamJob:
-    """A streaming query that writes below `output` and resumes from `checkpoint`.
+    """A streaming query that writes below `output` and resumes from its checkpoint.
 
     Subclasses put the streaming operators in `prepare` and each micro-batch's work in `process`.
     Starting with a new checkpoint and an old output begins a new *run*: state is empty, and the
     outputs are added to.
+
+    Attributes:
+        spark: The session.
+        output: The folder of the job's output tables.
+        checkpoint: The folder of the job's position and state; below `output` by default.
+        limits: The time limits of all stages.
+        thresholds: The thresholds of the four rules, for jobs that raise alerts.
     """
 
-    output_mode = "append"
+    spark: SparkSession
+    output: str
+    checkpoint: str | None = None
+    limits: Limits = Limits()
+    thresholds: Thresholds = Thresholds()
+    _states: dict[str, StateTable] = field(default_factory=dict, init=False, repr=False)
+
+    output_mode: ClassVar[str] = "append"
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str | None = None) -> None:
-        self.spark = spark
-        self.output = output
-        self.checkpoint = checkpoint or f"{output}/checkpoint"
-        self._states: dict[str, StateTable] = {}
+    def __post_init__(self) -> None:
+        """Open the job's outputs."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan."""
@@ -76,17 +91,33 @@ class StreamJob:
         """Declare one micro-batch's outputs and new state."""
         raise NotImplementedError
 
+    @property
+    def checkpoint_folder(self) -> Folder:
+        """Where the job's position and state are."""
+        return Folder(self.spark, self.checkpoint or f"{self.output}/checkpoint")
+
+    def append_table(self, name: str) -> BatchTable:
+        """An output to which each micro-batch adds rows."""
+        return BatchTable(self.spark, f"{self.output}/{name}")
+
+    def upsert_table(self, name: str, merge: Callable[[DataFrame], DataFrame]) -> UpsertTable:
+        """An output in which each micro-batch inserts and updates rows."""
+        return UpsertTable(self.spark, f"{self.output}/{name}", merge)
+
     def state(self, name: str) -> StateTable:
         """The state table of one stage."""
         if name not in self._states:
-            self._states[name] = StateTable(self.spark, f"{self.checkpoint}/stages/{name}")
+            self._states[name] = StateTable(self.spark, (self.checkpoint_folder / "stages" / name).path)
         return self._states[name]
 
     def start(self, stream: DataFrame, trigger_seconds: int | None = TRIGGER_SECONDS) -> StreamingQuery:
         """Start the job. Without a trigger interval it reads what is available and ends."""
-        trigger = {"availableNow": True} if trigger_seconds is None else {"processingTime": f"{trigger_seconds} seconds"}
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        writer = writer.option("checkpointLocation", self.checkpoint)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
+        if trigger_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
+        writer = writer.option("checkpointLocation", self.checkpoint_folder.path)
         with _stream_defaults(stream.sparkSession):
             return writer.foreachBatch(partial(self._run_batch, self._claim_run())).start()
 
@@ -94,14 +125,18 @@ class StreamJob:
         """Handle the input that has arrived since the last run, then return."""
         self.start(stream, trigger_seconds=None).awaitTermination()
 
+    def emit_last(self, sink: Sink, rows: DataFrame) -> None:
+        """Write rows as the last batch of this run, once its input has ended for good."""
+        sink.write(rows, (self._claim_run() + 1) * BATCHES_PER_RUN - 1)
+
     def _claim_run(self) -> int:
         """The number of this checkpoint among those that have written to the output, from 1."""
-        checkpoint, runs = Folder(self.spark, self.checkpoint), Folder(self.spark, self.output) / "runs"
-        if claimed := checkpoint.numbers("run"):
+        if claimed := self.checkpoint_folder.numbers("run"):
             return claimed[0]
+        runs = Folder(self.spark, self.output) / "runs"
         run = max(runs.numbers("run"), default=0) + 1
         (runs / f"run={run}").create()
-        (checkpoint / f"run={run}").create()
+        (self.checkpoint_folder / f"run={run}").create()
         return run
 
     def _run_batch(self, run: int, rows: DataFrame, number: int) -> None:
@@ -121,28 +156,26 @@ class MicroBatch:
     def __init__(self, job: StreamJob, rows: DataFrame, run: int, number: int) -> None:
         self.run = run
         self.number = number
-        self.started = time.time()
+        self.limits = job.limits
         self._job = job
+        self._output_number = run * BATCHES_PER_RUN + number
         self._cached: list[DataFrame] = []
         self._writes: list[Callable[[], object]] = []
         self.rows = self.cache(rows)
         # Reading every row also commits the state store when all outputs exist already.
-        self.size = self.rows.count()
-
-    @cached_property
-    def clock(self) -> int | None:
-        """The latest arrival in the batch in microseconds, or None if it is empty."""
-        return self.rows.agg(F.unix_micros(F.max("arrival_time"))).first()[0]
+        arrival = F.unix_micros("arrival_time") if "arrival_time" in rows.columns else F.lit(None)
+        self.size, *span = self.rows.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
+        self.first_arrival, self.last_arrival = (F.timestamp_micros(F.lit(time).cast("long")) for time in span)
 
     def reached(self, moment: Column, delay_seconds: int = 0) -> Column:
         """Whether the clock has reached `moment` plus a delay by the end of this batch."""
-        if self.clock is None:
-            return F.lit(False)
-        return F.unix_micros(moment) <= self.clock - delay_seconds * MICROS
+        return moment <= plus_seconds(self.last_arrival, -delay_seconds) if self.size else F.lit(False)
 
-    def unexpired(self, state: DataFrame, expires_at: Column, limits: Limits) -> DataFrame:
+    def unexpired(self, state: DataFrame, expires_at: Column) -> DataFrame:
         """The rows of `state` that later batches can still need."""
-        return state.where(~self.reached(expires_at, limits.state_grace_seconds)) if limits.expiring else state
+        if not self.limits.expiring:
+            return state
+        return state.where(~self.reached(expires_at, self.limits.state_grace_seconds))
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep `rows` until the batch ends. Their lineage stays, so lost blocks are recomputed."""
@@ -162,17 +195,23 @@ class MicroBatch:
         """Declare a stage's whole state after this batch."""
         self._writes.append(partial(self._job.state(name).write, rows, self.number))
 
+    def pin(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows that others may change as state right away, so that a retry sees the same ones."""
+        self._job.state(name).write(rows, self.number)
+        return self._job.state(name).read(self.number)
+
+    def earlier_batches(self, table: BatchTable, this_run_only: bool = False) -> list[int]:
+        """The batches that were added to an output before this one."""
+        first = self.run * BATCHES_PER_RUN if this_run_only else 0
+        return [number for number in table.batches() if first <= number < self._output_number]
+
     def emit(self, sink: Sink, rows: DataFrame) -> None:
         """Declare this batch's rows for an output."""
-        self._writes.append(partial(sink.write, rows, self.run * BATCHES_PER_RUN + self.number))
+        self._writes.append(partial(sink.write, rows, self._output_number))
 
     def flush(self) -> None:
         """Carry out the declared writes side by side, as jobs of the streaming query."""
-        writes, self._writes = self._writes, []
-        with ThreadPoolExecutor() as pool:
-            session = self.rows.sparkSession
-            for pending in [pool.submit(inheritable_thread_target(session)(write)) for write in writes]:
-                pending.result()
+        write_together(self.rows.sparkSession, *self._writes)
 
     def release(self) -> None:
         """Free the cached rows."""

@@ -1,10 +1,13 @@
 """Running a streaming job over an archived table, in the order in which its rows once arrived."""
 
 from collections import deque
+from collections.abc import Callable
 from math import ceil
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from swipewatch.functions.clock import MICROS, floor_div
 from swipewatch.sources.folders import Folder, scratch_path
@@ -14,6 +17,8 @@ from swipewatch.streaming.job import StreamJob
 MIN_SLICES = 3
 SLICE_ROWS_PER_CORE = 1_000_000
 
+Job = TypeVar("Job", bound=StreamJob)
+
 
 class Replay:
     """An archive cut into slices of arrival time, which land in a watched folder one by one.
@@ -43,17 +48,28 @@ class Replay:
         number = self.pending.popleft()
         (self._waiting / f"slice={number}").move_to(self._inbox / f"slice{number}")
 
-    def feed(self, job: StreamJob, slices: int | None = None) -> None:
-        """Start `job`, let it handle that many slices or all that are left, and stop it."""
+    def feed(
+        self, job: StreamJob, slices: int | None = None, watch: Callable[[StreamingQuery], None] | None = None
+    ) -> None:
+        """Start `job`, let it handle up to that many slices, and stop it; `watch` is called after each."""
         query = job.start(self.stream, trigger_seconds=0)
         try:
-            for _ in range(len(self.pending) if slices is None else slices):
+            for _ in list(self.pending)[:slices]:
                 self.land()
                 query.processAllAvailable()
+                if watch is not None:
+                    watch(query)
         finally:
             query.stop()
 
 
+def replayed(kind: type[Job], rows: DataFrame, **settings: object) -> Job:
+    """A new job of this kind after it has streamed all `rows`; its outputs lie in scratch space."""
+    job = kind(rows.sparkSession, scratch_path(rows.sparkSession, kind.__name__), **settings)
+    Replay(rows).feed(job)
+    return job
+
+
 def _span(rows: DataFrame) -> tuple[int, int, int]:
     """The first and last arrival in microseconds, and the number of rows."""
     arrival = F.unix_micros("arrival_time")

@@ -1,53 +1,61 @@
 """Stateful steps of a micro-batch. Each runs a batch operator from its stored state and stores the next."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.operators.dedup import flag_duplicates, seen_events
 from swipewatch.operators.gate import card_marks
 from swipewatch.operators.windows import WINDOW, as_cells, cell_stats, closing_time, merge_cells, while_open
-from swipewatch.settings import ARRIVAL, Limits
+from swipewatch.settings import ARRIVAL
 from swipewatch.streaming.job import MicroBatch
 
 CARDS = "cards"
 EVENTS = "events"
 WINDOWS = "windows"
 
+# What deduplication and windows need of a payment.
+PAYMENT_COLUMNS = (*ARRIVAL, "event_id", "card_key", "event_time", "merchant_id", "country", "amount")
+
 
-def save_marks(batch: MicroBatch, gated: DataFrame, earlier: DataFrame | None, limits: Limits) -> None:
+def save_marks(batch: MicroBatch, gated: DataFrame, earlier: DataFrame | None) -> None:
     """Store the gate's state, without the cards that have been idle for too long."""
-    batch.save_state(CARDS, batch.unexpired(card_marks(gated, limits, earlier), F.col("expires_at"), limits))
+    batch.save_state(CARDS, batch.unexpired(card_marks(gated, batch.limits, earlier), F.col("expires_at")))
 
 
-def save_seen(batch: MicroBatch, flagged: DataFrame, earlier: DataFrame | None, limits: Limits) -> None:
+def save_seen(batch: MicroBatch, flagged: DataFrame, earlier: DataFrame | None) -> None:
     """Store deduplication's state, without the ids whose horizon has passed."""
-    batch.save_state(EVENTS, batch.unexpired(seen_events(flagged, limits, earlier), F.col("expires_at"), limits))
+    batch.save_state(EVENTS, batch.unexpired(seen_events(flagged, batch.limits, earlier), F.col("expires_at")))
 
 
-def flag_resends(batch: MicroBatch, limits: Limits) -> DataFrame:
+def flag_resends(batch: MicroBatch) -> DataFrame:
     """The batch's payments with `is_duplicate`, judged against earlier batches too."""
     seen = batch.state(EVENTS)
-    flagged = batch.cache(flag_duplicates(batch.rows, limits, seen))
-    save_seen(batch, flagged, seen, limits)
+    flagged = batch.cache(flag_duplicates(batch.rows, batch.limits, seen))
+    save_seen(batch, flagged, seen)
     return flagged
 
 
-def drop_resends(batch: MicroBatch, limits: Limits) -> DataFrame:
+def drop_resends(batch: MicroBatch) -> DataFrame:
     """The batch's payments that are no duplicates."""
-    return flag_resends(batch, limits).where(~F.col("is_duplicate")).drop("is_duplicate")
+    return flag_resends(batch).where(~F.col("is_duplicate")).drop("is_duplicate")
 
 
-def open_cells(batch: MicroBatch, windowed: DataFrame, limits: Limits) -> DataFrame:
+def open_cells(batch: MicroBatch, windowed: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
     """Add payments to the open windows, and store the windows that stay open.
 
     Returns a cell for each accepted payment, and the earlier cells, which have no arrival position.
+    Further `counters` of the payments are summed along.
     """
-    fresh = as_cells(while_open(windowed, limits).select(*WINDOW, *ARRIVAL, "merchant_id", "country", "amount"))
+    accepted = while_open(windowed, batch.limits)
+    fresh = as_cells(accepted.select(*WINDOW, *ARRIVAL, "merchant_id", "country", "amount", *counters))
     cells = batch.with_state(WINDOWS, fresh)
-    batch.save_state(WINDOWS, merge_cells(batch.unexpired(cells, closing_time(limits), limits)))
+    batch.save_state(WINDOWS, merge_cells(batch.unexpired(cells, closing_time(batch.limits)), WINDOW, counters))
     return cells
 
 
-def open_windows(batch: MicroBatch, windowed: DataFrame, limits: Limits) -> DataFrame:
+def open_windows(batch: MicroBatch, windowed: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
     """Like `open_cells`, but returns each window's statistics and whether the batch `changed` them."""
-    return cell_stats(open_cells(batch, windowed, limits), changed=F.bool_or(F.col("record_id").isNotNull()))
+    sums = {name: F.sum(name) for name in counters}
+    return cell_stats(open_cells(batch, windowed, counters), changed=F.count("record_id") > 0, **sums)
