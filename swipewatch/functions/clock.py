@@ -8,6 +8,10 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86_400
 
+# A UTC time like 2025-03-04T05:06:07Z, and the same with one-digit fields and letters of either case.
+UTC_PATTERN = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ"
+_LENIENT_PATTERN = r"(?i)(?!0000)\d{4}-\d\d?-\d\d?T\d\d?:\d\d?:\d\d?Z"
+
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division that goes down for negative values too."""
@@ -59,6 +63,5 @@ def parse_utc(text: Column, lenient: bool = False) -> Column:
 
     With `lenient`, fields after the year may have one digit and T and Z may be lower case.
     """
-    field, flags = (r"\d\d?", "(?i)") if lenient else (r"\d\d", "")
-    layout = rf"{flags}\A(?!0000)\d{{4}}-{field}-{field}T{field}:{field}:{field}Z\z"
-    return F.when(text.rlike(layout), F.upper(text).try_cast("timestamp"))
+    layout = _LENIENT_PATTERN if lenient else UTC_PATTERN
+    return F.when(text.rlike(rf"\A{layout}\z"), F.upper(text).try_cast("timestamp"))

@@ -1,5 +1,6 @@
 """Version 1.0 of the payment event schema, as column predicates over a parsed payload."""
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -7,8 +8,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import parse_utc
-from swipewatch.functions.strict_json import as_number, as_string, has_member, member
+from swipewatch.functions.clock import UTC_PATTERN, parse_utc
+from swipewatch.functions.strict_json import PLAIN_STRING, Decoder, as_number, as_string, has_member, member, record
 
 # Reason codes as they appear in the reject topic: the three validation stages and the gate.
 BAD_JSON = "json_invalido"
@@ -70,24 +71,34 @@ def _checks(name: str, value: Column) -> list[_Check]:
     return checks
 
 
-def event_columns(parsed: Column) -> dict[str, Column]:
-    """The members as typed columns; the member `key` becomes `card_key`."""
-    typed = {name: as_string(member(parsed, name)) for name in MEMBERS}
-    typed["event_time"] = parse_utc(typed["event_time"], lenient=True)
-    typed["amount"] = as_number(member(parsed, "amount")).try_cast("long")
-    return {"card_key" if name == "key" else name: column for name, column in typed.items()}
+def column_name(member_name: str) -> str:
+    """The column that holds a member of an event or alert; `key` is the card."""
+    return "card_key" if member_name == "key" else member_name
 
 
-def reason_code(parsed: Column, event_time: Column) -> Column:
-    """The first stage that a payload fails, or null for a valid event."""
-    faults = []
-    for name in MEMBERS:
-        faults += [check.broken for check in _checks(name, member(parsed, name))]
-    return (
-        F.when(parsed.isNull(), BAD_JSON)
-        .when(reduce(or_, faults), BAD_SCHEMA)
-        .when(event_time.isNull(), BAD_TIME)
-    )
+def event_decoder(payload: Column) -> Decoder:
+    """Gives the typed members, the parsed `members`, and the `structure_fault` if a first stage fails."""
+    layout = dict.fromkeys(MEMBERS, PLAIN_STRING)
+    layout |= {name: f'"({"|".join(map(re.escape, values))})"' for name, values in ALLOWED_VALUES.items()}
+    short_amount = f"(0|[1-9][0-9]{{0,{len(str(MAX_AMOUNT)) - 2}}})"
+    layout |= {"event_time": f'"({UTC_PATTERN})"', "amount": short_amount, "country": '"([A-Z]{2})"'}
+
+    def event(values: dict[str, Column], parsed: Column, fault: Column) -> Column:
+        typed = {column_name(name): value for name, value in values.items()}
+        return record(typed | {"members": parsed, "structure_fault": fault})
+
+    def from_usual(texts: dict[str, Column]) -> Column:
+        typed = {"event_time": texts["event_time"].try_cast("timestamp"), "amount": texts["amount"].cast("long")}
+        return event(texts | typed, F.lit(None), F.lit(None))
+
+    def from_parsed(parsed: Column) -> Column:
+        values = {name: as_string(member(parsed, name)) for name in MEMBERS}
+        values["event_time"] = parse_utc(values["event_time"], lenient=True)
+        values["amount"] = as_number(member(parsed, "amount")).try_cast("long")
+        broken = (check.broken for name in MEMBERS for check in _checks(name, member(parsed, name)))
+        return event(values, parsed, F.when(parsed.isNull(), BAD_JSON).when(reduce(or_, broken), BAD_SCHEMA))
+
+    return Decoder(payload, layout, from_usual, from_parsed)
 
 
 def violations(parsed: Column, payload: Column) -> Column:
@@ -98,7 +109,7 @@ def violations(parsed: Column, payload: Column) -> Column:
 
     def entry(broken: Column, name: str, rule: str, message: str) -> Column:
         fields = {"member_name": name, "broken_rule": rule, "message": message}
-        return F.when(broken, F.struct(*(F.lit(text).alias(key) for key, text in fields.items())))
+        return F.when(broken, record({key: F.lit(text) for key, text in fields.items()}))
 
     present = {name: has_member(parsed, payload, name) for name in MEMBERS}
     entries = [entry(~present[name], name, "required", f"[]: {name} is required") for name in MEMBERS]

@@ -25,9 +25,9 @@ class Rule(NamedTuple):
     threshold: int
     is_inclusive: bool = True
 
-    def is_met(self) -> Column:
-        """Whether a row of window statistics meets the rule."""
-        value = F.col(self.metric)
+    def is_met(self, value: Column | None = None) -> Column:
+        """Whether a row of window statistics, or the given value of the metric, meets the rule."""
+        value = F.col(self.metric) if value is None else value
         return value >= self.threshold if self.is_inclusive else value > self.threshold
 
 

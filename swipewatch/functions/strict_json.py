@@ -9,13 +9,20 @@ rewrites of the text close these gaps without leaving the JVM:
 
 A *value* below is such a piece of text: a tagged string, the JSON text of any other value, or SQL
 null for JSON null and for a missing member.
+
+Senders write nearly all messages in one layout. `Decoder` cuts those apart with a single regular
+expression, several times faster, and parses only the rest.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Printable ASCII that JSON writes without escapes, and a non-empty string of it with its content as group.
+_PLAIN = r"[ !#-\[\]-~]"
+PLAIN_STRING = f'"({_PLAIN}++)"'
+
 _TAG = "_"
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _SEAL = '{"end":""}'
@@ -30,16 +37,63 @@ _OPTIONS = {
 }
 
 
-def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
+class Decoder:
+    """Turns the JSON text in a column into the fields of a struct.
+
+    Args:
+        text: The JSON text.
+        layout: The known members in their usual order, each with the pattern of its usual values. A
+            pattern has one group, which is never empty.
+        from_usual: Gives the struct from those groups, for an object that begins in that layout and
+            goes on with nothing but simple unknown members.
+        from_parsed: Gives the struct from the result of `parse_object`, for any other text.
+    """
+
+    def __init__(
+        self,
+        text: Column,
+        layout: Mapping[str, str],
+        from_usual: Callable[[dict[str, Column]], Column],
+        from_parsed: Callable[[Column], Column],
+    ) -> None:
+        known = ", ?".join(f'"{name}": ?{value}' for name, value in layout.items())
+        unknown = f'(?:, ?"(?!(?:{"|".join(layout)})"){_PLAIN}*+": ?{_simple_value(2)})*+'
+        lines = "\n".join(f"${number}" for number in range(1, len(layout) + 1))
+        self._groups = F.split(F.regexp_replace(text, rf"(?s)\A(?:\{{{known}{unknown}\}}\z|.*)", lines), "\n")
+        groups = F.col("_groups")
+        usual = from_usual({name: groups[index] for index, name in enumerate(layout)})
+        self._struct = F.when(groups[0] != "", usual).otherwise(bind(parse_object(text, layout), from_parsed))
+
+    def add_fields(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the struct's fields as further columns."""
+        return with_fields(rows.withColumn("_groups", self._groups), self._struct).drop("_groups")
+
+
+def _simple_value(depth: int) -> str:
+    """The pattern of JSON values that are plainly written and nested no deeper than `depth`."""
+    scalar = rf'"{_PLAIN}*+"|-?(?:0|[1-9]\d*+)(?:\.\d++)?+|true|false|null'
+    if depth == 0:
+        return f"(?>{scalar})"
+    item = _simple_value(depth - 1)
+    pair = f'"{_PLAIN}*+": ?{item}'
+    return rf"(?>{scalar}|\[(?:{item}(?:, ?{item})*+)?+\]|\{{(?:{pair}(?:, ?{pair})*+)?+\}})"
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a costly struct so that it is computed once per row.
 
     Catalyst copies a plain column's expression into every filter it pushes down, which would parse
     the text again for each member tested. It pushes nothing through a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(parsed)))
+    return rows.withColumn("_struct", struct).select(*rows.columns, F.inline(F.array("_struct")))
+
+
+def record(fields: Mapping[str, Column]) -> Column:
+    """A struct of named columns."""
+    return F.struct(*(column.alias(name) for name, column in fields.items()))
 
 
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it."""
     return F.transform(F.array(value), body)[0]
 
@@ -54,7 +108,7 @@ def _single_value(text: Column, ddl: str, is_seal: Callable[[Column], Column]) -
         intact = frame["corrupt"].isNull() & (F.size(items) == 2) & is_seal(F.get(items, 1))
         return F.when(intact, F.slice(items, 1, 1))
 
-    return _bind(F.from_json(framed, f"items array<{ddl}>, corrupt string", _OPTIONS), unframe)
+    return bind(F.from_json(framed, f"items array<{ddl}>, corrupt string", _OPTIONS), unframe)
 
 
 def is_json(text: Column) -> Column:
@@ -96,7 +150,7 @@ def member_types(text: Column) -> Column:
             ),
         )
 
-    return _bind(found[0], describe)
+    return bind(found[0], describe)
 
 
 def json_type(value: Column) -> Column:
@@ -130,4 +184,4 @@ def as_integer(value: Column) -> Column:
 def as_string_list(value: Column) -> Column:
     """The elements of an array that holds only strings, or null for anything else."""
     items = F.transform(F.from_json(F.when(value.startswith("["), value), "array<string>"), as_string)
-    return _bind(items, lambda strings: F.when(F.forall(strings, F.isnotnull), strings))
+    return bind(items, lambda strings: F.when(F.forall(strings, F.isnotnull), strings))

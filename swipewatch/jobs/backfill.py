@@ -9,8 +9,7 @@ from swipewatch.functions.rules import rules_met
 from swipewatch.operators.alerts import raise_alerts, stamp
 from swipewatch.operators.hot_keys import salted_join
 from swipewatch.operators.messages import encode_alerts, encode_events, encode_rejects
-from swipewatch.operators.screening import PROCESSED, screen
-from swipewatch.operators.validation import check_events
+from swipewatch.operators.screening import PROCESSED, check_for_screening, screen
 from swipewatch.operators.windows import WINDOW, assign_windows, while_open, window_stats
 from swipewatch.settings import ARRIVAL, Limits, Thresholds
 from swipewatch.sources.folders import materialize
@@ -24,11 +23,11 @@ def backfill(
     messages: DataFrame, output: str, limits: Limits = Limits(), thresholds: Thresholds = Thresholds()
 ) -> dict[str, DataFrame]:
     """Replace and return the tables `processed`, `rejects` and `alerts`, as the continuous detector would fill them."""
-    checked = materialize(check_events(messages.select(*ARRIVAL, "msg_value")), "checked")
+    checked = materialize(check_for_screening(messages.select(*ARRIVAL, "msg_value")), "checked")
     screening = screen(checked, materialize, limits)
     processed = screening.processed()
-    stats = window_stats(while_open(assign_windows(processed, limits.window_seconds), limits))
-    alerts = stamp(raise_alerts(stats, thresholds))
+    windowed = while_open(assign_windows(processed, limits.window_seconds), limits)
+    alerts = stamp(raise_alerts(window_stats(windowed, windowed), thresholds))
     return replace_tables(output, processed=processed, rejects=screening.rejects(), alerts=alerts)
 
 
@@ -43,10 +42,10 @@ def detect_lines(
     Returns:
         The `outcome` of every line, and for a processed one the number of `rules_met` by its window.
     """
-    checked = materialize(check_events(lines.select(*LINE, "line_text").distinct(), "line_text"), "checked")
+    checked = materialize(check_for_screening(lines.select(*LINE, "line_text").distinct(), "line_text"), "checked")
     screening = screen(checked, materialize, replace(limits, expiring=False), order=LINE)
     windowed = assign_windows(screening.processed(), limits.window_seconds)
-    stats = materialize(window_stats(windowed), "windows")
+    stats = materialize(window_stats(windowed, windowed), "windows")
     messages = {
         "processed": encode_events(windowed),
         "rejects": encode_rejects(screening.rejects(), LINE),

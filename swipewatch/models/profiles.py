@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.clock import DAY, HOUR, floor_div
 from swipewatch.functions.rules import is_alerting
 from swipewatch.operators.hot_keys import salted_join
-from swipewatch.operators.windows import assign_windows, window_stats
 from swipewatch.settings import Thresholds
-from swipewatch.sources.folders import materialize
 
 MIN_OTHER_WINDOWS = 5
 MIN_SCORE = 6.0
@@ -29,6 +27,12 @@ _DAY_PART_SECONDS = 6 * HOUR
 _UNSEEN_WEIGHT = 0.25
 
 
+def habit_aggregates() -> dict[str, Column]:
+    """What profiles need to know of a window beside its usual statistics."""
+    day_part = floor_div(F.pmod(F.unix_seconds("window_start"), DAY), _DAY_PART_SECONDS)
+    return {"channels": F.collect_set("channel"), "day_parts": F.array(day_part.cast("string"))}
+
+
 def card_profiles(windows: DataFrame) -> DataFrame:
     """Per card: its `card_windows`, sums and squares of their log sizes, and how many show each habit."""
     sizes = windows.groupBy("card_key").agg(
@@ -46,12 +50,12 @@ def card_profiles(windows: DataFrame) -> DataFrame:
 
 
 def quiet_anomalies(
-    payments: DataFrame, thresholds: Thresholds = Thresholds(), min_score: float = MIN_SCORE
+    windows: DataFrame, thresholds: Thresholds = Thresholds(), min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The windows that meet no rule but reach `min_score`, with the aspect that is their `main_reason`."""
-    day_part = floor_div(F.pmod(F.unix_seconds("window_start"), DAY), _DAY_PART_SECONDS)
-    stats = window_stats(assign_windows(payments), channels=F.sort_array(F.collect_set("channel")))
-    windows = materialize(stats.withColumn("day_parts", F.array(day_part.cast("string"))), "windows")
+    """The windows that meet no rule but reach `min_score`, with the aspect that is their `main_reason`.
+
+    `windows` are stored window statistics with the `habit_aggregates`.
+    """
     profiles = card_profiles(windows).where(F.col("card_windows") > MIN_OTHER_WINDOWS)
     quiet = salted_join(windows.where(~is_alerting(thresholds)), profiles, ["card_key"], ["window_start"])
 

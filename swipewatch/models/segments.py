@@ -40,9 +40,12 @@ class Segments:
         """Cluster stored `card_features`. K-means can stop at a poor optimum, so the best attempt wins."""
         moments = (F.array(*(F.zeroifnull(moment(name)) for name in FEATURES)) for moment in (F.avg, F.stddev_pop))
         scaling = cls(*cards.agg(*moments).first(), centres=[[0.0] * len(FEATURES)])
-        if max(scaling.deviations) < _CONSTANT:
+        point = F.array(*scaling._standardised())
+        # Spark's k-means fails if there are fewer distinct points than clusters.
+        count = cards.select(point).distinct().limit(count).count()
+        if count < 2:
             return scaling
-        points = cards.select(array_to_vector(F.array(*scaling._standardised())).alias("features"))
+        points = cards.select(array_to_vector(point).alias("features"))
         fits = [KMeans(k=count, seed=seed, initSteps=count, maxIter=200).fit(points) for seed in range(attempts)]
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
         return cls(scaling.means, scaling.deviations, sorted(centre.tolist() for centre in best.clusterCenters()))
@@ -60,8 +63,7 @@ class Segments:
         """The number of the centre nearest to a row of `card_features`."""
         point = self._standardised()
         distances = [sum((value - at) ** 2 for value, at in zip(point, centre, strict=True)) for centre in self.centres]
-        ranked = (F.struct(each.alias("distance"), F.lit(number).alias("number")) for number, each in enumerate(distances))
-        return F.array_min(F.array(*ranked))["number"]
+        return (F.array_position(F.array(*distances), F.array_min(F.array(*distances))) - 1).cast("int")
 
     def _standardised(self) -> list[Column]:
         return [

@@ -19,7 +19,7 @@ def fit(windows: DataFrame, penalty: float = PENALTY) -> LogisticRegressionModel
     training = windows.select(features, F.col("is_fraud").cast("double").alias("label")).dropna(subset="label")
     if training.select("label").distinct().count() < 2:
         return None
-    return LogisticRegression(regParam=penalty, standardization=False, maxIter=500, tol=1e-12).fit(training)
+    return LogisticRegression(regParam=penalty, standardization=False, maxIter=500, tol=1e-10).fit(training)
 
 
 def score(windows: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:

@@ -1,10 +1,10 @@
 """From window statistics to alerts, by the four built-in rules."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import iso_text
-from swipewatch.functions.rules import METRICS, is_alerting, rules_met
+from swipewatch.functions.rules import Rule, builtin_rules, is_alerting, rules_met
 from swipewatch.operators.windows import STATISTICS, WINDOW
 from swipewatch.settings import Thresholds
 
@@ -28,15 +28,18 @@ def stamp(alerts: DataFrame) -> DataFrame:
 
 
 def first_crossings(steps: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """The steps of `running_stats` at which a rule is met for the first time, with its `alert_type`."""
+    """The rows of `running_stats` at which a rule is met for the first time, with its `alert_type`."""
     added = {
         "transaction_count": F.col("payments"),
         "amount_sum": F.col("amount"),
-        "country_count": F.size("new_countries"),
-        "merchant_count": F.col("new_merchants"),
+        "country_count": F.col("new_country").cast("long"),
+        "merchant_count": F.col("new_merchant").cast("long"),
     }
-    after = steps.withColumns({"_met": rules_met(thresholds), "_after": F.struct(*METRICS)})
-    before = after.withColumns({name: F.col(name) - step for name, step in added.items()})
-    newly_met = F.when(F.col("transaction_count") > 0, F.array_except("_met", rules_met(thresholds)))
-    crossed = before.withColumn("alert_type", F.explode(newly_met.otherwise(F.col("_met"))))
-    return crossed.withColumns({name: F.col("_after")[name] for name in METRICS}).drop("_met", "_after")
+    opens_window = F.col("transaction_count") == F.col("payments")
+
+    def crossing(rule: Rule) -> Column:
+        was_met = ~opens_window & rule.is_met(F.col(rule.metric) - added[rule.metric])
+        return F.when(rule.is_met() & ~was_met, rule.alert_type)
+
+    crossings = F.explode(F.array(*map(crossing, builtin_rules(thresholds))))
+    return steps.where(is_alerting(thresholds)).withColumn("alert_type", crossings).dropna(subset="alert_type")

@@ -12,6 +12,8 @@ from swipewatch.settings import Thresholds
 from swipewatch.sources.tables import SCHEMAS, literal_table
 
 MAX_WINDOW_SECONDS = 7 * DAY
+MAX_BROADCAST_RULES = 10_000
+_MEASURE = ["window_seconds", "metric"]
 
 
 def default_settings(spark: SparkSession, thresholds: Thresholds, window_seconds: int) -> DataFrame:
@@ -45,9 +47,27 @@ def assign_rule_windows(payments: DataFrame, lengths: Iterable[int]) -> DataFram
     return assign_windows(repeated, F.col("_length")).drop("_length")
 
 
-def evaluate_rules(stats: DataFrame, rules: DataFrame) -> DataFrame:
+def evaluate_on_stats(stats: DataFrame, rules: DataFrame) -> DataFrame:
     """One row for each usable rule and window of its length in which it fires."""
-    paired = stats.withColumn("window_seconds", window_length()).join(rules, "window_seconds")
-    value = F.coalesce(*(F.when(F.col("metric") == name, F.col(name)) for name in METRICS))
-    fires = (value > F.col("threshold")) | (F.col("is_inclusive") & (value == F.col("threshold")))
-    return paired.where(fires).select("rule_id", *WINDOW, "alert_type", value.alias("metric_value"), "threshold")
+    measured = stats.unpivot(list(WINDOW), list(METRICS), "metric", "metric_value")
+    return _firings(measured.withColumn("window_seconds", window_length()), rules)
+
+
+def evaluate_on_payments(payments: DataFrame, rules: DataFrame) -> DataFrame:
+    """Like `evaluate_on_stats`, but computes only the metrics that rules of each window length test."""
+    wanted = rules.agg(F.collect_set(F.struct(*_MEASURE))).scalar()
+    repeated = payments.withColumn("_wanted", wanted).select(*payments.columns, F.inline("_wanted"))
+    metric = F.col("metric")
+    summed = F.when(metric == "transaction_count", 1).when(metric == "amount_sum", F.col("amount")).otherwise(0)
+    counted = F.when(metric == "country_count", F.col("country")).when(metric == "merchant_count", F.col("merchant_id"))
+    groups = assign_windows(repeated, F.col("window_seconds")).groupBy(*WINDOW, *_MEASURE)
+    return _firings(groups.agg((F.sum(summed) + F.count_distinct(counted)).alias("metric_value")), rules)
+
+
+def _firings(measured: DataFrame, rules: DataFrame) -> DataFrame:
+    # Few measures hold all rows, so the rules go to the rows unless there are absurdly many.
+    if rules.count() <= MAX_BROADCAST_RULES:
+        rules = F.broadcast(rules)
+    value, threshold = F.col("metric_value"), F.col("threshold")
+    fired = measured.join(rules, _MEASURE).where((value > threshold) | (F.col("is_inclusive") & (value == threshold)))
+    return fired.select("rule_id", *WINDOW, "alert_type", value, threshold)

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import MICROS, plus_seconds
 from swipewatch.operators import folds
 from swipewatch.operators.folds import EXPIRY, NOW
 from swipewatch.operators.hot_keys import KeySplit
-from swipewatch.operators.ranking import first_per_key, last_per_key
+from swipewatch.operators.ranking import first_per_key
 from swipewatch.operators.seeding import clock_columns, extend_schema, with_seeds, without_seeds
 from swipewatch.settings import ARRIVAL, Limits
 
@@ -24,7 +24,8 @@ def flag_duplicates(
     payments: DataFrame,
     limits: Limits = Limits(),
     seen: DataFrame | None = None,
-    order: Sequence[str] = ARRIVAL,
+    split: KeySplit | None = None,
+    refused: Column | None = None,
 ) -> DataFrame:
     """Add `is_duplicate`: the row arrived within the horizon of the last kept row with its id.
 
@@ -32,20 +33,25 @@ def flag_duplicates(
     a new one; dropped copies never extend it.
 
     Args:
-        payments: Stored or cached rows with `event_id`, `event_time` and the `order` columns.
+        payments: Rows with `event_id`, `event_time` and their position.
         limits: The horizon.
-        seen: `seen_events` of the payments that came before these, if there were any.
-        order: The columns that give the sequence in which payments arrive.
+        seen: The latest of the `horizons` of each id from earlier payments, if there were any.
+        split: The split by `event_id`, along the order in which payments arrive. By default it is
+            planned in arrival order on `payments`, which should then be stored or cached.
+        refused: Marks rows that only travel along: they start no horizon.
     """
     rows = payments.withColumns(clock_columns(limits, limits.dedup_horizon_seconds))
+    if refused is not None:
+        rows = rows.withColumn(EXPIRY, F.when(refused, folds.LONG_AGO).otherwise(F.col(EXPIRY)))
     if seen is not None:
         rows = with_seeds(rows, seen.select("event_id", F.unix_micros("expires_at").alias(EXPIRY)))
-    return _flagged(rows, KeySplit.plan(payments, ["event_id"], order)).select(*payments.columns, "is_duplicate")
+    flagged = _flagged(rows, split or KeySplit.plan(payments, ["event_id"], ARRIVAL))
+    return flagged.select(*payments.columns, "is_duplicate")
 
 
-def flag_under_horizons(payments: DataFrame, horizons: Sequence[int]) -> DataFrame:
+def flag_under_horizons(payments: DataFrame, horizons_seconds: Sequence[int]) -> DataFrame:
     """Each payment once per `horizon_seconds`, with `is_duplicate` and whether it `is_first` of its id."""
-    trials = payments.withColumn("horizon_seconds", F.explode(F.lit(list(horizons))))
+    trials = payments.withColumn("horizon_seconds", F.explode(F.lit(list(horizons_seconds))))
     rows = trials.withColumns(clock_columns(Limits(), F.col("horizon_seconds").cast("long")))
     flagged = _flagged(rows, KeySplit.plan(trials, ["event_id", "horizon_seconds"], ARRIVAL))
     return flagged.select(*trials.columns, "is_duplicate", (F.col("_horizon") == folds.LONG_AGO).alias("is_first"))
@@ -53,7 +59,7 @@ def flag_under_horizons(payments: DataFrame, horizons: Sequence[int]) -> DataFra
 
 def _flagged(rows: DataFrame, split: KeySplit) -> DataFrame:
     rows = split.numbered(rows)
-    if split.cuts is not None:
+    if split.has_cuts:
         rows = with_seeds(rows, _segment_entries(rows, split))
     followed = without_seeds(_with_horizons(split.in_order(rows), split.lane))
     return followed.withColumn("is_duplicate", F.col(NOW) < F.col("_horizon"))
@@ -80,13 +86,6 @@ def _segment_entries(rows: DataFrame, split: KeySplit) -> DataFrame:
     return segments.agg(F.min_by("_horizon", position).alias(EXPIRY)).where(F.col(EXPIRY) != folds.LONG_AGO)
 
 
-def seen_events(flagged: DataFrame, limits: Limits = Limits(), earlier: DataFrame | None = None) -> DataFrame:
-    """Deduplication's state after `flagged`: each `event_id` and when its horizon `expires_at`.
-
-    Ids that have no kept row in `flagged` keep their state from `earlier`.
-    """
-    expires_at = plus_seconds("event_time", limits.dedup_horizon_seconds).alias("expires_at")
-    states = flagged.where(~F.col("is_duplicate")).select("event_id", expires_at, *ARRIVAL)
-    if earlier is not None:
-        states = states.unionByName(earlier, allowMissingColumns=True)
-    return last_per_key(states, ["event_id"], ARRIVAL).drop(*ARRIVAL)
+def horizons(kept: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The `event_id` of each kept payment, and when the horizon that it started `expires_at`."""
+    return kept.select("event_id", plus_seconds("event_time", limits.dedup_horizon_seconds).alias("expires_at"))

@@ -50,7 +50,7 @@ def apply_gate(
         state = F.unix_micros("mark").alias(TIME), F.unix_micros("expires_at").alias(EXPIRY)
         rows = with_seeds(rows, marks.select("card_key", *state))
     rows = split.numbered(rows)
-    if split.cuts is not None:
+    if split.has_cuts:
         rows = with_seeds(rows, _segment_entries(rows, split, step))
 
     fold = partial(folds.follow_marks, lane=split.lane, step=step)

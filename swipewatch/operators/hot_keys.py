@@ -15,6 +15,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 SEGMENT = "_segment"
 SEGMENT_ROWS_SETTING = "spark.swipewatch.segmentRows"
@@ -66,20 +67,13 @@ def running_count() -> Running:
     return running_sum(F.lit(1))
 
 
-def running_union(values: Column | str) -> Running:
-    """The sorted distinct elements of the arrays so far; for values of a small fixed domain."""
-
-    def union(arrays: Column | str) -> Column:
-        return F.flatten(F.collect_set(arrays))
-
-    def distinct(items: Column) -> Column:
-        return F.sort_array(F.array_distinct(items))
-
+def earlier_set(value: Column | str) -> Running:
+    """The distinct values of the key's earlier rows; only for values from a small fixed domain."""
     return Running(
-        local=lambda window: distinct(F.flatten(F.collect_set(values).over(_so_far(window)))),
-        summary=lambda _: union(values),
-        carry=lambda unions, window: F.collect_set(unions).over(_before(window)),
-        merge=lambda local, carry: F.coalesce(distinct(F.concat(local, F.flatten(carry))), local),
+        local=lambda window: F.collect_set(value).over(_before(window)),
+        summary=lambda _: F.collect_set(value),
+        carry=lambda sets, window: F.array_distinct(F.flatten(F.collect_set(sets).over(_before(window)))),
+        merge=lambda local, carry: F.coalesce(F.array_union(local, carry), local),
     )
 
 
@@ -125,13 +119,19 @@ def opening(value: Column | str) -> Running:
 
 @dataclass(frozen=True, eq=False)
 class KeySplit:
-    """Where the hot keys of some rows are cut. Build one with `KeySplit.plan`."""
+    """Where the hot keys of some rows are cut. Build one with `KeySplit.plan`.
+
+    Attributes:
+        keys: The columns of the key.
+        order: The columns along which a hot key is cut.
+        hot_hashes: The hashes of the hot keys.
+        levels: The sorted cuts as a balanced search tree: one constant array per level, the root first.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Column | None = None
-    cut_count: int = 0
     hot_hashes: Sequence[int] = ()
+    levels: Sequence[Column] = ()
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "KeySplit":
@@ -142,21 +142,24 @@ class KeySplit:
         """
         unsplit = cls(keys, order)
         total = rows.count()
-        wanted = int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-        size = max(wanted, ceil(total / MAX_CUTS))
+        size = max(_segment_rows(rows), ceil(total / MAX_CUTS))
         if total <= 2 * size:
             return unsplit
         stride = min(_PROBES_PER_SEGMENT, size)
         probes = rows.select(unsplit._position.alias("cut")).sample(stride / size, seed=1)
         place = F.row_number().over(Window.partitionBy("cut.key_hash").orderBy("cut"))
         chosen = probes.withColumn("place", place).where(F.col("place") % stride == 0)
-        text, count, hashes = chosen.agg(
-            F.to_json(F.collect_list("cut"), _EXACT_TIMES), F.count("*"), F.collect_set("cut.key_hash")
-        ).first()
-        if count == 0:
-            return unsplit
-        layout = f"array<{probes.schema['cut'].dataType.simpleString()}>"
-        return cls(keys, order, F.sort_array(F.from_json(F.lit(text), layout, _EXACT_TIMES)), count, hashes)
+        as_texts = F.transform(F.sort_array(F.collect_list("cut")), lambda cut: F.to_json(cut, _EXACT_TIMES))
+        cuts, hashes = chosen.agg(as_texts, F.collect_set("cut.key_hash")).first()
+        layout = ArrayType(probes.schema["cut"].dataType)
+        steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+        texts = (f"[{','.join(cuts[step - 1 :: 2 * step])}]" for step in steps)
+        return cls(keys, order, hashes, [F.from_json(F.lit(text), layout, _EXACT_TIMES) for text in texts])
+
+    @property
+    def has_cuts(self) -> bool:
+        """Whether any key is hot."""
+        return bool(self.levels)
 
     @property
     def lane(self) -> list[str]:
@@ -170,10 +173,10 @@ class KeySplit:
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add the segment number, which never falls along a key's order. Null positions come first."""
-        if self.cuts is None:
+        if not self.has_cuts:
             return rows.withColumn(SEGMENT, F.lit(0))
-        passed = self._count_cuts(lambda cut: cut <= self._position)
-        return rows.withColumn(SEGMENT, F.when(self.is_hot, passed).otherwise(0))
+        placed = rows.withColumn("_sought", F.when(self.is_hot, self._position))
+        return self._count_cuts(placed, SEGMENT, lambda cut: F.col("_sought") >= cut).drop("_sought")
 
     def in_order(self, numbered: DataFrame) -> DataFrame:
         """Bring each segment's rows together and sort them, ready for a fold."""
@@ -181,7 +184,7 @@ class KeySplit:
 
     def running(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add running aggregates per key. No two rows of a key may share a position."""
-        if self.cuts is None:
+        if not self.has_cuts:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns({name: each.local(window) for name, each in aggregates.items()})
 
@@ -203,14 +206,25 @@ class KeySplit:
         joined = numbered.join(F.broadcast(carries), self.lane, "left")
         return joined.withColumns(results).drop(SEGMENT, *carried)
 
+    def flag_debuts(self, rows: DataFrame, value: str, flag: str) -> DataFrame:
+        """Add the column `flag`: whether no earlier row of the key has the same non-null `value`."""
+        lane, rows = list(self.keys), rows.withColumn(flag, F.lit(True))
+        if self.has_cuts:
+            lane, numbered = self.lane, self.numbered(rows)
+            hot = numbered.where(self.is_hot)
+            debuts = hot.groupBy(*self.keys, value, flag).agg(F.min(SEGMENT).alias(SEGMENT))
+            rows = numbered.where(~self.is_hot).unionByName(hot.drop(flag).join(debuts, [*lane, value], "left"))
+        leads = F.row_number().over(Window.partitionBy(*lane, value).orderBy(*self.order)) == 1
+        return rows.repartition(*lane).withColumn(flag, leads & F.col(flag).isNotNull()).drop(SEGMENT)
+
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to a table with one row per key, using the segments as salt for hot keys."""
-        if self.cuts is None:
+        if not self.has_cuts:
             return rows.join(per_key, list(self.keys), how)
-        first = self._count_cuts(lambda cut: cut["key_hash"] < self._key_hash)
-        last = self._count_cuts(lambda cut: cut["key_hash"] <= self._key_hash)
-        segments = F.when(self.is_hot, F.sequence(first, last)).otherwise(F.array(F.lit(0)))
-        salted = per_key.withColumn(SEGMENT, F.explode(segments))
+        hashed = per_key.withColumn("_sought", F.when(self.is_hot, self._key_hash))
+        from_first = self._count_cuts(hashed, "_first", lambda cut: F.col("_sought") > cut["key_hash"])
+        spanned = self._count_cuts(from_first, "_last", lambda cut: F.col("_sought") >= cut["key_hash"])
+        salted = spanned.select(*per_key.columns, F.explode_outer(F.sequence("_first", "_last")).alias(SEGMENT))
         return self.numbered(rows).join(salted, self.lane, how).drop(SEGMENT)
 
     @property
@@ -221,14 +235,16 @@ class KeySplit:
     def _position(self) -> Column:
         return F.struct(self._key_hash.alias("key_hash"), *self.order)
 
-    def _count_cuts(self, passes: Callable[[Column], Column]) -> Column:
-        """The number of leading cuts that pass a test, by binary search."""
-        steps = F.lit([1 << bit for bit in reversed(range(self.cut_count.bit_length()))])
-
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(passes(F.get(self.cuts, found + step - 1)), found + step).otherwise(found)
+    def _count_cuts(self, rows: DataFrame, name: str, passes: Callable[[Column], Column]) -> DataFrame:
+        """Add the number of leading cuts that pass a test.
 
-        return F.aggregate(steps, F.lit(0), advance)
+        This is a binary search with one projection per step, which Spark compiles; it would interpret
+        the same loop in `aggregate`, several times slower.
+        """
+        rows, node = rows.withColumn(name, F.lit(0)), F.col(name)
+        for level in self.levels:
+            rows = rows.withColumn(name, 2 * node + F.when(passes(F.get(level, node)), 1).otherwise(0))
+        return rows
 
 
 def salted_join(
@@ -236,3 +252,18 @@ def salted_join(
 ) -> DataFrame:
     """Join stored or cached `rows` to one row per key, spreading hot keys along the `salt` columns."""
     return KeySplit.plan(rows, keys, salt).join(rows, per_key, how)
+
+
+def is_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key may hold more than a segment's worth of the stored or cached `rows`.
+
+    The answer comes from a sample; a key three times that size goes unnoticed once in a billion times.
+    """
+    size = _segment_rows(rows)
+    stride = min(_PROBES_PER_SEGMENT, size)
+    probes = rows.select(*keys).sample(stride / size, seed=1)
+    return not probes.groupBy(*keys).count().where(F.col("count") >= stride).isEmpty()
+
+
+def _segment_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))

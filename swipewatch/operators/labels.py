@@ -1,10 +1,9 @@
-"""Analysts' verdicts as labels of payments and windows."""
+"""Analysts' verdicts as labels of payments."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.operators.ranking import last_per_key
-from swipewatch.operators.windows import assign_windows, window_stats
 
 
 def with_labels(payments: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -12,8 +11,3 @@ def with_labels(payments: DataFrame, verdicts: DataFrame) -> DataFrame:
     decided = verdicts.where(F.col("is_fraud").isNotNull())
     labels = last_per_key(decided, ["event_id"], ["decided_at", "verdict_id"])
     return payments.join(labels.select("event_id", "is_fraud"), "event_id", "left")
-
-
-def labelled_window_stats(labelled: DataFrame) -> DataFrame:
-    """Window statistics with `is_fraud`: whether any label in the window is true, null if it has none."""
-    return window_stats(assign_windows(labelled), is_fraud=F.bool_or("is_fraud"))

@@ -1,15 +1,17 @@
 """The wire format of the three output topics: keyed JSON messages, written and read back."""
 
+from collections.abc import Callable
 from functools import cache, reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions import strict_json
-from swipewatch.functions.clock import iso_text, parse_utc
-from swipewatch.functions.event_schema import MEMBERS
-from swipewatch.functions.strict_json import as_integer, as_string, as_string_list, member
+from swipewatch.functions.clock import UTC_PATTERN, iso_text, parse_utc
+from swipewatch.functions.event_schema import MEMBERS, column_name
+from swipewatch.functions.strict_json import PLAIN_STRING, as_integer, as_string, as_string_list, bind, member, record
 from swipewatch.operators.validation import check_events, valid_events
 from swipewatch.settings import Topics
 
@@ -17,33 +19,42 @@ from swipewatch.settings import Topics
 NO_REASON = "sin_motivo"
 
 
-def _as_time_text(value: Column) -> Column:
-    text = as_string(value)
-    return F.when(parse_utc(text).isNotNull(), text)
+class _Kind(NamedTuple):
+    """How a member is usually written, and how it is read if so and if not; a misfit reads as null."""
 
+    pattern: str
+    from_usual: Callable[[Column], Column]
+    from_parsed: Callable[[Column], Column]
 
-# The members of an alert message, in order, and how each is read.
-_ALERT_MEMBERS = {
-    "alert_id": as_string,
-    "key": as_string,
-    "window_start": _as_time_text,
-    "window_end": _as_time_text,
-    "alert_type": as_string,
-    "transaction_count": as_integer,
-    "amount_sum": as_integer,
-    "countries": as_string_list,
-    "merchant_count": as_integer,
-    "generated_at": as_string,
-}
 
+_TEXT = _Kind(PLAIN_STRING, lambda text: text, as_string)
+_INTEGER = _Kind("(0|[1-9][0-9]{0,17})", lambda digits: digits.cast("long"), as_integer)
+_CODES = _Kind(r'\["([A-Z]++(?:", ?"[A-Z]++)*+)"\]', lambda codes: F.split(codes, '", ?"'), as_string_list)
+_TIME = _Kind(
+    f'"({UTC_PATTERN})"',
+    lambda text: F.when(text.try_cast("timestamp").isNotNull(), text),
+    lambda value: F.when(parse_utc(as_string(value)).isNotNull(), as_string(value)),
+)
 
-def _column_name(member_name: str) -> str:
-    return "card_key" if member_name == "key" else member_name
+# The members of an alert message, in order.
+_ALERT_MEMBERS = {
+    "alert_id": _TEXT,
+    "key": _TEXT,
+    "window_start": _TIME,
+    "window_end": _TIME,
+    "alert_type": _TEXT,
+    "transaction_count": _INTEGER,
+    "amount_sum": _INTEGER,
+    "countries": _CODES,
+    "merchant_count": _INTEGER,
+    "generated_at": _TEXT,
+}
+_ENVELOPE = ("raw", "reason")
 
 
 def payment_payload() -> Column:
     """The JSON event of a row of decoded payments, with its `extras` as members again."""
-    values = {name: F.col(_column_name(name)) for name in MEMBERS} | {"event_time": iso_text("event_time")}
+    values = {name: F.col(column_name(name)) for name in MEMBERS} | {"event_time": iso_text("event_time")}
     known = F.to_json(F.struct(*(value.alias(name) for name, value in values.items())))
     unknown = F.regexp_extract("extras", r'(?s)\A\s*\{\s*(".*)\}\s*\z', 1)
     return F.when(unknown != "", F.concat(F.lit("{"), unknown, F.overlay(known, F.lit(","), 1))).otherwise(known)
@@ -56,7 +67,7 @@ def encode_events(events: DataFrame) -> DataFrame:
 
 def encode_alerts(alerts: DataFrame) -> DataFrame:
     """Add the `msg_key` and `msg_value` of the alert topic to stamped alerts."""
-    body = F.struct(*(F.col(_column_name(name)).alias(name) for name in _ALERT_MEMBERS))
+    body = F.struct(*(F.col(column_name(name)).alias(name) for name in _ALERT_MEMBERS))
     return alerts.withColumns({"msg_key": F.col("alert_id"), "msg_value": F.to_json(body)})
 
 
@@ -67,7 +78,7 @@ def encode_rejects(rejects: DataFrame, identity: tuple[str, ...] = ("record_id",
     repeats it and consumers can tell the retry from a second reject.
     """
     key = F.sha2(F.to_json(F.struct(*identity)), 256)
-    envelope = F.to_json(F.struct("raw", "reason"), {"ignoreNullFields": "false"})
+    envelope = F.to_json(F.struct(*_ENVELOPE), {"ignoreNullFields": "false"})
     return rejects.withColumns({"msg_key": key, "msg_value": envelope})
 
 
@@ -76,12 +87,10 @@ def route(messages: DataFrame, topics: Topics = Topics()) -> DataFrame:
 
     Adds the structs `alert` and `reject`. Both are null for a damaged message.
     """
-    alert_members, reject_members, alert, reject = _decoding_columns()
-    topic = F.col("topic")
-    routed = messages.where(topic.isin(topics.alerts, topics.rejects))
-    routed = strict_json.with_parsed(routed, "_alert", F.when(topic == topics.alerts, alert_members))
-    routed = strict_json.with_parsed(routed, "_reject", F.when(topic == topics.rejects, reject_members))
-    return strict_json.with_parsed(routed, "alert", alert).withColumn("reject", reject).drop("_alert", "_reject")
+    topic, value = F.col("topic"), F.col("msg_value").cast("string")
+    texts = {"_alert": F.when(topic == topics.alerts, value), "_reject": F.when(topic == topics.rejects, value)}
+    routed = messages.where(topic.isin(topics.alerts, topics.rejects)).withColumns(texts)
+    return strict_json.with_fields(_alert_decoder().add_fields(routed), _reject_field()).drop(*texts)
 
 
 def alerts_of(routed: DataFrame) -> DataFrame:
@@ -112,17 +121,25 @@ def read_processed(messages: DataFrame, topics: Topics = Topics()) -> DataFrame:
 
 
 @cache
-def _decoding_columns() -> tuple[Column, Column, Column, Column]:
-    value = F.col("msg_value").cast("string")
-    alert = {_column_name(name): read(member(F.col("_alert"), name)) for name, read in _ALERT_MEMBERS.items()}
-    reject = {name: as_string(member(F.col("_reject"), name)) for name in ("raw", "reason")}
-
-    def bundle(fields: dict[str, Column]) -> Column:
-        return F.struct(*(column.alias(name) for name, column in fields.items()))
-
-    return (
-        strict_json.parse_object(value, _ALERT_MEMBERS),
-        strict_json.parse_object(value, reject),
-        F.when(reduce(and_, map(F.isnotnull, alert.values())), bundle(alert)),
-        F.when(F.col("_reject").isNotNull(), bundle(reject)),
-    )
+def _alert_decoder() -> strict_json.Decoder:
+    def if_complete(values: dict[str, Column]) -> Column:
+        alert = record({column_name(name): value for name, value in values.items()})
+        return record({"alert": F.when(reduce(and_, map(F.isnotnull, values.values())), alert)})
+
+    def from_usual(texts: dict[str, Column]) -> Column:
+        return if_complete({name: kind.from_usual(texts[name]) for name, kind in _ALERT_MEMBERS.items()})
+
+    def from_parsed(parsed: Column) -> Column:
+        return if_complete({name: kind.from_parsed(member(parsed, name)) for name, kind in _ALERT_MEMBERS.items()})
+
+    layout = {name: kind.pattern for name, kind in _ALERT_MEMBERS.items()}
+    return strict_json.Decoder(F.col("_alert"), layout, from_usual, from_parsed)
+
+
+@cache
+def _reject_field() -> Column:
+    def envelope(parsed: Column) -> Column:
+        return F.when(parsed.isNotNull(), record({name: as_string(member(parsed, name)) for name in _ENVELOPE}))
+
+    text = F.col("_reject")
+    return record({"reject": F.when(text.isNotNull(), bind(strict_json.parse_object(text, _ENVELOPE), envelope))})

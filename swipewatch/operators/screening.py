@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from swipewatch.functions.event_schema import BAD_JSON, BAD_SCHEMA, BAD_TIME, TOO_LATE
 from swipewatch.operators.dedup import flag_duplicates
 from swipewatch.operators.gate import apply_gate, late_reason
-from swipewatch.operators.validation import invalid_messages, valid_events
+from swipewatch.operators.hot_keys import KeySplit
+from swipewatch.operators.validation import EVENT_COLUMNS, check_events, invalid_messages, valid_events
 from swipewatch.settings import ARRIVAL, Limits
 
 PROCESSED = "processed"
@@ -25,21 +26,20 @@ _CARRIED = ("event_id", "card_key", "event_time", "merchant_id", "amount", "coun
 
 @dataclass(frozen=True)
 class Screening:
-    """The rows after each stage, and the outputs that derive from them. Build one with `screen`."""
+    """The validated and the judged rows, and the outputs that derive from them. Build one with `screen`."""
 
     checked: DataFrame
-    gated: DataFrame
-    flagged: DataFrame
+    judged: DataFrame
     limits: Limits
     order: Sequence[str]
 
     def processed(self) -> DataFrame:
         """The valid, timely, deduplicated events."""
-        return self.flagged.where(~F.col("is_duplicate")).select(*self.order, *_CARRIED)
+        return self.judged.where(F.col("outcome") == PROCESSED).select(*self.order, *_CARRIED)
 
     def rejects(self) -> DataFrame:
         """Invalid and too-late messages with `reason_code`, `lag_seconds`, `reason` and `raw`."""
-        late = self.gated.where("too_late").select(
+        late = self.judged.where(F.col("outcome") == LATE).select(
             *self.order,
             F.lit(TOO_LATE).alias("reason_code"),
             "lag_seconds",
@@ -51,13 +51,9 @@ class Screening:
 
     def outcomes(self) -> DataFrame:
         """One row per message with its `outcome`: a reason code, too_late, duplicate or processed."""
-        invalid = self.checked.where(F.col("reason_code").isNotNull())
-        passed = F.when(F.col("is_duplicate"), DUPLICATE).otherwise(PROCESSED)
-        refused = invalid.select(*self.order, F.col("reason_code").alias("outcome")).unionByName(
-            self.gated.where("too_late").select(*self.order, F.lit(LATE).alias("outcome"))
-        )
-        timely = self.flagged.select(*self.order, passed.alias("outcome"), "amount")
-        return timely.unionByName(refused, allowMissingColumns=True)
+        code = F.col("reason_code")
+        invalid = self.checked.where(code.isNotNull()).select(*self.order, code.alias("outcome"))
+        return self.judged.select(*self.order, "outcome", "amount").unionByName(invalid, allowMissingColumns=True)
 
     def tally(self) -> DataFrame:
         """One row that splits the number of messages by outcome."""
@@ -72,6 +68,11 @@ class Screening:
         )
 
 
+def check_for_screening(messages: DataFrame, value: str = "msg_value") -> DataFrame:
+    """`check_events`, less the decoded members that no later stage reads."""
+    return check_events(messages, value).drop(*(name for name in EVENT_COLUMNS if name not in _CARRIED))
+
+
 def screen(
     checked: DataFrame,
     keep: Callable[[DataFrame], DataFrame],
@@ -83,13 +84,28 @@ def screen(
     """Run validated messages through the gate and deduplication.
 
     Args:
-        checked: The stored or cached result of `check_events`.
+        checked: The stored or cached result of `check_for_screening`.
         keep: Stores or caches a stage's rows, which several outputs read.
         limits: The limits of both stages.
         marks: The gate's state before these messages.
         seen: Deduplication's state before these messages.
         order: The columns that give the sequence of the messages.
     """
-    gated = keep(apply_gate(valid_events(checked).select(*order, *_CARRIED), limits, marks, order))
-    timely = gated.where(~F.col("too_late")).select(*order, *_CARRIED)
-    return Screening(checked, gated, keep(flag_duplicates(timely, limits, seen, order)), limits, order)
+    events = valid_events(checked).select(*order, *_CARRIED)
+    return Screening(checked, keep(judge(events, keep, limits, marks, seen, order)), limits, order)
+
+
+def judge(
+    events: DataFrame,
+    keep: Callable[[DataFrame], DataFrame],
+    limits: Limits = Limits(),
+    marks: DataFrame | None = None,
+    seen: DataFrame | None = None,
+    order: Sequence[str] = ARRIVAL,
+) -> DataFrame:
+    """Add the `mark`, `lag_seconds` and `outcome` to stored or cached valid events; arguments as for `screen`."""
+    gated, by_event = apply_gate(events, limits, marks, order), KeySplit.plan(events, ["event_id"], order)
+    # Hot event ids take a second pass over the gate's result.
+    flagged = flag_duplicates(keep(gated) if by_event.has_cuts else gated, limits, seen, by_event, F.col("too_late"))
+    outcome = F.when(F.col("too_late"), LATE).when(F.col("is_duplicate"), DUPLICATE).otherwise(PROCESSED)
+    return flagged.select(*events.columns, "mark", "lag_seconds", outcome.alias("outcome"))

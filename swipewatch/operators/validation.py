@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions import event_schema, strict_json
 from swipewatch.functions.event_schema import BAD_JSON, BAD_SCHEMA, BAD_TIME, MEMBERS
 
-EVENT_COLUMNS = tuple("card_key" if name == "key" else name for name in MEMBERS)
+EVENT_COLUMNS = tuple(map(event_schema.column_name, MEMBERS))
 REPORTED_ERRORS = 3
 
 # The reject detail for JSON that is no object; consumers of the reject topic read this wording.
@@ -21,13 +21,13 @@ def check_events(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     That column is replaced by:
 
     * `payload`: the same content as text, which keeps unknown members;
-    * `members`: the schema's members for `strict_json.member`, null unless it is a JSON object;
+    * `members`: the schema's members for `strict_json.member`, there for any object that breaks the schema;
     * `reason_code`: the first stage that fails, null for a valid event;
     * the typed `EVENT_COLUMNS`, which are complete only for a valid event.
     """
-    parsed, typed, reason_code = _validation_columns()
     texts = messages.withColumn(value, F.col(value).cast("string")).withColumnRenamed(value, "payload")
-    return strict_json.with_parsed(texts, "members", parsed).withColumns(typed).withColumn("reason_code", reason_code)
+    code = F.coalesce("structure_fault", F.when(F.col("event_time").isNull(), BAD_TIME))
+    return _event_decoder().add_fields(texts).withColumn("reason_code", code).drop("structure_fault")
 
 
 def valid_events(checked: DataFrame) -> DataFrame:
@@ -48,13 +48,8 @@ def invalid_messages(checked: DataFrame) -> DataFrame:
 
 # These expressions take hundreds of calls to the JVM to build, so streams build them only once.
 @cache
-def _validation_columns() -> tuple[Column, dict[str, Column], Column]:
-    members = F.col("members")
-    return (
-        strict_json.parse_object(F.col("payload"), MEMBERS),
-        event_schema.event_columns(members),
-        event_schema.reason_code(members, F.col("event_time")),
-    )
+def _event_decoder() -> strict_json.Decoder:
+    return event_schema.event_decoder(F.col("payload"))
 
 
 @cache

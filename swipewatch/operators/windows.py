@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import floor_time, plus_seconds
-from swipewatch.operators.hot_keys import KeySplit, running_sum, running_union
+from swipewatch.operators.hot_keys import KeySplit, Running, earlier_set, is_crowded, running_sum
 from swipewatch.settings import ARRIVAL, Limits
 
 WINDOW = ("card_key", "window_start", "window_end")
@@ -62,54 +62,52 @@ def merge_cells(cells: DataFrame, keys: Sequence[str] = WINDOW, counters: Sequen
     return cells.groupBy(*keys, "merchant_id", "country").agg(*sums)
 
 
-def cell_stats(cells: DataFrame, keys: Sequence[str] = WINDOW, **extra: Column) -> DataFrame:
-    """The `STATISTICS` and `country_count` of each group of cells, and any `extra` aggregates."""
+def cell_stats(
+    cells: DataFrame, keys: Sequence[str] = WINDOW, source: DataFrame | None = None, **extra: Column
+) -> DataFrame:
+    """The `STATISTICS` and `country_count` of each group of cells, and any `extra` aggregates.
+
+    Merchants are counted in a shuffle of their own, which spreads even the busiest group. That
+    shuffle is saved if `source`, stored or cached rows of which the cells are all or a part, shows
+    that every group is small.
+    """
+    if source is None or is_crowded(source, keys):
+        merchants = F.count_distinct("merchant_id")
+    else:
+        merchants = F.size(F.collect_set("merchant_id")).cast("long")
     stats = cells.groupBy(*keys).agg(
         F.sum("payments").alias("transaction_count"),
         F.sum("amount").alias("amount_sum"),
         F.sort_array(F.collect_set("country")).alias("countries"),
-        F.count_distinct("merchant_id").alias("merchant_count"),
+        merchants.alias("merchant_count"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
     return stats.withColumn("country_count", F.size("countries").cast("long"))
 
 
-def window_stats(windowed: DataFrame, **extra: Column) -> DataFrame:
-    """The statistics of every card and window that has payments."""
-    return cell_stats(as_cells(windowed), **extra)
+def window_stats(windowed: DataFrame, source: DataFrame | None = None, **extra: Column) -> DataFrame:
+    """The `cell_stats` of every card and window that has payments."""
+    return cell_stats(as_cells(windowed), WINDOW, source, **extra)
 
 
-def running_stats(cells: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
-    """Each window's statistics after each of its payments, in arrival order.
+def running_stats(cells: DataFrame, **extra: Running) -> DataFrame:
+    """Add to each of the stored or cached cells its window's statistics so far, and any `extra` aggregates.
 
-    Cells without an arrival position count together as the window's first step. Beside the totals
-    so far, a step has what it added itself: `payments`, `amount`, `new_merchants` and
-    `new_countries`. Further `counters` are replaced by their running sums. `cells` should be stored
-    or cached.
+    Cells count in arrival order, those without a position first. `new_merchant` and `new_country`
+    say whether the cell is the first in its window to have them.
     """
-    placed = cells.withColumn("_place", F.struct(*ARRIVAL))
-
-    def first_seen(name: str) -> DataFrame:
-        return placed.groupBy(*WINDOW, name).agg(F.min("_place").alias("_place"))
-
-    sums = ("payments", "amount", *counters)
-    steps = (
-        placed.select(*WINDOW, "_place", *sums)
-        .unionByName(first_seen("merchant_id"), allowMissingColumns=True)
-        .unionByName(first_seen("country"), allowMissingColumns=True)
-        .groupBy(*WINDOW, *(F.col("_place")[name].alias(name) for name in ARRIVAL))
-        .agg(
-            *(F.sum(name).alias(name) for name in sums),
-            F.count("merchant_id").alias("new_merchants"),
-            F.collect_set("country").alias("new_countries"),
-        )
-    )
-    totals = KeySplit.plan(cells, WINDOW, ARRIVAL).running(
-        steps,
+    split = KeySplit.plan(cells, WINDOW, [*ARRIVAL, "merchant_id", "country"])
+    totals = split.running(
+        split.flag_debuts(cells, "merchant_id", "new_merchant"),
         transaction_count=running_sum("payments"),
         amount_sum=running_sum("amount"),
-        merchant_count=running_sum("new_merchants"),
-        countries=running_union("new_countries"),
-        **{name: running_sum(name) for name in counters},
+        merchant_count=running_sum(F.col("new_merchant").cast("long")),
+        _countries=earlier_set("country"),
+        **extra,
     )
-    return totals.withColumn("country_count", F.size("countries").cast("long"))
+    countries = {
+        "new_country": ~F.array_contains("_countries", F.col("country")),
+        "countries": F.sort_array(F.array_union("_countries", F.array("country"))),
+    }
+    count = F.size("_countries") + F.col("new_country").cast("long")
+    return totals.withColumns(countries).withColumn("country_count", count).drop("_countries")

@@ -61,6 +61,7 @@ def processed_upsert(spark: SparkSession, data_dir: str, output: str | None = No
     """Merge the processed topic, day by day, into a table with one row per event."""
     table = EventTable(spark, output or scratch_path(spark, "events"))
     table.load(read_processed(_messages(spark, data_dir)))
+    table.compact()
     latest = "event_id", "card_key", "event_time", "amount", "status", "record_id"
     return table.read().select(*latest, "first_arrival", "deliveries")
 
@@ -88,7 +89,8 @@ def stale_alert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = read_alerts(_messages(spark, data_dir))
     versions = materialize(alerts.select(*ARRIVAL, "alert_id", "transaction_count"), "versions")
     split = KeySplit.plan(versions, ["alert_id"], ARRIVAL)
-    compared = split.running(versions, best_earlier_count=earlier_max("transaction_count"), later=following("record_id"))
+    best = earlier_max("transaction_count")
+    compared = split.running(versions, best_earlier_count=best, later=following("record_id"))
     stale = compared.where(F.col("transaction_count") < F.col("best_earlier_count"))
     is_last = F.col("later").isNull().alias("is_last")
     return stale.select("record_id", "alert_id", "transaction_count", "best_earlier_count", is_last)

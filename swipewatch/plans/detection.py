@@ -8,10 +8,10 @@ from swipewatch.jobs.backfill import backfill, detect_lines
 from swipewatch.operators.alerts import ALERT_COLUMNS
 from swipewatch.operators.partitions import partition_offsets
 from swipewatch.settings import Topics
-from swipewatch.sources.folders import materialize, scratch_path
+from swipewatch.sources.folders import Folder, materialize, scratch_path
 from swipewatch.sources.json_lines import read_lines
 from swipewatch.sources.outputs import SnapshotTable
-from swipewatch.sources.tables import read_for_parsing, read_table, table_path
+from swipewatch.sources.tables import read_for_parsing, read_table
 from swipewatch.streaming.detector import Detector, Mode, Outputs, detect
 from swipewatch.streaming.health import MonitoredDetector
 from swipewatch.streaming.live_rules import ConfiguredDetector
@@ -98,14 +98,20 @@ def detect_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.agg(*(F.sum(name).alias(name) for name in figures))
 
 
-def detect_batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_batch_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the detector's three outputs in one batch; the alerts equal those of the stream."""
-    return backfill(_messages(spark, data_dir), scratch_path(spark, "backfill"))["alerts"].select(*ALERT_COLUMNS)
+    tables = backfill(_messages(spark, data_dir), output or scratch_path(spark, "backfill"))
+    return tables["alerts"].select(*ALERT_COLUMNS)
 
 
-def detect_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the detector over exported JSON Lines files, and account for every line."""
-    return detect_lines(read_lines(spark, table_path(data_dir, "event_lines")), scratch_path(spark, "files"))
+def detect_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the detector over exported JSON Lines files, and account for every line.
+
+    The files are read from the subfolder `event_lines`, or else from the table of their lines.
+    """
+    files = Folder(spark, data_dir) / "event_lines"
+    lines = read_lines(spark, files.path) if files.exists() else read_table(spark, data_dir, "event_lines")
+    return detect_lines(lines, output or scratch_path(spark, "files"))
 
 
 def live_rule_reload(spark: SparkSession, data_dir: str) -> DataFrame:

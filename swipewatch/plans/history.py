@@ -1,6 +1,7 @@
-"""The views of stored payments and alerts that many reports start from."""
+"""The views of stored payments that many reports start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.operators.dedup import first_deliveries
 from swipewatch.operators.labels import with_labels
@@ -18,11 +19,19 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_deliveries(read_deliveries(spark, data_dir))
 
 
-def read_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistics of every card and minute of the deduplicated history."""
-    return window_stats(assign_windows(read_history(spark, data_dir)))
-
-
 def read_labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated history with the analysts' verdicts in `is_fraud`."""
     return with_labels(read_history(spark, data_dir), read_table(spark, data_dir, "payment_verdicts"))
+
+
+def read_window_stats(spark: SparkSession, data_dir: str, **extra: Column) -> DataFrame:
+    """The statistics, and any `extra` aggregates, of every card and minute of the deduplicated history."""
+    deliveries = assign_windows(read_deliveries(spark, data_dir))
+    return window_stats(assign_windows(read_history(spark, data_dir)), deliveries, **extra)
+
+
+def read_labelled_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window statistics with `is_fraud`: whether any label in the window is true, null if it has none."""
+    deliveries = assign_windows(read_deliveries(spark, data_dir))
+    labelled = assign_windows(read_labelled_history(spark, data_dir))
+    return window_stats(labelled, deliveries, is_fraud=F.bool_or("is_fraud"))

@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.models import payment_scores, profiles, segments, window_risk
 from swipewatch.models.thresholds import best_thresholds
-from swipewatch.operators.labels import labelled_window_stats
-from swipewatch.plans.history import read_history, read_labelled_history
+from swipewatch.plans.history import read_history, read_labelled_history, read_labelled_window_stats, read_window_stats
 from swipewatch.settings import Thresholds
 from swipewatch.sources.folders import materialize, scratch_path
 
 
 def learn_rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each window statistic, the threshold that best matches the analysts' verdicts."""
-    return best_thresholds(labelled_window_stats(read_labelled_history(spark, data_dir)))
+    return best_thresholds(read_labelled_window_stats(spark, data_dir))
 
 
 def window_risk_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One fraud probability per card and minute, to rank alerts; the model is saved below `output`."""
-    windows = materialize(labelled_window_stats(read_labelled_history(spark, data_dir)).drop("countries"), "windows")
+    windows = materialize(read_labelled_window_stats(spark, data_dir).drop("countries"), "windows")
     if model := window_risk.fit(windows):
         model.save(f"{output or scratch_path(spark, 'window-risk')}/model")
     return window_risk.score(windows, model).select("card_key", "window_start", "is_fraud", "risk")
@@ -44,4 +43,5 @@ def card_segments(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def card_behaviour_anomalies(spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Windows that are unusual for their own card although they stay below all four fixed thresholds."""
-    return profiles.quiet_anomalies(read_history(spark, data_dir), thresholds)
+    windows = read_window_stats(spark, data_dir, **profiles.habit_aggregates())
+    return profiles.quiet_anomalies(materialize(windows, "windows"), thresholds)

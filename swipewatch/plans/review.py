@@ -41,7 +41,7 @@ def _case_totals() -> list[Column]:
 
 
 def _alerting_windows(windowed: DataFrame, thresholds: Thresholds) -> DataFrame:
-    alerting = window_stats(windowed).where(is_alerting(thresholds))
+    alerting = window_stats(windowed, windowed).where(is_alerting(thresholds))
     return alerting.select(*WINDOW, rules_met(thresholds).alias("alert_types"))
 
 
@@ -76,7 +76,8 @@ def alert_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly alert volume, affected cards, revisions and delivery delay for each rule."""
     group = ["hour_start", "alert_type"]
     messages = _alert_messages(spark, data_dir).select(*ARRIVAL, "alert_id", *WINDOW, "alert_type", "transaction_count")
-    history = {"first_arrival": F.min("arrival_time"), "revised": F.min("transaction_count") < F.max("transaction_count")}
+    revised = F.min("transaction_count") < F.max("transaction_count")
+    history = {"first_arrival": F.min("arrival_time"), "revised": revised}
     alerts = collapse(messages, ["alert_id"], ARRIVAL, last=True, **history).select(
         floor_time("window_start", HOUR).alias("hour_start"),
         "alert_type",
@@ -106,7 +107,7 @@ def alert_evidence(spark: SparkSession, data_dir: str, thresholds: Thresholds =
 def spend_after_alert(spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """What each card went on to spend in the day after its first alert: the cost of a slow review."""
     approved = F.sum(F.when(F.col("status") == "APPROVED", F.col("amount")))
-    minutes = window_stats(assign_windows(read_history(spark, data_dir)), approved=approved)
+    minutes = read_window_stats(spark, data_dir, approved=approved)
     # A card has one row per minute here, however many payments it has.
     first_end = F.min(F.when(is_alerting(thresholds), F.col("window_end"))).over(Window.partitionBy("card_key"))
     alerted = minutes.withColumn("first_alert_end", first_end).where(F.col("first_alert_end").isNotNull())

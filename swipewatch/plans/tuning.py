@@ -14,12 +14,10 @@ from swipewatch.functions.rules import (
     is_alerting,
     rules_met,
 )
-from swipewatch.operators.dedup import flag_duplicates
-from swipewatch.operators.gate import apply_gate
-from swipewatch.operators.labels import labelled_window_stats
+from swipewatch.operators.screening import PROCESSED, judge
 from swipewatch.operators.sweeps import sweep
 from swipewatch.operators.windows import assign_windows, while_open, window_stats
-from swipewatch.plans.history import read_deliveries, read_labelled_history, read_window_stats
+from swipewatch.plans.history import read_deliveries, read_labelled_window_stats, read_window_stats
 from swipewatch.settings import Thresholds
 from swipewatch.sources.folders import materialize
 from swipewatch.streaming.stages import PAYMENT_COLUMNS
@@ -60,7 +58,7 @@ def rule_threshold_sweep(
 def rule_precision_recall(spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Each rule, and all of them together, scored on the windows in which analysts judged a payment."""
     fraud = F.col("is_fraud")
-    judged = labelled_window_stats(read_labelled_history(spark, data_dir)).where(fraud.isNotNull())
+    judged = read_labelled_window_stats(spark, data_dir).where(fraud.isNotNull())
     tests = {rule.alert_type: rule.is_met() for rule in builtin_rules(thresholds)} | {ANY_RULE: is_alerting(thresholds)}
     scores = [
         F.struct(
@@ -83,13 +81,14 @@ def cleaning_alert_impact(spark: SparkSession, data_dir: str, thresholds: Thresh
     """The alerts of counting every delivery that the gate, deduplication and window closing remove or change."""
     window = ["card_key", "window_start"]
     deliveries = read_deliveries(spark, data_dir).select(*PAYMENT_COLUMNS)
-    timely = materialize(apply_gate(deliveries).where(~F.col("too_late")).select(*PAYMENT_COLUMNS), "timely")
-    kept = flag_duplicates(timely).where(~F.col("is_duplicate"))
+    kept = judge(deliveries, materialize).where(F.col("outcome") == PROCESSED)
 
-    count, met = F.col("transaction_count"), rules_met(thresholds)
-    naive = window_stats(assign_windows(deliveries))
+    count, met, windowed = F.col("transaction_count"), rules_met(thresholds), assign_windows(deliveries)
+    naive = window_stats(windowed, windowed)
     alerts = naive.select(*window, F.explode(met).alias("alert_type"), count.alias("naive_count"))
-    clean = window_stats(while_open(assign_windows(kept))).select(*window, count.alias("clean_count"), met.alias("met"))
-    compared = alerts.join(clean, window, "left").withColumn("still_fires", F.array_contains("met", F.col("alert_type")))
+    cleaned = window_stats(while_open(assign_windows(kept)), windowed)
+    clean = cleaned.select(*window, count.alias("clean_count"), met.alias("met"))
+    still_fires = F.array_contains("met", F.col("alert_type"))
+    compared = alerts.join(clean, window, "left").withColumn("still_fires", still_fires)
     filled = compared.drop("met").fillna({"clean_count": 0, "still_fires": False})
     return filled.where(F.col("naive_count") != F.col("clean_count"))

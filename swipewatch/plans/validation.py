@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions import event_schema, strict_json
-from swipewatch.functions.event_schema import BAD_SCHEMA, MEMBERS
+from swipewatch.functions.event_schema import BAD_JSON, BAD_SCHEMA, MEMBERS
 from swipewatch.operators.messages import encode_rejects
 from swipewatch.operators.validation import (
     EVENT_COLUMNS,
@@ -80,7 +80,7 @@ def schema_version_census(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(strict_json.has_member(members, F.col("payload"), name), "other")
         .otherwise("missing")
     )
-    objects = _checked(spark, data_dir).where(members.isNotNull())
+    objects = _checked(spark, data_dir).where(~F.col("reason_code").eqNullSafe(BAD_JSON))
     return objects.groupBy(kind.alias("version_kind"), F.coalesce(name, F.lit("")).alias("version_text")).agg(
         F.count("*").alias("messages"),
         F.count("reason_code").alias("refused"),

@@ -5,16 +5,8 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import HOUR, day_number, floor_time
 from swipewatch.operators.alerts import raise_alerts
-from swipewatch.operators.configured_rules import assign_rule_windows, evaluate_rules, usable_rules, window_lengths
-from swipewatch.operators.windows import (
-    STATISTICS,
-    WINDOW,
-    as_cells,
-    assign_windows,
-    cell_stats,
-    merge_cells,
-    window_stats,
-)
+from swipewatch.operators.configured_rules import evaluate_on_payments, usable_rules
+from swipewatch.operators.windows import STATISTICS, WINDOW, as_cells, assign_windows, cell_stats, merge_cells
 from swipewatch.plans.history import read_deliveries, read_history, read_window_stats
 from swipewatch.settings import Thresholds
 from swipewatch.sources.folders import scratch_path
@@ -43,8 +35,7 @@ def rule_alerts(spark: SparkSession, data_dir: str, thresholds: Thresholds = Thr
 def configured_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the rules in the analysts' settings table raise over the deduplicated history."""
     rules = usable_rules(read_table(spark, data_dir, "rule_settings"))
-    windowed = assign_rule_windows(read_history(spark, data_dir), window_lengths(rules))
-    return evaluate_rules(window_stats(windowed), rules).drop("threshold")
+    return evaluate_on_payments(read_history(spark, data_dir), rules).drop("threshold")
 
 
 def window_stats_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,7 +51,8 @@ def window_stats_merge(spark: SparkSession, data_dir: str, output: str | None =
     # An hour has at most sixty minutes and one load per day, so these sets stay small.
     spread = {"active_minutes": "window_start", "loads": "batch"}
     sizes = {name: F.size(F.collect_set(column)).cast("long") for name, column in spread.items()}
-    return cell_stats(cells, ["card_key", "hour_start"], **sizes).select("card_key", "hour_start", *STATISTICS, *sizes)
+    hour = ["card_key", "hour_start"]
+    return cell_stats(cells, hour, cells, **sizes).select(*hour, *STATISTICS, *sizes)
 
 
 def card_window_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:

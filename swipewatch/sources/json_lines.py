@@ -5,17 +5,14 @@ from pyspark.sql import functions as F
 
 from swipewatch.operators.hot_keys import KeySplit, running_count
 from swipewatch.sources.folders import materialize
-from swipewatch.sources.tables import SCHEMAS
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line below `path` as `file_name`, `line_no` (from 1) and `line_text`.
 
-    A path ending in `.parquet` is taken to be such a table already. Large files are read and
-    numbered in parallel. A file name that occurs in several subfolders gives its lines each time.
+    Large files are read and numbered in parallel. A file name that occurs in several subfolders gives
+    its lines each time.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(SCHEMAS["event_lines"]).parquet(path)
     text = spark.read.option("recursiveFileLookup", True).text(path)
     lines = materialize(
         text.select(

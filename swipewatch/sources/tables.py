@@ -31,6 +31,7 @@ SCHEMAS = {
 }
 
 _SMALL_BYTES_PER_CORE = 32 << 20
+_SURELY_ONE_SPLIT_BYTES = 8 << 20
 _BYTES_PER_PARSING_TASK = 256 << 10
 
 
@@ -47,7 +48,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like `read_table`, for jobs that parse every payload.
 
-    A small table in a few files would leave most cores idle, so it is dealt out first. A large
+    A small table in a few row groups would leave most cores idle, so it is dealt out first. Any other
     table is parsed where it is read.
     """
     rows = read_table(spark, data_dir, name)
@@ -56,7 +57,10 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
         return rows
     size = Folder(spark, table_path(data_dir, name)).size()
     tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size <= cores * _SMALL_BYTES_PER_CORE else rows
+    if tasks <= 1 or size > cores * _SMALL_BYTES_PER_CORE:
+        return rows
+    busy_tasks = 1 if size < _SURELY_ONE_SPLIT_BYTES else rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(tasks) if 2 * busy_tasks <= tasks else rows
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], layout: str) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swipewatch.operators.alerts import raise_alerts, stamp
 from swipewatch.operators.messages import encode_alerts, encode_events, encode_rejects
-from swipewatch.operators.screening import screen
-from swipewatch.operators.validation import check_events
+from swipewatch.operators.screening import check_for_screening, screen
 from swipewatch.operators.windows import assign_windows
 from swipewatch.settings import ARRIVAL, Limits, Thresholds, Topics
 from swipewatch.sources.kafka import Broker, TopicSink
@@ -72,15 +71,15 @@ class Detector(StreamJob):
         self.tallies = self.append_table("tallies")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return check_events(stream.select(*ARRIVAL, "partition_id", "msg_offset", "msg_value"))
+        return check_for_screening(stream.select(*ARRIVAL, "partition_id", "msg_offset", "msg_value"))
 
     def process(self, batch: MicroBatch) -> None:
         marks, seen = batch.state(stages.CARDS), batch.state(stages.EVENTS)
         screening = screen(batch.rows, batch.cache, self.limits, marks, seen)
-        stages.save_marks(batch, screening.gated, marks)
-        stages.save_seen(batch, screening.flagged, seen)
-
         processed = screening.processed()
+        stages.save_marks(batch, screening.judged, marks)
+        stages.save_seen(batch, processed)
+
         batch.emit(self.outputs.processed, processed.withColumn("run", F.lit(batch.run)))
         batch.emit(self.outputs.rejects, screening.rejects())
         batch.emit(self.tallies, screening.tally().withColumn("last_arrival", batch.last_arrival))

@@ -30,6 +30,12 @@ TRIGGER_SECONDS = 10
 BATCHES_PER_RUN = 10**9
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Rows cached in a micro-batch live for seconds: they are not worth compressing, and adaptive
+# execution may size their partitions.
+_BATCH_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 class StateTable:
@@ -141,7 +147,8 @@ class StreamJob:
 
     def _run_batch(self, run: int, rows: DataFrame, number: int) -> None:
         # This session is the query's private copy, and the work below is ordinary batch work.
-        rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        for name, value in _BATCH_SETTINGS.items():
+            rows.sparkSession.conf.set(name, value)
         batch = MicroBatch(self, rows, run, number)
         try:
             self.process(batch)

@@ -11,7 +11,7 @@ from swipewatch.operators.alerts import stamp
 from swipewatch.operators.configured_rules import (
     assign_rule_windows,
     default_settings,
-    evaluate_rules,
+    evaluate_on_stats,
     usable_rules,
     window_lengths,
 )
@@ -51,7 +51,7 @@ class ConfiguredDetector(Detector):
         windowed = assign_rule_windows(processed, lengths)
         edited = rules.exceptAll(earlier)
         if edited.isEmpty():
-            fired = evaluate_rules(stages.open_windows(batch, windowed).where("changed"), rules)
+            fired = evaluate_on_stats(stages.open_windows(batch, windowed).where("changed"), rules)
         else:
             is_open = closing_time(self.limits) > batch.first_arrival
             if new_lengths := lengths - window_lengths(earlier):
@@ -61,8 +61,8 @@ class ConfiguredDetector(Detector):
                 recent = history.where(F.col("event_time") > plus_seconds(batch.first_arrival, -reach))
                 windowed = windowed.unionByName(assign_rule_windows(recent, new_lengths).where(is_open))
             windows = batch.cache(stages.open_windows(batch, windowed))
-            fired = evaluate_rules(windows.where("changed"), rules)
-            fired = fired.unionByName(evaluate_rules(windows.where(is_open & ~F.col("changed")), edited))
+            fired = evaluate_on_stats(windows.where("changed"), rules)
+            fired = fired.unionByName(evaluate_on_stats(windows.where(is_open & ~F.col("changed")), edited))
         batch.emit(self.alerts, stamp(fired))
 
     def _current_rules(self, batch: MicroBatch) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.operators.alerts import raise_alerts, stamp
+from swipewatch.operators.hot_keys import following, running_sum
 from swipewatch.operators.messages import encode_alerts
 from swipewatch.operators.windows import (
     STATISTICS,
@@ -41,15 +42,16 @@ class PaneStream(PaymentStream):
 
     def process(self, batch: MicroBatch) -> None:
         windowed = while_open(assign_windows(self.payments(batch), self.limits.window_seconds), self.limits)
-        # Only late payments keep their position, so all others fall into their window's first step.
-        position = [F.when(is_late(), F.col(name)).alias(name) for name in ARRIVAL]
         counters = is_late().cast("long").alias("late_count"), (~is_late()).cast("long").alias("unreported")
-        fresh = as_cells(windowed.select(*WINDOW, "merchant_id", "country", "amount", *position, *counters))
+        fresh = as_cells(windowed.select(*WINDOW, *ARRIVAL, "merchant_id", "country", "amount", *counters))
         cells = batch.with_state(stages.WINDOWS, fresh)
 
-        has_ended = batch.reached(F.col("window_end"))
-        steps = running_stats(cells.where(has_ended), _COUNTERS)
-        batch.emit(*self.delivery(steps.where(F.col("record_id").isNotNull() | (F.col("unreported") > 0))))
+        has_ended, just_came_late = batch.reached(F.col("window_end")), is_late().eqNullSafe(True)
+        sums = {name: running_sum(name) for name in _COUNTERS}
+        steps = running_stats(cells.where(has_ended), next_is_late=following(just_came_late), **sums)
+        completes_on_time = (F.col("unreported") > 0) & F.coalesce("next_is_late", F.lit(True))
+        due = steps.where(just_came_late | completes_on_time)
+        batch.emit(*self.delivery(due.withColumn("record_id", F.when(just_came_late, F.col("record_id")))))
         reported = cells.withColumn("unreported", F.when(has_ended, 0).otherwise(F.col("unreported")))
         still_open = batch.unexpired(reported, closing_time(self.limits))
         batch.save_state(stages.WINDOWS, merge_cells(still_open, WINDOW, _COUNTERS))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.operators.dedup import flag_duplicates, seen_events
+from swipewatch.operators.dedup import flag_duplicates, horizons
 from swipewatch.operators.gate import card_marks
 from swipewatch.operators.windows import WINDOW, as_cells, cell_stats, closing_time, merge_cells, while_open
 from swipewatch.settings import ARRIVAL
@@ -24,16 +24,16 @@ def save_marks(batch: MicroBatch, gated: DataFrame, earlier: DataFrame | None) -
     batch.save_state(CARDS, batch.unexpired(card_marks(gated, batch.limits, earlier), F.col("expires_at")))
 
 
-def save_seen(batch: MicroBatch, flagged: DataFrame, earlier: DataFrame | None) -> None:
+def save_seen(batch: MicroBatch, kept: DataFrame) -> None:
     """Store deduplication's state, without the ids whose horizon has passed."""
-    batch.save_state(EVENTS, batch.unexpired(seen_events(flagged, batch.limits, earlier), F.col("expires_at")))
+    live = batch.unexpired(batch.with_state(EVENTS, horizons(kept, batch.limits)), F.col("expires_at"))
+    batch.save_state(EVENTS, live.groupBy("event_id").agg(F.max("expires_at").alias("expires_at")))
 
 
 def flag_resends(batch: MicroBatch) -> DataFrame:
     """The batch's payments with `is_duplicate`, judged against earlier batches too."""
-    seen = batch.state(EVENTS)
-    flagged = batch.cache(flag_duplicates(batch.rows, batch.limits, seen))
-    save_seen(batch, flagged, seen)
+    flagged = batch.cache(flag_duplicates(batch.rows, batch.limits, batch.state(EVENTS)))
+    save_seen(batch, flagged.where(~F.col("is_duplicate")))
     return flagged
 
 
@@ -58,4 +58,5 @@ def open_cells(batch: MicroBatch, windowed: DataFrame, counters: Sequence[str] =
 def open_windows(batch: MicroBatch, windowed: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
     """Like `open_cells`, but returns each window's statistics and whether the batch `changed` them."""
     sums = {name: F.sum(name) for name in counters}
-    return cell_stats(open_cells(batch, windowed, counters), changed=F.count("record_id") > 0, **sums)
+    cells = open_cells(batch, windowed, counters)
+    return cell_stats(cells, WINDOW, cells, changed=F.count("record_id") > 0, **sums)

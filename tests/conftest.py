@@ -15,12 +15,14 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving and a half-hour offset: no result may depend on it.
+    # The zone has daylight saving and a half-hour offset, and no result may depend on it.
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -46,7 +46,10 @@ def test_summary_and_its_list_of_alerts(spark, tables, tmp_path):
 def test_rejects_by_reason(spark, tables):
     rejects = model.reject_envelopes(tables.output_messages)
     days = Counter(reject.arrival_time.date() for reject in rejects)
-    codes = Counter((r.arrival_time.date(), "sin_motivo" if r.reason is None else r.reason.split(":")[0]) for r in rejects)
+    codes = Counter(
+        (reject.arrival_time.date(), "sin_motivo" if reject.reason is None else reject.reason.split(":")[0])
+        for reject in rejects
+    )
     expected = [(day, code, count, count / days[day]) for (day, code), count in codes.items()]
     assert_same_rows(consumption.rejects_by_reason(spark, tables.path), expected)
 

@@ -4,7 +4,8 @@ from tests.support.data import assert_same_rows
 
 
 def test_gate(spark, tables):
-    expected = [(p.record_id, p.card_key, p.mark, p.lag, p.is_fresh, p.too_late) for p in model.gate(tables.card_payments)]
+    gated = model.gate(tables.card_payments)
+    expected = [(p.record_id, p.card_key, p.mark, p.lag, p.is_fresh, p.too_late) for p in gated]
     assert_same_rows(lateness.late_gate(spark, tables.path), expected)
 
 

@@ -33,7 +33,12 @@ def filled(request):
 
 @pytest.mark.parametrize(
     "plan",
-    [learning.window_risk_model, learning.payment_fraud_scores, learning.card_segments, learning.card_behaviour_anomalies],
+    [
+        learning.window_risk_model,
+        learning.payment_fraud_scores,
+        learning.card_segments,
+        learning.card_behaviour_anomalies,
+    ],
 )
 def test_nothing_is_learned_from_nothing(spark, empty, plan):
     assert rows_of(plan(spark, empty.path)) == []
@@ -93,12 +98,8 @@ def test_payment_features_ignore_later_arrivals(spark, skewed):
 
 def test_segments_are_stable_and_tighter_than_bands(spark, filled, tmp_path):
     cards = sorted(model.group(model.dedup(filled.card_payments, None), lambda payment: payment.card_key).items())
-    points = np.array(
-        [
-            [np.log(len(rows)), *np.mean([[np.log1p(p.amount), p.channel == "WEB", p.channel == "ATM"] for p in rows], 0)]
-            for _, rows in cards
-        ]
-    )
+    traits = [[[np.log1p(p.amount), p.channel == "WEB", p.channel == "ATM"] for p in own] for _, own in cards]
+    points = np.array([[np.log(len(own)), *np.mean(own, 0)] for own in traits])
     points = (points - points.mean(0)) / points.std(0)
     rows = sorted(rows_of(learning.card_segments(spark, filled.path, str(tmp_path))))
     assert [row[:2] for row in rows] == [(card, len(payments)) for card, payments in cards]
@@ -113,7 +114,8 @@ def test_segments_are_stable_and_tighter_than_bands(spark, filled, tmp_path):
     bands = min(scatter(np.array_split(np.argsort(feature, kind="stable"), 4)) for feature in points.T)
     assert scatter(segments == number for number in range(4)) <= bands
     segment = Segments.load(spark, f"{tmp_path}/model").segment()
-    assert_same_rows(card_features(history.read_history(spark, filled.path)).select("card_key", "payments", segment), rows)
+    features = card_features(history.read_history(spark, filled.path))
+    assert_same_rows(features.select("card_key", "payments", segment), rows)
 
 
 @pytest.mark.parametrize("amounts", [[7] * 5, [7, 7, 900], [7] * 200 + [8, 9, 10**9]])
@@ -144,8 +146,8 @@ def test_planted_anomalies_are_found_among_routine_payments(spark, tmp_path, tin
     pay(20, 50, amount=4_000_000)
 
     found = learning.card_behaviour_anomalies(spark, Tables.write(tmp_path, card_payments=payments).path)
-    reasons = {"c0": "amount", "c1": "time_of_day", "c2": "pace"}
-    expected = [(card, made_up.at(50 * 86_400), reason) for card, reason in reasons.items()]
+    planted = [("c0", 0, "amount"), ("c1", 12, "time_of_day"), ("c2", 0, "pace")]
+    expected = [(card, made_up.at(50 * 86_400 + hour * 3600), reason) for card, hour, reason in planted]
     assert_same_rows(found.select("card_key", "window_start", "main_reason"), expected)
 
 

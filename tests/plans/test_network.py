@@ -41,7 +41,8 @@ def expected_hops(tables):
     neighbours, fraud = graph(tables, "customer_id")
     for kind, card in neighbours:
         if kind == "card":
-            reached = [(far // 2, node[1]) for node, far in distances(neighbours, (kind, card)).items() if node in fraud]
+            steps = distances(neighbours, (kind, card))
+            reached = [(steps[node] // 2, node[1]) for node in fraud & steps.keys()]
             yield card, *min(reached, default=(None, None))
 
 

@@ -4,7 +4,8 @@ from tests.support.data import assert_same_rows
 
 
 def test_stream_forgets_ids_after_the_horizon(spark, tables):
-    expected = [(p.record_id, p.event_id, p.card_key, p.event_time, p.amount) for p in model.dedup(tables.card_payments)]
+    kept = model.dedup(tables.card_payments)
+    expected = [(p.record_id, p.event_id, p.card_key, p.event_time, p.amount) for p in kept]
     assert_same_rows(resends.dedup_horizon_stream(spark, tables.path), expected)
 
 

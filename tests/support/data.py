@@ -21,6 +21,11 @@ def arrow_table(name, rows):
     return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
 
 
+def frame(spark, name, rows):
+    """Like `arrow_table`, as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
 class Tables:
     """A folder of tables. Each table is an attribute that lists its rows, in arrival order if it has one."""
 

@@ -202,7 +202,7 @@ def stats(payments):
 
 def metrics(payments):
     count, amount, countries, merchants = stats(payments)
-    return {"transaction_count": count, "amount_sum": amount, "country_count": len(countries), "merchant_count": merchants}
+    return dict(transaction_count=count, amount_sum=amount, country_count=len(countries), merchant_count=merchants)
 
 
 def configured_alerts(payments, rules):
