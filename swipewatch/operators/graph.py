@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.operators.hot_keys import KeySplit, salted_join
+from swipewatch.operators.union_find import NOMINATIONS, nominate_leaders
 from swipewatch.sources.folders import materialize, scratch_path
 from swipewatch.sources.outputs import BatchTable
 
@@ -41,16 +42,16 @@ def card_groups(links: DataFrame) -> DataFrame:
 def component_leaders(edges: DataFrame) -> DataFrame:
     """For each `node` that has a neighbour, a `leader` that exactly the nodes of its component share.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
-    neighbour, or itself, with the lowest hash. That shrinks any graph by a constant factor, so even
-    a chain needs only logarithmically many steps. The merges are then followed back to the start.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the node
+    with the lowest hash among itself, its neighbours and whatever one batch of edges joins it to. That
+    shrinks the graph by a constant factor, so even a chain needs only logarithmically many steps. The
+    merges are then followed back to the start.
     """
     remaining, merges = _stored_edges(edges), []
     for step in count():
-        ends = F.explode(F.array("one", "other"))
-        choices = remaining.withColumn("node", ends).withColumn("candidate", ends)
-        leader = F.min_by("candidate", F.xxhash64("candidate", F.lit(step))).alias("leader")
-        merges.append(materialize(choices.groupBy("node").agg(leader), "merges"))
+        ranked = remaining.select(F.xxhash64("one", F.lit(step)), "one", F.xxhash64("other", F.lit(step)), "other")
+        nominations = ranked.mapInArrow(nominate_leaders, NOMINATIONS).groupBy("node")
+        merges.append(materialize(nominations.agg(F.min_by("candidate", "rank").alias("leader")), "merges"))
         merged = remaining
         for end, opposite in (("one", "other"), ("other", "one")):
             merged = KeySplit.plan(remaining, [end], [opposite]).join(merged, merges[-1].toDF(end, f"{end}_leader"))

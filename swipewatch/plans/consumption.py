@@ -96,6 +96,19 @@ def stale_alert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stale.select("record_id", "alert_id", "transaction_count", "best_earlier_count", is_last)
 
 
+def alert_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that a latest-wins table holds in an outdated version, and the version to restore.
+
+    A window only grows, so the right version is the last one with the highest count.
+    """
+    figures = "record_id", "transaction_count", "amount_sum", "countries", "merchant_count"
+    alerts = read_alerts(_messages(spark, data_dir)).select("alert_id", "arrival_time", *figures)
+    stored = F.max_by("transaction_count", F.struct(*ARRIVAL))
+    fullest = collapse(alerts, ["alert_id"], ["transaction_count", *ARRIVAL], last=True, stored_count=stored)
+    outdated = fullest.where(F.col("stored_count") < F.col("transaction_count"))
+    return outdated.select("alert_id", "stored_count", *figures)
+
+
 def topic_first_messages(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first messages of each output topic, unparsed, for a check by eye."""
     first = top_per_key(read_table(spark, data_dir, "output_messages"), ["topic"], ARRIVAL, count, "message_no")

@@ -68,6 +68,7 @@ def hot_cards(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     messages = read_table(spark, data_dir, "raw_messages")
     order = F.desc("messages"), "msg_key"
     busiest = key_homes(key_placements(messages)).orderBy(*order).limit(count)
+    # This window sees only the `count` rows that the limit leaves.
     ranked = busiest.withColumn("hot_rank", F.row_number().over(Window.orderBy(*order)))
     loads = messages.groupBy(F.col("partition_id").alias("main_partition")).agg(F.count("*").alias("load"))
     return ranked.join(loads, "main_partition").select(

@@ -1,11 +1,11 @@
 """What risk analysts work with: queues, cases, evidence, dashboards and audit samples."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import DAY, HOUR, floor_time, iso_text, millis_between, plus_seconds, utc_day
 from swipewatch.functions.rules import is_alerting, rules_met
-from swipewatch.operators.hot_keys import KeySplit, running_count, running_sum, salted_join
+from swipewatch.operators.hot_keys import KeySplit, previous, running_count, running_sum, salted_join
 from swipewatch.operators.messages import read_alerts
 from swipewatch.operators.ranking import collapse, exact_percentiles, last_per_key, top_per_key
 from swipewatch.operators.windows import WINDOW, assign_windows, window_stats
@@ -61,15 +61,17 @@ def review_queue(spark: SparkSession, data_dir: str, length: int = 20) -> DataFr
 
 def alert_episodes(spark: SparkSession, data_dir: str, gap_seconds: int = 300) -> DataFrame:
     """Bundle a card's alerts into one case as long as their windows start at most `gap_seconds` apart."""
-    # Alerts are reduced to windows first, so a card's rows are bounded by time and not by its traffic.
-    episode = F.session_window("window_start", f"{gap_seconds} seconds").alias("session_window")
-    episodes = _alerted_windows(spark, data_dir).groupBy("card_key", episode)
+    windows = materialize(_alerted_windows(spark, data_dir), "windows")
+    split = KeySplit.plan(windows, ["card_key"], ["window_start"])
+    opens = (F.col("window_start") > plus_seconds("earlier", gap_seconds)).eqNullSafe(True).cast("long")
+    numbered = split.running(split.running(windows, earlier=previous("window_start")), episode=running_sum(opens))
+    episodes = numbered.groupBy("card_key", "episode")
     return episodes.agg(
         F.min("window_start").alias("episode_start"),
         F.max("window_end").alias("episode_end"),
         F.count("*").alias("window_count"),
         *_case_totals(),
-    ).drop("session_window")
+    ).drop("episode")
 
 
 def alert_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,16 +109,16 @@ def alert_evidence(spark: SparkSession, data_dir: str, thresholds: Thresholds =
 def spend_after_alert(spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """What each card went on to spend in the day after its first alert: the cost of a slow review."""
     approved = F.sum(F.when(F.col("status") == "APPROVED", F.col("amount")))
-    minutes = read_window_stats(spark, data_dir, approved=approved)
-    # A card has one row per minute here, however many payments it has.
-    first_end = F.min(F.when(is_alerting(thresholds), F.col("window_end"))).over(Window.partitionBy("card_key"))
-    alerted = minutes.withColumn("first_alert_end", first_end).where(F.col("first_alert_end").isNotNull())
+    stats = read_window_stats(spark, data_dir, approved=approved).withColumn("alerts", is_alerting(thresholds))
+    minutes = materialize(stats.select(*WINDOW, "transaction_count", "approved", "alerts"), "windows")
+    firsts = minutes.where("alerts").groupBy("card_key").agg(F.min("window_end").alias("first_alert_end"))
+    alerted = salted_join(minutes, firsts, ["card_key"], ["window_start"])
     start = F.col("window_start")
     follows = (start >= F.col("first_alert_end")) & (start < plus_seconds("first_alert_end", DAY))
     return alerted.groupBy("card_key", "first_alert_end").agg(
         F.zeroifnull(F.sum(F.when(follows, F.col("transaction_count")))).alias("later_payments"),
         F.zeroifnull(F.sum(F.when(follows, F.col("approved")))).alias("approved_amount"),
-        F.count_if(follows & is_alerting(thresholds)).alias("later_alert_windows"),
+        F.count_if(follows & F.col("alerts")).alias("later_alert_windows"),
     )
 
 

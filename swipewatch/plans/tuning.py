@@ -1,10 +1,12 @@
-"""Evidence for tuning the rules: their overlap, volume and accuracy, and what cleaning does to them."""
+"""Evidence for tuning the detector: the rules' overlap, volume and accuracy, and what cleaning does and costs."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from swipewatch.functions.clock import HOUR, floor_time, plus_seconds
 from swipewatch.functions.rules import (
     HIGH_AMOUNT,
     HIGH_FREQUENCY,
@@ -14,11 +16,12 @@ from swipewatch.functions.rules import (
     is_alerting,
     rules_met,
 )
+from swipewatch.operators.hot_keys import KeySplit, following
 from swipewatch.operators.screening import PROCESSED, judge
 from swipewatch.operators.sweeps import sweep
-from swipewatch.operators.windows import assign_windows, while_open, window_stats
+from swipewatch.operators.windows import assign_windows, closing_time, while_open, window_stats
 from swipewatch.plans.history import read_deliveries, read_labelled_window_stats, read_window_stats
-from swipewatch.settings import Thresholds
+from swipewatch.settings import ARRIVAL, Limits, Thresholds
 from swipewatch.sources.folders import materialize
 from swipewatch.streaming.stages import PAYMENT_COLUMNS
 
@@ -92,3 +95,33 @@ def cleaning_alert_impact(spark: SparkSession, data_dir: str, thresholds: Thresh
     compared = alerts.join(clean, window, "left").withColumn("still_fires", still_fires)
     filled = compared.drop("met").fillna({"clean_count": 0, "still_fires": False})
     return filled.where(F.col("naive_count") != F.col("clean_count"))
+
+
+def detector_state_sizing(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
+    """The card marks, event ids and windows that the detector holds at the end of each hour with arrivals.
+
+    This tells what other limits would cost in state before they are tried on the stream.
+    """
+    deliveries = read_deliveries(spark, data_dir).select(*ARRIVAL, "event_id", "card_key", "event_time")
+    judged = materialize(judge(deliveries, materialize, limits).drop("event_id"), "judged")
+    kept = assign_windows(judged.where(F.col("outcome") == PROCESSED), limits.window_seconds)
+    cards = KeySplit.plan(judged, ["card_key"], ARRIVAL).running(judged, replaced_at=following("arrival_time"))
+    windows = kept.groupBy("card_key", "window_end").agg(F.min("arrival_time").alias("arrival_time"))
+    lifetimes = {
+        "card_marks": (cards, F.least("replaced_at", plus_seconds("event_time", limits.card_ttl_seconds))),
+        "event_ids": (kept, plus_seconds("event_time", limits.dedup_horizon_seconds)),
+        "open_windows": (windows, closing_time(limits)),
+    }
+
+    def changes(name: str) -> DataFrame:
+        """Plus one in the hour in which an entry arrives, minus one in the hour in which it goes."""
+        rows, end = lifetimes[name]
+        moments = F.lit(1), F.col("arrival_time"), F.lit(-1), F.greatest("arrival_time", end)
+        return rows.select(F.lit(name).alias("kind"), F.stack(F.lit(2), *moments).alias("change", "at"))
+
+    hours = reduce(DataFrame.union, map(changes, lifetimes)).groupBy(floor_time("at", HOUR).alias("hour_start"))
+    net = (F.sum(F.when(F.col("kind") == name, F.col("change")).otherwise(0)).alias(name) for name in lifetimes)
+    totals = hours.agg(*net, (F.max("change") > 0).alias("has_arrivals"))
+    # This window sees one row per hour.
+    levels = {name: F.sum(name).over(Window.orderBy("hour_start")) for name in lifetimes}
+    return totals.withColumns(levels).where("has_arrivals").drop("has_arrivals")

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from swipewatch.functions.clock import HOUR, day_number, floor_time
 from swipewatch.operators.alerts import raise_alerts
 from swipewatch.operators.configured_rules import evaluate_on_payments, usable_rules
+from swipewatch.operators.hot_keys import KeySplit, previous
 from swipewatch.operators.windows import STATISTICS, WINDOW, as_cells, assign_windows, cell_stats, merge_cells
 from swipewatch.plans.history import read_deliveries, read_history, read_window_stats
-from swipewatch.settings import Thresholds
-from swipewatch.sources.folders import scratch_path
+from swipewatch.settings import Limits, Thresholds
+from swipewatch.sources.folders import materialize, scratch_path
 from swipewatch.sources.outputs import BatchTable
 from swipewatch.sources.tables import read_table
 from swipewatch.streaming.panes import AlertPublisher, PaneStream
@@ -55,6 +56,27 @@ def window_stats_merge(spark: SparkSession, data_dir: str, output: str | None =
     return cell_stats(cells, hour, cells, **sizes).select(*hour, *STATISTICS, *sizes)
 
 
+def country_hops(spark: SparkSession, data_dir: str, within_seconds: int = HOUR) -> DataFrame:
+    """Payments in person that follow one in another country sooner than anyone can travel.
+
+    The multi-country rule sees only the hops that fall into the `same_window`.
+    """
+    place = "event_id", "event_time", "country"
+    in_person = read_history(spark, data_dir).where(F.col("channel") != "WEB")
+    payments = materialize(in_person.select("card_key", "record_id", *place), "payments")
+    split = KeySplit.plan(payments, ["card_key"], ["event_time", "record_id"])
+    paired = split.running(payments, earlier=previous(F.struct(*place)))
+    gap = F.unix_seconds("event_time") - F.unix_seconds("earlier.event_time")
+    return paired.where((F.col("country") != F.col("earlier.country")) & (gap <= within_seconds)).select(
+        "card_key",
+        *place,
+        F.col("earlier.event_id").alias("previous_event_id"),
+        F.col("earlier.country").alias("previous_country"),
+        gap.alias("gap_seconds"),
+        (F.col("earlier.event_time") >= floor_time("event_time", Limits.window_seconds)).alias("same_window"),
+    )
+
+
 def card_window_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute statistics per card, kept current on a stream that accepts late payments for two minutes."""
     return replayed(WindowStatsStream, _payments(spark, data_dir)).windows.read()

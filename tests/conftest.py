@@ -32,11 +32,23 @@ def spark():
 
 
 @pytest.fixture
-def tiny_segments(spark):
+def setting(spark):
+    """Sets session options for the length of one test."""
+    names = []
+
+    def change(name, value):
+        names.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in names:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def tiny_segments(setting):
     """Make every key with more than a few rows a hot key."""
-    spark.conf.set(SEGMENT_ROWS_SETTING, "5")
-    yield
-    spark.conf.unset(SEGMENT_ROWS_SETTING)
+    setting(SEGMENT_ROWS_SETTING, 5)
 
 
 @pytest.fixture(scope="session")

@@ -91,3 +91,13 @@ def test_stale_updates(spark, tables):
             if alert.transaction_count < best:
                 expected.append((alert.record_id, alert.alert_id, alert.transaction_count, best, alert is alerts[-1]))
     assert_same_rows(consumption.stale_alert_updates(spark, tables.path), expected)
+
+
+def test_repair_restores_the_fullest_version(spark, tables):
+    expected = []
+    for alerts in versions(tables):
+        best, stored = max(reversed(alerts), key=lambda alert: alert.transaction_count), alerts[-1]
+        if best is not stored:
+            figures = best.transaction_count, best.amount_sum, best.countries, best.merchant_count
+            expected.append((best.alert_id, stored.transaction_count, best.record_id, *figures))
+    assert_same_rows(consumption.alert_table_repair(spark, tables.path), expected)

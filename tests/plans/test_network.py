@@ -63,7 +63,13 @@ def test_groups(spark, tables):
     assert_same_rows(network.linked_card_groups(spark, tables.path), expected_groups(tables))
 
 
-def test_a_long_chain_is_one_group(spark, tmp_path):
+def test_groups_that_no_batch_of_edges_holds_whole(spark, skewed, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    assert_same_rows(network.linked_card_groups(spark, skewed.path), expected_groups(skewed))
+
+
+def test_a_long_chain_is_one_group(spark, tmp_path, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
     tables = chain(tmp_path, 300)
     assert_same_rows(network.linked_card_groups(spark, tables.path), [(f"c{n}", "c0", 300, 301) for n in range(300)])
 

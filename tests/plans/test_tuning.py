@@ -12,3 +12,16 @@ def test_cleaning_impact(spark, tables):
         if len(payments) != len(clean[window])
     ]
     assert_same_rows(tuning.cleaning_alert_impact(spark, tables.path), expected)
+
+
+def test_state_sizing(spark, tables):
+    deliveries, expected = tables.card_payments, []
+    all_kept = model.dedup(model.timely(model.gate(deliveries)))
+    for hour in {model.floor(payment.arrival_time, 3600) for payment in deliveries}:
+        end = hour + model.seconds(3600)
+        latest = {p.card_key: p.event_time for p in deliveries if p.arrival_time < end}
+        kept = [p for p in all_kept if p.arrival_time < end <= p.event_time + model.seconds(600)]
+        marks = sum(end <= time + model.seconds(3600) for time in latest.values())
+        windows = sum(end <= start + model.seconds(180) for _, start in model.windows(kept))
+        expected.append((hour, marks, len(kept), windows))
+    assert_same_rows(tuning.detector_state_sizing(spark, tables.path), expected)

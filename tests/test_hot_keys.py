@@ -12,11 +12,10 @@ PAYMENTS = made_up.payments(seed=1, size=400)
 
 
 @pytest.fixture(params=[1, 7, 1000])
-def payments(spark, request):
+def payments(spark, request, setting):
     """The payments, under segments of one row, of a few, and of more than there are."""
-    spark.conf.set(SEGMENT_ROWS_SETTING, request.param)
-    yield frame(spark, "card_payments", PAYMENTS)
-    spark.conf.unset(SEGMENT_ROWS_SETTING)
+    setting(SEGMENT_ROWS_SETTING, request.param)
+    return frame(spark, "card_payments", PAYMENTS)
 
 
 @pytest.fixture

@@ -66,15 +66,12 @@ def test_compaction_changes_nothing_that_readers_see(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 3), ("b", 4), ("older", 1)])
 
 
-def test_lines_are_numbered_across_file_splits(spark, tmp_path, tiny_segments):
+def test_lines_are_numbered_across_file_splits(spark, tmp_path, tiny_segments, setting):
     lines = {"a +%.jsonl": [f"line {number}" if number % 9 else "" for number in range(300)], "b.jsonl": ["{"]}
     for name, texts in lines.items():
         (tmp_path / name).write_text("\n".join(texts))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    try:
-        found = rows_of(read_lines(spark, str(tmp_path)))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    setting("spark.sql.files.maxPartitionBytes", 500)
+    found = read_lines(spark, str(tmp_path))
     assert_same_rows(found, [(name, *line) for name, texts in lines.items() for line in enumerate(texts, 1)])
 
 
