@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import UTC_PATTERN, parse_utc
-from swipewatch.functions.strict_json import PLAIN_STRING, Decoder, as_number, as_string, has_member, member, record
+from swipewatch.functions.strict_json import PLAIN_STRING, Decoder, as_number, as_string, member, member_names, record
 
 # Reason codes as they appear in the reject topic: the three validation stages and the gate.
 BAD_JSON = "json_invalido"
@@ -101,8 +101,8 @@ def event_decoder(payload: Column) -> Decoder:
     return Decoder(payload, layout, from_usual, from_parsed)
 
 
-def violations(parsed: Column, payload: Column) -> Column:
-    """Every (member_name, broken_rule, message) of a JSON object, in path order.
+def violations(parsed: Column, names: Column) -> Column:
+    """Every (member_name, broken_rule, message) of a JSON object with these member `names`, in path order.
 
     Missing members come first, in schema order; then the other faults by member name, type first.
     """
@@ -111,7 +111,7 @@ def violations(parsed: Column, payload: Column) -> Column:
         fields = {"member_name": name, "broken_rule": rule, "message": message}
         return F.when(broken, record({key: F.lit(text) for key, text in fields.items()}))
 
-    present = {name: has_member(parsed, payload, name) for name in MEMBERS}
+    present = {name: F.array_contains(names, name) for name in MEMBERS}
     entries = [entry(~present[name], name, "required", f"[]: {name} is required") for name in MEMBERS]
     entries += [
         entry(check.broken & present[name], name, check.rule, f"['{name}']: {check.message}")
@@ -129,5 +129,5 @@ def may_have_extras(payload: Column) -> Column:
 
 def extra_names(payload: Column) -> Column:
     """The distinct top-level member names of a valid event that the schema does not know, ascending."""
-    unknown = F.sort_array(F.array_except(F.json_object_keys(payload), F.lit(list(MEMBERS))))
+    unknown = F.sort_array(F.array_except(member_names(payload), F.lit(list(MEMBERS))))
     return F.when(may_have_extras(payload), unknown).otherwise(F.array())

@@ -25,6 +25,8 @@ PLAIN_STRING = f'"({_PLAIN}++)"'
 
 _TAG = "_"
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_ANY_TOKEN = _STRING_TOKEN + r"|[\[\]{}]|[\w.+-]++"
+_TYPE_BY_INITIAL = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 _SEAL = '{"end":""}'
 _NO_LIMIT = str(2**31 - 1)
 _OPTIONS = {
@@ -131,38 +133,38 @@ def member(parsed: Column, name: str) -> Column:
     return parsed[_TAG + name]
 
 
-def has_member(parsed: Column, text: Column, name: str) -> Column:
-    """Whether the object has a member, even if that is JSON null."""
-    return member(parsed, name).isNotNull() | F.array_contains(F.json_object_keys(text), name)
+def member_names(text: Column) -> Column:
+    """The top-level member names of a JSON object, those with the value null included."""
+    # The built-in function gives up on very deep nesting and very long numbers.
+    return F.coalesce(F.json_object_keys(text), member_types(text)["name"])
 
 
 def member_types(text: Column) -> Column:
-    """The (name, json_type) of each distinct top-level member of a JSON object."""
-    found = _single_value(text, "map<string, string>", lambda last: last["end"].isNotNull())
-
-    def describe(members: Column) -> Column:
-        names, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
-        return F.transform(
-            F.array_distinct(names),
-            lambda name: F.struct(
-                as_string(name).alias("name"),
-                json_type(values[F.array_position(names, name) - 1]).alias("json_type"),
-            ),
-        )
-
-    return bind(found[0], describe)
-
-
-def json_type(value: Column) -> Column:
-    """One of null, string, object, array, boolean and number."""
-    return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(_TAG), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+    """The (name, json_type) of each distinct top-level member of a well-formed JSON object.
+
+    This counts brackets, since `from_json` cannot hand back a value that is nested very deeply.
+    """
+
+    def scan(state: Column, token: Column) -> Column:
+        depth, outer = state["depth"], state["outer"]
+        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        kept = F.when(depth == 1, F.array_append(outer, token)).otherwise(outer)
+        return record({"depth": depth + step, "outer": kept})
+
+    def describe(state: Column) -> Column:
+        # Backwards, so that the last of repeated names is found first: "}", value, name, value, name.
+        tokens = F.reverse(state["outer"])
+        quoted = F.array_join(F.filter(tokens, lambda _, index: (index > 0) & (index % 2 == 0)), ",")
+        names = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>")
+        return bind(names, lambda found: F.transform(F.array_distinct(found), lambda name: entry(tokens, found, name)))
+
+    def entry(tokens: Column, names: Column, name: Column) -> Column:
+        initial = F.substring(tokens[2 * F.array_position(names, name) - 1], 1, 1)
+        kinds = (F.when(initial == letter, kind) for letter, kind in _TYPE_BY_INITIAL.items())
+        return record({"name": name, "json_type": F.coalesce(*kinds, F.lit("number"))})
+
+    start = record({"depth": F.lit(0), "outer": F.array().cast("array<string>")})
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_ANY_TOKEN), 0), start, scan, describe)
 
 
 def as_string(value: Column) -> Column:

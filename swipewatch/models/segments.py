@@ -1,20 +1,32 @@
-"""Kinds of cards, by k-means on how much, how dearly and through which channels they pay."""
+"""Kinds of cards, by k-means on how much, how dearly and through which channels they pay.
 
+MLlib's k-means starts at random. This one starts from the segmentations that an analyst would draw
+by hand, equal bands of one feature, so its result is repeatable and never worse than any of those.
+"""
+
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from math import inf
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.operators.hot_keys import KeySplit, running_count
+from swipewatch.sources.folders import materialize
 from swipewatch.sources.tables import literal_table
 
 FEATURES = ("log_payments", "mean_log_amount", "web_share", "atm_share")
-# A deviation below this is rounding noise in a feature that is really constant.
+MAX_PASSES = 100
+
+# A start is finished when a pass lowers its scatter by less than this share.
+_MIN_GAIN = 1e-5
+# A deviation below this is floating-point noise in a feature that is really constant.
 _CONSTANT = 1e-12
 _LAYOUT = "means array<double>, deviations array<double>, centres array<array<double>>"
 
+Centres = Sequence[Sequence[float]]
+
 
 def card_features(payments: DataFrame) -> DataFrame:
     """Each card's number of `payments` and its `FEATURES`."""
@@ -33,22 +45,18 @@ class Segments:
 
     means: Sequence[float]
     deviations: Sequence[float]
-    centres: Sequence[Sequence[float]]
+    centres: Centres
 
     @classmethod
-    def fit(cls, cards: DataFrame, count: int = 4, attempts: int = 2) -> "Segments":
-        """Cluster stored `card_features`. K-means can stop at a poor optimum, so the best attempt wins."""
+    def fit(cls, cards: DataFrame, count: int = 4) -> "Segments":
+        """Cluster stored `card_features` into `count` segments, or into one per distinct card if fewer."""
         moments = (F.array(*(F.zeroifnull(moment(name)) for name in FEATURES)) for moment in (F.avg, F.stddev_pop))
-        scaling = cls(*cards.agg(*moments).first(), centres=[[0.0] * len(FEATURES)])
-        point = F.array(*scaling._standardised())
-        # Spark's k-means fails if there are fewer distinct points than clusters.
-        count = cards.select(point).distinct().limit(count).count()
-        if count < 2:
-            return scaling
-        points = cards.select(array_to_vector(point).alias("features"))
-        fits = [KMeans(k=count, seed=seed, initSteps=count, maxIter=200).fit(points) for seed in range(attempts)]
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        return cls(scaling.means, scaling.deviations, sorted(centre.tolist() for centre in best.clusterCenters()))
+        size, means, deviations = cards.agg(F.count("*"), *moments).first()
+        single = cls(means, deviations, [[0.0] * len(FEATURES)])
+        if max(deviations) < _CONSTANT:
+            return single
+        points = materialize(single._standardised(cards), "points")
+        return replace(single, centres=sorted(_best_centres(points, _band_centres(points, size, count), count)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segments":
@@ -59,14 +67,62 @@ class Segments:
         """Write the scaling and the centres as one JSON record."""
         literal_table(spark, [(self.means, self.deviations, self.centres)], _LAYOUT).write.json(path)
 
-    def segment(self) -> Column:
-        """The number of the centre nearest to a row of `card_features`."""
-        point = self._standardised()
-        distances = [sum((value - at) ** 2 for value, at in zip(point, centre, strict=True)) for centre in self.centres]
-        return (F.array_position(F.array(*distances), F.array_min(F.array(*distances))) - 1).cast("int")
-
-    def _standardised(self) -> list[Column]:
-        return [
-            (F.col(name) - mean) / deviation if deviation >= _CONSTANT else F.lit(0.0)
-            for name, mean, deviation in zip(FEATURES, self.means, self.deviations, strict=True)
-        ]
+    def assign(self, cards: DataFrame) -> DataFrame:
+        """Replace the `FEATURES` of cards by the number of the nearest centre, their `segment`."""
+        points = self._standardised(cards).withColumn("_nearest", _nearest(F.lit(self.centres), len(self.centres)))
+        return points.withColumn("segment", F.col("_nearest.segment")).drop("_nearest", *FEATURES)
+
+    def _standardised(self, cards: DataFrame) -> DataFrame:
+        scales = zip(FEATURES, self.means, self.deviations, strict=True)
+        return cards.withColumns(
+            {name: (F.col(name) - mean) / unit if unit >= _CONSTANT else F.lit(0.0) for name, mean, unit in scales}
+        )
+
+
+def _nearest(centres: Column, count: int) -> Column:
+    """The squared `distance` from a point to the nearest of up to `count` centres, and that `segment`."""
+
+    def option(number: int) -> Column:
+        gaps = [F.col(name) - F.get(centres, number)[index] for index, name in enumerate(FEATURES)]
+        distance = F.coalesce(sum(gap * gap for gap in gaps), F.lit(inf))
+        return F.struct(distance.alias("distance"), F.lit(number).alias("segment"))
+
+    return F.array_min(F.array(*map(option, range(count))))
+
+
+def _centre() -> Column:
+    return F.array(*map(F.avg, FEATURES)).alias("centre")
+
+
+def _band_centres(points: DataFrame, size: int, count: int) -> list[Centres]:
+    """For each feature, the centres of `count` equal bands of the points ordered by it."""
+    values = points.select("*", F.posexplode(F.array(*FEATURES)).alias("start", "value"))
+    ranked = KeySplit.plan(values, ["start"], ["value", "card_key"]).running(values, place=running_count())
+    bands = sorted(ranked.groupBy("start", F.floor((F.col("place") - 1) * count / size)).agg(_centre()).collect())
+    return [[band.centre for band in bands if band.start == start] for start in range(len(FEATURES))]
+
+
+def _best_centres(points: DataFrame, starts: Sequence[Centres], count: int) -> Centres:
+    """Lloyd's algorithm from all starts at once. A pass is one aggregation, with a row per start and centre."""
+    nearest, totals = _nearest(F.col("centres"), count), [_centre(), F.sum("nearest.distance").alias("scatter")]
+
+    def assigned(trials: Sequence[Centres]) -> DataFrame:
+        constant = F.from_json(F.lit(json.dumps(trials)), "array<array<array<double>>>")
+        return points.select("*", F.posexplode(constant).alias("start", "centres")).withColumn("nearest", nearest)
+
+    moving, finished = [(inf, centres) for centres in starts], []
+    for _ in range(MAX_PASSES):
+        trials, moving = moving, []
+        groups = assigned([centres for _, centres in trials]).groupBy("start", "nearest.segment")
+        clusters = sorted(groups.agg(*totals).collect())
+        for start, (last_scatter, _) in enumerate(trials):
+            own = [cluster for cluster in clusters if cluster.start == start]
+            scatter, centres = sum(cluster.scatter for cluster in own), [cluster.centre for cluster in own]
+            is_short = len(centres) < count and scatter > _CONSTANT
+            if is_short:
+                farthest = assigned([centres]).orderBy(F.desc("nearest.distance"), "card_key").first()
+                centres.append([farthest[name] for name in FEATURES])
+            (moving if is_short or scatter < last_scatter * (1 - _MIN_GAIN) else finished).append((scatter, centres))
+        if not moving:
+            break
+    return min(finished + moving)[1]

@@ -61,8 +61,6 @@ def _rejection_columns() -> tuple[Column, Column, Column]:
         .when((code == BAD_JSON) & strict_json.is_json(payload), _NOT_AN_OBJECT)
         .otherwise("the payload is not exactly one JSON value in UTF-8")
     )
-    return (
-        F.when(code == BAD_SCHEMA, event_schema.violations(F.col("members"), payload)),
-        F.concat(code, F.lit(": "), detail),
-        F.make_valid_utf8(payload),
-    )
+    names, members = strict_json.member_names(payload), F.col("members")
+    violations = strict_json.bind(names, lambda present: event_schema.violations(members, present))
+    return F.when(code == BAD_SCHEMA, violations), F.concat(code, F.lit(": "), detail), F.make_valid_utf8(payload)

@@ -11,7 +11,8 @@ from swipewatch.operators.messages import read_alerts, read_processed, read_reje
 from swipewatch.operators.ranking import collapse, first_per_key, top_per_key
 from swipewatch.operators.validation import check_events, valid_events
 from swipewatch.settings import ARRIVAL, Topics
-from swipewatch.sources.folders import materialize, save, scratch_path
+from swipewatch.sources.folders import materialize, output_path, scratch_path
+from swipewatch.sources.outputs import SnapshotTable
 from swipewatch.sources.tables import read_for_parsing, read_table
 from swipewatch.streaming.consumer import Consumer, JournalingConsumer
 from swipewatch.streaming.replay import replayed
@@ -53,13 +54,13 @@ def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_alert_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the alert log compacted to the newest message per partition and key."""
     alerts = read_table(spark, data_dir, "output_messages").where(F.col("topic") == Topics.alerts)
-    compacted = save(compact_log(alerts.drop("topic")), f"{output or scratch_path(spark, 'compacted')}/log")
+    compacted = SnapshotTable(spark, output_path(spark, output, "log")).replace(compact_log(alerts.drop("topic")))
     return compacted.select("partition_id", "msg_key", "msg_offset", "msg_value", "superseded")
 
 
 def processed_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the processed topic, day by day, into a table with one row per event."""
-    table = EventTable(spark, output or scratch_path(spark, "events"))
+    table = EventTable(spark, output_path(spark, output, "events"))
     table.load(read_processed(_messages(spark, data_dir)))
     table.compact()
     latest = "event_id", "card_key", "event_time", "amount", "status", "record_id"
@@ -80,7 +81,7 @@ def late_reject_recovery(spark: SparkSession, data_dir: str, output: str | None
     lag = F.regexp_extract("reason", _LAG_PATTERN, 1).try_cast("long").alias("lag_seconds")
     events = first_per_key(valid_events(check_events(late.select(*ARRIVAL, lag, "raw"), "raw")), ["event_id"], ARRIVAL)
     lost = events.join(read_processed(messages).select("event_id").distinct(), "event_id", "left_anti")
-    recovered = save(lost, f"{output or scratch_path(spark, 'recovered')}/events")
+    recovered = SnapshotTable(spark, output_path(spark, output, "recovered")).replace(lost)
     return recovered.select("event_id", "record_id", "card_key", "event_time", "amount", "lag_seconds")
 
 

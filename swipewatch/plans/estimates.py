@@ -9,7 +9,7 @@ from swipewatch.functions.clock import day_number
 from swipewatch.functions.rules import METRICS
 from swipewatch.operators.partitions import message_key
 from swipewatch.plans.history import read_deliveries, read_window_stats
-from swipewatch.sources.folders import scratch_path
+from swipewatch.sources.folders import output_path
 from swipewatch.sources.outputs import BatchTable
 from swipewatch.sources.tables import read_table
 from swipewatch.streaming.replay import replayed
@@ -44,7 +44,7 @@ def approx_active_cards_rollup(spark: SparkSession, data_dir: str, output: str |
 
     Days that `output` holds already are not summarised again.
     """
-    summaries = BatchTable(spark, f"{output or scratch_path(spark, 'active-cards')}/days")
+    summaries = BatchTable(spark, output_path(spark, output, "days"))
     days = read_deliveries(spark, data_dir).groupBy(day_number("arrival_time").alias("batch"), "country")
     sketch = F.hll_sketch_agg("card_key", SKETCH_BITS).alias("sketch")
     summaries.write_each(days.agg(F.count("*").alias("deliveries"), sketch))

@@ -13,7 +13,8 @@ from swipewatch.operators.sweeps import sweep
 from swipewatch.operators.windows import assign_windows, closing_time
 from swipewatch.plans.history import read_deliveries, read_history
 from swipewatch.settings import ARRIVAL, Limits
-from swipewatch.sources.folders import materialize, save, scratch_path
+from swipewatch.sources.folders import materialize, output_path
+from swipewatch.sources.outputs import SnapshotTable
 from swipewatch.streaming.replay import midpoint, replayed
 from swipewatch.streaming.screening import GateStream
 
@@ -32,15 +33,17 @@ def late_gate_rejects_stream(spark: SparkSession, data_dir: str, limits: Limits
     return gate.too_late.read().select("record_id", "event_id", "card_key", "lag_seconds", "reason")
 
 
-def late_gate_warm_start(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
-    """Compute the gate's state over the first half in one batch, then stream the second half from it.
+def late_gate_warm_start(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits(), output: str | None = None
+) -> DataFrame:
+    """Save the gate's state over the first half, computed in one batch, and stream the second half from it.
 
     A payment has `inherited` its mark if it is its card's first on the stream and found the mark alive.
     """
     payments = read_deliveries(spark, data_dir)
     cut = midpoint(payments)
     history = apply_gate(payments.where(F.col("arrival_time") < cut).select(*_GATE_INPUT), limits)
-    marks = save(card_marks(history, limits), f"{scratch_path(spark, 'gate')}/marks")
+    marks = SnapshotTable(spark, output_path(spark, output, "marks")).replace(card_marks(history, limits))
     gate = replayed(GateStream, payments.where(F.col("arrival_time") >= cut), limits=limits, initial_marks=marks)
 
     gated = gate.on_time.read().unionByName(gate.too_late.read(), allowMissingColumns=True)

@@ -6,7 +6,12 @@ from swipewatch.models import payment_scores, profiles, segments, window_risk
 from swipewatch.models.thresholds import best_thresholds
 from swipewatch.plans.history import read_history, read_labelled_history, read_labelled_window_stats, read_window_stats
 from swipewatch.settings import Thresholds
-from swipewatch.sources.folders import materialize, scratch_path
+from swipewatch.sources.folders import materialize, output_path
+from swipewatch.sources.outputs import SnapshotTable
+
+
+def _model_store(spark: SparkSession, output: str | None) -> SnapshotTable:
+    return SnapshotTable(spark, output_path(spark, output, "model"))
 
 
 def learn_rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +23,7 @@ def window_risk_model(spark: SparkSession, data_dir: str, output: str | None = N
     """One fraud probability per card and minute, to rank alerts; the model is saved below `output`."""
     windows = materialize(read_labelled_window_stats(spark, data_dir).drop("countries"), "windows")
     if model := window_risk.fit(windows):
-        model.save(f"{output or scratch_path(spark, 'window-risk')}/model")
+        _model_store(spark, output).publish(model.save)
     return window_risk.score(windows, model).select("card_key", "window_start", "is_fraud", "risk")
 
 
@@ -29,7 +34,7 @@ def payment_fraud_scores(spark: SparkSession, data_dir: str, output: str | None
     described = payment_scores.with_features(payments).withColumn("data_split", payment_scores.time_split(payments))
     examples = materialize(described.select("event_id", "data_split", "is_fraud", *payment_scores.FEATURES), "examples")
     if model := payment_scores.fit(examples.where(examples.data_split == payment_scores.TRAIN)):
-        model.save(f"{output or scratch_path(spark, 'payment-scores')}/model")
+        _model_store(spark, output).publish(model.save)
     return payment_scores.score(examples, model).select("event_id", "data_split", "score")
 
 
@@ -37,8 +42,8 @@ def card_segments(spark: SparkSession, data_dir: str, output: str | None = None)
     """Cluster cards into four kinds by their behaviour; centres and scaling are saved below `output`."""
     cards = materialize(segments.card_features(read_history(spark, data_dir)), "cards")
     model = segments.Segments.fit(cards)
-    model.save(spark, f"{output or scratch_path(spark, 'segments')}/model")
-    return cards.select("card_key", "payments", model.segment().alias("segment"))
+    _model_store(spark, output).publish(lambda path: model.save(spark, path))
+    return model.assign(cards)
 
 
 def card_behaviour_anomalies(spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:

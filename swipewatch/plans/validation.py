@@ -13,7 +13,8 @@ from swipewatch.operators.validation import (
     invalid_messages,
     valid_events,
 )
-from swipewatch.sources.folders import save, scratch_path
+from swipewatch.sources.folders import output_path
+from swipewatch.sources.outputs import SnapshotTable
 from swipewatch.sources.tables import read_for_parsing
 from swipewatch.streaming.replay import replayed
 from swipewatch.streaming.screening import ValidationRates
@@ -32,12 +33,13 @@ def validate_messages(spark: SparkSession, data_dir: str, output: str | None = N
 
     Below `output`, valid and invalid `messages` go to separate folders, and their `counts` beside them.
     """
-    output, code = output or scratch_path(spark, "validation"), F.col("reason_code")
-    messages = read_for_parsing(spark, data_dir, "raw_messages")
+    messages, code = read_for_parsing(spark, data_dir, "raw_messages"), F.col("reason_code")
     checked = check_events(messages).withColumn("msg_value", F.col("payload").cast("binary"))
     verdict = F.when(code.isNull(), "valid").otherwise("invalid").alias("verdict")
-    stored = save(checked.select(*messages.columns, code, verdict), f"{output}/messages", partition_by="verdict")
-    stored.agg(F.count_if(code.isNull()).alias("valid"), F.count(code).alias("invalid")).write.json(f"{output}/counts")
+    table = SnapshotTable(spark, output_path(spark, output, "messages"), split_by="verdict")
+    stored = table.replace(checked.select(*messages.columns, code, verdict))
+    counts = stored.agg(F.count_if(code.isNull()).alias("valid"), F.count(code).alias("invalid"))
+    SnapshotTable(spark, output_path(spark, output, "counts")).replace(counts)
     return stored.select("record_id", code.isNull().alias("is_valid"), code)
 
 
@@ -50,7 +52,7 @@ def parse_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_envelopes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each invalid message as a keyed envelope of its readable payload and reason, for the reject topic."""
     rejects = invalid_messages(_checked(spark, data_dir)).select("record_id", "reason_code", "raw", "reason")
-    stored = save(encode_rejects(rejects), f"{output or scratch_path(spark, 'rejects')}/envelopes")
+    stored = SnapshotTable(spark, output_path(spark, output, "envelopes")).replace(encode_rejects(rejects))
     return stored.select(*rejects.columns, F.col("msg_value").alias("envelope"), F.col("msg_key").alias("envelope_key"))
 
 
@@ -74,12 +76,9 @@ def validation_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_version_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which schema versions senders state, since when, and how many of their messages are refused."""
-    members, name = F.col("members"), "schema_version"
-    kind = (
-        F.when(F.col(name).isNotNull(), "string")
-        .when(strict_json.has_member(members, F.col("payload"), name), "other")
-        .otherwise("missing")
-    )
+    name = "schema_version"
+    is_stated = F.array_contains(strict_json.member_names(F.col("payload")), name)
+    kind = F.when(F.col(name).isNotNull(), "string").when(is_stated, "other").otherwise("missing")
     objects = _checked(spark, data_dir).where(~F.col("reason_code").eqNullSafe(BAD_JSON))
     return objects.groupBy(kind.alias("version_kind"), F.coalesce(name, F.lit("")).alias("version_text")).agg(
         F.count("*").alias("messages"),

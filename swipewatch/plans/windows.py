@@ -10,7 +10,7 @@ from swipewatch.operators.hot_keys import KeySplit, previous
 from swipewatch.operators.windows import STATISTICS, WINDOW, as_cells, assign_windows, cell_stats, merge_cells
 from swipewatch.plans.history import read_deliveries, read_history, read_window_stats
 from swipewatch.settings import Limits, Thresholds
-from swipewatch.sources.folders import materialize, scratch_path
+from swipewatch.sources.folders import materialize, output_path
 from swipewatch.sources.outputs import BatchTable
 from swipewatch.sources.tables import read_table
 from swipewatch.streaming.panes import AlertPublisher, PaneStream
@@ -44,7 +44,7 @@ def window_stats_merge(spark: SparkSession, data_dir: str, output: str | None =
 
     Days that `output` holds already are not loaded again; a late payment reopens an earlier hour.
     """
-    loads = BatchTable(spark, f"{output or scratch_path(spark, 'loads')}/minutes")
+    loads = BatchTable(spark, output_path(spark, output, "minutes"))
     payments = assign_windows(read_history(spark, data_dir)).withColumn("batch", day_number("arrival_time"))
     loads.write_each(merge_cells(as_cells(payments), ["batch", *WINDOW]))
 

@@ -84,10 +84,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write `rows` as a new Parquet table and return them as read from it."""
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def output_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a job's result `name` goes: below `output`, or into scratch space if there is none."""
+    return f"{output or scratch_path(spark, name)}/{name}"
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -96,4 +95,6 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     This cuts their lineage, survives the loss of executors, and lets every later pass read only
     the columns that it needs.
     """
-    return save(rows, f"{scratch_path(rows.sparkSession, label)}/table")
+    path = output_path(rows.sparkSession, None, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

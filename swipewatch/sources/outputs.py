@@ -30,11 +30,17 @@ class Sink(Protocol):
 
 
 class BatchTable:
-    """A table that grows by numbered batches, each in its own partition folder `batch=<number>`."""
+    """A table that grows by numbered batches, each in its own partition folder `batch=<number>`.
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+    With `split_by`, `write` gives each value of that column a subfolder of its own.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: str = "parquet", split_by: str | None = None
+    ) -> None:
         self.folder = Folder(spark, path)
         self._format = file_format
+        self._split_by = split_by
         self._schema: StructType | None = None
 
     def batches(self) -> list[int]:
@@ -48,11 +54,14 @@ class BatchTable:
     def write(self, rows: DataFrame, batch: int) -> bool:
         """Add a batch unless the table has it already; says whether it was added."""
         self._schema = rows.schema
-        target = self.batch_folder(batch)
+        return self.commit(partial(rows.write.save, format=self._format, partitionBy=self._split_by), batch)
+
+    def commit(self, save: Callable[[str], object], batch: int) -> bool:
+        """Like `write`, for whatever `save` stores at the path that it is given."""
+        target, draft = self.batch_folder(batch), self._new_draft()
         if target.exists():
             return False
-        draft = self._new_draft()
-        rows.write.format(self._format).save(draft.path)
+        save(draft.path)
         draft.move_to(target)
         return True
 
@@ -82,26 +91,39 @@ class BatchTable:
 
 
 class SnapshotTable:
-    """A table that each run of a batch job replaces as a whole.
+    """A table, or a saved model, that each run of a batch job replaces as a whole.
 
     Readers get the newest complete edition, so a failed rerun leaves the last good one in force.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
-        self._editions = BatchTable(spark, path, file_format)
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: str = "parquet", split_by: str | None = None
+    ) -> None:
+        self._editions = BatchTable(spark, path, file_format, split_by)
 
     def exists(self) -> bool:
         """Whether the table has been written at all."""
-        return bool(self._editions.batches())
+        return self._current() > 0
+
+    def current_path(self) -> str:
+        """The folder of the edition in force."""
+        return self._editions.batch_folder(self._current()).path
+
+    def publish(self, save: Callable[[str], object]) -> None:
+        """Put in force whatever `save` stores at the path that it is given."""
+        self._editions.commit(save, self._current() + 1)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's content, and return them as read from it."""
-        self._editions.write(rows, max(self._editions.batches(), default=0) + 1)
+        self._editions.write(rows, self._current() + 1)
         return self.read()
 
     def read(self) -> DataFrame:
         """The table's current content."""
-        return self._editions.read(self._editions.batches()[-1:]).drop("batch")
+        return self._editions.read([self._current()]).drop("batch")
+
+    def _current(self) -> int:
+        return max(self._editions.batches(), default=0)
 
 
 class UpsertTable:

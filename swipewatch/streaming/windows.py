@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import millis_between
+from swipewatch.functions.clock import millis_between, plus_seconds
 from swipewatch.functions.rules import rules_met
 from swipewatch.operators.alerts import first_crossings
 from swipewatch.operators.sessions import SESSION, join_sessions
@@ -91,7 +91,7 @@ class SessionStream(PaymentStream):
 
     def process(self, batch: MicroBatch) -> None:
         max_delay = self.limits.max_lag_seconds
-        timely = stages.drop_resends(batch).where(millis_between("arrival_time", "event_time") >= -1000 * max_delay)
+        timely = stages.drop_resends(batch).where(F.col("arrival_time") <= plus_seconds("event_time", max_delay))
         instants = timely.withColumns({"session_start": F.col("event_time"), "session_end": F.col("event_time")})
         fresh = as_cells(instants.select(*SESSION, "record_id", "merchant_id", "country", "amount"))
         joined = join_sessions(batch.with_state(_SESSIONS, fresh), self.gap_seconds, ["record_id", "merchant_id"])

@@ -80,7 +80,7 @@ def test_late_rejects_are_recovered_whole(spark, tables, tmp_path):
             expected.append((e.event_id, e.record_id, e.card_key, e.event_time, e.amount, lag and int(lag[1])))
             payloads.append((reject.raw,))
     assert_same_rows(consumption.late_reject_recovery(spark, tables.path, str(tmp_path)), expected)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/events").select("payload"), payloads)
+    assert_same_rows(SnapshotTable(spark, f"{tmp_path}/recovered").read().select("payload"), payloads)
 
 
 def test_stale_updates(spark, tables):

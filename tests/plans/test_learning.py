@@ -8,10 +8,15 @@ from pyspark.ml.classification import LogisticRegressionModel, RandomForestClass
 from swipewatch.models import payment_scores, window_risk
 from swipewatch.models.segments import Segments, card_features
 from swipewatch.plans import history, learning
+from swipewatch.sources.outputs import SnapshotTable
 from tests.support import made_up, model
 from tests.support.data import Tables, assert_same_rows, rows_of
 
 
+def saved_model(spark, output):
+    return SnapshotTable(spark, f"{output}/model").current_path()
+
+
 def newton_fit(features, labels):
     weights, penalty = np.zeros(5), np.diag([0, 0.01, 0.01, 0.01, 0.01])
     for _ in range(50):
@@ -56,7 +61,7 @@ def test_window_risk_is_the_optimum_and_can_be_reloaded(spark, filled, tmp_path)
     assert_same_rows([row[:3] for row in rows], [(*key, label) for key, label in zip(windows, labels, strict=True)])
     assert {row[:2]: row[3] for row in rows} == pytest.approx(expected, abs=1e-6)
     stats = history.read_window_stats(spark, filled.path)
-    rescored = window_risk.score(stats, LogisticRegressionModel.load(f"{tmp_path}/model"))
+    rescored = window_risk.score(stats, LogisticRegressionModel.load(saved_model(spark, tmp_path)))
     assert_same_rows(rescored.select("card_key", "window_start", "risk"), [(*row[:2], row[3]) for row in rows])
 
 
@@ -86,7 +91,8 @@ def test_payment_scores_beat_channel_and_status_on_held_out_verdicts(spark, samp
     scores = {row[0]: row[2] for row in rows_of(learning.payment_fraud_scores(spark, sample.path, str(tmp_path)))}
     labels = [payment.label for payment in test]
     assert auc([scores[payment.event_id] for payment in test], labels) > auc(baseline, labels) + 0.1
-    assert RandomForestClassificationModel.load(f"{tmp_path}/model").numFeatures == len(payment_scores.FEATURES)
+    forest = RandomForestClassificationModel.load(saved_model(spark, tmp_path))
+    assert forest.numFeatures == len(payment_scores.FEATURES)
 
 
 def test_payment_features_ignore_later_arrivals(spark, skewed):
@@ -113,9 +119,8 @@ def test_segments_are_stable_and_tighter_than_bands(spark, filled, tmp_path):
     assert (((points[:, None] - means) ** 2).sum(2).argmin(1) == segments).mean() >= 0.98
     bands = min(scatter(np.array_split(np.argsort(feature, kind="stable"), 4)) for feature in points.T)
     assert scatter(segments == number for number in range(4)) <= bands
-    segment = Segments.load(spark, f"{tmp_path}/model").segment()
-    features = card_features(history.read_history(spark, filled.path))
-    assert_same_rows(features.select("card_key", "payments", segment), rows)
+    reloaded = Segments.load(spark, saved_model(spark, tmp_path))
+    assert_same_rows(reloaded.assign(card_features(history.read_history(spark, filled.path))), rows)
 
 
 @pytest.mark.parametrize("amounts", [[7] * 5, [7, 7, 900], [7] * 200 + [8, 9, 10**9]])

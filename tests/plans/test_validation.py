@@ -2,6 +2,7 @@ import json
 from collections import Counter
 
 from swipewatch.plans import validation
+from swipewatch.sources.outputs import SnapshotTable
 from tests.support import model
 from tests.support.data import assert_same_rows, rows_of
 
@@ -16,12 +17,14 @@ def test_verdicts(spark, tables):
 
 
 def test_valid_and_invalid_messages_are_written_apart_and_counted(spark, odd, tmp_path):
-    validation.validate_messages(spark, odd.path, str(tmp_path))
+    for _ in range(2):
+        validation.validate_messages(spark, odd.path, str(tmp_path))
+    folder = SnapshotTable(spark, f"{tmp_path}/messages").current_path()
     sides = model.group(model.checked(odd.raw_messages), lambda message: "invalid" if message.code else "valid")
     for verdict, messages in sides.items():
-        stored = spark.read.parquet(f"{tmp_path}/messages/verdict={verdict}").select("record_id", "msg_value")
+        stored = spark.read.parquet(f"{folder}/verdict={verdict}").select("record_id", "msg_value")
         assert_same_rows(stored, [(message.record_id, message.msg_value) for message in messages])
-    counts = spark.read.json(f"{tmp_path}/counts").first().asDict()
+    counts = SnapshotTable(spark, f"{tmp_path}/counts").read().first().asDict()
     assert counts == {verdict: len(messages) for verdict, messages in sides.items()}
 
 

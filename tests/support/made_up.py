@@ -53,7 +53,10 @@ def odd_payloads():
         '"\\u006bey": "esc\\u00e1ped \\"\\\\ \\ud83d\\udcb3", "merchant_id": "_m", "customer_id": " "',
         '"a.b": 1, "": null, "Amount": "x", "n": {"amount": -1}, "t": true, "l": [1], "l": "again", "end": ""',
         '"note": "' + '\\"x' * 20_000 + '"',
-        '"deep": ' + "[" * 200 + "]" * 200,
+        '"deep": ' + "[" * 1200 + "]" * 1200,
+        '"long": ' + "9" * 2000,
+        '"many": [' + ", ".join(['{"a": [1]}', "2"] * 5000) + "]",
+        ", ".join(f'"m{number % 50}": [1, "a"]' for number in range(3000)),
         '"tab": "a\tb"',
         '"escape": "\\x"',
         "'single': 1",
