@@ -2,7 +2,7 @@
 
 import inspect
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from typing import TypeVar
 
@@ -17,8 +17,9 @@ from swipewatch.sources.kafka import Broker
 from swipewatch.sources.outputs import SnapshotTable
 from swipewatch.sources.tables import SCHEMAS, stream_folder
 from swipewatch.streaming.consumer import JournalingConsumer
-from swipewatch.streaming.detector import Mode, Outputs, detect
+from swipewatch.streaming.detector import Detector, Mode, Outputs
 from swipewatch.streaming.job import TRIGGER_SECONDS
+from swipewatch.streaming.live_rules import ConfiguredDetector
 
 Settings = TypeVar("Settings", Limits, Thresholds, Topics)
 
@@ -43,24 +44,33 @@ def _settings(kind: type[Settings], args: Namespace) -> Settings:
     return kind(**{field: getattr(args, option) for field, option in names.items() if option in args})
 
 
+def _broker(servers: str, args: Namespace) -> Broker:
+    return Broker(servers, dict(args.kafka_option))
+
+
 def _read(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.brokers:
-        return Broker(args.brokers).read(spark, [args.raw_topic])
+        return _broker(args.brokers, args).read(spark, [args.raw_topic])
     return spark.read.schema(SCHEMAS["raw_messages"]).option("recursiveFileLookup", True).parquet(args.folder)
 
 
 def _stream(spark: SparkSession, args: Namespace, table: str, topics: Sequence[str]) -> DataFrame:
     if args.brokers:
-        return Broker(args.brokers).stream(spark, topics, args.max_batch)
+        return _broker(args.brokers, args).stream(spark, topics, args.max_batch)
     return stream_folder(spark, args.folder, SCHEMAS[table], args.max_batch)
 
 
 def _detect(spark: SparkSession, args: Namespace) -> None:
     """Follow raw messages, and write processed events, rejects and alerts."""
-    outputs = Outputs.topics(Broker(args.publish_to), _settings(Topics, args)) if args.publish_to else None
-    messages = _stream(spark, args, "raw_messages", [args.raw_topic])
-    settings = _settings(Limits, args), _settings(Thresholds, args), args.trigger_seconds
-    detect(messages, args.output, Mode(args.mode), args.checkpoint, outputs, *settings).awaitTermination()
+    kind, extra = Detector, {}
+    if args.publish_to:
+        extra["outputs"] = Outputs.topics(_broker(args.publish_to, args), _settings(Topics, args))
+    if args.rules:
+        kind = ConfiguredDetector
+        extra["read_settings"] = lambda: spark.read.schema(SCHEMAS["rule_settings"]).parquet(args.rules)
+    settings = _settings(Limits, args), _settings(Thresholds, args)
+    detector = kind(spark, args.output, args.checkpoint, *settings, mode=Mode(args.mode), **extra)
+    detector.start(_stream(spark, args, "raw_messages", [args.raw_topic]), args.trigger_seconds).awaitTermination()
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -114,6 +124,14 @@ def _parser() -> ArgumentParser:
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--brokers", help="Kafka bootstrap servers to read from")
     either.add_argument("--folder", help="a folder of Parquet files to read from")
+    source.add_argument(
+        "--kafka-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an option of Spark's Kafka connector, such as kafka.group.id; may be repeated",
+    )
     streaming = ArgumentParser(add_help=False)
     streaming.add_argument("--checkpoint", help="the folder of position and state; default: below the output")
     streaming.add_argument("--trigger-seconds", type=int, default=TRIGGER_SECONDS, help="default: %(default)s")
@@ -124,7 +142,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, dest="command")
     commands.add_parser("list", help="List the ready-made jobs that `report` can run.")
 
-    def command(name: str, run: object, *parents: ArgumentParser) -> ArgumentParser:
+    def command(name: str, run: Callable[[SparkSession, Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
         options = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
         options.add_argument("--output", required=True, help="the folder of the output tables")
         options.set_defaults(run=run)
@@ -132,7 +150,9 @@ def _parser() -> ArgumentParser:
 
     detector = command("detect", _detect, source, streaming, rules, topics)
     detector.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.CONTINUOUS.value)
-    detector.add_argument("--publish-to", help="Kafka bootstrap servers; the three outputs then go to topics")
+    variant = detector.add_mutually_exclusive_group()
+    variant.add_argument("--publish-to", help="Kafka bootstrap servers; the three outputs then go to topics")
+    variant.add_argument("--rules", help="a Parquet table of rule settings, read anew for every micro-batch")
     command("backfill", _backfill, source, rules, topics)
     command("detect-files", _detect_files, rules).add_argument("--folder", required=True, help="the folder of files")
     consumer = command("consume", _consume, source, streaming, topics)

@@ -12,7 +12,7 @@ from swipewatch.sources.folders import Folder, materialize, scratch_path
 from swipewatch.sources.json_lines import read_lines
 from swipewatch.sources.outputs import SnapshotTable
 from swipewatch.sources.tables import read_for_parsing, read_table
-from swipewatch.streaming.detector import Detector, Mode, Outputs, detect
+from swipewatch.streaming.detector import Detector, Mode
 from swipewatch.streaming.health import MonitoredDetector
 from swipewatch.streaming.live_rules import ConfiguredDetector
 from swipewatch.streaming.replay import Replay, midpoint, replayed
@@ -79,20 +79,20 @@ def detect_cold_restart(spark: SparkSession, data_dir: str, rewind_seconds: int
 
 def detect_bounded_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of the detector's bounded mode, which reads what is there, expires nothing and exits."""
-    output, replay = scratch_path(spark, "detector"), Replay(_messages(spark, data_dir), F.lit(0))
+    detector = Detector(spark, scratch_path(spark, "detector"), mode=Mode.BOUNDED)
+    replay = Replay(_messages(spark, data_dir), slice_number=F.lit(0))
     replay.land()
-    outputs = Outputs.tables(spark, output)
-    detect(replay.stream, output, Mode.BOUNDED, outputs=outputs).awaitTermination()
-    return outputs.alerts.read().select(*ALERT_COLUMNS)
+    detector.start(replay.stream).awaitTermination()
+    return detector.outputs.alerts.read().select(*ALERT_COLUMNS)
 
 
 def detect_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detector once after each day of arrivals, carrying its state over; one row per run."""
-    detector = Detector(spark, scratch_path(spark, "detector"))
-    replay = Replay(_messages(spark, data_dir), day_number("arrival_time"))
+    detector = Detector(spark, scratch_path(spark, "detector"), mode=Mode.SCHEDULED)
+    replay = Replay(_messages(spark, data_dir), slice_number=day_number("arrival_time"))
     while replay.pending:
         replay.land()
-        detector.run_available(replay.stream)
+        detector.start(replay.stream).awaitTermination()
     figures = "messages", "invalid", "too_late", "duplicates", "kept", "kept_amount"
     runs = detector.tallies.read().where(F.col("messages") > 0).groupBy(utc_day("last_arrival").alias("run_day"))
     return runs.agg(*(F.sum(name).alias(name) for name in figures))

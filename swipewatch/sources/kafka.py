@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+CONNECTOR = "kafka"
 _PARTITION_BITS = 15
 
 
@@ -49,11 +50,11 @@ class Broker:
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """The messages that `topics` hold now."""
-        return from_records(spark.read.format("kafka").options(**self.subscription(topics)).load())
+        return from_records(spark.read.format(CONNECTOR).options(**self.subscription(topics)).load())
 
     def stream(self, spark: SparkSession, topics: Sequence[str], max_batch_messages: int | None = None) -> DataFrame:
         """The messages of `topics` as a stream. The position is kept in the job's checkpoint."""
-        reader = spark.readStream.format("kafka").options(**self.subscription(topics))
+        reader = spark.readStream.format(CONNECTOR).options(**self.subscription(topics))
         if max_batch_messages is not None:
             reader = reader.option("maxOffsetsPerTrigger", max_batch_messages)
         return from_records(reader.load())
@@ -80,4 +81,4 @@ class TopicSink:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Send one batch."""
-        self.records(rows).write.format("kafka").options(**self.broker.connection(), topic=self.topic).save()
+        self.records(rows).write.save(format=CONNECTOR, mode="append", topic=self.topic, **self.broker.connection())

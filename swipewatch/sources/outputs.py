@@ -180,9 +180,14 @@ def latest_by(*keys: str, then: Sequence[str] = ()) -> Callable[[DataFrame], Dat
 
 
 def write_together(spark: SparkSession, *writes: Callable[[], Result]) -> list[Result]:
-    """Run independent writes side by side, in the caller's job group, and return their results."""
+    """Run independent writes side by side, in the caller's session and job group, and return their results."""
+
+    def run(write: Callable[[], Result]) -> Result:
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return write()
+
     with ThreadPoolExecutor() as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        pending = [pool.submit(inheritable_thread_target(spark)(run), write) for write in writes]
         return [each.result() for each in pending]
 
 

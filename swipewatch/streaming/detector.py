@@ -11,7 +11,7 @@ from swipewatch.operators.alerts import raise_alerts, stamp
 from swipewatch.operators.messages import encode_alerts, encode_events, encode_rejects
 from swipewatch.operators.screening import check_for_screening, screen
 from swipewatch.operators.windows import assign_windows
-from swipewatch.settings import ARRIVAL, Limits, Thresholds, Topics
+from swipewatch.settings import ARRIVAL, Topics
 from swipewatch.sources.kafka import Broker, TopicSink
 from swipewatch.sources.outputs import BatchTable, Sink, UpsertTable, latest_by
 from swipewatch.streaming import stages
@@ -60,15 +60,24 @@ class Outputs:
 class Detector(StreamJob):
     """Validates, gates and deduplicates messages, and keeps an alert current for each rule a window meets.
 
+    Start it on a stream of messages from `Broker.stream` or `stream_folder`.
+
     Attributes:
         outputs: Where the three outputs go, such as `Outputs.topics`; tables below `output` by default.
+        mode: Whether it follows its source or exits, and whether state expires.
     """
 
     outputs: Outputs | None = None
+    mode: Mode = Mode.CONTINUOUS
 
     def __post_init__(self) -> None:
         self.outputs = self.outputs or Outputs.tables(self.spark, self.output)
         self.tallies = self.append_table("tallies")
+        if self.mode is Mode.BOUNDED:
+            self.limits = replace(self.limits, expiring=False)
+
+    def start(self, stream: DataFrame, trigger_seconds: int | None = TRIGGER_SECONDS) -> StreamingQuery:
+        return super().start(stream, trigger_seconds if self.mode is Mode.CONTINUOUS else None)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return check_for_screening(stream.select(*ARRIVAL, "partition_id", "msg_offset", "msg_value"))
@@ -101,20 +110,3 @@ class Detector(StreamJob):
         }
         summed = self.tallies.read().agg(*(F.sum(value).alias(name) for name, value in totals.items()))
         return summed.unpivot([], list(totals), "counter", "total")
-
-
-def detect(
-    messages: DataFrame,
-    output: str,
-    mode: Mode = Mode.CONTINUOUS,
-    checkpoint: str | None = None,
-    outputs: Outputs | None = None,
-    limits: Limits = Limits(),
-    thresholds: Thresholds = Thresholds(),
-    trigger_seconds: int = TRIGGER_SECONDS,
-) -> StreamingQuery:
-    """Start the detector on a stream of messages from `Broker.stream` or `stream_folder`."""
-    if mode is Mode.BOUNDED:
-        limits = replace(limits, expiring=False)
-    detector = Detector(messages.sparkSession, output, checkpoint, limits, thresholds, outputs)
-    return detector.start(messages, trigger_seconds if mode is Mode.CONTINUOUS else None)

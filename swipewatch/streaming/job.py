@@ -127,10 +127,6 @@ class StreamJob:
         with _stream_defaults(stream.sparkSession):
             return writer.foreachBatch(partial(self._run_batch, self._claim_run())).start()
 
-    def run_available(self, stream: DataFrame) -> None:
-        """Handle the input that has arrived since the last run, then return."""
-        self.start(stream, trigger_seconds=None).awaitTermination()
-
     def emit_last(self, sink: Sink, rows: DataFrame) -> None:
         """Write rows as the last batch of this run, once its input has ended for good."""
         sink.write(rows, (self._claim_run() + 1) * BATCHES_PER_RUN - 1)

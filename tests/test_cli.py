@@ -87,3 +87,11 @@ def test_report_passes_settings_on_and_refuses_those_it_cannot_use(spark, odd, t
     assert_same_rows(SnapshotTable(spark, f"{tmp_path}/result").read().select("record_id", "too_late"), expected)
     with pytest.raises(SystemExit, match="no limits"):
         main(["report", "hot_cards", *options])
+
+
+def test_detect_takes_its_rules_from_a_table(spark, odd, tmp_path):
+    options = ["--folder", as_folder(odd, "raw_messages", tmp_path), "--rules", f"{odd.path}/rule_settings.parquet"]
+    main(["detect", "--mode", "scheduled", "--output", f"{tmp_path}/out", *options])
+    kept = model.dedup(model.timely(model.gate(model.valid(model.checked(odd.raw_messages)))))
+    alerts = spark.read.parquet(f"{tmp_path}/out/rule_alerts/changes").drop("generated_at", "batch")
+    assert_same_rows(alerts, model.configured_alerts(kept, odd.rule_settings))

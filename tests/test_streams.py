@@ -41,6 +41,9 @@ class Inbox:
             message = {"msg_key": changes.get("key"), "msg_value": made_up.payload(time, **changes)}
             rows.append(made_up.payment(number, at(arrival), at(time), **changes) | message)
         pq.write_table(arrow_table(self.table, rows), self.folder / f"{next(self.numbers)}.parquet")
+        return self.run(job)
+
+    def run(self, job):
         query = job.start(self.stream, trigger_seconds=None)
         query.awaitTermination()
         return query.lastProgress
@@ -86,7 +89,7 @@ def test_detector_updates_refuses_and_forgets(spark, messages, output):
         assert detector.state(stage).read().count() == 1
         assert len(list(Path(output, "checkpoint", "stages", stage).iterdir())) == 2
     files = sorted(Path(output).rglob("*.parquet"))
-    detector.run_available(messages.stream)
+    messages.run(detector)
     assert sorted(Path(output).rglob("*.parquet")) == files
 
 
@@ -98,7 +101,7 @@ def test_a_batch_that_fails_between_two_writes_is_repeated_without_harm(spark, m
         messages.deliver(broken, *BURST[3:], (31, 0, {"event_id": "e0"}), (32, 32, {"amount": -1}))
 
     detector = Detector(spark, output)
-    detector.run_available(messages.stream)
+    messages.run(detector)
     assert rows_of(tables.alerts.read().select("transaction_count")) == [(6,)]
     assert (tables.processed.changes.read().count(), tables.rejects.read().count()) == (6, 1)
     valid = {"dropped_too_late": 0, "duplicates_dropped": 1, "unique_events": 6}
