@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import MICROS, plus_seconds
+from swipewatch.functions.clock import MICROS, floor_div, plus_seconds
 from swipewatch.operators import folds
 from swipewatch.operators.folds import EXPIRY, NOW
 from swipewatch.operators.hot_keys import KeySplit
@@ -73,17 +73,17 @@ def _segment_entries(rows: DataFrame, split: KeySplit) -> DataFrame:
     """The horizon that each segment of a hot event id meets.
 
     Event times are whole seconds, so horizons end on whole seconds, and within one second of the
-    clock only the first copy whose own horizon is still ahead can start one that matters. Following
-    just those copies is exact, and they number at most one per second and segment.
+    clock only the first copy whose own horizon is still ahead can start one that matters. Those
+    copies are summarised segment by segment, and only the summaries are followed in sequence.
     """
-    position = F.struct(*split.order)
-    second = F.call_function("div", F.col(NOW), F.lit(MICROS)) - (F.col(NOW) % MICROS < 0).cast("long")
-    hot = rows.where(split.is_hot).select(*split.lane, *split.order, NOW, EXPIRY)
-    ranked = hot.withColumns({"_second": second, "_spent": F.col(EXPIRY) <= F.col(NOW)})
+    hot = rows.where(split.is_hot)
+    ranked = hot.withColumns({"_second": floor_div(F.col(NOW), MICROS), "_spent": F.col(EXPIRY) <= F.col(NOW)})
     deciding = first_per_key(ranked, [*split.lane, "_second"], ["_spent", *split.order])
-    ordered = deciding.repartition(*split.keys).sortWithinPartitions(*split.lane, *split.order)
-    segments = _with_horizons(ordered, split.keys).groupBy(*split.lane)
-    return segments.agg(F.min_by("_horizon", position).alias(EXPIRY)).where(F.col(EXPIRY) != folds.LONG_AGO)
+    times = deciding.select(*split.lane, NOW, EXPIRY)
+    summaries = times.groupBy(*split.lane).applyInArrow(folds.summarise_horizons, times.schema)
+    ordered = summaries.repartition(*split.keys).sortWithinPartitions(*times.columns)
+    entries = _with_horizons(ordered, split.keys).where(F.col(EXPIRY) == F.col(NOW))
+    return entries.select(*split.lane, F.col("_horizon").alias(EXPIRY)).where(F.col(EXPIRY) != folds.LONG_AGO)
 
 
 def horizons(kept: DataFrame, limits: Limits = Limits()) -> DataFrame:

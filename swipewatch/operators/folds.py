@@ -1,8 +1,8 @@
-"""The two recurrences that no built-in aggregate expresses, as `mapInArrow` functions.
+"""The two recurrences that no built-in aggregate expresses, and their summaries for hot keys.
 
-Spark partitions and sorts the rows. Each function here walks them one Arrow batch at a time and
-remembers only the current run, so no group is ever held in memory. A run is a stretch of rows that
-agree in the `lane` columns. Times are microseconds since the epoch.
+Spark partitions and sorts the rows. The `mapInArrow` functions here walk them one Arrow batch at a
+time and remember only the current run, so no key is ever held in memory. A run is a stretch of rows
+that agree in the `lane` columns. Times are microseconds since the epoch.
 
 The module is pickled by value, so executors need not have the package installed.
 """
@@ -23,7 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NOW = "_now"
 TIME = "_time"
 EXPIRY = "_expiry"
-LONG_AGO = -(2**63)
+LONG_AGO = -(2**62)
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -58,6 +58,25 @@ def follow_horizons(batches: Batches, lane: Sequence[str]) -> Iterator[pa.Record
         yield batch.append_column("_horizon", pa.array(met, pa.int64()))
 
 
+def summarise_horizons(segment: pa.Table) -> pa.Table:
+    """Reduce one segment of an event id, with at most one copy per second, to a few equivalent rows.
+
+    Keeping a copy decides which later ones are kept, and so the horizon with which the segment ends.
+    Each copy gets that horizon as its own, and of neighbours that agree only the last is needed. A
+    first row that expires as it arrives is put in front, to read off the horizon that the segment meets.
+    """
+    segment = segment.sort_by(NOW)
+    now, expiry = segment[NOW].to_numpy(), segment[EXPIRY].to_numpy()
+    arrivals, exits = now[expiry > now], expiry[expiry > now]
+    successors = np.searchsorted(arrivals, exits)
+    for index in np.flatnonzero(successors < len(exits))[::-1]:
+        exits[index] = exits[successors[index]]
+    needed = exits != np.append(exits, LONG_AGO)[1:]
+    rows = segment.drop_columns([NOW, EXPIRY]).take([0] * (1 + needed.sum()))
+    rows = rows.append_column(NOW, pa.array(np.append(now[0], arrivals[needed])))
+    return rows.append_column(EXPIRY, pa.array(np.append(now[0], exits[needed])))
+
+
 def follow_marks(batches: Batches, lane: Sequence[str], step: int) -> Iterator[pa.RecordBatch]:
     """Append the run's mark after each row, and whether the row began it afresh."""
     mark = valid_until = LONG_AGO

@@ -11,6 +11,7 @@ processed: every row is processed, and any choice of cuts gives the same result.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -166,7 +167,7 @@ class KeySplit:
         """The columns that name one segment of one key."""
         return [*self.keys, SEGMENT]
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
         """Whether a row's key is cut."""
         return self._key_hash.isin(*self.hot_hashes)

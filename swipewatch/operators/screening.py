@@ -26,20 +26,20 @@ _CARRIED = ("event_id", "card_key", "event_time", "merchant_id", "amount", "coun
 
 @dataclass(frozen=True)
 class Screening:
-    """The validated and the judged rows, and the outputs that derive from them. Build one with `screen`."""
+    """The validated and the sifted rows, and the outputs that derive from them. Build one with `screen`."""
 
     checked: DataFrame
-    judged: DataFrame
+    sifted: DataFrame
     limits: Limits
     order: Sequence[str]
 
     def processed(self) -> DataFrame:
         """The valid, timely, deduplicated events."""
-        return self.judged.where(F.col("outcome") == PROCESSED).select(*self.order, *_CARRIED)
+        return self.sifted.where(F.col("outcome") == PROCESSED).select(*self.order, *_CARRIED)
 
     def rejects(self) -> DataFrame:
         """Invalid and too-late messages with `reason_code`, `lag_seconds`, `reason` and `raw`."""
-        late = self.judged.where(F.col("outcome") == LATE).select(
+        late = self.sifted.where(F.col("outcome") == LATE).select(
             *self.order,
             F.lit(TOO_LATE).alias("reason_code"),
             "lag_seconds",
@@ -53,7 +53,7 @@ class Screening:
         """One row per message with its `outcome`: a reason code, too_late, duplicate or processed."""
         code = F.col("reason_code")
         invalid = self.checked.where(code.isNotNull()).select(*self.order, code.alias("outcome"))
-        return self.judged.select(*self.order, "outcome", "amount").unionByName(invalid, allowMissingColumns=True)
+        return self.sifted.select(*self.order, "outcome", "amount").unionByName(invalid, allowMissingColumns=True)
 
     def tally(self) -> DataFrame:
         """One row that splits the number of messages by outcome."""
@@ -92,10 +92,10 @@ def screen(
         order: The columns that give the sequence of the messages.
     """
     events = valid_events(checked).select(*order, *_CARRIED)
-    return Screening(checked, keep(judge(events, keep, limits, marks, seen, order)), limits, order)
+    return Screening(checked, keep(sift(events, keep, limits, marks, seen, order)), limits, order)
 
 
-def judge(
+def sift(
     events: DataFrame,
     keep: Callable[[DataFrame], DataFrame],
     limits: Limits = Limits(),

@@ -17,7 +17,7 @@ from swipewatch.functions.rules import (
     rules_met,
 )
 from swipewatch.operators.hot_keys import KeySplit, following
-from swipewatch.operators.screening import PROCESSED, judge
+from swipewatch.operators.screening import PROCESSED, sift
 from swipewatch.operators.sweeps import sweep
 from swipewatch.operators.windows import assign_windows, closing_time, while_open, window_stats
 from swipewatch.plans.history import read_deliveries, read_labelled_window_stats, read_window_stats
@@ -84,7 +84,7 @@ def cleaning_alert_impact(spark: SparkSession, data_dir: str, thresholds: Thresh
     """The alerts of counting every delivery that the gate, deduplication and window closing remove or change."""
     window = ["card_key", "window_start"]
     deliveries = read_deliveries(spark, data_dir).select(*PAYMENT_COLUMNS)
-    kept = judge(deliveries, materialize).where(F.col("outcome") == PROCESSED)
+    kept = sift(deliveries, materialize).where(F.col("outcome") == PROCESSED)
 
     count, met, windowed = F.col("transaction_count"), rules_met(thresholds), assign_windows(deliveries)
     naive = window_stats(windowed, windowed)
@@ -103,9 +103,9 @@ def detector_state_sizing(spark: SparkSession, data_dir: str, limits: Limits = L
     This tells what other limits would cost in state before they are tried on the stream.
     """
     deliveries = read_deliveries(spark, data_dir).select(*ARRIVAL, "event_id", "card_key", "event_time")
-    judged = materialize(judge(deliveries, materialize, limits).drop("event_id"), "judged")
-    kept = assign_windows(judged.where(F.col("outcome") == PROCESSED), limits.window_seconds)
-    cards = KeySplit.plan(judged, ["card_key"], ARRIVAL).running(judged, replaced_at=following("arrival_time"))
+    sifted = materialize(sift(deliveries, materialize, limits).drop("event_id"), "sifted")
+    kept = assign_windows(sifted.where(F.col("outcome") == PROCESSED), limits.window_seconds)
+    cards = KeySplit.plan(sifted, ["card_key"], ARRIVAL).running(sifted, replaced_at=following("arrival_time"))
     windows = kept.groupBy("card_key", "window_end").agg(F.min("arrival_time").alias("arrival_time"))
     lifetimes = {
         "card_marks": (cards, F.least("replaced_at", plus_seconds("event_time", limits.card_ttl_seconds))),

@@ -86,7 +86,7 @@ class Detector(StreamJob):
         marks, seen = batch.state(stages.CARDS), batch.state(stages.EVENTS)
         screening = screen(batch.rows, batch.cache, self.limits, marks, seen)
         processed = screening.processed()
-        stages.save_marks(batch, screening.judged, marks)
+        stages.save_marks(batch, screening.sifted, marks)
         stages.save_seen(batch, processed)
 
         batch.emit(self.outputs.processed, processed.withColumn("run", F.lit(batch.run)))
@@ -96,8 +96,9 @@ class Detector(StreamJob):
 
     def alert(self, batch: MicroBatch, processed: DataFrame) -> None:
         """Add the batch's kept events to their windows, and emit the alerts of those that changed."""
-        windows = stages.open_windows(batch, assign_windows(processed, self.limits.window_seconds))
-        batch.emit(self.outputs.alerts, stamp(raise_alerts(windows.where("changed"), self.thresholds)))
+        cells = stages.open_cells(batch, assign_windows(processed, self.limits.window_seconds))
+        changed = stages.current_stats(cells).where("changed")
+        batch.emit(self.outputs.alerts, stamp(raise_alerts(changed, self.thresholds)))
 
     def counters(self) -> DataFrame:
         """The five outcome counters so far, as `counter` and `total`. Safe to read while running."""

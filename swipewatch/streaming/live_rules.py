@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import plus_seconds
@@ -15,10 +15,10 @@ from swipewatch.operators.configured_rules import (
     usable_rules,
     window_lengths,
 )
-from swipewatch.operators.windows import WINDOW, closing_time
+from swipewatch.operators.windows import WINDOW, closing_time, window_length
 from swipewatch.sources.outputs import latest_by
 from swipewatch.streaming import stages
-from swipewatch.streaming.detector import Detector
+from swipewatch.streaming.detector import Detector, Mode
 from swipewatch.streaming.job import MicroBatch
 
 _RULES = "rules"
@@ -39,8 +39,8 @@ class ConfiguredDetector(Detector):
     read_settings: Callable[[], DataFrame | None] = field(kw_only=True)
 
     def __post_init__(self) -> None:
-        if self.outputs is not None:
-            raise ValueError("editable rules need the processed events in a table below `output`")
+        if self.outputs is not None or self.mode is Mode.BOUNDED:
+            raise ValueError("editable rules need output tables below `output`, and windows that close")
         super().__post_init__()
         self.alerts = self.upsert_table("rule_alerts", latest_by("rule_id", *WINDOW))
 
@@ -49,22 +49,27 @@ class ConfiguredDetector(Detector):
         earlier = batch.state(_RULES) if batch.number else rules
         lengths = window_lengths(rules)
         windowed = assign_rule_windows(processed, lengths)
-        edited = rules.exceptAll(earlier)
-        if edited.isEmpty():
-            fired = evaluate_on_stats(stages.open_windows(batch, windowed).where("changed"), rules)
-        else:
-            is_open = closing_time(self.limits) > batch.first_arrival
-            if new_lengths := lengths - window_lengths(earlier):
-                log = self.outputs.processed.changes
-                reach = max(new_lengths) + self.limits.allowed_lateness_seconds
-                history = log.read(batch.earlier_batches(log, this_run_only=True)).select(*processed.columns)
-                recent = history.where(F.col("event_time") > plus_seconds(batch.first_arrival, -reach))
-                windowed = windowed.unionByName(assign_rule_windows(recent, new_lengths).where(is_open))
-            windows = batch.cache(stages.open_windows(batch, windowed))
-            fired = evaluate_on_stats(windows.where("changed"), rules)
-            fired = fired.unionByName(evaluate_on_stats(windows.where(is_open & ~F.col("changed")), edited))
+        if new_lengths := lengths - window_lengths(earlier):
+            windowed = windowed.unionByName(self._earlier_payments(batch, new_lengths).select(*windowed.columns))
+        cells = stages.open_cells(batch, windowed, is_wanted=window_length().isin(*lengths))
+        windows = batch.cache(stages.current_stats(cells))
+
+        fired = evaluate_on_stats(windows.where("changed"), rules)
+        if not (edited := rules.exceptAll(earlier)).isEmpty():
+            waiting = windows.where(self._is_open(batch) & ~F.col("changed"))
+            fired = fired.unionByName(evaluate_on_stats(waiting, edited))
         batch.emit(self.alerts, stamp(fired))
 
+    def _is_open(self, batch: MicroBatch) -> Column:
+        return closing_time(self.limits) > batch.first_arrival
+
+    def _earlier_payments(self, batch: MicroBatch, lengths: set[int]) -> DataFrame:
+        """The events of earlier batches that fall into open windows of these lengths."""
+        log = self.outputs.processed.changes
+        oldest = plus_seconds(batch.first_arrival, -max(lengths) - self.limits.allowed_lateness_seconds)
+        recent = log.read(batch.earlier_batches(log, this_run_only=True)).where(F.col("event_time") > oldest)
+        return assign_rule_windows(recent, lengths).where(self._is_open(batch))
+
     def _current_rules(self, batch: MicroBatch) -> DataFrame:
         # An empty batch has no clock to tell which windows are open, so an edit waits for the next.
         if batch.number and not batch.size:

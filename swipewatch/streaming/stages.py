@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.operators.dedup import flag_duplicates, horizons
@@ -42,21 +42,23 @@ def drop_resends(batch: MicroBatch) -> DataFrame:
     return flag_resends(batch).where(~F.col("is_duplicate")).drop("is_duplicate")
 
 
-def open_cells(batch: MicroBatch, windowed: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
+def open_cells(
+    batch: MicroBatch, windowed: DataFrame, counters: Sequence[str] = (), is_wanted: Column | None = None
+) -> DataFrame:
     """Add payments to the open windows, and store the windows that stay open.
 
     Returns a cell for each accepted payment, and the earlier cells, which have no arrival position.
-    Further `counters` of the payments are summed along.
+    Further `counters` of the payments are summed along. Windows that fail `is_wanted` are given up.
     """
     accepted = while_open(windowed, batch.limits)
     fresh = as_cells(accepted.select(*WINDOW, *ARRIVAL, "merchant_id", "country", "amount", *counters))
     cells = batch.with_state(WINDOWS, fresh)
+    if is_wanted is not None:
+        cells = cells.where(is_wanted)
     batch.save_state(WINDOWS, merge_cells(batch.unexpired(cells, closing_time(batch.limits)), WINDOW, counters))
     return cells
 
 
-def open_windows(batch: MicroBatch, windowed: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
-    """Like `open_cells`, but returns each window's statistics and whether the batch `changed` them."""
-    sums = {name: F.sum(name) for name in counters}
-    cells = open_cells(batch, windowed, counters)
-    return cell_stats(cells, WINDOW, cells, changed=F.count("record_id") > 0, **sums)
+def current_stats(cells: DataFrame, **extra: Column) -> DataFrame:
+    """The statistics of each window in `open_cells`, and whether the batch `changed` them."""
+    return cell_stats(cells, WINDOW, cells, changed=F.count("record_id") > 0, **extra)

@@ -43,7 +43,8 @@ class WindowStatsStream(PaymentStream):
 
     def process(self, batch: MicroBatch) -> None:
         windowed = assign_windows(batch.rows, self.limits.window_seconds)
-        stats = stages.open_windows(batch, windowed.withColumn("late_count", is_late().cast("long")), ["late_count"])
+        cells = stages.open_cells(batch, windowed.withColumn("late_count", is_late().cast("long")), ["late_count"])
+        stats = stages.current_stats(cells, late_count=F.sum("late_count"))
         batch.emit(self.windows, stats.where("changed").select(*WINDOW, *STATISTICS, "late_count"))
 
 
@@ -71,7 +72,7 @@ class SlidingAlertStream(PaymentStream):
 
     def process(self, batch: MicroBatch) -> None:
         windowed = assign_sliding_windows(stages.drop_resends(batch), self.limits.window_seconds, self.slide_seconds)
-        changed = stages.open_windows(batch, windowed).where("changed")
+        changed = stages.current_stats(stages.open_cells(batch, windowed)).where("changed")
         alerts = changed.withColumn("alert_type", F.explode(rules_met(self.thresholds)))
         batch.emit(self.alerts, alerts.select(*_ALERT, "transaction_count", "amount_sum"))
 

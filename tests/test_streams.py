@@ -122,6 +122,17 @@ def test_edited_rules_see_the_whole_of_open_windows(spark, messages, output):
     assert_same_rows(detector.alerts.read().select("alert_type", "metric_value"), [("BUSY", 6), ("SPENDER", 7000)])
 
 
+def test_a_rule_that_is_switched_off_and_on_counts_every_payment_once(spark, messages, output):
+    rule = model.Rule(1, "ANY", "transaction_count", 3600, 1, True, True)._asdict()
+    detector = ConfiguredDetector(spark, output, read_settings=lambda: frame(spark, "rule_settings", [rule]))
+    counts = []
+    for second, is_enabled in enumerate([True, False, True]):
+        rule["is_enabled"] = is_enabled
+        messages.deliver(detector, (second, second))
+        counts += rows_of(detector.alerts.read().select("metric_value"))
+    assert counts == [(1,), (1,), (3,)]
+
+
 def test_gate_sends_every_payment_one_way(spark, payments, output):
     gate = GateStream(spark, output, limits=Limits(late_limit_seconds=10, max_step_seconds=20, card_ttl_seconds=100))
     payments.deliver(gate, (0, 0), (1, 500), (2, 9), (3, 10), (110, 0))
