@@ -5,13 +5,14 @@ the work stays linear in their number. Joins spread hubs over several tasks, and
 open-ended loop is stored in shared space, which keeps plans short and survives lost executors.
 """
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.operators.hot_keys import KeySplit, salted_join
-from swipewatch.operators.union_find import NOMINATIONS, nominate_leaders
+from swipewatch.operators.hot_keys import KeySplit, salted_join, segment_rows
+from swipewatch.operators.union_find import nominate_leaders
 from swipewatch.sources.folders import materialize, scratch_path
 from swipewatch.sources.outputs import BatchTable
 
@@ -45,19 +46,24 @@ def component_leaders(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the node
     with the lowest hash among itself, its neighbours and whatever one batch of edges joins it to. That
     shrinks the graph by a constant factor, so even a chain needs only logarithmically many steps. The
-    merges are then followed back to the start.
+    step at which one segment's worth of edges is left is the last. The merges are then followed back to
+    the start. `edges` has two columns, of strings or of longs.
     """
-    remaining, merges = _stored_edges(edges), []
+    remaining, merges, limit = _stored_edges(edges), [], segment_rows(edges)
+    combine = partial(nominate_leaders, max_nodes=2 * limit)
+    layout = "node {0}, rank long, candidate {0}".format(remaining.dtypes[0][1])
     for step in count():
         ranked = remaining.select(F.xxhash64("one", F.lit(step)), "one", F.xxhash64("other", F.lit(step)), "other")
-        nominations = ranked.mapInArrow(nominate_leaders, NOMINATIONS).groupBy("node")
+        if remaining.count() <= limit:
+            settled = ranked.coalesce(1).mapInArrow(combine, layout)
+            merges.append(materialize(settled.select("node", F.col("candidate").alias("leader")), "merges"))
+            break
+        nominations = ranked.mapInArrow(combine, layout).groupBy("node")
         merges.append(materialize(nominations.agg(F.min_by("candidate", "rank").alias("leader")), "merges"))
         merged = remaining
         for end, opposite in (("one", "other"), ("other", "one")):
             merged = KeySplit.plan(remaining, [end], [opposite]).join(merged, merges[-1].toDF(end, f"{end}_leader"))
         remaining = _stored_edges(merged.select("one_leader", "other_leader"))
-        if remaining.isEmpty():
-            break
 
     leaders = merges.pop()
     for earlier in reversed(merges):

@@ -123,27 +123,29 @@ class KeySplit:
     """Where the hot keys of some rows are cut. Build one with `KeySplit.plan`.
 
     Attributes:
-        keys: The columns of the key.
+        keys: The columns of the key. Without any, all rows are one key and the segments are ranges of them.
         order: The columns along which a hot key is cut.
         hot_hashes: The hashes of the hot keys.
         levels: The sorted cuts as a balanced search tree: one constant array per level, the root first.
+        segments: How many segment numbers there are, from 0.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     hot_hashes: Sequence[int] = ()
     levels: Sequence[Column] = ()
+    segments: int = 1
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "KeySplit":
-        """Find the hot keys of `rows` and cut them along `order`.
+    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None) -> "KeySplit":
+        """Find the hot keys of `rows` and cut them along `order`, about every `size` rows (`segment_rows`).
 
         This scans the key and order columns right away, so pass stored or cached rows. They need
         only resemble the rows that the split is used on: the table those derive from will do.
         """
         unsplit = cls(keys, order)
         total = rows.count()
-        size = max(_segment_rows(rows), ceil(total / MAX_CUTS))
+        size = max(size or segment_rows(rows), ceil(total / MAX_CUTS))
         if total <= 2 * size:
             return unsplit
         stride = min(_PROBES_PER_SEGMENT, size)
@@ -155,7 +157,8 @@ class KeySplit:
         layout = ArrayType(probes.schema["cut"].dataType)
         steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
         texts = (f"[{','.join(cuts[step - 1 :: 2 * step])}]" for step in steps)
-        return cls(keys, order, hashes, [F.from_json(F.lit(text), layout, _EXACT_TIMES) for text in texts])
+        levels = [F.from_json(F.lit(text), layout, _EXACT_TIMES) for text in texts]
+        return cls(keys, order, hashes, levels, len(cuts) + 1)
 
     @property
     def has_cuts(self) -> bool:
@@ -230,7 +233,7 @@ class KeySplit:
 
     @property
     def _key_hash(self) -> Column:
-        return F.xxhash64(*self.keys)
+        return F.xxhash64(*self.keys) if self.keys else F.lit(0)
 
     @property
     def _position(self) -> Column:
@@ -260,11 +263,12 @@ def is_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
 
     The answer comes from a sample; a key three times that size goes unnoticed once in a billion times.
     """
-    size = _segment_rows(rows)
+    size = segment_rows(rows)
     stride = min(_PROBES_PER_SEGMENT, size)
     probes = rows.select(*keys).sample(stride / size, seed=1)
     return not probes.groupBy(*keys).count().where(F.col("count") >= stride).isEmpty()
 
 
-def _segment_rows(rows: DataFrame) -> int:
+def segment_rows(rows: DataFrame) -> int:
+    """How many rows of one key the session of `rows` lets a single task handle."""
     return int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))

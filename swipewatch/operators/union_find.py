@@ -1,6 +1,6 @@
 """The map-side combiner of connected components, as a `mapInArrow` function.
 
-It sees one Arrow batch of edges at a time, so its memory does not depend on the size of the graph.
+It holds a bounded number of nodes at a time, so its memory does not depend on the size of the graph.
 The module is pickled by value, so executors need not have the package installed.
 """
 
@@ -12,18 +12,27 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-NOMINATIONS = "node string, rank long, candidate string"
 
+def nominate_leaders(batches: Iterable[pa.RecordBatch], max_nodes: int) -> Iterator[pa.RecordBatch]:
+    """From edges as (rank, node, rank, node), give each node the lowest-ranked one that they join it to.
 
-def nominate_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From edges as (rank, node, rank, node), give each node the lowest-ranked one that its batch joins it to."""
-    for batch in filter(len, batches):
-        parents: dict[tuple, tuple] = {}
+    After a batch that leaves more than `max_nodes` nodes in memory, it reports them and starts afresh.
+    """
+    parents: dict[tuple, tuple] = {}
+    for batch in batches:
         for edge in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             low, high = sorted((_root(parents, edge[:2]), _root(parents, edge[2:])))
             parents[high] = low
-        columns = zip(*((ranked[1], *_root(parents, ranked)) for ranked in parents), strict=True)
-        yield pa.record_batch(list(map(pa.array, columns)), names=["node", "rank", "candidate"])
+        if len(parents) > max_nodes:
+            yield _nominations(parents)
+            parents = {}
+    if parents:
+        yield _nominations(parents)
+
+
+def _nominations(parents: dict[tuple, tuple]) -> pa.RecordBatch:
+    columns = zip(*((ranked[1], *_root(parents, ranked)) for ranked in parents), strict=True)
+    return pa.record_batch(list(map(pa.array, columns)), names=["node", "rank", "candidate"])
 
 
 def _root(parents: dict[tuple, tuple], node: tuple) -> tuple:
