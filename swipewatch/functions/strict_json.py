@@ -15,10 +15,13 @@ expression, several times faster, and parses only the rest.
 """
 
 from collections.abc import Callable, Iterable, Mapping
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.functions.arrays import bind, scan
+
 # Printable ASCII that JSON writes without escapes, and a non-empty string of it with its content as group.
 _PLAIN = r"[ !#-\[\]-~]"
 PLAIN_STRING = f'"({_PLAIN}++)"'
@@ -26,6 +29,13 @@ PLAIN_STRING = f'"({_PLAIN}++)"'
 _TAG = "_"
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _ANY_TOKEN = _STRING_TOKEN + r"|[\[\]{}]|[\w.+-]++"
+_BRACKET_OR_REST = _STRING_TOKEN + r'|[\[\]{}]|[^"\[\]{}]++'
+# No option lifts the parser's limits on the length of a name and on the depth of a value that it hands
+# back. Neither is below this. Nothing is read from below the elements of a member.
+_PARSER_LIMIT = 1000
+_READ_DEPTH = 2
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_LONG_NAME = rf'(?s)\G((?:[^"]++|{_STRING}(?!\s*+:)|"(?:[^"\\]|\\.){{0,{_PARSER_LIMIT}}}+")*+)({_STRING})'
 _TYPE_BY_INITIAL = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 _SEAL = '{"end":""}'
 _NO_LIMIT = str(2**31 - 1)
@@ -95,14 +105,43 @@ def record(fields: Mapping[str, Column]) -> Column:
     return F.struct(*(column.alias(name) for name, column in fields.items()))
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _single_value(text: Column, ddl: str, is_seal: Callable[[Column], Column]) -> Column:
     """A one-element array of `ddl` if `text` is exactly one such JSON value in UTF-8, else null."""
-    tagged = F.regexp_replace(F.try_validate_utf8(text), _STRING_TOKEN, f'"{_TAG}$1')
+    return _framed_value(bind(F.try_validate_utf8(text), _within_limits), ddl, is_seal)
+
+
+def _within_limits(text: Column) -> Column:
+    """A text with the same verdict and known members, but without the two things that the parser refuses.
+
+    An over-long member name, which no schema knows, becomes the value of an extra member. A text that
+    may be nested too deeply to be handed back is first checked by letting the parser skip it, which works
+    at any depth, and then has its inner containers emptied.
+    """
+
+    def flattened(short_named: Column) -> Column:
+        wrapped = F.concat(F.lit('{"skipped":'), short_named, F.lit("}"))
+        is_sound = _framed_value(wrapped, "struct<`end`: string>", lambda last: last["end"].isNotNull()).isNotNull()
+        emptied = bind(F.regexp_extract_all(short_named, F.lit(_BRACKET_OR_REST), 0), _outer_levels)
+        may_be_deep = F.regexp_count(short_named, F.lit(r"[\[{]")) >= _PARSER_LIMIT
+        return F.when(may_be_deep, F.when(is_sound, emptied)).otherwise(short_named)
+
+    rewritten = bind(F.regexp_replace(text, _UP_TO_LONG_NAME, '$1"":$2,""'), flattened)
+    return F.when(F.octet_length(text) >= _PARSER_LIMIT, rewritten).otherwise(text)
+
+
+def _outer_levels(tokens: Column) -> Column:
+    def outer(depths: Column) -> Column:
+        return F.filter(tokens, lambda _, at: F.least(F.get(depths, at - 1), F.get(depths, at)) <= _READ_DEPTH)
+
+    return F.array_join(bind(scan(F.transform(tokens, _depth_step), add), outer), "")
+
+
+def _depth_step(token: Column) -> Column:
+    return F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+
+
+def _framed_value(text: Column, ddl: str, is_seal: Callable[[Column], Column]) -> Column:
+    tagged = F.regexp_replace(text, _STRING_TOKEN, f'"{_TAG}$1')
     framed = F.concat(F.lit('{"items":['), tagged, F.lit(f",{_SEAL}]}}"))
 
     def unframe(frame: Column) -> Column:
@@ -145,17 +184,16 @@ def member_types(text: Column) -> Column:
     This counts brackets, since `from_json` cannot hand back a value that is nested very deeply.
     """
 
-    def scan(state: Column, token: Column) -> Column:
+    def follow(state: Column, token: Column) -> Column:
         depth, outer = state["depth"], state["outer"]
-        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
         kept = F.when(depth == 1, F.array_append(outer, token)).otherwise(outer)
-        return record({"depth": depth + step, "outer": kept})
+        return record({"depth": depth + _depth_step(token), "outer": kept})
 
     def describe(state: Column) -> Column:
         # Backwards, so that the last of repeated names is found first: "}", value, name, value, name.
         tokens = F.reverse(state["outer"])
         quoted = F.array_join(F.filter(tokens, lambda _, index: (index > 0) & (index % 2 == 0)), ",")
-        names = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>")
+        names = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>", _OPTIONS)
         return bind(names, lambda found: F.transform(F.array_distinct(found), lambda name: entry(tokens, found, name)))
 
     def entry(tokens: Column, names: Column, name: Column) -> Column:
@@ -164,7 +202,7 @@ def member_types(text: Column) -> Column:
         return record({"name": name, "json_type": F.coalesce(*kinds, F.lit("number"))})
 
     start = record({"depth": F.lit(0), "outer": F.array().cast("array<string>")})
-    return F.aggregate(F.regexp_extract_all(text, F.lit(_ANY_TOKEN), 0), start, scan, describe)
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_ANY_TOKEN), 0), start, follow, describe)
 
 
 def as_string(value: Column) -> Column:
@@ -185,5 +223,5 @@ def as_integer(value: Column) -> Column:
 
 def as_string_list(value: Column) -> Column:
     """The elements of an array that holds only strings, or null for anything else."""
-    items = F.transform(F.from_json(F.when(value.startswith("["), value), "array<string>"), as_string)
+    items = F.transform(F.from_json(F.when(value.startswith("["), value), "array<string>", _OPTIONS), as_string)
     return bind(items, lambda strings: F.when(F.forall(strings, F.isnotnull), strings))

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions import strict_json
+from swipewatch.functions.arrays import bind
 from swipewatch.functions.clock import UTC_PATTERN, iso_text, parse_utc
 from swipewatch.functions.event_schema import MEMBERS, column_name
-from swipewatch.functions.strict_json import PLAIN_STRING, as_integer, as_string, as_string_list, bind, member, record
+from swipewatch.functions.strict_json import PLAIN_STRING, as_integer, as_string, as_string_list, member, record
 from swipewatch.operators.validation import check_events, valid_events
 from swipewatch.settings import Topics
 
@@ -101,7 +102,12 @@ def alerts_of(routed: DataFrame) -> DataFrame:
 def rejects_of(routed: DataFrame) -> DataFrame:
     """The reject envelopes among routed messages; `raw` and `reason` are null unless strings."""
     rejects = routed.where(F.col("reject").isNotNull()).select("record_id", "arrival_time", "reject.*")
-    return rejects.withColumn("reason_code", F.coalesce(F.substring_index("reason", ":", 1), F.lit(NO_REASON)))
+    return rejects.withColumn("reason_code", reject_code(F.col("reason")))
+
+
+def reject_code(reason: Column) -> Column:
+    """The code with which a reject's reason begins."""
+    return F.coalesce(F.substring_index(reason, ":", 1), F.lit(NO_REASON))
 
 
 def read_alerts(messages: DataFrame, topics: Topics = Topics()) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions import event_schema, strict_json
+from swipewatch.functions.arrays import bind
 from swipewatch.functions.event_schema import BAD_JSON, BAD_SCHEMA, BAD_TIME, MEMBERS
 
 EVENT_COLUMNS = tuple(map(event_schema.column_name, MEMBERS))
@@ -62,5 +63,5 @@ def _rejection_columns() -> tuple[Column, Column, Column]:
         .otherwise("the payload is not exactly one JSON value in UTF-8")
     )
     names, members = strict_json.member_names(payload), F.col("members")
-    violations = strict_json.bind(names, lambda present: event_schema.violations(members, present))
+    violations = bind(names, lambda present: event_schema.violations(members, present))
     return F.when(code == BAD_SCHEMA, violations), F.concat(code, F.lit(": "), detail), F.make_valid_utf8(payload)

@@ -41,6 +41,27 @@ def test_damaged_events(spark):
     )
 
 
+def test_no_name_is_too_long_and_no_member_too_deep(spark):
+    name, deep, valid = '"' + 'n\\"' * 30_000 + '"', '[{"a": ' * 1100 + '"]"' + "}]" * 1100, made_up.payload().decode()
+    verdicts = {
+        f"{{{name} : 1, {valid[1:]}": None,
+        f'{valid[:-1]}, "x": [{{{name}: {name}}}], "{"n" * 50_001}": 1}}': None,
+        f'{{"amount": {deep}, {valid[1:]}': None,
+        f'{valid[:-1]}, "key": "{"[" * 2000}"}}': None,
+        f'{valid[:-1]}, {name}: 1, "amount": {deep}}}': "contrato_invalido",
+        f'{{"amount": {deep.replace(": ", " ", 900).replace(" ", ": ", 899)}, {valid[1:]}': "json_invalido",
+        f'{valid[:-1]}, "x": {name}: 1}}': "json_invalido",
+        f'{valid[:-1]}, "x": [{name}: 1]}}': "json_invalido",
+        f'{valid[:-1]}, "\\x{name[1:]}: 1}}': "json_invalido",
+    }
+    cases = [(text + blank, code) for text, code in verdicts.items() for blank in ("", " ")]
+    messages = [{"record_id": number, "msg_value": text.encode()} for number, (text, _) in enumerate(cases)]
+    checked = check_events(frame(spark, "raw_messages", messages))
+    assert_same_rows(checked.select("record_id", "reason_code"), [(n, code) for n, (_, code) in enumerate(cases)])
+    broken = invalid_messages(checked).where("violations is not null").select("violations.member_name")
+    assert rows_of(broken) == [(["amount"],)] * 2
+
+
 def test_damaged_alerts(spark):
     body = {
         "alert_id": "a|b",
