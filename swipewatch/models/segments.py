@@ -17,7 +17,7 @@ from swipewatch.sources.folders import materialize
 from swipewatch.sources.tables import literal_table
 
 FEATURES = ("log_payments", "mean_log_amount", "web_share", "atm_share")
-MAX_PASSES = 100
+MAX_PASSES = 1000
 
 # A start is finished when a pass lowers its scatter by less than this share.
 _MIN_GAIN = 1e-5
@@ -49,7 +49,11 @@ class Segments:
 
     @classmethod
     def fit(cls, cards: DataFrame, count: int = 4) -> "Segments":
-        """Cluster stored `card_features` into `count` segments, or into one per distinct card if fewer."""
+        """Cluster stored `card_features` into `count` segments, or into one per distinct card if fewer.
+
+        Raises:
+            ArithmeticError: The centres have not settled after `MAX_PASSES` passes.
+        """
         moments = (F.array(*(F.zeroifnull(moment(name)) for name in FEATURES)) for moment in (F.avg, F.stddev_pop))
         size, means, deviations = cards.agg(F.count("*"), *moments).first()
         single = cls(means, deviations, [[0.0] * len(FEATURES)])
@@ -124,5 +128,5 @@ def _best_centres(points: DataFrame, starts: Sequence[Centres], count: int) -> C
                 centres.append([farthest[name] for name in FEATURES])
             (moving if is_short or scatter < last_scatter * (1 - _MIN_GAIN) else finished).append((scatter, centres))
         if not moving:
-            break
-    return min(finished + moving)[1]
+            return min(finished)[1]
+    raise ArithmeticError(f"the segment centres still move after {MAX_PASSES} passes")

@@ -163,3 +163,9 @@ def test_anomalies_are_few_and_meet_no_rule(spark, sample):
     for card, start, *figures in rows:
         assert not model.rules_met(windows[card, start])
         assert tuple(figures[:3]) == model.stats(windows[card, start])[:3]
+
+
+def test_centres_that_still_move_are_not_returned(spark, sample, monkeypatch):
+    monkeypatch.setattr("swipewatch.models.segments.MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="still move"):
+        learning.card_segments(spark, sample.path)
