@@ -90,15 +90,16 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
     nearest = F.min("nearest").alias("nearest")
     rings = BatchTable(spark, scratch_path(spark, "rings"))
     rings.write(seeds.withColumn("nearest", F.col("card_key")), 0)
+    spent = links.groupBy("customer_id").count().where(F.col("count") == 1)
     for hops in count():
         frontier = rings.read([hops]).drop("batch")
         if frontier.isEmpty():
             break
-        customers = by_card.join(links, frontier).groupBy("customer_id").agg(nearest)
-        cards = by_customer.join(links, customers).groupBy("card_key").agg(nearest)
-        # Links have no direction, so a neighbour that was reached before lies in the last two rings.
-        reached = rings.read(range(max(hops - 1, 0), hops + 1))
-        rings.write(cards.join(reached, "card_key", "left_anti"), hops + 1)
+        # A customer with one card leads nowhere, and one that has been crossed leads nowhere new.
+        links = materialize(by_customer.join(links, spent, "left_anti"), "links")
+        spent = materialize(by_card.join(links, frontier).groupBy("customer_id").agg(nearest), "crossed")
+        cards = by_customer.join(links, spent).groupBy("card_key").agg(nearest)
+        rings.write(cards.join(frontier, "card_key", "left_anti"), hops + 1)
     return rings.read().select("card_key", F.col("batch").cast("int").alias("hops"), "nearest")
 
 

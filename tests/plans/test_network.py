@@ -2,7 +2,9 @@ from collections import defaultdict
 
 import pytest
 
+from swipewatch.operators import graph as algorithms
 from swipewatch.plans import network
+from swipewatch.sources.folders import materialize
 from tests.support import made_up, model
 from tests.support.data import Tables, assert_same_rows, rows_of
 
@@ -102,3 +104,15 @@ def test_risk_spread(spark, tables):
 @pytest.mark.parametrize("steps", [1, 2, 3])
 def test_risk_spread_with_few_steps(spark, odd, steps):
     assert_spread(spark, odd, steps)
+
+
+def test_each_hop_joins_fewer_links(spark, tmp_path, monkeypatch):
+    stored = defaultdict(list)
+
+    def record(rows, label):
+        stored[label].append(materialize(rows, label))
+        return stored[label][-1]
+
+    monkeypatch.setattr(algorithms, "materialize", record)
+    network.hops_to_fraud_card(spark, chain(tmp_path, 6).path)
+    assert [links.count() for links in stored["links"]] == [10, 6, 2]
