@@ -20,20 +20,31 @@ class UnknownTopicError(LookupError):
 class TopicSkew:
     """The counts from which all reports of the skew job derive. Build one with `TopicSkew.measure`."""
 
+    topic: str
     listed: DataFrame
     placements: DataFrame
     violations: DataFrame
 
     @classmethod
     def measure(cls, messages: DataFrame, partitions: DataFrame, topic: str = Topics.raw) -> "TopicSkew":
-        """Count the `messages` of `topic`; `partitions` is the broker's list, with the empty ones."""
+        """Count the `messages` of `topic`; `partitions` is the broker's list, with the empty ones.
+
+        Messages without a `topic` column are all taken to be of that topic.
+        """
+        if "topic" in messages.columns:
+            messages = messages.where(F.col("topic") == topic)
         violations = out_of_order(messages).groupBy("partition_id").agg(F.count("*").alias("order_violations"))
         stored = write_together(
             messages.sparkSession,
             partial(materialize, key_placements(messages), "placements"),
             partial(materialize, violations, "violations"),
         )
-        return cls(partitions.where(F.col("topic") == topic).select("partition_id"), *stored)
+        return cls(topic, partitions.where(F.col("topic") == topic).select("partition_id"), *stored)
+
+    def require_partitions(self) -> None:
+        """Raise `UnknownTopicError` unless the topic has a listed partition or a message."""
+        if self.listed.isEmpty() and self.placements.isEmpty():
+            raise UnknownTopicError(f"topic {self.topic!r} does not exist or has no partitions")
 
     def partitions(self) -> DataFrame:
         """Messages, share, distinct keys and order violations of each partition, ascending."""
@@ -77,7 +88,6 @@ def report_skew(
 ) -> dict[str, DataFrame]:
     """Replace and return the reports `partitions`, `totals` and `unstable_keys` below `output`."""
     skew = TopicSkew.measure(messages, partitions, topic)
-    if skew.listed.isEmpty() and skew.placements.isEmpty():
-        raise UnknownTopicError(f"topic {topic!r} does not exist or has no partitions")
+    skew.require_partitions()
     unstable = straying_keys(skew.placements)
     return replace_tables(output, partitions=skew.partitions(), totals=skew.totals(), unstable_keys=unstable)

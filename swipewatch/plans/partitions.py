@@ -25,19 +25,29 @@ from swipewatch.sources.folders import scratch_path
 from swipewatch.sources.tables import literal_table, read_for_parsing, read_table
 
 
+def _topics(spark: SparkSession, data_dir: str, topic: str) -> tuple[DataFrame, DataFrame]:
+    """The table that holds the messages of `topic`, and the broker's list of partitions."""
+    name = "raw_messages" if topic == Topics.raw else "output_messages"
+    return read_table(spark, data_dir, name), read_table(spark, data_dir, "topic_partitions")
+
+
 def partition_skew_report(
     spark: SparkSession, data_dir: str, topic: str = Topics.raw, output: str | None = None
 ) -> DataFrame:
     """Messages, share, distinct keys and order violations per partition; `output` has the other reports."""
-    messages, listed = (read_table(spark, data_dir, name) for name in ("raw_messages", "topic_partitions"))
-    reports = report_skew(messages, listed, output or scratch_path(spark, "skew"), topic)
+    reports = report_skew(*_topics(spark, data_dir, topic), output or scratch_path(spark, "skew"), topic)
     return reports["partitions"].orderBy("partition_id")
 
 
 def skew_totals(spark: SparkSession, data_dir: str, topic: str = Topics.raw) -> DataFrame:
-    """Topic-wide totals, and whether keys are stable and order is intact."""
-    messages, listed = (read_table(spark, data_dir, name) for name in ("raw_messages", "topic_partitions"))
-    return TopicSkew.measure(messages, listed, topic).totals()
+    """Topic-wide totals, and whether keys are stable and order is intact.
+
+    An input topic without any partition gives zeros; any other such topic is taken for a wrong name.
+    """
+    skew = TopicSkew.measure(*_topics(spark, data_dir, topic), topic)
+    if topic != Topics.raw:
+        skew.require_partitions()
+    return skew.totals()
 
 
 def unstable_keys(spark: SparkSession, data_dir: str) -> DataFrame:

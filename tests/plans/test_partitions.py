@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from swipewatch.jobs.skew import UnknownTopicError
 from swipewatch.plans import partitions, sql
 from swipewatch.sources.outputs import SnapshotTable
 from tests.support import model
@@ -54,3 +55,16 @@ def test_skew_job_lists_partitions_in_order_and_writes_its_other_reports(spark,
     assert [row[0] for row in report] == [0, 1, 2, 7, 40]
     for table, statement in {"totals": "skew_totals", "unstable_keys": "unstable_keys"}.items():
         assert_same_rows(SnapshotTable(spark, f"{tmp_path}/{table}").read(), odd.query(sql.statements()[statement])[1])
+
+
+@pytest.mark.parametrize("topic", ["fraud.alerts", "invalid.events", "transactions.processed"])
+def test_each_topic_reports_its_own_messages(spark, odd, topic):
+    counts = Counter(message.partition_id for message in odd.output_messages if message.topic == topic)
+    report = partitions.partition_skew_report(spark, odd.path, topic)
+    assert_same_rows(report.select("partition_id", "messages"), counts.items())
+
+
+@pytest.mark.parametrize("report", [partitions.partition_skew_report, partitions.skew_totals])
+def test_an_unknown_topic_is_refused(spark, odd, report):
+    with pytest.raises(UnknownTopicError, match="no.such.topic"):
+        report(spark, odd.path, "no.such.topic")
