@@ -2,7 +2,10 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,14 +31,46 @@ class Folder:
         """Make the folder and its parents."""
         self._system.mkdirs(self._location)
 
-    def numbers(self, label: str) -> list[int]:
-        """The numbers of the subfolders named `label=<number>`, ascending."""
+    def names(self) -> list[str]:
+        """The names of the files and subfolders, ascending; none if the folder does not exist."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._location))
-        matches = (re.fullmatch(rf"{label}=(-?\d+)", name) for name in names)
+        # Joined in the JVM, since a call per entry would make long listings slow.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._location))
+        if not len(paths):
+            return []
+        prefix = paths[0].toString().rpartition("/")[0]
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(f",{listing}".split(f",{prefix}/")[1:])
+
+    def numbers(self, label: str) -> list[int]:
+        """The numbers of the subfolders named `label=<number>`, ascending."""
+        matches = (re.fullmatch(rf"{label}=(-?\d+)", name) for name in self.names())
         return sorted(int(match[1]) for match in matches if match)
 
+    def glob(self, pattern: str) -> Iterator["Folder"]:
+        """What matches a Hadoop glob pattern below the folder."""
+        found = self._system.globStatus((self / pattern)._location) or []
+        return (Folder(self.spark, status.getPath().toString()) for status in found)
+
+    def depth(self) -> int:
+        """How many names lead from the root of its file system to the folder."""
+        return self._system.makeQualified(self._location).depth()
+
+    def read_text(self) -> str:
+        """The content of the small file at the path."""
+        with closing(self._system.open(self._location)) as stream:
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+
+    def write_text(self, text: str) -> None:
+        """Make a small file at the path; nothing may be there yet."""
+        with closing(self._system.create(self._location, False)) as stream:
+            stream.write(text.encode())
+
+    def touch(self, millis: int) -> None:
+        """Set when the path last changed, in milliseconds since the epoch."""
+        self._system.setTimes(self._location, millis, -1)
+
     def size(self) -> int:
         """The bytes stored below the path."""
         return self._system.getContentSummary(self._location).getLength()
@@ -56,11 +91,14 @@ class Folder:
         else:
             self._system.delete(self._location, True)
 
-    @property
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, name)
+
+    @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
-    @property
+    @cached_property
     def _system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 

@@ -1,32 +1,58 @@
 """Folders of JSON Lines files, read as plain text so that malformed lines are not lost."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.operators.hot_keys import KeySplit, running_count
-from swipewatch.sources.folders import materialize
+from swipewatch.sources.folders import Folder, materialize
+
+
+class HiddenFileError(ValueError):
+    """A folder holds data under a name that Spark's readers pass over."""
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line below `path` as `file_name`, `line_no` (from 1) and `line_text`.
+    """Every line below `path` as `file_name` (the path from there), `line_no` (from 1) and `line_text`.
+
+    A line ends at a line feed, with or without a carriage return before it. Large files are read and
+    numbered in parallel. Files in different subfolders that agree in name and content are one file
+    delivered twice, and only the first path is given.
 
-    Large files are read and numbered in parallel. A file name that occurs in several subfolders gives
-    its lines each time.
+    Raises:
+        HiddenFileError: A file or subfolder that is not empty has a name that begins with `_` or `.`.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(path)
+    folder = Folder(spark, path)
+    _refuse_hidden(folder)
+    text = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(path)
+    escaped_name = F.regexp_replace("_metadata.file_path", f"^[^:]+:(//[^/]*)?(/[^/]+){{{folder.depth()}}}/", "")
     lines = materialize(
         text.select(
-            F.col("value").alias("line_text"),
-            "_metadata.file_path",
+            F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("read_order"),
+            "value",
         ),
         "lines",
     )
-    split = KeySplit.plan(lines, ["file_path"], ["file_block_start", "read_order"])
-    escaped_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    split = KeySplit.plan(lines, ["file_name"], ["file_block_start", "read_order"])
     numbered = split.running(lines, line_no=running_count())
-    return numbered.select(F.url_decode(escaped_name).alias("file_name"), "line_no", "line_text")
+
+    content = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "value")) for seed in range(2))).alias("content")
+    deliveries = numbered.groupBy("file_name").agg(content).groupBy(F.substring_index("file_name", "/", -1), "content")
+    firsts = deliveries.agg(F.min("file_name").alias("file_name")).select("file_name")
+    raw = F.col("value").cast("binary")
+    line = raw.substr(F.lit(1), F.length(raw) - F.col("value").endswith("\r").cast("int")).cast("string")
+    return split.join(numbered, firsts).select("file_name", "line_no", line.alias("line_text"))
+
+
+def _refuse_hidden(folder: Folder) -> None:
+    for depth in count():
+        if hidden := [each.path for each in folder.glob("*/" * depth + "[_.]*") if each.size()]:
+            raise HiddenFileError(f"Spark would skip {', '.join(hidden[:3])}; rename or move such files")
+        if not any(folder.glob("*/" * (depth + 1) + "*")):
+            return
 
 
 def as_line(json_text: Column | str) -> Column:
