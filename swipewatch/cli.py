@@ -3,24 +3,32 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import astuple, fields
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.jobs.backfill import backfill, detect_lines
+from swipewatch.jobs.reconciliation import reconcile
 from swipewatch.jobs.skew import UnknownTopicError, report_skew
 from swipewatch.plans import catalogue
 from swipewatch.settings import Limits, Thresholds, Topics
-from swipewatch.sources.json_lines import read_lines
+from swipewatch.sources.folders import materialize
+from swipewatch.sources.json_lines import HiddenFileError, read_lines
 from swipewatch.sources.kafka import Broker
-from swipewatch.sources.outputs import SnapshotTable
+from swipewatch.sources.outputs import SnapshotTable, replace_tables
 from swipewatch.sources.tables import SCHEMAS, stream_folder
-from swipewatch.streaming.consumer import JournalingConsumer
-from swipewatch.streaming.detector import Detector, Mode, Outputs
+from swipewatch.streaming.consumer import IDLE_SECONDS, LiveConsumer
+from swipewatch.streaming.detector import Mode, Outputs, Timing
+from swipewatch.streaming.health import MonitoredDetector
 from swipewatch.streaming.job import TRIGGER_SECONDS
 from swipewatch.streaming.live_rules import ConfiguredDetector
 
+MAX_BATCH_MESSAGES = 5_000_000
+MAX_BATCH_BYTES = 1 << 30
+
+_SHOWN_ROWS = 1000
+
 Settings = TypeVar("Settings", Limits, Thresholds, Topics)
 
 
@@ -48,29 +56,51 @@ def _broker(servers: str, args: Namespace) -> Broker:
     return Broker(servers, dict(args.kafka_option))
 
 
+def _read_folder(spark: SparkSession, table: str, *paths: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(*paths)
+
+
 def _read(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.brokers:
         return _broker(args.brokers, args).read(spark, [args.raw_topic])
-    return spark.read.schema(SCHEMAS["raw_messages"]).option("recursiveFileLookup", True).parquet(args.folder)
+    return _read_folder(spark, "raw_messages", args.folder)
+
+
+def _partitions(spark: SparkSession, args: Namespace, topics: Sequence[str]) -> DataFrame:
+    if args.brokers and not args.partitions:
+        return _broker(args.brokers, args).partitions(spark, topics)
+    return _read_folder(spark, "topic_partitions", *args.partitions)
 
 
 def _stream(spark: SparkSession, args: Namespace, table: str, topics: Sequence[str]) -> DataFrame:
     if args.brokers:
-        return _broker(args.brokers, args).stream(spark, topics, args.max_batch)
-    return stream_folder(spark, args.folder, SCHEMAS[table], args.max_batch)
+        return _broker(args.brokers, args).stream(spark, topics, args.max_batch or MAX_BATCH_MESSAGES)
+    return stream_folder(spark, args.folder, SCHEMAS[table], maxBytesPerTrigger=args.max_batch or MAX_BATCH_BYTES)
 
 
 def _detect(spark: SparkSession, args: Namespace) -> None:
     """Follow raw messages, and write processed events, rejects and alerts."""
-    kind, extra = Detector, {}
+    kind, extra = MonitoredDetector, {"mode": Mode(args.mode), "timing": Timing(args.timing)}
     if args.publish_to:
         extra["outputs"] = Outputs.topics(_broker(args.publish_to, args), _settings(Topics, args))
     if args.rules:
         kind = ConfiguredDetector
         extra["read_settings"] = lambda: spark.read.schema(SCHEMAS["rule_settings"]).parquet(args.rules)
-    settings = _settings(Limits, args), _settings(Thresholds, args)
-    detector = kind(spark, args.output, args.checkpoint, *settings, mode=Mode(args.mode), **extra)
-    detector.start(_stream(spark, args, "raw_messages", [args.raw_topic]), args.trigger_seconds).awaitTermination()
+    detector = kind(spark, args.output, args.checkpoint, _settings(Limits, args), _settings(Thresholds, args), **extra)
+    query = detector.start(_stream(spark, args, "raw_messages", [args.raw_topic]), args.trigger_seconds)
+    detector.watch(query, args.health_seconds)
+    if detector.mode is Mode.BOUNDED:
+        detector.finish()
+
+
+def _status(spark: SparkSession, args: Namespace) -> None:
+    """Show a detector's counters and latest health figures, whether it runs, has ended or has yet to start."""
+    detector = MonitoredDetector(spark, args.output, args.checkpoint)
+    detector.counters(with_alerts=True).show()
+    if samples := detector.health.batches():
+        detector.health.read(samples[-1:]).drop("batch").orderBy("partition_id").show(_SHOWN_ROWS, truncate=False)
+    for path in detector.leftovers():
+        print(f"expired state, safe to delete: {path}")
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -86,25 +116,51 @@ def _detect_files(spark: SparkSession, args: Namespace) -> None:
 
 
 def _consume(spark: SparkSession, args: Namespace) -> None:
-    """Follow the alert and reject topics, and keep the alert table current."""
-    consumer = JournalingConsumer(spark, args.output, args.checkpoint, topics=_settings(Topics, args))
+    """Follow the alert and reject topics until they fall silent, keep the alert table current, and sum up."""
+    options = {"topics": _settings(Topics, args), "idle_seconds": args.idle_seconds}
+    consumer = LiveConsumer(spark, args.output, args.checkpoint, **options)
     messages = _stream(spark, args, "output_messages", [args.alerts_topic, args.rejects_topic])
-    consumer.start(messages, None if args.once else args.trigger_seconds).awaitTermination()
+    if args.forever:
+        consumer.start(messages, args.trigger_seconds).awaitTermination()
+        return
+    reports = replace_tables(args.output, **consumer.run(messages, None if args.once else args.trigger_seconds))
+    for report in reports.values():
+        report.orderBy(*report.columns).show(_SHOWN_ROWS, truncate=False)
 
 
 def _skew(spark: SparkSession, args: Namespace) -> None:
-    """Report how the input topic's messages and keys spread over its partitions."""
-    listed = spark.read.schema(SCHEMAS["topic_partitions"]).parquet(*args.partitions)
-    reports = report_skew(_read(spark, args), listed, args.output, args.raw_topic)
-    reports["partitions"].orderBy("partition_id").show(1000)
+    """Report how a topic's messages and keys spread over its partitions."""
+    reports = report_skew(_read(spark, args), _partitions(spark, args, [args.raw_topic]), args.output, args.raw_topic)
+    reports["partitions"].orderBy("partition_id").show(_SHOWN_ROWS)
     reports["totals"].show()
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Check a run's three outputs against its input; exits with an error unless they reconcile."""
+    topics = _settings(Topics, args)
+    if args.outputs_folder:
+        outputs = _read_folder(spark, "output_messages", *args.outputs_folder)
+    elif args.brokers:
+        outputs = _broker(args.brokers, args).read(spark, [topics.processed, topics.rejects, topics.alerts])
+        outputs = materialize(outputs, "outputs")
+    else:
+        raise SystemExit("--folder needs --outputs-folder")
+    listed, settings = _partitions(spark, args, astuple(topics)), (_settings(Limits, args), _settings(Thresholds, args))
+    reports = reconcile(_read(spark, args), outputs, args.output, listed, *settings, topics)
+    reports["partitions"].orderBy("topic", "partition_id").show(_SHOWN_ROWS, truncate=False)
+    reports["verdict"].show()
+    if not reports["verdict"].first().reconciles:
+        raise SystemExit(f"the run does not reconcile; see {args.output}/findings")
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the changes in a detector's event and alert tables, which makes them quicker to read."""
-    tables = Outputs.tables(spark, args.output)
-    tables.processed.compact()
-    tables.alerts.compact()
+    """Merge the changes in a detector's or a consumer's tables, which makes them quicker to read."""
+    outputs, configured = Outputs.tables(spark, args.output), ConfiguredDetector(spark, args.output)
+    candidates = outputs.processed, outputs.alerts, configured.alerts, LiveConsumer(spark, args.output).alerts
+    if not (tables := [table for table in candidates if table.exists()]):
+        raise SystemExit(f"{args.output} holds no table of a detector or a consumer")
+    for table in tables:
+        table.compact()
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -135,7 +191,13 @@ def _parser() -> ArgumentParser:
     streaming = ArgumentParser(add_help=False)
     streaming.add_argument("--checkpoint", help="the folder of position and state; default: below the output")
     streaming.add_argument("--trigger-seconds", type=int, default=TRIGGER_SECONDS, help="default: %(default)s")
-    streaming.add_argument("--max-batch", type=int, help="messages (Kafka) or bytes (folder) per micro-batch")
+    streaming.add_argument(
+        "--max-batch",
+        type=int,
+        help=f"the size of a micro-batch; default: {MAX_BATCH_MESSAGES} messages or {MAX_BATCH_BYTES} bytes of files",
+    )
+    listing = ArgumentParser(add_help=False)
+    listing.add_argument("--partitions", nargs=1, default=[], help="a table of partitions; default: ask the brokers")
     rules, topics = _settings_options(Limits, Thresholds), _settings_options(Topics)
 
     parser = ArgumentParser(prog="swipewatch", description="Find suspicious card activity with Spark.")
@@ -150,15 +212,22 @@ def _parser() -> ArgumentParser:
 
     detector = command("detect", _detect, source, streaming, rules, topics)
     detector.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.CONTINUOUS.value)
+    detector.add_argument("--timing", choices=[timing.value for timing in Timing], default=Timing.EAGER.value)
+    detector.add_argument("--health-seconds", type=int, default=300, help="between samples; default: %(default)s")
     variant = detector.add_mutually_exclusive_group()
     variant.add_argument("--publish-to", help="Kafka bootstrap servers; the three outputs then go to topics")
     variant.add_argument("--rules", help="a Parquet table of rule settings, read anew for every micro-batch")
+    command("status", _status).add_argument("--checkpoint", help="the detector's, if it is not below the output")
     command("backfill", _backfill, source, rules, topics)
     command("detect-files", _detect_files, rules).add_argument("--folder", required=True, help="the folder of files")
     consumer = command("consume", _consume, source, streaming, topics)
-    consumer.add_argument("--once", action="store_true", help="exit after the messages that are there now")
-    skew = command("skew", _skew, source, topics)
-    skew.add_argument("--partitions", nargs=1, default=[], help="a Parquet table of all partitions, even empty ones")
+    consumer.add_argument("--idle-seconds", type=int, default=IDLE_SECONDS, help="default: %(default)s")
+    ending = consumer.add_mutually_exclusive_group()
+    ending.add_argument("--once", action="store_true", help="exit after the messages that are there now")
+    ending.add_argument("--forever", action="store_true", help="do not exit when the topics are idle")
+    command("skew", _skew, source, listing, topics)
+    audit = command("reconcile", _reconcile, source, listing, rules, topics)
+    audit.add_argument("--outputs-folder", nargs="+", help="Parquet logs of the output topics; default: the brokers")
     command("compact", _compact)
     report = command("report", _report, rules)
     report.add_argument("name", choices=catalogue(), metavar="name", help="one of the names that `list` prints")
@@ -175,5 +244,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         args.run(SparkSession.builder.appName(f"swipewatch {args.command}").getOrCreate(), args)
-    except UnknownTopicError as error:
+    except (UnknownTopicError, HiddenFileError) as error:
         raise SystemExit(str(error)) from error

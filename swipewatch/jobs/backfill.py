@@ -19,16 +19,22 @@ from swipewatch.sources.outputs import replace_tables
 LINE = ("file_name", "line_no")
 
 
-def backfill(
-    messages: DataFrame, output: str, limits: Limits = Limits(), thresholds: Thresholds = Thresholds()
+def detect(
+    messages: DataFrame, limits: Limits = Limits(), thresholds: Thresholds = Thresholds()
 ) -> dict[str, DataFrame]:
-    """Replace and return the tables `processed`, `rejects` and `alerts`, as the continuous detector would fill them."""
+    """The rows of `processed`, `rejects` and `alerts`, as the continuous detector would write them."""
     checked = materialize(check_for_screening(messages.select(*ARRIVAL, "msg_value")), "checked")
     screening = screen(checked, materialize, limits)
-    processed = screening.processed()
-    windowed = while_open(assign_windows(processed, limits.window_seconds), limits)
+    windowed = while_open(assign_windows(screening.kept(), limits.window_seconds), limits)
     alerts = stamp(raise_alerts(window_stats(windowed, windowed), thresholds))
-    return replace_tables(output, processed=processed, rejects=screening.rejects(), alerts=alerts)
+    return {"processed": screening.processed(), "rejects": screening.rejects(), "alerts": alerts}
+
+
+def backfill(
+    messages: DataFrame, output: str, limits: Limits = Limits(), thresholds: Thresholds = Thresholds()
+) -> dict[str, DataFrame]:
+    """Replace and return the three tables of `detect` below `output`."""
+    return replace_tables(output, **detect(messages, limits, thresholds))
 
 
 def detect_lines(
@@ -44,10 +50,10 @@ def detect_lines(
     """
     checked = materialize(check_for_screening(lines.select(*LINE, "line_text").distinct(), "line_text"), "checked")
     screening = screen(checked, materialize, replace(limits, expiring=False), order=LINE)
-    windowed = assign_windows(screening.processed(), limits.window_seconds)
+    windowed = assign_windows(screening.kept(), limits.window_seconds)
     stats = materialize(window_stats(windowed, windowed), "windows")
     messages = {
-        "processed": encode_events(windowed),
+        "processed": encode_events(screening.processed()),
         "rejects": encode_rejects(screening.rejects(), LINE),
         "alerts": encode_alerts(stamp(raise_alerts(stats, thresholds))),
     }

@@ -3,33 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import day_number
-from swipewatch.operators.messages import route
+from swipewatch.operators.messages import read_processed, route
 from swipewatch.operators.ranking import collapse
+from swipewatch.operators.tallies import as_tallies, latest_figures, merge_tallies, summary_of
 from swipewatch.settings import ARRIVAL, Topics
 from swipewatch.sources.folders import materialize
+from swipewatch.sources.loads import load_days
 from swipewatch.sources.outputs import UpsertTable, replace_tables
 
 
 def summarise_topics(messages: DataFrame, output: str, topics: Topics = Topics()) -> dict[str, DataFrame]:
     """Write and return a one-row `summary` of the alert and reject topics, and the latest figures of all `alerts`."""
-    figures = "alert_id", "transaction_count", "amount_sum"
-    is_reject = F.col("reject").isNotNull().alias("rejects")
-    routed = route(messages, topics).select(*ARRIVAL, *(f"alert.{name}" for name in figures), is_reject)
-    # All messages that are no alerts add up in the one row without an id.
-    totals = {"messages": F.count("*"), "rejects": F.count_if("rejects")}
-    groups = materialize(collapse(routed, ["alert_id"], ARRIVAL, last=True, **totals), "alerts")
-
-    is_alert, count, rejects = F.col("alert_id").isNotNull(), F.col("messages"), F.col("rejects")
-    parts = {
-        "alert_messages": F.when(is_alert, count),
-        "distinct_alerts": F.when(is_alert, 1),
-        "updates": F.when(is_alert, count - 1),
-        "invalid_events": rejects,
-        "damaged": F.when(~is_alert, count - rejects),
-    }
-    summary = groups.agg(*(F.zeroifnull(F.sum(part)).alias(name) for name, part in parts.items()))
-    return replace_tables(output, summary=summary, alerts=groups.where(is_alert).select(*figures))
+    tallies = materialize(merge_tallies(as_tallies(route(messages, topics))), "alerts")
+    return replace_tables(output, summary=summary_of(tallies), alerts=latest_figures(tallies))
 
 
 def compact_log(messages: DataFrame) -> DataFrame:
@@ -52,9 +38,11 @@ class EventTable(UpsertTable):
     """The last delivery of every event with its whole payload, its `first_arrival` and its `deliveries`."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, _merge_deliveries)
-
-    def load(self, events: DataFrame) -> None:
-        """Upsert whole UTC days of arrivals, each as one commit. Days that were loaded before are skipped."""
-        counted = events.withColumns({"first_arrival": F.col("arrival_time"), "deliveries": F.lit(1)})
-        self.write_each(_merge_deliveries(counted.withColumn("batch", day_number("arrival_time")), "batch"))
+        super().__init__(spark, path, _merge_deliveries, "deliveries")
+
+    def load(self, messages: DataFrame, topics: Topics = Topics()) -> None:
+        """Upsert the valid events in a log of output messages that no earlier load covered, a UTC day per commit."""
+        self._claim_kind()
+        figures = {"first_arrival": F.col("arrival_time"), "deliveries": F.lit(1)}
+        events, log = read_processed(messages, topics), messages.where(F.col("topic") == topics.processed)
+        load_days(self.changes, events.withColumns(figures), log, lambda new: _merge_deliveries(new, "day"))

@@ -11,15 +11,15 @@ from swipewatch.settings import Thresholds
 ALERT_COLUMNS = ("alert_id", *WINDOW, "alert_type", *STATISTICS)
 
 
-def raise_alerts(stats: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """One alert for each row of window statistics and rule that it meets.
+def raise_alerts(stats: DataFrame, thresholds: Thresholds = Thresholds(), *carried: str) -> DataFrame:
+    """One alert for each row of window statistics and rule that it meets, with any `carried` columns.
 
     The `alert_id` names card, window and rule, so a later version of an alert replaces the earlier.
     """
     bounds = {name: iso_text(name) for name in ("window_start", "window_end")}
     alerting = stats.where(is_alerting(thresholds)).withColumns(bounds)
     typed = alerting.withColumn("alert_type", F.explode(rules_met(thresholds)))
-    return typed.withColumn("alert_id", F.concat_ws("|", *WINDOW, "alert_type")).select(*ALERT_COLUMNS)
+    return typed.withColumn("alert_id", F.concat_ws("|", *WINDOW, "alert_type")).select(*ALERT_COLUMNS, *carried)
 
 
 def stamp(alerts: DataFrame) -> DataFrame:

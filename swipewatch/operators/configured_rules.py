@@ -17,10 +17,10 @@ _MEASURE = ["window_seconds", "metric"]
 
 
 def default_settings(spark: SparkSession, thresholds: Thresholds, window_seconds: int) -> DataFrame:
-    """The four built-in rules as rows of a settings table."""
+    """The four built-in rules as rows of a settings table. Their id is null, which no analyst's rule has."""
     rows = [
-        (number, rule.alert_type, rule.metric, window_seconds, rule.threshold, rule.is_inclusive, True)
-        for number, rule in enumerate(builtin_rules(thresholds), start=1)
+        (None, rule.alert_type, rule.metric, window_seconds, rule.threshold, rule.is_inclusive, True)
+        for rule in builtin_rules(thresholds)
     ]
     return literal_table(spark, rows, SCHEMAS["rule_settings"])
 

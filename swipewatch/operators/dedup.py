@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import MICROS, floor_div, plus_seconds
@@ -61,7 +61,13 @@ def _flagged(rows: DataFrame, split: KeySplit) -> DataFrame:
     rows = split.numbered(rows)
     if split.has_cuts:
         rows = with_seeds(rows, _segment_entries(rows, split))
-    followed = without_seeds(_with_horizons(split.in_order(rows), split.lane))
+    # Most ids come once and meet no horizon. Only the others go through Python; both kinds share the shuffle.
+    lane = Window.partitionBy(*split.lane).orderBy(*split.order)
+    copies = F.count(EXPIRY).over(lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    counted = rows.withColumn("_is_alone", copies == 1)
+    repeated = counted.where(~F.col("_is_alone")).sortWithinPartitions(*split.lane, *split.order)
+    alone = counted.where("_is_alone").withColumn("_horizon", F.lit(folds.LONG_AGO))
+    followed = without_seeds(_with_horizons(repeated, split.lane).unionByName(alone))
     return followed.withColumn("is_duplicate", F.col(NOW) < F.col("_horizon"))
 
 

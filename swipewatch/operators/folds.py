@@ -8,6 +8,7 @@ The module is pickled by value, so executors need not have the package installed
 """
 
 import sys
+from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, groupby
@@ -92,6 +93,34 @@ def follow_marks(batches: Batches, lane: Sequence[str], step: int) -> Iterator[p
         yield marked.append_column("is_fresh", pa.array(restarts, pa.bool_()))
 
 
+class _Ceilings:
+    """The ascending ceilings of `summarise_marks`, with their `lifts`.
+
+    They are stored relative to a base. Raising most of them is done by raising the base and lowering the
+    rest, so a clock that runs away, and adds a ceiling with every event, costs constant time for each.
+    """
+
+    def __init__(self, step: int) -> None:
+        self.lifts: list[int] = []
+        self._step, self._base, self._heights = step, 0, array("q")
+
+    def add(self, time: int) -> None:
+        """Take in the next event."""
+        heights, step = self._heights, self._step
+        low, high = bisect_left(heights, time - self._base - step), bisect_right(heights, time - self._base)
+        if low > len(heights) - high:
+            self._base += step
+            np.asarray(heights)[high:] -= step
+        elif low:
+            np.asarray(heights)[:low] += step
+        heights[low:high] = array("q", [time - self._base])
+        self.lifts[low:high] = [sum(self.lifts[low:high]) + step]
+
+    def values(self) -> list[int]:
+        """The ceilings themselves."""
+        return [self._base + height for height in self._heights]
+
+
 def summarise_marks(batches: Batches, lane: Sequence[str], step: int) -> Iterator[pa.RecordBatch]:
     """Reduce each run to one row that says what it does to a mark that is not known yet.
 
@@ -110,24 +139,22 @@ def summarise_marks(batches: Batches, lane: Sequence[str], step: int) -> Iterato
 
     for _, rows in groupby(numbered_rows(), key=itemgetter(0)):
         _, batch, index, first = next(rows)
-        ceilings, lifts, settled, valid_until = [], [], None, first[0] + 1
+        ceilings, settled, valid_until = _Ceilings(step), None, first[0] + 1
         for now, time, expiry in chain([first], map(itemgetter(3), rows)):
             if now >= valid_until:
-                ceilings, lifts, settled = [], [], time
+                ceilings, settled = _Ceilings(step), time
             elif settled is not None:
                 settled = max(settled, min(time, settled + step))
             else:
-                low, high = bisect_left(ceilings, time - step), bisect_right(ceilings, time)
-                ceilings[:high] = [ceiling + step for ceiling in ceilings[:low]] + [time]
-                lifts[low:high] = [sum(lifts[low:high]) + step]
+                ceilings.add(time)
             valid_until = expiry
         yield (
             batch.slice(index, 1)
             .select([*lane, NOW, TIME])
             .append_column(EXPIRY, pa.array([valid_until], pa.int64()))
             .append_column("settled", pa.array([settled], pa.int64()))
-            .append_column("ceilings", pa.array([ceilings], pa.list_(pa.int64())))
-            .append_column("lifts", pa.array([lifts], pa.list_(pa.int64())))
+            .append_column("ceilings", pa.array([ceilings.values()], pa.list_(pa.int64())))
+            .append_column("lifts", pa.array([ceilings.lifts], pa.list_(pa.int64())))
         )
 
 

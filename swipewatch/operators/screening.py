@@ -5,6 +5,7 @@ The gate comes first, so a resend that is too late is quarantined instead of van
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,26 +21,37 @@ PROCESSED = "processed"
 DUPLICATE = "duplicate"
 LATE = "too_late"
 
+MAX_BROADCAST_VERDICTS = 500_000
+
 # What later stages need of an event; the payload still holds all of its members.
-_CARRIED = ("event_id", "card_key", "event_time", "merchant_id", "amount", "country", "payload")
+_CARRIED = ("event_id", "card_key", "event_time", "merchant_id", "amount", "country")
 
 
 @dataclass(frozen=True)
 class Screening:
-    """The validated and the sifted rows, and the outputs that derive from them. Build one with `screen`."""
+    """The validated and the sifted rows, and the outputs that derive from them. Build one with `screen`.
+
+    Payloads stay with the validated rows. Only the verdicts on late and duplicate events travel back to them.
+    """
 
     checked: DataFrame
     sifted: DataFrame
     limits: Limits
     order: Sequence[str]
 
-    def processed(self) -> DataFrame:
-        """The valid, timely, deduplicated events."""
+    def kept(self) -> DataFrame:
+        """The valid, timely, deduplicated events without their payloads."""
         return self.sifted.where(F.col("outcome") == PROCESSED).select(*self.order, *_CARRIED)
 
+    def processed(self) -> DataFrame:
+        """The `kept` events with their payloads."""
+        events = valid_events(self.checked).select(*self.order, *_CARRIED, "payload")
+        return events.join(self._bounded(self._refusals), list(self.order), "left_anti")
+
     def rejects(self) -> DataFrame:
         """Invalid and too-late messages with `reason_code`, `lag_seconds`, `reason` and `raw`."""
-        late = self.sifted.where(F.col("outcome") == LATE).select(
+        lags = self._bounded(self._refusals.where(F.col("outcome") == LATE))
+        late = self.checked.join(lags, list(self.order)).select(
             *self.order,
             F.lit(TOO_LATE).alias("reason_code"),
             "lag_seconds",
@@ -67,6 +79,17 @@ class Screening:
             F.zeroifnull(F.sum(F.when(outcome == PROCESSED, F.col("amount")))).alias("kept_amount"),
         )
 
+    @property
+    def _refusals(self) -> DataFrame:
+        return self.sifted.where(F.col("outcome") != PROCESSED).select(*self.order, "outcome", "lag_seconds")
+
+    @cached_property
+    def _has_few_refusals(self) -> bool:
+        return self._refusals.count() <= MAX_BROADCAST_VERDICTS
+
+    def _bounded(self, refusals: DataFrame) -> DataFrame:
+        return F.broadcast(refusals) if self._has_few_refusals else refusals
+
 
 def check_for_screening(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     """`check_events`, less the decoded members that no later stage reads."""
@@ -89,7 +112,7 @@ def screen(
         limits: The limits of both stages.
         marks: The gate's state before these messages.
         seen: Deduplication's state before these messages.
-        order: The columns that give the sequence of the messages.
+        order: The columns that give the sequence of the messages; no two may agree in them.
     """
     events = valid_events(checked).select(*order, *_CARRIED)
     return Screening(checked, keep(sift(events, keep, limits, marks, seen, order)), limits, order)
@@ -104,7 +127,8 @@ def sift(
     order: Sequence[str] = ARRIVAL,
 ) -> DataFrame:
     """Add the `mark`, `lag_seconds` and `outcome` to stored or cached valid events; arguments as for `screen`."""
-    gated, by_event = apply_gate(events, limits, marks, order), KeySplit.plan(events, ["event_id"], order)
+    gated = apply_gate(events, limits, marks, order).drop("is_fresh")
+    by_event = KeySplit.plan(events, ["event_id"], order)
     # Hot event ids take a second pass over the gate's result.
     flagged = flag_duplicates(keep(gated) if by_event.has_cuts else gated, limits, seen, by_event, F.col("too_late"))
     outcome = F.when(F.col("too_late"), LATE).when(F.col("is_duplicate"), DUPLICATE).otherwise(PROCESSED)

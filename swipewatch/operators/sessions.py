@@ -11,7 +11,7 @@ from swipewatch.operators.hot_keys import salted_join
 SESSION = ("card_key", "session_start", "session_end")
 
 
-def join_sessions(spans: DataFrame, gap_seconds: int, salt: Sequence[str]) -> DataFrame:
+def join_sessions(spans: DataFrame, gap_seconds: int, salt: Sequence[str], key: str = "card_key") -> DataFrame:
     """Widen each row's `session_start` and `session_end` to those of the session it belongs to.
 
     Spans of one card share a session unless more than `gap_seconds` lie between them. Spans that
@@ -22,18 +22,19 @@ def join_sessions(spans: DataFrame, gap_seconds: int, salt: Sequence[str]) -> Da
         spans: Stored or cached rows with the `SESSION` columns; a single event is a span of no length.
         gap_seconds: The longest pause within a session; must be positive.
         salt: Columns with many values, along which a crowded period is split.
+        key: The column that stands for the card.
     """
-    period = ["card_key", "_period"]
+    period = [key, "_period"]
     rows = spans.withColumn("_period", floor_time("session_start", gap_seconds))
     periods = rows.groupBy(*period).agg(F.min("session_start").alias("_first"), F.max("session_end").alias("_last"))
 
-    in_time = Window.partitionBy("card_key").orderBy("_period")
+    in_time = Window.partitionBy(key).orderBy("_period")
     reached = F.max("_last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.col("_first") <= plus_seconds(reached, gap_seconds), None).otherwise(F.col("_first"))
     bounds = (
         periods.withColumn("_opening", opening)
         .withColumn("session_start", F.max("_opening").over(in_time))
-        .withColumn("session_end", F.max("_last").over(Window.partitionBy("card_key", "session_start")))
+        .withColumn("session_end", F.max("_last").over(Window.partitionBy(key, "session_start")))
         .select(*period, "session_start", "session_end")
     )
     return salted_join(rows.drop("session_start", "session_end"), bounds, period, salt).drop("_period")

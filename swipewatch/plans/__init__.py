@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 AREAS = (
     "detection",
     "consumption",
+    "audit",
     "partitions",
     "validation",
     "lateness",

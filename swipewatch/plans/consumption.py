@@ -12,9 +12,9 @@ from swipewatch.operators.ranking import collapse, first_per_key, top_per_key
 from swipewatch.operators.validation import check_events, valid_events
 from swipewatch.settings import ARRIVAL, Topics
 from swipewatch.sources.folders import materialize, output_path, scratch_path
-from swipewatch.sources.outputs import SnapshotTable
+from swipewatch.sources.outputs import SnapshotTable, replace_tables
 from swipewatch.sources.tables import read_for_parsing, read_table
-from swipewatch.streaming.consumer import Consumer, JournalingConsumer
+from swipewatch.streaming.consumer import IDLE_SECONDS, Consumer, JournalingConsumer, SessionConsumer
 from swipewatch.streaming.replay import replayed
 
 # The lag in a reject reason: the digits after its first "atraso=", if an "s" follows them.
@@ -25,14 +25,18 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "output_messages")
 
 
+def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "output_messages").where(F.col("topic").isin(Topics.alerts, Topics.rejects))
+
+
 def consumer_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer's alert table: the last version of every alert, and how many versions came."""
-    return replayed(Consumer, _messages(spark, data_dir)).alerts.read().drop(*ARRIVAL)
+    return replayed(Consumer, _archive(spark, data_dir)).alerts.read().drop(*ARRIVAL)
 
 
 def alert_new_or_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer's journal: whether each alert message opened an alert or updated one."""
-    return replayed(JournalingConsumer, _messages(spark, data_dir)).journal.read().drop("batch")
+    return replayed(JournalingConsumer, _archive(spark, data_dir)).journal.read().drop("batch")
 
 
 def consumer_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,6 +44,17 @@ def consumer_summary(spark: SparkSession, data_dir: str, output: str | None = No
     return summarise_topics(_messages(spark, data_dir), output or scratch_path(spark, "summary"))["summary"]
 
 
+def consume_until_idle(
+    spark: SparkSession, data_dir: str, idle_seconds: int = IDLE_SECONDS, output: str | None = None
+) -> DataFrame:
+    """The consumer's closing summary of each stretch of messages without a longer silence.
+
+    `output` also lists the latest count and amount of every alert of each such session.
+    """
+    consumer = replayed(SessionConsumer, _archive(spark, data_dir), idle_seconds=idle_seconds)
+    return replace_tables(output or consumer.output, **consumer.reports())["sessions"]
+
+
 def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of each day's rejects by reason code."""
     rejects = read_rejects(_messages(spark, data_dir))
@@ -61,7 +76,7 @@ def compact_alert_topic(spark: SparkSession, data_dir: str, output: str | None =
 def processed_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the processed topic, day by day, into a table with one row per event."""
     table = EventTable(spark, output_path(spark, output, "events"))
-    table.load(read_processed(_messages(spark, data_dir)))
+    table.load(_messages(spark, data_dir))
     table.compact()
     latest = "event_id", "card_key", "event_time", "amount", "status", "record_id"
     return table.read().select(*latest, "first_arrival", "deliveries")

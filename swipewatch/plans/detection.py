@@ -1,5 +1,7 @@
 """The detector, run over an archive of raw messages or files in each of the ways it is operated."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,14 @@ from swipewatch.sources.folders import Folder, materialize, scratch_path
 from swipewatch.sources.json_lines import read_lines
 from swipewatch.sources.outputs import SnapshotTable
 from swipewatch.sources.tables import read_for_parsing, read_table
-from swipewatch.streaming.detector import Detector, Mode
+from swipewatch.streaming.detector import Detector, Mode, Timing
 from swipewatch.streaming.health import MonitoredDetector
 from swipewatch.streaming.live_rules import ConfiguredDetector
-from swipewatch.streaming.replay import Replay, midpoint, replayed
+from swipewatch.streaming.replay import MIN_SLICES, Replay, midpoint, replayed
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "raw_messages")
+    return read_table(spark, data_dir, "raw_messages")
 
 
 def detect_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,14 @@ def detect_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed(Detector, _messages(spark, data_dir)).outputs.alerts.read().select(*ALERT_COLUMNS)
 
 
+def detect_alert_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert version of the detector that publishes when a window ends and after each late payment."""
+    detector = replayed(Detector, _messages(spark, data_dir), timing=Timing.WINDOW_END)
+    detector.finish()
+    version = "alert_id", "transaction_count", "timing", "due_at", "record_id"
+    return detector.versions.read().select(*version, "amount_sum", "countries", "merchant_count")
+
+
 def detect_stream_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event that the continuous detector keeps, with its whole payload.
 
@@ -80,19 +90,16 @@ def detect_cold_restart(spark: SparkSession, data_dir: str, rewind_seconds: int
 def detect_bounded_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of the detector's bounded mode, which reads what is there, expires nothing and exits."""
     detector = Detector(spark, scratch_path(spark, "detector"), mode=Mode.BOUNDED)
-    replay = Replay(_messages(spark, data_dir), slice_number=F.lit(0))
-    replay.land()
-    detector.start(replay.stream).awaitTermination()
+    Replay(_messages(spark, data_dir)).catch_up(detector)
     return detector.outputs.alerts.read().select(*ALERT_COLUMNS)
 
 
-def detect_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_scheduled_runs(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
     """Run the detector once after each day of arrivals, carrying its state over; one row per run."""
     detector = Detector(spark, scratch_path(spark, "detector"), mode=Mode.SCHEDULED)
-    replay = Replay(_messages(spark, data_dir), slice_number=day_number("arrival_time"))
+    replay = Replay(_messages(spark, data_dir), day_number("arrival_time"), min_slices)
     while replay.pending:
-        replay.land()
-        detector.start(replay.stream).awaitTermination()
+        replay.catch_up(detector)
     figures = "messages", "invalid", "too_late", "duplicates", "kept", "kept_amount"
     runs = detector.tallies.read().where(F.col("messages") > 0).groupBy(utc_day("last_arrival").alias("run_day"))
     return runs.agg(*(F.sum(name).alias(name) for name in figures))
@@ -100,7 +107,7 @@ def detect_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_batch_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the detector's three outputs in one batch; the alerts equal those of the stream."""
-    tables = backfill(_messages(spark, data_dir), output or scratch_path(spark, "backfill"))
+    tables = backfill(read_for_parsing(spark, data_dir, "raw_messages"), output or scratch_path(spark, "backfill"))
     return tables["alerts"].select(*ALERT_COLUMNS)
 
 
@@ -114,22 +121,27 @@ def detect_from_files(spark: SparkSession, data_dir: str, output: str | None = N
     return detect_lines(lines, output or scratch_path(spark, "files"))
 
 
-def live_rule_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_rule_reload(
+    spark: SparkSession, data_dir: str, edit_at: datetime | None = None, min_slices: int = MIN_SLICES
+) -> DataFrame:
     """Start the detector on its built-in rules, and publish the analysts' settings while it runs.
 
-    One row per rule and window in which it fired; the settings take effect after the first micro-batch.
+    One row per rule and window in which it fired. The settings take effect with the first message that
+    arrives at or after `edit_at`, by default midway through the archive, however the archive is sliced.
     """
-    published = SnapshotTable(spark, scratch_path(spark, "settings"))
+    messages, published = _messages(spark, data_dir), SnapshotTable(spark, scratch_path(spark, "settings"))
+    replay = Replay(messages, F.col("arrival_time") >= (midpoint(messages) if edit_at is None else edit_at), min_slices)
 
     def read_settings() -> DataFrame | None:
         return published.read() if published.exists() else None
 
-    def publish(_: object) -> None:
-        if not published.exists():
+    def publish_when_due(_: object = None) -> None:
+        if replay.next_period == 1 and not published.exists():
             published.replace(read_table(spark, data_dir, "rule_settings"))
 
     detector = ConfiguredDetector(spark, scratch_path(spark, "detector"), read_settings=read_settings)
-    Replay(_messages(spark, data_dir)).feed(detector, watch=publish)
+    publish_when_due()
+    replay.feed(detector, watch=publish_when_due)
     return detector.alerts.read().drop("generated_at")
 
 

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import day_number
 from swipewatch.functions.rules import METRICS
 from swipewatch.operators.partitions import message_key
 from swipewatch.plans.history import read_deliveries, read_window_stats
 from swipewatch.sources.folders import output_path
+from swipewatch.sources.loads import load_days, loaded_day
 from swipewatch.sources.outputs import BatchTable
 from swipewatch.sources.tables import read_table
 from swipewatch.streaming.replay import replayed
@@ -42,19 +42,18 @@ def approx_window_quantiles(
 def approx_active_cards_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Active cards per country over each day and the week up to it, from one stored sketch per country and day.
 
-    Days that `output` holds already are not summarised again.
+    Rows that `output` holds already are not summarised again; a day that comes in several loads has a sketch for each.
     """
-    summaries = BatchTable(spark, output_path(spark, output, "days"))
-    days = read_deliveries(spark, data_dir).groupBy(day_number("arrival_time").alias("batch"), "country")
-    sketch = F.hll_sketch_agg("card_key", SKETCH_BITS).alias("sketch")
-    summaries.write_each(days.agg(F.count("*").alias("deliveries"), sketch))
+    summaries, deliveries = BatchTable(spark, output_path(spark, output, "days")), read_deliveries(spark, data_dir)
+    totals = F.count("*").alias("deliveries"), F.hll_sketch_agg("card_key", SKETCH_BITS).alias("sketch")
+    load_days(summaries, deliveries, deliveries, lambda new: new.groupBy("day", "country").agg(*totals))
 
     # Each summary is sent to the seven days whose week includes it.
-    sent = summaries.read().withColumn("day", F.explode(F.sequence("batch", F.col("batch") + 6)))
-    own = F.col("day") == F.col("batch")
+    sent = summaries.read().withColumn("day", F.explode(F.sequence(loaded_day(), loaded_day() + 6)))
+    own = F.col("day") == loaded_day()
     weeks = sent.groupBy("country", F.date_from_unix_date(F.col("day").cast("int")).alias("arrival_day")).agg(
-        F.max(F.when(own, F.col("deliveries"))).alias("deliveries"),
-        F.max(F.when(own, F.hll_sketch_estimate("sketch"))).alias("approx_cards"),
+        F.sum(F.when(own, F.col("deliveries"))).alias("deliveries"),
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(own, F.col("sketch")))).alias("approx_cards"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_cards_7d"),
     )
     return weeks.where(F.col("deliveries").isNotNull())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import HOUR, day_number, floor_time
+from swipewatch.functions.clock import HOUR, floor_time
 from swipewatch.operators.alerts import raise_alerts
 from swipewatch.operators.configured_rules import evaluate_on_payments, usable_rules
 from swipewatch.operators.hot_keys import KeySplit, previous
@@ -11,6 +11,7 @@ from swipewatch.operators.windows import STATISTICS, WINDOW, as_cells, assign_wi
 from swipewatch.plans.history import read_deliveries, read_history, read_window_stats
 from swipewatch.settings import Limits, Thresholds
 from swipewatch.sources.folders import materialize, output_path
+from swipewatch.sources.loads import load_days, loaded_day
 from swipewatch.sources.outputs import BatchTable
 from swipewatch.sources.tables import read_table
 from swipewatch.streaming.panes import AlertPublisher, PaneStream
@@ -42,15 +43,22 @@ def configured_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_stats_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each day's load as mergeable minute cells, and derive hourly card statistics from those alone.
 
-    Days that `output` holds already are not loaded again; a late payment reopens an earlier hour.
+    Rows that `output` holds already are not loaded again, and a late payment reopens an earlier hour. The
+    ids that were counted are stored too, so a resend is known even if its original has left the table.
     """
-    loads = BatchTable(spark, output_path(spark, output, "minutes"))
-    payments = assign_windows(read_history(spark, data_dir)).withColumn("batch", day_number("arrival_time"))
-    loads.write_each(merge_cells(as_cells(payments), ["batch", *WINDOW]))
+    deliveries, payments = read_deliveries(spark, data_dir), read_history(spark, data_dir)
+    loads, counted = (BatchTable(spark, output_path(spark, output, name)) for name in ("minutes", "counted"))
+    if counted.batches():
+        originals = counted.read().select(F.col("event_id").alias("known_id"), F.col("record_id").alias("original"))
+        is_resend = (F.col("event_id") == F.col("known_id")) & (F.col("record_id") != F.col("original"))
+        payments = payments.join(originals, is_resend, "left_anti")
+    payments = materialize(payments.select(*PAYMENT_COLUMNS), "payments")
+    load_days(counted, payments, deliveries, lambda new: new.select("day", "event_id", "record_id"))
+    load_days(loads, payments, deliveries, lambda new: merge_cells(as_cells(assign_windows(new)), ["day", *WINDOW]))
 
     cells = loads.read().withColumn("hour_start", floor_time("window_start", HOUR))
     # An hour has at most sixty minutes and one load per day, so these sets stay small.
-    spread = {"active_minutes": "window_start", "loads": "batch"}
+    spread = {"active_minutes": "window_start", "loads": loaded_day()}
     sizes = {name: F.size(F.collect_set(column)).cast("long") for name, column in spread.items()}
     hour = ["card_key", "hour_start"]
     return cell_stats(cells, hour, cells, **sizes).select(*hour, *STATISTICS, *sizes)

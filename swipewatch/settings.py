@@ -18,8 +18,8 @@ class Limits:
         max_step_seconds: How far one event can move its card's mark forward.
         card_ttl_seconds: A card's mark is forgotten this long after its last event's time.
         dedup_horizon_seconds: An event id is remembered this long after the kept event's time.
-        state_grace_seconds: Streams hold expired state this much longer, so that a source
-            partition that trails the others by up to this much still finds it.
+        state_grace_seconds: Streams hold expired state this much longer than their slowest source
+            partition needs it, for brokers whose clocks differ. A row further behind stops the job.
         expiring: If false the arrival clock is ignored: nothing expires and no window closes.
     """
 

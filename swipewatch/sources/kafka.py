@@ -1,13 +1,27 @@
 """Kafka topics as sources and sinks. Needs Spark's `spark-sql-kafka-0-10` package on the cluster."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.sources.tables import SCHEMAS
+
 CONNECTOR = "kafka"
 _PARTITION_BITS = 15
+_AS_BYTES = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
+_LISTING_SETTINGS = {
+    "key.deserializer": _AS_BYTES,
+    "value.deserializer": _AS_BYTES,
+    "allow.auto.create.topics": "false",
+}
+
+
+def open_client(spark: SparkSession, settings: dict[str, str]):
+    """A consumer of Kafka's Java client, which comes with Spark's connector."""
+    return getattr(spark._jvm, "org.apache.kafka.clients.consumer.KafkaConsumer")(settings)
 
 
 def from_records(records: DataFrame) -> DataFrame:
@@ -48,6 +62,14 @@ class Broker:
         """The connector options that read `topics` from their oldest message."""
         return {"subscribe": ",".join(topics), "startingOffsets": "earliest", **self.connection()}
 
+    def partitions(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """The `topic` and `partition_id` of every partition that the cluster lists for `topics`, empty or not."""
+        given = self.connection().items()
+        settings = {name.removeprefix("kafka."): value for name, value in given if name.startswith("kafka.")}
+        with closing(open_client(spark, settings | _LISTING_SETTINGS)) as client:
+            rows = [(topic, each.partition()) for topic in topics for each in client.partitionsFor(topic) or []]
+        return spark.createDataFrame(rows, SCHEMAS["topic_partitions"])
+
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """The messages that `topics` hold now."""
         return from_records(spark.read.format(CONNECTOR).options(**self.subscription(topics)).load())

@@ -5,10 +5,11 @@ that is already there is not written again. Like Spark's streaming checkpoints,
 system that renames atomically.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from typing import Protocol, TypeVar
+from functools import partial, reduce
+from typing import ClassVar, Protocol, TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from swipewatch.operators.ranking import last_per_key
 from swipewatch.sources.folders import Folder
 
+LATEST = "latest"
+
+# Older compacted editions of a running job go, which leaves their readers two more compactions to finish.
+_KEPT_EDITIONS = 3
+
 Result = TypeVar("Result")
 
 
@@ -41,7 +47,7 @@ class BatchTable:
         self.folder = Folder(spark, path)
         self._format = file_format
         self._split_by = split_by
-        self._schema: StructType | None = None
+        self.schema: StructType | None = None
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -53,43 +59,49 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> bool:
         """Add a batch unless the table has it already; says whether it was added."""
-        self._schema = rows.schema
+        self.schema = rows.schema
         return self.commit(partial(rows.write.save, format=self._format, partitionBy=self._split_by), batch)
 
     def commit(self, save: Callable[[str], object], batch: int) -> bool:
         """Like `write`, for whatever `save` stores at the path that it is given."""
-        target, draft = self.batch_folder(batch), self._new_draft()
+        target, draft = self.batch_folder(batch), self.new_draft()
         if target.exists():
             return False
         save(draft.path)
         draft.move_to(target)
         return True
 
-    def write_each(self, rows: DataFrame) -> None:
-        """Add the batches that the column `batch` numbers and the table lacks, oldest first.
-
-        They are computed in one pass, so a load of many days reads its input only once.
-        """
-        self._schema = rows.drop("batch").schema
-        draft = self._new_draft()
-        new = rows.where(~F.col("batch").isin(self.batches()))
-        new.write.format(self._format).partitionBy("batch").save(draft.path)
-        for batch in draft.numbers("batch"):
-            (draft / f"batch={batch}").move_to(self.batch_folder(batch))
-        draft.remove()
-
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their number in the column `batch`."""
         reader = self.folder.spark.read.format(self._format).option("basePath", self.folder.path)
-        if self._schema is not None:
-            reader = reader.schema(StructType([*self._schema, StructField("batch", LongType())]))
+        if self.schema is not None:
+            reader = reader.schema(StructType([*self.schema, StructField("batch", LongType())]))
         paths = [self.folder.path] if batches is None else [self.batch_folder(batch).path for batch in batches]
         return reader.load(paths).withColumn("batch", F.col("batch").cast("long"))
 
-    def _new_draft(self) -> Folder:
+    def new_draft(self) -> Folder:
+        """A place to write what is to become a batch; readers pass over it."""
         return self.folder / f"_draft-{uuid4().hex}"
 
 
+class TransientTable(BatchTable):
+    """A table of batches that are needed only for a while. A process removes none but those that it wrote."""
+
+    _written: ClassVar[dict[str, set[int]]] = defaultdict(set)
+
+    def commit(self, save: Callable[[str], object], batch: int) -> bool:
+        if added := super().commit(save, batch):
+            self._written[self.folder.path].add(batch)
+        return added
+
+    def release(self, keep: Iterable[int]) -> None:
+        """Remove the batches that this process wrote, except those to `keep`."""
+        written = self._written[self.folder.path]
+        for batch in written - set(keep):
+            written.remove(batch)
+            self.batch_folder(batch).remove()
+
+
 class SnapshotTable:
     """A table, or a saved model, that each run of a batch job replaces as a whole.
 
@@ -137,41 +149,72 @@ class UpsertTable:
         path: The table's folder.
         merge: Reduces stored rows, which carry their `batch`, to one row per key. Its result must be
             fit to be merged again. See `latest_by`.
+        kind: Names the merge. The table records it, and refuses to be written or compacted as another kind.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], kind: str = LATEST
+    ) -> None:
         self.changes = BatchTable(spark, f"{path}/changes")
-        self._compacted = Folder(spark, f"{path}/compacted")
-        self._merge = merge
+        self._editions = TransientTable(spark, f"{path}/compacted")
+        self._kinds = Folder(spark, f"{path}/kind")
+        self._merge, self._kind = merge, kind
+
+    def exists(self) -> bool:
+        """Whether a table of this kind has been written at the path."""
+        return self._kinds.names() == [self._kind]
 
     def write(self, rows: DataFrame, batch: int) -> bool:
         """Upsert a batch of rows unless the table has that batch already; says whether it was new."""
+        self._claim_kind()
         return self.changes.write(rows, batch)
 
-    def write_each(self, rows: DataFrame) -> None:
-        """Upsert the batches that the column `batch` numbers and the table lacks."""
-        self.changes.write_each(rows)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._merged(self.changes.batches()).drop("batch")
+    def read(
+        self, batches: Sequence[int] | None = None, pick: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current row of every key, or the rows as they were after the first so many `batches`.
 
-    def compact(self) -> None:
-        """Store the current rows, so that readers no longer merge the changes made so far."""
-        if batches := self.changes.batches():
-            self._edition(len(batches)).write(self._merged(batches).drop("batch"), batches[-1])
+        `pick` chooses keys before the merge, so that a lookup shuffles only the rows that it wants.
+        """
+        parts = self._parts(self.changes.batches() if batches is None else batches)
+        stored = reduce(DataFrame.unionByName, parts.values())
+        picked = stored if pick is None else pick(stored)
+        return (self._merge(picked) if "changes" in parts else picked).drop("batch")
+
+    def compact(self, min_changes: int = 1) -> None:
+        """Store the current rows if so many batches have come since the last time, to spare readers the merge."""
+        batches = self.changes.batches()
+        if len(batches) - self._compacted(batches) < min_changes:
+            return
+        self._claim_kind()
+        rows = self.read(batches)
+        self._editions.commit(lambda path: rows.write.parquet(f"{path}/batch={batches[-1]}"), len(batches))
+        self._editions.release(keep=self._editions.batches()[-_KEPT_EDITIONS:])
+
+    def _claim_kind(self) -> None:
+        if other := set(self._kinds.names()) - {self._kind}:
+            raise ValueError(f"{self.changes.folder.path} belongs to a table of kind {other.pop()}, not {self._kind}")
+        (self._kinds / self._kind).create()
 
     def _edition(self, size: int) -> BatchTable:
-        return BatchTable(self._compacted.spark, (self._compacted / f"changes={size}").path)
-
-    def _merged(self, batches: Sequence[int]) -> DataFrame:
-        # An edition is named for the number of batches in it and the last of them. If an older batch
-        # has been loaded since, the two no longer fit together, and the edition is passed over.
-        for size in reversed(self._compacted.numbers("changes")):
-            if size <= len(batches) and batches[size - 1] in self._edition(size).batches():
-                base, newer = self._edition(size).read([batches[size - 1]]), batches[size:]
-                return self._merge(base.unionByName(self.changes.read(newer))) if newer else base
-        return self._merge(self.changes.read(batches))
+        return BatchTable(self._kinds.spark, self._editions.batch_folder(size).path)
+
+    def _compacted(self, batches: Sequence[int]) -> int:
+        """How many of the `batches` the newest usable edition holds.
+
+        An edition is named for the number of batches in it and the last of them. If an older batch has
+        been loaded since, the two no longer fit together, and the edition is passed over.
+        """
+        sizes = (size for size in reversed(self._editions.batches()) if size <= len(batches))
+        return next((size for size in sizes if batches[size - 1] in self._edition(size).batches()), 0)
+
+    def _parts(self, batches: Sequence[int]) -> dict[str, DataFrame]:
+        size, parts = self._compacted(batches), {}
+        if size:
+            parts["edition"] = self._edition(size).read([batches[size - 1]])
+        if not size or size < len(batches):
+            parts["changes"] = self.changes.read(batches[size:])
+        return parts
 
 
 def latest_by(*keys: str, then: Sequence[str] = ()) -> Callable[[DataFrame], DataFrame]:

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipewatch.sources.folders import Folder
-
 SCHEMAS = {
     "raw_messages": (
         "record_id long, partition_id long, msg_offset long, arrival_time timestamp, msg_key string, msg_value binary"
@@ -29,10 +27,13 @@ SCHEMAS = {
         " is_inclusive boolean, is_enabled boolean"
     ),
 }
+SCHEMAS |= {
+    "run_inputs": f"{SCHEMAS['raw_messages']}, broker_time timestamp",
+    "run_outputs": SCHEMAS["output_messages"],
+    "rule_editions": f"setting_id long, effective_at timestamp, {SCHEMAS['rule_settings']}",
+}
 
-_SMALL_BYTES_PER_CORE = 32 << 20
-_SURELY_ONE_SPLIT_BYTES = 8 << 20
-_BYTES_PER_PARSING_TASK = 256 << 10
+PARSING_TASKS_SETTING = "spark.swipewatch.parsingTasks"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,19 +49,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like `read_table`, for jobs that parse every payload.
 
-    A small table in a few row groups would leave most cores idle, so it is dealt out first. Any other
-    table is parsed where it is read.
+    Payloads are parsed where they are read. Whoever has tables in too few row groups to occupy the cores
+    can have them dealt out first, by setting `PARSING_TASKS_SETTING`.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
-        return rows
-    size = Folder(spark, table_path(data_dir, name)).size()
-    tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
-    if tasks <= 1 or size > cores * _SMALL_BYTES_PER_CORE:
-        return rows
-    busy_tasks = 1 if size < _SURELY_ONE_SPLIT_BYTES else rows.select(F.spark_partition_id()).distinct().count()
-    return rows.repartition(tasks) if 2 * busy_tasks <= tasks else rows
+    rows, tasks = read_table(spark, data_dir, name), spark.conf.get(PARSING_TASKS_SETTING, None)
+    return rows if tasks is None else rows.repartition(int(tasks))
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], layout: str) -> DataFrame:
@@ -69,11 +62,9 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], layout: str) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(items))
 
 
-def stream_folder(
-    spark: SparkSession, path: str, schema: StructType | str, max_bytes_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the Parquet files that appear below `path`. They must appear in arrival order."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_bytes_per_batch is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(path)
+def stream_folder(spark: SparkSession, path: str, schema: StructType | str, **options: int) -> DataFrame:
+    """A stream of the Parquet files that appear below `path`. They must appear in arrival order.
+
+    `options` go to Spark's file source, for example `maxBytesPerTrigger`.
+    """
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)

@@ -1,5 +1,6 @@
 """The consumer: follows the alert and reject topics and keeps what they say in tables."""
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,32 +9,52 @@ from pyspark.sql import functions as F
 from swipewatch.operators.hot_keys import KeySplit, running_sum
 from swipewatch.operators.messages import alerts_of, rejects_of, route
 from swipewatch.operators.ranking import collapse
+from swipewatch.operators.sessions import join_sessions
+from swipewatch.operators.tallies import as_tallies, latest_figures, merge_tallies, summary_of
 from swipewatch.settings import ARRIVAL, Topics
-from swipewatch.streaming.job import MicroBatch, StreamJob
+from swipewatch.sources.outputs import UpsertTable
+from swipewatch.sources.tables import SCHEMAS
+from swipewatch.streaming.job import TRIGGER_SECONDS, MicroBatch, StreamJob, with_earlier
 
 # The journal's labels for the first and for every later message of an alert.
 NEW = "NUEVA"
 UPDATE = "ACTUALIZA"
+IDLE_SECONDS = 20
+
+_OPEN_SESSION = "session"
+_POLL_SECONDS = 0.2
 
 
 def _merge_versions(alerts: DataFrame) -> DataFrame:
     return collapse(alerts, ["alert_id"], ARRIVAL, last=True, versions=F.sum("versions"))
 
 
+def _merge_sessions(tallies: DataFrame) -> DataFrame:
+    return merge_tallies(tallies, "session")
+
+
 @dataclass(eq=False)
 class Consumer(StreamJob):
-    """Upserts the latest version of every alert into `alerts`, and logs each reject's reason in `reasons`."""
+    """Upserts the latest version of every alert into `alerts`, and logs each reject's reason in `reasons`.
+
+    Attributes:
+        topics: The names of the alert and reject topics.
+        compact_every: After so many micro-batches the job compacts `alerts`, so that a reader or a lookup
+            never has more than that many folders of changes to merge.
+    """
 
     topics: Topics = Topics()
+    compact_every: int = 30
 
     def __post_init__(self) -> None:
-        self.alerts = self.upsert_table("alerts", _merge_versions)
+        self.alerts = UpsertTable(self.spark, f"{self.output}/alerts", _merge_versions, "versions")
         self.reasons = self.append_table("reasons")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return route(stream, self.topics).select(*ARRIVAL, "alert", "reject")
 
     def process(self, batch: MicroBatch) -> None:
+        self.alerts.compact(self.compact_every)
         batch.emit(self.alerts, _merge_versions(alerts_of(batch.rows).withColumn("versions", F.lit(1))))
         batch.emit(self.reasons, rejects_of(batch.rows).drop("raw"))
 
@@ -55,10 +76,84 @@ class JournalingConsumer(Consumer):
         messages = alerts_of(batch.rows).select(*ARRIVAL, "alert_id", *figures, F.lit(1).alias("versions"))
         split = KeySplit.plan(messages, ["alert_id"], ARRIVAL)
         if earlier := batch.earlier_batches(self.alerts.changes):
-            stored = self.alerts.changes.read(earlier).select("alert_id", "versions")
-            known = stored.join(messages.select("alert_id").distinct(), "alert_id", "left_semi")
-            counts = known.groupBy("alert_id").agg(F.sum("versions").alias("versions"))
-            messages = messages.unionByName(counts, allowMissingColumns=True)
+            known = self.alerts.read(earlier, lambda stored: batch.touched(stored, "alert_id", "alert.alert_id"))
+            messages = with_earlier(messages, known.select("alert_id", "versions"))
         numbered = split.running(messages, version_no=running_sum("versions")).where(F.col("record_id").isNotNull())
         kind = F.when(F.col("version_no") == 1, NEW).otherwise(UPDATE).alias("change_kind")
         batch.emit(self.journal, numbered.select("record_id", "alert_id", kind, "version_no", *figures))
+
+
+@dataclass(eq=False)
+class SessionConsumer(Consumer):
+    """A consumer that also sums up sessions: stretches of messages without a silence of over `idle_seconds`.
+
+    Every message keeps a session alive, damaged or not, and each session counts its alerts afresh. A
+    session survives a crash, but ends when `run` returns.
+    """
+
+    idle_seconds: int = IDLE_SECONDS
+
+    def __post_init__(self) -> None:
+        if self.idle_seconds < 1:
+            raise ValueError("idle_seconds must be positive")
+        super().__post_init__()
+        self._tallies = UpsertTable(self.spark, f"{self.output}/session_tallies", _merge_sessions, "tallies")
+
+    def process(self, batch: MicroBatch) -> None:
+        super().process(batch)
+        exits = len(self.checkpoint_folder.numbers("exit"))
+        earlier = batch.summary(_OPEN_SESSION)
+        carried = None if earlier is None else earlier.where(F.col("exits") == exits).drop("exits")
+        # A message from a trailing partition belongs to the session during which it is read.
+        read_at = F.col("arrival_time")
+        if carried is not None:
+            read_at = F.greatest(read_at, carried.agg(F.max("session_end")).scalar())
+        instants = as_tallies(batch.rows).withColumns({"session_start": read_at, "session_end": read_at})
+        spans = with_earlier(instants, carried).withColumn("exits", F.lit(exits))
+        joined = batch.cache(join_sessions(spans, self.idle_seconds, ["record_id"], "exits"))
+
+        bounds = "exits", "session_start", "session_end"
+        batch.save_summary(_OPEN_SESSION, joined.select(*bounds).orderBy(F.desc("session_end")).limit(1))
+        named = joined.where(F.col("record_id").isNotNull()).withColumn("session", F.struct(*bounds[:2]))
+        batch.emit(self._tallies, _merge_sessions(named.drop(*bounds)))
+
+    def run(self, stream: DataFrame, trigger_seconds: int | None = TRIGGER_SECONDS) -> dict[str, DataFrame]:
+        """Consume until no message has come for `idle_seconds`, or without a trigger interval all that is there.
+
+        Returns the `reports` on what this call read, with a single session of zeros if that was nothing.
+        """
+        before = set(self._tallies.changes.batches())
+        query, last_batch, quiet_since = self.start(stream, trigger_seconds), None, time.monotonic()
+        try:
+            while not query.awaitTermination(_POLL_SECONDS):
+                is_busy, progress = query.status["isDataAvailable"], query.lastProgress
+                if is_busy or not progress or progress.numInputRows and progress.batchId != last_batch:
+                    last_batch, quiet_since = progress and progress.batchId, time.monotonic()
+                elif trigger_seconds is not None and time.monotonic() - quiet_since > self.idle_seconds:
+                    break
+        finally:
+            query.stop()
+        (self.checkpoint_folder / f"exit={len(self.checkpoint_folder.numbers('exit'))}").create()
+
+        if added := sorted(set(self._tallies.changes.batches()) - before):
+            reports = _session_reports(_merge_sessions(self._tallies.changes.read(added)), "session")
+            if not reports["sessions"].isEmpty():
+                return reports
+        nothing = self.prepare(self.spark.createDataFrame([], SCHEMAS["output_messages"]))
+        return _session_reports(as_tallies(nothing))
+
+    def reports(self) -> dict[str, DataFrame]:
+        """The summary of all `sessions` so far, and in `session_alerts` the latest figures of their alerts."""
+        return _session_reports(self._tallies.read(), "session")
+
+
+def _session_reports(tallies: DataFrame, *within: str) -> dict[str, DataFrame]:
+    first = F.min("first")
+    span = {"first_record_id": first["record_id"], "first_arrival": first["arrival_time"]}
+    sessions = summary_of(tallies, *within, **span, last_arrival=F.max("arrival_time")).drop(*within)
+    starts = (f"{name}.session_start" for name in within)
+    return {"sessions": sessions, "session_alerts": latest_figures(tallies, *starts)}
+
+
+class LiveConsumer(SessionConsumer, JournalingConsumer):
+    """The consumer with both its journal and its sessions, as the command line runs it."""

@@ -1,5 +1,6 @@
 """The detector: raw messages in; processed events, rejects, alerts and counters out."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 
@@ -7,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swipewatch.operators.alerts import raise_alerts, stamp
+from swipewatch.operators.alerts import ALERT_COLUMNS, raise_alerts, stamp
 from swipewatch.operators.messages import encode_alerts, encode_events, encode_rejects
 from swipewatch.operators.screening import check_for_screening, screen
 from swipewatch.operators.windows import assign_windows
 from swipewatch.settings import ARRIVAL, Topics
+from swipewatch.sources.folders import materialize
 from swipewatch.sources.kafka import Broker, TopicSink
 from swipewatch.sources.outputs import BatchTable, Sink, UpsertTable, latest_by
-from swipewatch.streaming import stages
-from swipewatch.streaming.job import TRIGGER_SECONDS, MicroBatch, StreamJob
+from swipewatch.sources.tables import literal_table
+from swipewatch.streaming import panes, stages
+from swipewatch.streaming.job import TRIGGER_SECONDS, MicroBatch, StreamJob, with_earlier
+
+_TALLIED = ("messages", "invalid", "too_late", "duplicates", "kept", "kept_amount", "alerts")
 
 
 class Mode(Enum):
@@ -29,6 +34,15 @@ class Mode(Enum):
     """Handle all that is available and exit; nothing expires and no window closes early."""
 
 
+class Timing(Enum):
+    """When the detector publishes an alert."""
+
+    EAGER = "eager"
+    """After every micro-batch that adds to its window, even before the window ends."""
+    WINDOW_END = "window-end"
+    """When its window ends, and again after every late payment."""
+
+
 @dataclass(frozen=True)
 class Outputs:
     """Where the detector's three outputs go."""
@@ -43,7 +57,7 @@ class Outputs:
         return cls(
             processed=UpsertTable(spark, f"{path}/processed", latest_by("event_id", then=ARRIVAL)),
             rejects=BatchTable(spark, f"{path}/rejects"),
-            alerts=UpsertTable(spark, f"{path}/alerts", latest_by("alert_id")),
+            alerts=UpsertTable(spark, f"{path}/alerts", latest_by("alert_id", then=["transaction_count"])),
         )
 
     @classmethod
@@ -52,7 +66,7 @@ class Outputs:
         return cls(
             processed=TopicSink(broker, topics.processed, encode_events),
             rejects=TopicSink(broker, topics.rejects, encode_rejects),
-            alerts=TopicSink(broker, topics.alerts, encode_alerts),
+            alerts=TopicSink(broker, topics.alerts, encode_alerts, order=["transaction_count"]),
         )
 
 
@@ -65,14 +79,18 @@ class Detector(StreamJob):
     Attributes:
         outputs: Where the three outputs go, such as `Outputs.topics`; tables below `output` by default.
         mode: Whether it follows its source or exits, and whether state expires.
+        timing: When alerts are published. At the window's end, every version is also logged as a keyed
+            message in `versions`, and `finish` must be called if the input ends for good.
     """
 
     outputs: Outputs | None = None
     mode: Mode = Mode.CONTINUOUS
+    timing: Timing = Timing.EAGER
 
     def __post_init__(self) -> None:
         self.outputs = self.outputs or Outputs.tables(self.spark, self.output)
         self.tallies = self.append_table("tallies")
+        self.versions = self.append_table("versions")
         if self.mode is Mode.BOUNDED:
             self.limits = replace(self.limits, expiring=False)
 
@@ -83,25 +101,40 @@ class Detector(StreamJob):
         return check_for_screening(stream.select(*ARRIVAL, "partition_id", "msg_offset", "msg_value"))
 
     def process(self, batch: MicroBatch) -> None:
-        marks, seen = batch.state(stages.CARDS), batch.state(stages.EVENTS)
+        marks, seen = stages.recall_marks(batch), stages.recall_seen(batch)
         screening = screen(batch.rows, batch.cache, self.limits, marks, seen)
-        processed = screening.processed()
         stages.save_marks(batch, screening.sifted, marks)
-        stages.save_seen(batch, processed)
+        stages.save_seen(batch, screening.kept(), seen)
 
-        batch.emit(self.outputs.processed, processed.withColumn("run", F.lit(batch.run)))
+        batch.emit(self.outputs.processed, screening.processed().withColumn("run", F.lit(batch.run)))
         batch.emit(self.outputs.rejects, screening.rejects())
-        batch.emit(self.tallies, screening.tally().withColumn("last_arrival", batch.last_arrival))
-        self.alert(batch, processed)
-
-    def alert(self, batch: MicroBatch, processed: DataFrame) -> None:
-        """Add the batch's kept events to their windows, and emit the alerts of those that changed."""
-        cells = stages.open_cells(batch, assign_windows(processed, self.limits.window_seconds))
-        changed = stages.current_stats(cells).where("changed")
-        batch.emit(self.outputs.alerts, stamp(raise_alerts(changed, self.thresholds)))
-
-    def counters(self) -> DataFrame:
-        """The five outcome counters so far, as `counter` and `total`. Safe to read while running."""
+        alerts = self.alert(batch, screening.kept())
+        tally = self._tally(screening.tally(), alerts, batch.earlier_batches(self.tallies))
+        batch.emit(self.tallies, tally.withColumn("last_arrival", batch.last_arrival))
+
+    def alert(self, batch: MicroBatch, kept: DataFrame) -> DataFrame:
+        """Add the batch's kept events to their windows, and emit and return the alerts that are due."""
+        if self.timing is Timing.WINDOW_END:
+            alerts = panes.alert_versions(panes.due_panes(batch, kept), self.thresholds)
+        else:
+            cells = stages.open_cells(batch, assign_windows(kept, self.limits.window_seconds))
+            alerts = stamp(raise_alerts(stages.current_stats(cells).where("changed"), self.thresholds))
+        self._publish(batch.cache(alerts), batch.emit)
+        return alerts
+
+    def finish(self) -> None:
+        """Publish the alerts that still wait for their window's end, once the input has ended for good."""
+        if self.timing is Timing.WINDOW_END and (earlier := self.tallies.batches()):
+            alerts = materialize(panes.alert_versions(panes.last_panes(self), self.thresholds), "alerts")
+            self._publish(alerts, self.emit_last)
+            tally = self._tally(self._totals([]).drop("alerts"), alerts, earlier)
+            self.emit_last(self.tallies, tally.withColumn("last_arrival", F.lit(None).cast("timestamp")))
+
+    def counters(self, with_alerts: bool = False) -> DataFrame:
+        """The five outcome counters so far, as `counter` and `total`, and on request the alerts emitted.
+
+        They are zero at the start and safe to read while running. Only the latest tally is read.
+        """
         totals = {
             "invalid_events": F.col("invalid"),
             "valid_events": F.col("messages") - F.col("invalid"),
@@ -109,5 +142,24 @@ class Detector(StreamJob):
             "duplicates_dropped": F.col("duplicates"),
             "unique_events": F.col("kept"),
         }
-        summed = self.tallies.read().agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        return summed.unpivot([], list(totals), "counter", "total")
+        if with_alerts:
+            totals["alerts_emitted"] = F.col("alerts")
+        return self._totals(self.tallies.batches()).withColumns(totals).unpivot([], list(totals), "counter", "total")
+
+    def _publish(self, alerts: DataFrame, emit: Callable[[Sink, DataFrame], None]) -> None:
+        emit(self.outputs.alerts, alerts.select(*ALERT_COLUMNS, "generated_at"))
+        if self.timing is Timing.WINDOW_END:
+            emit(self.versions, panes.in_version_order(alerts))
+
+    def _totals(self, batches: Sequence[int]) -> DataFrame:
+        """One row with the `_TALLIED` figures summed up to the last of these batches."""
+        if batches:
+            return self.tallies.read(batches[-1:]).select("totals.*")
+        return literal_table(self.spark, [(0,) * len(_TALLIED)], ", ".join(f"{name} long" for name in _TALLIED))
+
+    def _tally(self, outcomes: DataFrame, alerts: DataFrame, earlier: Sequence[int]) -> DataFrame:
+        """One row with a batch's own figures, and their running `totals`."""
+        own = with_earlier(outcomes, alerts.select(F.lit(1).alias("alerts"))).withColumn("is_own", F.lit(True))
+        sums = (F.zeroifnull(F.sum(F.when(F.col("is_own"), F.col(name)))).alias(name) for name in _TALLIED)
+        totals = F.struct(*(F.sum(name).alias(name) for name in _TALLIED)).alias("totals")
+        return with_earlier(own, self._totals(earlier)).agg(*sums, totals)

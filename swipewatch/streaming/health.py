@@ -1,15 +1,19 @@
 """Operating figures of a running detector, for a dashboard."""
 
+import json
+import logging
 import time
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swipewatch.streaming import stages
 from swipewatch.streaming.detector import Detector
-from swipewatch.streaming.job import MicroBatch
+from swipewatch.streaming.job import MicroBatch, with_earlier
 
 _POSITIONS = "positions"
 _STATE_ROWS = {"card_marks": stages.CARDS, "seen_events": stages.EVENTS, "window_cells": stages.WINDOWS}
@@ -25,18 +29,30 @@ class MonitoredDetector(Detector):
     def process(self, batch: MicroBatch) -> None:
         super().process(batch)
         position = (F.col("msg_offset") + 1).alias("position")
-        read = batch.with_state(_POSITIONS, batch.rows.select("partition_id", position, F.lit(1).alias("read")))
+        fresh = batch.rows.select("partition_id", position, F.lit(1).alias("read"))
+        read = with_earlier(fresh, batch.summary(_POSITIONS))
         totals = F.max("position").alias("position"), F.sum("read").alias("read")
-        batch.save_state(_POSITIONS, read.groupBy("partition_id").agg(*totals))
+        batch.save_summary(_POSITIONS, read.groupBy("partition_id").agg(*totals))
 
-    def sample_health(self, query: StreamingQuery, topic: DataFrame) -> None:
+    def watch(self, query: StreamingQuery, every_seconds: int) -> None:
+        """Wait for the detector's query to end, and sample its health at that interval and at the end."""
+        while not query.awaitTermination(every_seconds):
+            try:
+                self.sample_health(query)
+            except (Py4JJavaError, PySparkException):
+                # The job may release the state of a batch while a slow sample still reads it.
+                logging.getLogger(__name__).warning("a health sample failed", exc_info=True)
+        self.sample_health(query)
+
+    def sample_health(self, query: StreamingQuery, topic: DataFrame | None = None) -> None:
         """Add one row per partition to `health`, as of the last finished micro-batch.
 
         Call it from outside the query, on a timer, so that a stuck job shows as an ageing checkpoint.
 
         Args:
             query: The running query of this detector.
-            topic: The `partition_offsets` of the input topic as the broker holds it now.
+            topic: The `partition_offsets` of the input topic as the broker holds it now. Without it, the
+                backlog is the lag behind the end offsets that a Kafka source reports, and null for others.
         """
         finished = [progress for progress in query.recentProgress if "addBatch" in progress.durationMs]
         if not finished:
@@ -52,16 +68,23 @@ class MonitoredDetector(Detector):
             "state_bytes": sum(table.size(last.batchId) for table in tables.values()),
         }
         committed = (self.checkpoint_folder / "commits" / str(last.batchId)).modified()
-        positions = topic.join(self.state(_POSITIONS).read(last.batchId), "partition_id", "left")
-        position = F.coalesce("position", "first_offset", "end_offset")
+        if topic is None:
+            topic = self._reported_offsets(json.loads(last.json)["sources"][0].get("latestOffset"))
+        positions = topic.join(self.summary(_POSITIONS).read(last.batchId), "partition_id", "full")
+        lag = F.col("end_offset") - F.coalesce("position", "first_offset", "end_offset")
         sample = positions.select(
             F.current_timestamp().alias("sampled_at"),
             "partition_id",
             F.zeroifnull("read").alias("messages_read"),
-            (F.col("messages") - F.zeroifnull("read")).alias("backlog_messages"),
-            (F.col("end_offset") - position).alias("offset_lag"),
+            F.coalesce(F.col("messages") - F.zeroifnull("read"), lag).alias("backlog_messages"),
+            lag.alias("offset_lag"),
             *(F.lit(value).cast("long").alias(name) for name, value in counts.items()),
             F.lit(1000 * last.numInputRows / max(last.batchDuration, 1)).alias("messages_per_second"),
             F.lit(max(time.time() - committed, 0.0)).alias("checkpoint_age_seconds"),
         )
         self.health.write(sample, max(self.health.batches(), default=0) + 1)
+
+    def _reported_offsets(self, by_topic: dict | None) -> DataFrame:
+        ends = (offsets for offsets in (by_topic or {}).values() if isinstance(offsets, dict))
+        rows = [(int(partition), None, None, end) for offsets in ends for partition, end in offsets.items()]
+        return self.spark.createDataFrame(rows, "partition_id long, messages long, first_offset long, end_offset long")

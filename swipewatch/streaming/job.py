@@ -6,12 +6,12 @@ row uses that row's own arrival time, so results do not depend on where batches
 State lives in one of two places. Aggregates of bounded size that do not depend on order use Spark's
 state store, where partial aggregation absorbs hot keys. The other stages would put a hot key's whole
 traffic through one task there, so they run in `foreachBatch` as the batch operators, which split hot
-keys, and keep their live state as a table in the checkpoint.
+keys. They look up the keys of a batch in a `StateLog` in the checkpoint, and append what changes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
@@ -19,17 +19,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swipewatch.functions.clock import plus_seconds
+from swipewatch.functions.clock import MICROS
+from swipewatch.operators.folds import LONG_AGO
 from swipewatch.settings import Limits, Thresholds
 from swipewatch.sources.folders import Folder
 from swipewatch.sources.outputs import BatchTable, Sink, UpsertTable, write_together
+from swipewatch.streaming.state import EXPIRES, SIGN, StateLog, SummaryTable
 
 TRIGGER_SECONDS = 10
 # Output batches are numbered run * BATCHES_PER_RUN + micro-batch, so that they keep rising when a
 # job starts again from a new checkpoint and Spark counts from zero.
 BATCHES_PER_RUN = 10**9
+MAX_BROADCAST_KEYS = 1_000_000
 
+_MAX_PARTITIONS = 1 << 15
+_QUERY_ID = "sql.streaming.queryId"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 # Rows cached in a micro-batch live for seconds: they are not worth compressing, and adaptive
 # execution may size their partitions.
 _BATCH_SETTINGS = {
@@ -38,27 +48,14 @@ _BATCH_SETTINGS = {
 }
 
 
-class StateTable:
-    """The live state of one stage after each micro-batch."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = BatchTable(spark, path)
-        self._written: list[int] = []
-
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Store the state after `batch`, and remove what this run stored and no restart can need."""
-        if self._table.write(rows, batch):
-            self._written.append(batch)
-        while self._written and self._written[0] < batch - 1:
-            self._table.batch_folder(self._written.pop(0)).remove()
-
-    def read(self, batch: int | None = None) -> DataFrame:
-        """The state after `batch`, or after the latest one."""
-        return self._table.read(self._table.batches()[-1:] if batch is None else [batch]).drop("batch")
+class ArrivalOrderError(RuntimeError):
+    """Rows came so far behind the job's clock that the state which they needed may be gone."""
 
-    def size(self, batch: int) -> int:
-        """The bytes that the state after `batch` takes up."""
-        return self._table.batch_folder(batch).size()
+    def __init__(self, finding: str) -> None:
+        super().__init__(
+            f"{finding}. Deliver the input in arrival order, or rerun with a larger state_grace_seconds:"
+            " from a new checkpoint for exact results, or from this one without the state that was released."
+        )
 
 
 @dataclass(eq=False)
@@ -82,7 +79,6 @@ class StreamJob:
     checkpoint: str | None = None
     limits: Limits = Limits()
     thresholds: Thresholds = Thresholds()
-    _states: dict[str, StateTable] = field(default_factory=dict, init=False, repr=False)
 
     output_mode: ClassVar[str] = "append"
 
@@ -110,11 +106,17 @@ class StreamJob:
         """An output in which each micro-batch inserts and updates rows."""
         return UpsertTable(self.spark, f"{self.output}/{name}", merge)
 
-    def state(self, name: str) -> StateTable:
-        """The state table of one stage."""
-        if name not in self._states:
-            self._states[name] = StateTable(self.spark, (self.checkpoint_folder / "stages" / name).path)
-        return self._states[name]
+    def state(self, name: str) -> StateLog:
+        """The keyed state of one stage."""
+        return StateLog(self.spark, (self.checkpoint_folder / "stages" / name).path)
+
+    def summary(self, name: str) -> SummaryTable:
+        """A small table that every micro-batch replaces."""
+        return SummaryTable(self.spark, (self.checkpoint_folder / "summaries" / name).path)
+
+    def leftovers(self) -> list[str]:
+        """The folders of expired state that earlier processes wrote. They are never read and can be deleted."""
+        return [path for name in (self.checkpoint_folder / "stages").names() for path in self.state(name).leftovers()]
 
     def start(self, stream: DataFrame, trigger_seconds: int | None = TRIGGER_SECONDS) -> StreamingQuery:
         """Start the job. Without a trigger interval it reads what is available and ends."""
@@ -124,9 +126,16 @@ class StreamJob:
         else:
             writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
         writer = writer.option("checkpointLocation", self.checkpoint_folder.path)
-        with _stream_defaults(stream.sparkSession):
+        with unless_set(stream.sparkSession, _STREAM_SETTINGS):
             return writer.foreachBatch(partial(self._run_batch, self._claim_run())).start()
 
+    @staticmethod
+    def check_progress(query: StreamingQuery) -> None:
+        """Raise if Spark's watermark dropped rows in the last micro-batch. Every batch checks the one before."""
+        operators = query.lastProgress.stateOperators if query.lastProgress else []
+        if any(operator.numRowsDroppedByWatermark for operator in operators):
+            raise ArrivalOrderError(f"micro-batch {query.lastProgress.batchId} had rows behind the watermark")
+
     def emit_last(self, sink: Sink, rows: DataFrame) -> None:
         """Write rows as the last batch of this run, once its input has ended for good."""
         sink.write(rows, (self._claim_run() + 1) * BATCHES_PER_RUN - 1)
@@ -145,6 +154,8 @@ class StreamJob:
         # This session is the query's private copy, and the work below is ordinary batch work.
         for name, value in _BATCH_SETTINGS.items():
             rows.sparkSession.conf.set(name, value)
+        if self.output_mode == "update" and number:
+            self.check_progress(self.spark.streams.get(self.spark.sparkContext.getLocalProperty(_QUERY_ID)))
         batch = MicroBatch(self, rows, run, number)
         try:
             self.process(batch)
@@ -154,7 +165,11 @@ class StreamJob:
 
 
 class MicroBatch:
-    """One micro-batch of a job. Processing it a second time changes no table and no state."""
+    """One micro-batch of a job. Processing it a second time changes no table and no state.
+
+    Its clock is the last arrival of the slowest source partition in it. A partition with a backlog has a
+    share in every batch, so state is held for it however far it trails the others.
+    """
 
     def __init__(self, job: StreamJob, rows: DataFrame, run: int, number: int) -> None:
         self.run = run
@@ -163,45 +178,79 @@ class MicroBatch:
         self._job = job
         self._output_number = run * BATCHES_PER_RUN + number
         self._cached: list[DataFrame] = []
+        self._recalled: dict[str, DataFrame] = {}
         self._writes: list[Callable[[], object]] = []
         self.rows = self.cache(rows)
         # Reading every row also commits the state store when all outputs exist already.
-        arrival = F.unix_micros("arrival_time") if "arrival_time" in rows.columns else F.lit(None)
-        self.size, *span = self.rows.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
+        arrival = F.unix_micros("arrival_time") if "arrival_time" in rows.columns else F.lit(0)
+        partition = F.col("partition_id") % _MAX_PARTITIONS if "partition_id" in rows.columns else F.lit(None)
+        figures = F.count("*").alias("size"), F.min(arrival).alias("first"), F.max(arrival).alias("last")
+        partitions = self.rows.groupBy(partition).agg(*figures).collect()
+        self.size = sum(each.size for each in partitions)
+        self._first = min((each.first for each in partitions), default=None)
+        span = self._first, max((each.last for each in partitions), default=None)
         self.first_arrival, self.last_arrival = (F.timestamp_micros(F.lit(time).cast("long")) for time in span)
+        self._clock = min((each.last for each in partitions), default=LONG_AGO)
+        self._grace = self.limits.state_grace_seconds * MICROS
+        self._released = self._clock - self._grace if self.limits.expiring else LONG_AGO
 
-    def reached(self, moment: Column, delay_seconds: int = 0) -> Column:
-        """Whether the clock has reached `moment` plus a delay by the end of this batch."""
-        return moment <= plus_seconds(self.last_arrival, -delay_seconds) if self.size else F.lit(False)
+    def reached(self, moment: Column) -> Column:
+        """Whether the clock has reached `moment` by the end of this batch."""
+        return F.unix_micros(moment) <= self._clock
 
-    def unexpired(self, state: DataFrame, expires_at: Column) -> DataFrame:
-        """The rows of `state` that later batches can still need."""
-        if not self.limits.expiring:
-            return state
-        return state.where(~self.reached(expires_at, self.limits.state_grace_seconds))
+    def releases(self, expires_at: Column) -> Column:
+        """Whether state that expires then is gone after this batch."""
+        return F.unix_micros(expires_at) <= self._released
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep `rows` until the batch ends. Their lineage stays, so lost blocks are recomputed."""
         self._cached.append(rows.persist())
         return rows
 
-    def state(self, name: str) -> DataFrame | None:
-        """A stage's state after the previous batch; None in the first batch of a run."""
-        return self._job.state(name).read(self.number - 1) if self.number else None
-
-    def with_state(self, name: str, rows: DataFrame) -> DataFrame:
-        """`rows` and a stage's earlier state together, with nulls where their columns differ."""
-        earlier = self.state(name)
-        return rows if earlier is None else rows.unionByName(earlier, allowMissingColumns=True)
-
-    def save_state(self, name: str, rows: DataFrame) -> None:
-        """Declare a stage's whole state after this batch."""
-        self._writes.append(partial(self._job.state(name).write, rows, self.number))
+    def touched(self, stored: DataFrame, key: str, own_key: str) -> DataFrame:
+        """The `stored` rows whose `key` hashes like the `own_key` of a row of this batch."""
+        keys = self.rows.select(F.xxhash64(own_key).alias("_key"))
+        keys = F.broadcast(keys) if self.size <= MAX_BROADCAST_KEYS else keys.distinct()
+        return stored.join(keys, F.xxhash64(key) == F.col("_key"), "left_semi")
+
+    def recall(self, name: str, key: str, due: Column | None = None) -> DataFrame | None:
+        """A stage's state for the values of `key` in this batch, and any that is `due`; None in a run's first batch.
+
+        The batch's keys go to the state, so the rest of it is neither shuffled nor rewritten.
+        """
+        if not self.number:
+            return None
+        log = self._job.state(name)
+        if self.size and (behind := log.contents(self.number - 1).clock - self._first) > self._grace:
+            raise ArrivalOrderError(f"micro-batch {self.number} has rows {behind / MICROS:g} s behind the clock")
+
+        def pick(state: DataFrame) -> DataFrame:
+            touched = self.touched(state, key, key)
+            return touched if due is None else touched.where(~due).union(state.where(due))
+
+        self._recalled[name] = self.cache(log.entries(self.number - 1, pick))
+        return self._recalled[name].drop(EXPIRES, SIGN)
+
+    def revise(self, name: str, rows: DataFrame, expires_at: Column) -> None:
+        """Declare the distinct `rows` that take the place of what this batch recalled of a stage's state."""
+        changes = rows.withColumns({EXPIRES: F.unix_micros(expires_at), SIGN: F.lit(1).cast("long")})
+        if name in self._recalled:
+            changes = changes.unionByName(self._recalled[name].withColumn(SIGN, -F.col(SIGN)))
+        self._writes.append(partial(self._job.state(name).append, changes, self.number, self._clock, self._released))
+
+    def summary(self, name: str) -> DataFrame | None:
+        """A small table as the previous batch left it; None in the first batch of a run."""
+        return self._job.summary(name).read(self.number - 1) if self.number else None
+
+    def save_summary(self, name: str, rows: DataFrame) -> None:
+        """Declare the whole of a small table after this batch."""
+        self._writes.append(partial(self._job.summary(name).write, rows, self.number))
 
     def pin(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store rows that others may change as state right away, so that a retry sees the same ones."""
-        self._job.state(name).write(rows, self.number)
-        return self._job.state(name).read(self.number)
+        """Store rows that others may change as a summary right away, so that a retry sees the same ones."""
+        table = self._job.summary(name)
+        table.write(rows, self.number)
+        return table.read(self.number)
 
     def earlier_batches(self, table: BatchTable, this_run_only: bool = False) -> list[int]:
         """The batches that were added to an output before this one."""
@@ -222,16 +271,14 @@ class MicroBatch:
             rows.unpersist()
 
 
+def with_earlier(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """`rows` and what earlier batches left, if anything, with nulls where their columns differ."""
+    return rows if earlier is None else rows.unionByName(earlier, allowMissingColumns=True)
+
+
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the user left unset, just while a query copies the session's."""
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

@@ -18,14 +18,20 @@ from swipewatch.operators.configured_rules import (
 from swipewatch.operators.windows import WINDOW, closing_time, window_length
 from swipewatch.sources.outputs import latest_by
 from swipewatch.streaming import stages
-from swipewatch.streaming.detector import Detector, Mode
+from swipewatch.streaming.detector import Mode, Timing
+from swipewatch.streaming.health import MonitoredDetector
 from swipewatch.streaming.job import MicroBatch
 
 _RULES = "rules"
 
 
+def _latest_firings(alerts: DataFrame) -> DataFrame:
+    named = alerts.withColumn("_builtin", F.when(F.col("rule_id").isNull(), F.col("alert_type")))
+    return latest_by("rule_id", "_builtin", *WINDOW)(named).drop("_builtin")
+
+
 @dataclass(eq=False)
-class ConfiguredDetector(Detector):
+class ConfiguredDetector(MonitoredDetector):
     """Raises `alerts` by the rules of a settings table, which it reads anew for every micro-batch.
 
     An edit applies to all windows that are open when a batch first sees it, with all their payments:
@@ -33,32 +39,35 @@ class ConfiguredDetector(Detector):
     table of processed events. Alerts that were raised before an edit stay.
 
     Attributes:
-        read_settings: Gives the current settings, or None for the four built-in rules.
+        read_settings: Gives the current settings, or None for the four built-in rules, which have no id.
     """
 
-    read_settings: Callable[[], DataFrame | None] = field(kw_only=True)
+    read_settings: Callable[[], DataFrame | None] = field(default=lambda: None, kw_only=True)
 
     def __post_init__(self) -> None:
-        if self.outputs is not None or self.mode is Mode.BOUNDED:
-            raise ValueError("editable rules need output tables below `output`, and windows that close")
+        if self.outputs is not None or self.mode is Mode.BOUNDED or self.timing is not Timing.EAGER:
+            raise ValueError("editable rules need output tables below `output`, windows that close, and eager alerts")
         super().__post_init__()
-        self.alerts = self.upsert_table("rule_alerts", latest_by("rule_id", *WINDOW))
+        self.alerts = self.upsert_table("rule_alerts", _latest_firings)
 
-    def alert(self, batch: MicroBatch, processed: DataFrame) -> None:
+    def alert(self, batch: MicroBatch, kept: DataFrame) -> DataFrame:
         rules = batch.pin(_RULES, self._current_rules(batch))
-        earlier = batch.state(_RULES) if batch.number else rules
-        lengths = window_lengths(rules)
-        windowed = assign_rule_windows(processed, lengths)
-        if new_lengths := lengths - window_lengths(earlier):
+        earlier = batch.summary(_RULES) if batch.number else rules
+        lengths, earlier_lengths, edited = window_lengths(rules), window_lengths(earlier), rules.exceptAll(earlier)
+        windowed = assign_rule_windows(kept, lengths)
+        if new_lengths := lengths - earlier_lengths:
             windowed = windowed.unionByName(self._earlier_payments(batch, new_lengths).select(*windowed.columns))
-        cells = stages.open_cells(batch, windowed, is_wanted=window_length().isin(*lengths))
+        # Only an edit concerns the windows of cards that the batch does not touch.
+        is_edit = lengths != earlier_lengths or not edited.isEmpty()
+        cells = stages.open_cells(batch, windowed, F.lit(is_edit), window_length().isin(*lengths))
         windows = batch.cache(stages.current_stats(cells))
 
         fired = evaluate_on_stats(windows.where("changed"), rules)
-        if not (edited := rules.exceptAll(earlier)).isEmpty():
+        if is_edit:
             waiting = windows.where(self._is_open(batch) & ~F.col("changed"))
             fired = fired.unionByName(evaluate_on_stats(waiting, edited))
         batch.emit(self.alerts, stamp(fired))
+        return fired
 
     def _is_open(self, batch: MicroBatch) -> Column:
         return closing_time(self.limits) > batch.first_arrival
@@ -73,7 +82,7 @@ class ConfiguredDetector(Detector):
     def _current_rules(self, batch: MicroBatch) -> DataFrame:
         # An empty batch has no clock to tell which windows are open, so an edit waits for the next.
         if batch.number and not batch.size:
-            return batch.state(_RULES)
+            return batch.summary(_RULES)
         if (settings := self.read_settings()) is None:
             settings = default_settings(self.spark, self.thresholds, self.limits.window_seconds)
         return usable_rules(settings)

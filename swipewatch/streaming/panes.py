@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.operators.alerts import raise_alerts, stamp
@@ -14,24 +14,70 @@ from swipewatch.operators.windows import (
     as_cells,
     assign_windows,
     cell_stats,
-    closing_time,
     is_late,
-    merge_cells,
     running_stats,
     while_open,
 )
-from swipewatch.settings import ARRIVAL, Topics
+from swipewatch.settings import ARRIVAL, Thresholds, Topics
 from swipewatch.sources.kafka import Broker, TopicSink
 from swipewatch.sources.outputs import Sink
 from swipewatch.streaming import stages
-from swipewatch.streaming.job import MicroBatch
+from swipewatch.streaming.job import MicroBatch, StreamJob, with_earlier
 from swipewatch.streaming.windows import PaymentStream
 
 ON_TIME = "ON_TIME"
 LATE = "LATE"
 
-# A cell's late payments, and its on-time payments that no pane has reported yet.
+# A cell's late payments, and a count that is positive while its window's on-time pane may be outstanding.
 _COUNTERS = ("late_count", "unreported")
+_FIGURES = (*STATISTICS, "country_count")
+
+
+def due_panes(batch: MicroBatch, payments: DataFrame) -> DataFrame:
+    """Add payments to their windows, and give the statistics of the panes that fall due in this batch.
+
+    A late pane has the arrival position of its payment, and an on-time pane has none. The on-time pane is
+    due when the clock, or the window's first late payment, shows that the window has ended.
+    """
+    windowed = while_open(assign_windows(payments, batch.limits.window_seconds), batch.limits)
+    counters = is_late().cast("long").alias("late_count"), (~is_late()).cast("long").alias("unreported")
+    fresh = as_cells(windowed.select(*WINDOW, *ARRIVAL, "merchant_id", "country", "amount", *counters))
+    has_ended, is_waiting = batch.reached(F.col("window_end")), F.col("unreported") > 0
+    cells = with_earlier(fresh, batch.recall(stages.WINDOWS, "card_key", has_ended & is_waiting))
+
+    just_came_late = is_late().eqNullSafe(True)
+    sums = {f"all_{name}": running_sum(name) for name in _COUNTERS}
+    steps = running_stats(cells, next_is_late=following(just_came_late), **sums)
+    is_news = (F.col("all_unreported") > 0) & ((F.col("all_late_count") == 0) | F.col("record_id").isNotNull())
+    due = steps.where(just_came_late | is_news & F.coalesce("next_is_late", has_ended))
+    # Until the clock passes a window's end, all its cells stay marked, so that they are recalled together.
+    stages.save_cells(batch, cells.withColumn("unreported", (~has_ended).cast("long")), _COUNTERS)
+    position = {name: F.when(just_came_late, F.col(name)) for name in ARRIVAL}
+    return due.withColumns(position).select(*WINDOW, *ARRIVAL, *_FIGURES, F.col("all_late_count").alias("late_count"))
+
+
+def last_panes(job: StreamJob) -> DataFrame:
+    """Like `due_panes`, for the windows whose end the job's clock never reached."""
+    waiting = job.state(stages.WINDOWS).read().where(F.col("unreported") > 0)
+    unreported = cell_stats(waiting, late_count=F.sum("late_count")).where(F.col("late_count") == 0)
+    position = {"arrival_time": F.lit(None).cast("timestamp"), "record_id": F.lit(None).cast("long")}
+    return unreported.withColumns(position)
+
+
+def pane_timing() -> Column:
+    """Whether a pane is `ON_TIME` or `LATE`."""
+    return F.when(F.col("record_id").isNull(), ON_TIME).otherwise(LATE).alias("timing")
+
+
+def alert_versions(panes: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The stamped alerts of panes, with their `timing`, when they were `due_at`, and any late `record_id`."""
+    timed = panes.select("*", pane_timing(), F.coalesce("arrival_time", "window_end").alias("due_at"))
+    return stamp(raise_alerts(timed, thresholds, "timing", "due_at", "record_id"))
+
+
+def in_version_order(versions: DataFrame) -> DataFrame:
+    """Alert versions as keyed messages, such that the files of a batch list those of each alert in order."""
+    return encode_alerts(versions.orderBy("alert_id", "transaction_count"))
 
 
 class PaneStream(PaymentStream):
@@ -41,26 +87,11 @@ class PaneStream(PaymentStream):
         self.panes = self.append_table("panes")
 
     def process(self, batch: MicroBatch) -> None:
-        windowed = while_open(assign_windows(self.payments(batch), self.limits.window_seconds), self.limits)
-        counters = is_late().cast("long").alias("late_count"), (~is_late()).cast("long").alias("unreported")
-        fresh = as_cells(windowed.select(*WINDOW, *ARRIVAL, "merchant_id", "country", "amount", *counters))
-        cells = batch.with_state(stages.WINDOWS, fresh)
-
-        has_ended, just_came_late = batch.reached(F.col("window_end")), is_late().eqNullSafe(True)
-        sums = {name: running_sum(name) for name in _COUNTERS}
-        steps = running_stats(cells.where(has_ended), next_is_late=following(just_came_late), **sums)
-        completes_on_time = (F.col("unreported") > 0) & F.coalesce("next_is_late", F.lit(True))
-        due = steps.where(just_came_late | completes_on_time)
-        batch.emit(*self.delivery(due.withColumn("record_id", F.when(just_came_late, F.col("record_id")))))
-        reported = cells.withColumn("unreported", F.when(has_ended, 0).otherwise(F.col("unreported")))
-        still_open = batch.unexpired(reported, closing_time(self.limits))
-        batch.save_state(stages.WINDOWS, merge_cells(still_open, WINDOW, _COUNTERS))
+        batch.emit(*self.delivery(due_panes(batch, self.payments(batch))))
 
     def finish(self) -> None:
         """Report the windows whose end the clock never reached."""
-        waiting = self.state(stages.WINDOWS).read().where(F.col("unreported") > 0)
-        steps = cell_stats(waiting, late_count=F.sum("late_count")).withColumn("record_id", F.lit(None).cast("long"))
-        self.emit_last(*self.delivery(steps))
+        self.emit_last(*self.delivery(last_panes(self)))
 
     def payments(self, batch: MicroBatch) -> DataFrame:
         """The rows of a batch that count as payments."""
@@ -68,11 +99,10 @@ class PaneStream(PaymentStream):
 
     def delivery(self, steps: DataFrame) -> tuple[Sink, DataFrame]:
         """Where panes go, and in what form."""
-        on_time, late_count = F.col("record_id").isNull(), F.col("late_count")
+        late_count = F.col("late_count")
         follows_on_time_pane = F.col("transaction_count") > late_count
         index = F.when(follows_on_time_pane, late_count).otherwise(late_count - 1).alias("pane_index")
-        timing = F.when(on_time, ON_TIME).otherwise(LATE).alias("timing")
-        return self.panes, steps.select("card_key", "window_start", index, timing, "record_id", *STATISTICS)
+        return self.panes, steps.select("card_key", "window_start", index, pane_timing(), "record_id", *STATISTICS)
 
 
 @dataclass(eq=False)
@@ -93,8 +123,7 @@ class AlertPublisher(PaneStream):
         return stages.drop_resends(batch)
 
     def delivery(self, steps: DataFrame) -> tuple[Sink, DataFrame]:
-        alerts = stamp(raise_alerts(steps, self.thresholds))
+        alerts = alert_versions(steps, self.thresholds)
         if self.broker is not None:
             return TopicSink(self.broker, self.topics.alerts, encode_alerts, order=["transaction_count"]), alerts
-        encoded = encode_alerts(alerts.orderBy("alert_id", "transaction_count"))
-        return self.messages, encoded.select("msg_key", "transaction_count", "amount_sum", "msg_value")
+        return self.messages, in_version_order(alerts).select("msg_key", "transaction_count", "amount_sum", "msg_value")

@@ -1,7 +1,9 @@
 """Running a streaming job over an archived table, in the order in which its rows once arrived."""
 
+import time
 from collections import deque
 from collections.abc import Callable
+from itertools import count
 from math import ceil
 from typing import TypeVar
 
@@ -9,59 +11,92 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swipewatch.functions.clock import MICROS, floor_div
+from swipewatch.functions.clock import MICROS
+from swipewatch.settings import ARRIVAL
 from swipewatch.sources.folders import Folder, scratch_path
 from swipewatch.sources.tables import stream_folder
-from swipewatch.streaming.job import StreamJob
+from swipewatch.streaming.job import StreamJob, unless_set
 
 MIN_SLICES = 3
-SLICE_ROWS_PER_CORE = 1_000_000
+MAX_FILE_ROWS = 1_000_000
+
+_MIN_FILE_ROWS = 4000
+_SLICES_PER_PERIOD = 10**6
 
 Job = TypeVar("Job", bound=StreamJob)
 
 
 class Replay:
-    """An archive cut into slices of arrival time, which land in a watched folder one by one.
+    """An archive cut into slices of equal size along arrival order, which land in a watched folder one by one.
 
-    The slices are written in one parallel pass without a shuffle, and each becomes one micro-batch.
+    The archive is range-partitioned into files of bounded size. A slice is up to one file per core, and
+    no micro-batch is larger than a slice.
 
     Args:
         rows: The archive, with an `arrival_time` column.
-        slice_number: Numbers each row's slice, never falling as arrival time rises. By default the
-            time span is cut evenly, into more slices the more rows there are.
+        period: Numbers periods that no slice may span, such as days; it never falls as arrival time rises.
+        min_slices: The fewest slices; a large archive gets more.
     """
 
-    def __init__(self, rows: DataFrame, slice_number: Column | None = None) -> None:
-        spark = rows.sparkSession
+    def __init__(self, rows: DataFrame, period: Column | None = None, min_slices: int = MIN_SLICES) -> None:
+        spark, total = rows.sparkSession, rows.count()
+        self._files = min(spark.sparkContext.defaultParallelism, total // (min_slices * _MIN_FILE_ROWS) + 1)
+        slices = max(min_slices, ceil(total / (self._files * MAX_FILE_ROWS)))
+        ranges = rows.repartitionByRange(slices * self._files, *(name for name in ARRIVAL if name in rows.columns))
+        number = F.floor(F.spark_partition_id() / self._files)
+        if period is not None:
+            number += period.cast("long") * _SLICES_PER_PERIOD
+
         root = Folder(spark, scratch_path(spark, "replay"))
         self._waiting, self._inbox = root / "waiting", root / "inbox"
-        numbered = rows.withColumn("slice", _even_slices(rows) if slice_number is None else slice_number)
-        numbered.write.partitionBy("slice").parquet(self._waiting.path)
+        ranges.withColumn("slice", number).write.partitionBy("slice").parquet(self._waiting.path)
         if not self._waiting.numbers("slice"):
             rows.write.parquet((self._waiting / "slice=0").path)
         self._inbox.create()
+        self._millis = count(int(1000 * time.time()))
         self.pending = deque(self._waiting.numbers("slice"))
-        self.stream = stream_folder(spark, self._inbox.path, rows.schema)
+        self.stream = stream_folder(spark, self._inbox.path, rows.schema, maxFilesPerTrigger=self._files)
+
+    @property
+    def next_period(self) -> int | None:
+        """The period of the slice that lands next; None after the last."""
+        return self.pending[0] // _SLICES_PER_PERIOD if self.pending else None
 
     def land(self) -> None:
         """Let the next slice arrive."""
         number = self.pending.popleft()
-        (self._waiting / f"slice={number}").move_to(self._inbox / f"slice{number}")
+        folder = self._waiting / f"slice={number}"
+        # A file stream takes the oldest files first.
+        for name in folder.names():
+            (folder / name).touch(next(self._millis))
+        folder.move_to(self._inbox / f"slice{number}")
 
     def feed(
         self, job: StreamJob, slices: int | None = None, watch: Callable[[StreamingQuery], None] | None = None
     ) -> None:
         """Start `job`, let it handle up to that many slices, and stop it; `watch` is called after each."""
-        query = job.start(self.stream, trigger_seconds=0)
+        query = self._start(job, trigger_seconds=0)
         try:
             for _ in list(self.pending)[:slices]:
                 self.land()
                 query.processAllAvailable()
+                job.check_progress(query)
                 if watch is not None:
                     watch(query)
         finally:
             query.stop()
 
+    def catch_up(self, job: StreamJob) -> None:
+        """Let the whole next period arrive, then run `job` until it has read all that is there and ends."""
+        period = self.next_period
+        while self.pending and self.next_period == period:
+            self.land()
+        self._start(job, trigger_seconds=None).awaitTermination()
+
+    def _start(self, job: StreamJob, trigger_seconds: int | None) -> StreamingQuery:
+        with unless_set(job.spark, {"spark.sql.shuffle.partitions": str(self._files)}):
+            return job.start(self.stream, trigger_seconds)
+
 
 def replayed(kind: type[Job], rows: DataFrame, **settings: object) -> Job:
     """A new job of this kind after it has streamed all `rows`; its outputs lie in scratch space."""
@@ -70,20 +105,8 @@ def replayed(kind: type[Job], rows: DataFrame, **settings: object) -> Job:
     return job
 
 
-def _span(rows: DataFrame) -> tuple[int, int, int]:
-    """The first and last arrival in microseconds, and the number of rows."""
-    arrival = F.unix_micros("arrival_time")
-    return rows.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival)), F.count("*")).first()
-
-
-def _even_slices(rows: DataFrame) -> Column:
-    first, last, count = _span(rows)
-    slice_rows = SLICE_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    slices = max(MIN_SLICES, ceil(count / slice_rows))
-    return floor_div(F.unix_micros("arrival_time") - first, (last - first) // slices + 1)
-
-
 def midpoint(rows: DataFrame) -> Column:
     """The whole second midway between the first and the last arrival."""
-    first, last, _ = _span(rows)
-    return F.timestamp_seconds(F.lit((first + last) // (2 * MICROS)))
+    arrival = F.unix_micros("arrival_time")
+    (both_ends,) = rows.agg(F.zeroifnull(F.min(arrival) + F.max(arrival))).first()
+    return F.timestamp_seconds(F.lit(both_ends // (2 * MICROS)))

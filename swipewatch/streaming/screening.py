@@ -56,7 +56,7 @@ class GateStream(StreamJob):
         self.too_late = self.append_table("too_late")
 
     def process(self, batch: MicroBatch) -> None:
-        marks = batch.state(stages.CARDS) if batch.number else self.initial_marks
+        marks = stages.recall_marks(batch) if batch.number else self.initial_marks
         gated = batch.cache(apply_gate(batch.rows, self.limits, marks))
         stages.save_marks(batch, gated, marks)
         batch.emit(self.on_time, gated.where(~F.col("too_late")))

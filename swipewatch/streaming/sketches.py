@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import HOUR
 from swipewatch.operators.partitions import key_counts
-from swipewatch.operators.windows import assign_windows, closing_time, while_open
 from swipewatch.sources.outputs import latest_by
 from swipewatch.sources.tables import literal_table
-from swipewatch.streaming.job import MicroBatch, StreamJob
+from swipewatch.streaming.job import MicroBatch, StreamJob, with_earlier
+from swipewatch.streaming.windows import in_open_windows
 
 # A HyperLogLog sketch of 2**14 registers: at most 16 KB, with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -29,12 +29,7 @@ class MerchantSketchStream(StreamJob):
         self.hours = self.upsert_table("hours", latest_by("card_key", "hour_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        timed = stream.withWatermark("arrival_time", f"{self.limits.state_grace_seconds} seconds")
-        # The watermark follows arrivals, so a wrong event clock cannot advance it. Giving its marker to
-        # the closing time makes Spark release an hour when arrivals have passed that time.
-        closes_at = closing_time(self.limits).alias("closes_at", metadata=timed.schema["arrival_time"].metadata)
-        counted = while_open(assign_windows(timed, HOUR), self.limits)
-        hours = counted.select("card_key", F.col("window_start").alias("hour_start"), closes_at, "merchant_id")
+        hours = in_open_windows(stream, HOUR, self.limits).withColumnRenamed("window_start", "hour_start")
         return hours.groupBy("card_key", "hour_start", "closes_at").agg(
             F.count("*").alias("transaction_count"),
             F.hll_sketch_estimate(F.hll_sketch_agg("merchant_id", SKETCH_BITS)).alias("approx_merchants"),
@@ -63,16 +58,16 @@ class HotCardStream(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         capacity, count = ceil(1 / self.tolerance), F.col("messages")
-        merged = batch.with_state(_COUNTERS, key_counts(batch.rows)).groupBy("msg_key")
+        merged = with_earlier(key_counts(batch.rows), batch.summary(_COUNTERS)).groupBy("msg_key")
         summed = merged.agg(F.sum(count).alias("messages"))
         leading = batch.cache(summed.orderBy(count.desc(), "msg_key").limit(capacity + 1))
         discount = leading.agg(F.when(F.count("*") > capacity, F.min(count)).otherwise(0)).first()[0]
         counters = leading.withColumn("messages", count - discount).where(count > 0)
 
-        total, slack = batch.state(_TOTALS).first() if batch.number else (0, 0)
+        total, slack = batch.summary(_TOTALS).first() if batch.number else (0, 0)
         total, slack = total + batch.size, slack + discount
-        batch.save_state(_COUNTERS, counters)
-        batch.save_state(_TOTALS, literal_table(self.spark, [(total, slack)], "total long, slack long"))
+        batch.save_summary(_COUNTERS, counters)
+        batch.save_summary(_TOTALS, literal_table(self.spark, [(total, slack)], "total long, slack long"))
         hot = counters.where(count + slack >= self.min_share * total)
         figures = count.alias("approx_messages"), F.lit(total).cast("long").alias("keyed_messages")
         batch.emit(self.lists, hot.select("msg_key", *figures))

@@ -1,4 +1,4 @@
-"""Stateful steps of a micro-batch. Each runs a batch operator from its stored state and stores the next."""
+"""Stateful steps of a micro-batch. Each runs a batch operator from the state of its keys, and revises that."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from swipewatch.operators.dedup import flag_duplicates, horizons
 from swipewatch.operators.gate import card_marks
 from swipewatch.operators.windows import WINDOW, as_cells, cell_stats, closing_time, merge_cells, while_open
 from swipewatch.settings import ARRIVAL
-from swipewatch.streaming.job import MicroBatch
+from swipewatch.streaming.job import MicroBatch, with_earlier
 
 CARDS = "cards"
 EVENTS = "events"
@@ -19,21 +19,32 @@ WINDOWS = "windows"
 PAYMENT_COLUMNS = (*ARRIVAL, "event_id", "card_key", "event_time", "merchant_id", "country", "amount")
 
 
+def recall_marks(batch: MicroBatch) -> DataFrame | None:
+    """The gate's state for the cards of the batch."""
+    return batch.recall(CARDS, "card_key")
+
+
 def save_marks(batch: MicroBatch, gated: DataFrame, earlier: DataFrame | None) -> None:
-    """Store the gate's state, without the cards that have been idle for too long."""
-    batch.save_state(CARDS, batch.unexpired(card_marks(gated, batch.limits, earlier), F.col("expires_at")))
+    """Store the gate's new state for the cards of the batch."""
+    batch.revise(CARDS, card_marks(gated, batch.limits, earlier), F.col("expires_at"))
+
 
+def recall_seen(batch: MicroBatch) -> DataFrame | None:
+    """Deduplication's state for the event ids of the batch."""
+    return batch.recall(EVENTS, "event_id")
 
-def save_seen(batch: MicroBatch, kept: DataFrame) -> None:
-    """Store deduplication's state, without the ids whose horizon has passed."""
-    live = batch.unexpired(batch.with_state(EVENTS, horizons(kept, batch.limits)), F.col("expires_at"))
-    batch.save_state(EVENTS, live.groupBy("event_id").agg(F.max("expires_at").alias("expires_at")))
+
+def save_seen(batch: MicroBatch, kept: DataFrame, earlier: DataFrame | None) -> None:
+    """Store deduplication's new state for the event ids of the batch."""
+    ids = with_earlier(horizons(kept, batch.limits), earlier).groupBy("event_id")
+    batch.revise(EVENTS, ids.agg(F.max("expires_at").alias("expires_at")), F.col("expires_at"))
 
 
 def flag_resends(batch: MicroBatch) -> DataFrame:
     """The batch's payments with `is_duplicate`, judged against earlier batches too."""
-    flagged = batch.cache(flag_duplicates(batch.rows, batch.limits, batch.state(EVENTS)))
-    save_seen(batch, flagged.where(~F.col("is_duplicate")))
+    seen = recall_seen(batch)
+    flagged = batch.cache(flag_duplicates(batch.rows, batch.limits, seen))
+    save_seen(batch, flagged.where(~F.col("is_duplicate")), seen)
     return flagged
 
 
@@ -43,22 +54,27 @@ def drop_resends(batch: MicroBatch) -> DataFrame:
 
 
 def open_cells(
-    batch: MicroBatch, windowed: DataFrame, counters: Sequence[str] = (), is_wanted: Column | None = None
+    batch: MicroBatch, windowed: DataFrame, due: Column | None = None, is_wanted: Column | None = None
 ) -> DataFrame:
     """Add payments to the open windows, and store the windows that stay open.
 
-    Returns a cell for each accepted payment, and the earlier cells, which have no arrival position.
-    Further `counters` of the payments are summed along. Windows that fail `is_wanted` are given up.
+    Returns a cell for each accepted payment, and without an arrival position the earlier cells of the
+    batch's cards and those that are `due`. Of these, windows that fail `is_wanted` are given up.
     """
-    accepted = while_open(windowed, batch.limits)
-    fresh = as_cells(accepted.select(*WINDOW, *ARRIVAL, "merchant_id", "country", "amount", *counters))
-    cells = batch.with_state(WINDOWS, fresh)
+    fresh = as_cells(while_open(windowed, batch.limits).select(*WINDOW, *ARRIVAL, "merchant_id", "country", "amount"))
+    cells = with_earlier(fresh, batch.recall(WINDOWS, "card_key", due))
     if is_wanted is not None:
         cells = cells.where(is_wanted)
-    batch.save_state(WINDOWS, merge_cells(batch.unexpired(cells, closing_time(batch.limits)), WINDOW, counters))
+    save_cells(batch, cells)
     return cells
 
 
-def current_stats(cells: DataFrame, **extra: Column) -> DataFrame:
+def save_cells(batch: MicroBatch, cells: DataFrame, counters: Sequence[str] = ()) -> None:
+    """Store the cells of the windows that stay open, with any further `counters` summed along."""
+    closes_at = closing_time(batch.limits)
+    batch.revise(WINDOWS, merge_cells(cells.where(~batch.releases(closes_at)), WINDOW, counters), closes_at)
+
+
+def current_stats(cells: DataFrame) -> DataFrame:
     """The statistics of each window in `open_cells`, and whether the batch `changed` them."""
-    return cell_stats(cells, WINDOW, cells, changed=F.count("record_id") > 0, **extra)
+    return cell_stats(cells, WINDOW, cells, changed=F.count("record_id") > 0)

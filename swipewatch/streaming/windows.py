@@ -16,13 +16,16 @@ from swipewatch.operators.windows import (
     assign_sliding_windows,
     assign_windows,
     cell_stats,
+    closing_time,
     is_late,
     merge_cells,
     running_stats,
+    while_open,
 )
+from swipewatch.settings import Limits
 from swipewatch.sources.outputs import latest_by
 from swipewatch.streaming import stages
-from swipewatch.streaming.job import MicroBatch, StreamJob
+from swipewatch.streaming.job import MicroBatch, StreamJob, with_earlier
 
 _ALERT = ("card_key", "window_start", "alert_type")
 _SESSIONS = "sessions"
@@ -35,17 +38,41 @@ class PaymentStream(StreamJob):
         return stream.select(*stages.PAYMENT_COLUMNS)
 
 
-class WindowStatsStream(PaymentStream):
-    """Upserts into `windows` the statistics of every card and window that a batch adds to."""
+def in_open_windows(payments: DataFrame, seconds: int, limits: Limits) -> DataFrame:
+    """The payments of a stream that arrive before their window `closes_at`, for grouping in Spark's state store.
+
+    The watermark follows arrivals, so a wrong event clock cannot advance it. Giving its marker to the
+    closing time makes Spark release a window that is grouped by it when arrivals have passed that time.
+    """
+    timed = payments.withWatermark("arrival_time", f"{limits.state_grace_seconds} seconds")
+    marker = timed.schema["arrival_time"].metadata if limits.expiring else {}
+    closes_at = closing_time(limits).alias("closes_at", metadata=marker)
+    return while_open(assign_windows(timed, seconds), limits).select("*", closes_at)
+
+
+class WindowStatsStream(StreamJob):
+    """Upserts into `windows` the statistics of every card and window that a batch adds to.
+
+    They do not depend on order, so they live in Spark's state store behind a partial aggregation.
+    """
+
+    output_mode = "update"
 
     def __post_init__(self) -> None:
         self.windows = self.upsert_table("windows", latest_by("card_key", "window_start"))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        windows = in_open_windows(stream, self.limits.window_seconds, self.limits).groupBy(*WINDOW, "closes_at")
+        return windows.agg(
+            F.count("*").alias("transaction_count"),
+            F.sum("amount").alias("amount_sum"),
+            F.sort_array(F.collect_set("country")).alias("countries"),
+            F.size(F.collect_set("merchant_id")).cast("long").alias("merchant_count"),
+            F.count_if(is_late()).alias("late_count"),
+        )
+
     def process(self, batch: MicroBatch) -> None:
-        windowed = assign_windows(batch.rows, self.limits.window_seconds)
-        cells = stages.open_cells(batch, windowed.withColumn("late_count", is_late().cast("long")), ["late_count"])
-        stats = stages.current_stats(cells, late_count=F.sum("late_count"))
-        batch.emit(self.windows, stats.where("changed").select(*WINDOW, *STATISTICS, "late_count"))
+        batch.emit(self.windows, batch.rows.drop("closes_at"))
 
 
 class EarlyAlertStream(PaymentStream):
@@ -95,11 +122,11 @@ class SessionStream(PaymentStream):
         timely = stages.drop_resends(batch).where(F.col("arrival_time") <= plus_seconds("event_time", max_delay))
         instants = timely.withColumns({"session_start": F.col("event_time"), "session_end": F.col("event_time")})
         fresh = as_cells(instants.select(*SESSION, "record_id", "merchant_id", "country", "amount"))
-        joined = join_sessions(batch.with_state(_SESSIONS, fresh), self.gap_seconds, ["record_id", "merchant_id"])
-        cells = batch.cache(joined)
-        quiet_seconds = self.gap_seconds + max_delay + max(self.limits.state_grace_seconds, 1)
-        is_over = batch.reached(F.col("session_end"), quiet_seconds)
-        batch.save_state(_SESSIONS, merge_cells(cells.where(~is_over), SESSION))
+        over_at = plus_seconds("session_end", self.gap_seconds + max_delay + 1)
+        is_over = batch.releases(over_at)
+        spans = with_earlier(fresh, batch.recall(_SESSIONS, "card_key", is_over))
+        cells = batch.cache(join_sessions(spans, self.gap_seconds, ["record_id", "merchant_id"]))
+        batch.revise(_SESSIONS, merge_cells(cells.where(~is_over), SESSION), over_at)
         batch.emit(self.closed, _session_stats(cells.where(is_over)))
 
     def sessions(self) -> DataFrame:

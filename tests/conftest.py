@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from swipewatch.operators.hot_keys import SEGMENT_ROWS_SETTING
 from tests.support import made_up
 from tests.support.data import Tables
+from tests.support.inbox import Inbox
 
 
 def pytest_addoption(parser):
@@ -53,6 +54,8 @@ def tiny_segments(setting):
 
 @pytest.fixture(scope="session")
 def sample(request):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("sample"))
 
 
@@ -75,3 +78,18 @@ def empty(spark, tmp_path_factory):
 @pytest.fixture(params=["sample", "skewed", "empty"])
 def tables(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def messages(spark, tmp_path):
+    return Inbox(spark, tmp_path / "inbox", "raw_messages")
+
+
+@pytest.fixture
+def payments(spark, tmp_path):
+    return Inbox(spark, tmp_path / "inbox", "card_payments")
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")

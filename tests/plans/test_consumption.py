@@ -101,3 +101,16 @@ def test_repair_restores_the_fullest_version(spark, tables):
             figures = best.transaction_count, best.amount_sum, best.countries, best.merchant_count
             expected.append((best.alert_id, stored.transaction_count, best.record_id, *figures))
     assert_same_rows(consumption.alert_table_repair(spark, tables.path), expected)
+
+
+def test_sessions_end_when_the_topics_fall_silent(spark, tables, tmp_path):
+    followed = [message for message in tables.output_messages if message.topic in ("fraud.alerts", "invalid.events")]
+    expected, figures = [], []
+    for session in model.stretches(followed, lambda message: message.arrival_time, 20):
+        alerts, rejects = model.well_formed_alerts(session), len(model.reject_envelopes(session))
+        latest, start = {alert.alert_id: alert for alert in alerts}, session[0].arrival_time
+        counts = len(alerts), len(latest), len(alerts) - len(latest), rejects, len(session) - len(alerts) - rejects
+        expected.append((session[0].record_id, start, session[-1].arrival_time, *counts))
+        figures += [(start, alert.alert_id, alert.transaction_count, alert.amount_sum) for alert in latest.values()]
+    assert_same_rows(consumption.consume_until_idle(spark, tables.path, output=str(tmp_path)), expected)
+    assert_same_rows(SnapshotTable(spark, f"{tmp_path}/session_alerts").read(), figures)

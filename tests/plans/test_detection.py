@@ -2,28 +2,26 @@ import json
 from collections import Counter
 from types import SimpleNamespace
 
+import pytest
+
 from swipewatch.plans import detection
 from tests.support import model
 from tests.support.data import assert_same_rows, rows_of
-
-
-def screened(messages):
-    checked = model.checked(messages)
-    gated = model.gate(model.valid(checked))
-    kept = model.dedup(model.timely(gated))
-    return SimpleNamespace(
-        invalid=[message for message in checked if message.code],
-        late=[event for event in gated if event.too_late],
-        timely=model.timely(gated),
-        kept=kept,
-        alerts=model.alerts(model.windows(kept, lateness=120)),
-    )
+from tests.support.model import screened
 
 
 def test_stream_alerts(spark, sample):
     assert_same_rows(detection.detect_stream_alerts(spark, sample.path), screened(sample.raw_messages).alerts)
 
 
+def test_alert_versions(spark, tables):
+    expected = []
+    for card, start, _, late, payments in model.panes(screened(tables.raw_messages).kept):
+        timing = ("LATE", late.arrival_time, late.record_id) if late else ("ON_TIME", start + model.seconds(60), None)
+        expected += [(alert[0], alert[5], *timing, *alert[6:]) for alert in model.alerts({(card, start): payments})]
+    assert_same_rows(detection.detect_alert_versions(spark, tables.path), expected)
+
+
 def test_stream_keeps_whole_payloads(spark, odd):
     rows = rows_of(detection.detect_stream_processed(spark, odd.path))
     kept = {event.record_id: event for event in screened(odd.raw_messages).kept}
@@ -111,16 +109,16 @@ def test_every_line_is_accounted_for(spark, tables):
     assert_same_rows(detection.detect_from_files(spark, tables.path), expected)
 
 
-def test_published_rules_take_over_from_the_builtin_ones(spark, odd):
+@pytest.mark.parametrize("slices", [3, 4, 7])
+def test_published_rules_take_over_from_the_builtin_ones(spark, odd, slices):
     messages = odd.raw_messages
-    first, last = messages[0].arrival_time, messages[-1].arrival_time
-    edited_at = next(m.arrival_time for m in messages if m.arrival_time > first + (last - first) / 3)
+    edited_at = next(m.arrival_time for m in messages if m.arrival_time >= model.midpoint(messages))
     kept = screened(messages).kept
     before = model.configured_alerts([event for event in kept if event.arrival_time < edited_at], model.BUILTIN_RULES)
     after = model.configured_alerts(kept, odd.rule_settings)
     still_open = [alert for alert in after if alert[3] + model.seconds(120) > edited_at]
-    expected = {alert[:4]: alert for alert in before + still_open}
-    assert_same_rows(detection.live_rule_reload(spark, odd.path), expected.values())
+    expected = before + still_open
+    assert_same_rows(detection.live_rule_reload(spark, odd.path, min_slices=slices), expected)
 
 
 def test_health_shows_the_backlog_drain(spark, odd):

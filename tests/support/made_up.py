@@ -10,6 +10,7 @@ import random
 from datetime import UTC, datetime, timedelta
 from types import SimpleNamespace
 
+from tests.support import model
 from tests.support.model import EPOCH, MEMBERS, iso, seconds
 
 START = datetime(2025, 3, 8, 22, 30, tzinfo=UTC)
@@ -206,8 +207,35 @@ def _rule_settings():
     return [dict(zip(names, (number, *rule), strict=True)) for number, rule in enumerate(rules, 1)]
 
 
+def _faulty_run(rng, deliveries):
+    """The input of a run whose reader pauses, and its outputs with some lost, repeated, altered or cut off."""
+    waits = [0] * 25 + [-5, 60, 119, 120, 121, 130, 140, 180, 300]
+    inputs = _numbered(rng, _on_topic(rng, deliveries))
+    inputs = [row | {"broker_time": row["arrival_time"] - seconds(rng.choice(waits))} for row in inputs]
+    in_order = sorted((SimpleNamespace(**row) for row in inputs), key=lambda row: (row.arrival_time, row.record_id))
+    run, names = model.screened(in_order), "alert_id key window_start window_end alert_type transaction_count".split()
+    names += ["amount_sum", "countries", "merchant_count", "generated_at"]
+    bodies = {
+        "transactions.processed": [event.body for event in run.kept],
+        "invalid.events": [
+            {"raw": model.readable(message.msg_value), "reason": f"{message.code or 'descartado_por_tardio'}: why"}
+            for message in run.invalid + run.late
+        ],
+        "fraud.alerts": [dict(zip(names, (*alert, "now"), strict=True)) for alert in run.alerts],
+        "other": [{}],
+    }
+    faults = [{}] * 40 + [{"amount": 3, "amount_sum": 3}, {"event_id": "new", "alert_id": "new"}]
+    faults += [{"raw": 5}, {"reason": 5}]
+    outputs = []
+    for topic, own in bodies.items():
+        texts = [json.dumps(body | rng.choice(faults)) for body in own for _ in range(rng.choice([0, 2] + [1] * 8))]
+        written = [(at(n // 2), None, rng.choice([text] * 20 + [text[:-1], None])) for n, text in enumerate(texts)]
+        outputs += [row | {"topic": topic} for row in _on_topic(rng, written)]
+    return {"run_inputs": inputs, "run_outputs": _numbered(rng, outputs)}
+
+
 def tables(seed=7):
-    """The rows of all seven tables, by table name."""
+    """The rows of the tables, by table name."""
     rng = random.Random(seed)
     deliveries = [
         (arrival, rng.choice([body["key"]] * 12 + [None, "", "HOT"]), json.dumps(body, ensure_ascii=False).encode())
@@ -233,4 +261,5 @@ def tables(seed=7):
         "payment_verdicts": verdicts,
         "topic_partitions": [{"topic": topic, "partition_id": number} for topic, number in listed],
         "rule_settings": _rule_settings(),
+        **_faulty_run(rng, deliveries),
     }

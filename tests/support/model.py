@@ -31,10 +31,10 @@ NOT_JSON = object()
 
 Rule = namedtuple("Rule", "rule_id alert_type metric window_seconds threshold is_inclusive is_enabled")
 BUILTIN_RULES = [
-    Rule(1, "HIGH_FREQUENCY", "transaction_count", 60, 6, True, True),
-    Rule(2, "HIGH_AMOUNT", "amount_sum", 60, 5_000_000, False, True),
-    Rule(3, "MULTI_COUNTRY", "country_count", 60, 2, True, True),
-    Rule(4, "MULTI_MERCHANT", "merchant_count", 60, 4, True, True),
+    Rule(None, "HIGH_FREQUENCY", "transaction_count", 60, 6, True, True),
+    Rule(None, "HIGH_AMOUNT", "amount_sum", 60, 5_000_000, False, True),
+    Rule(None, "MULTI_COUNTRY", "country_count", 60, 2, True, True),
+    Rule(None, "MULTI_MERCHANT", "merchant_count", 60, 4, True, True),
 ]
 
 
@@ -69,11 +69,11 @@ def midpoint(rows):
     return floor(rows[0].arrival_time + (rows[-1].arrival_time - rows[0].arrival_time) // 2, 1)
 
 
-def stretches(rows, time):
-    """The rows in order of `time`, cut wherever more than 300 seconds pass."""
+def stretches(rows, time, gap=300):
+    """The rows in order of `time`, cut wherever more than `gap` seconds pass."""
     found = []
     for row in sorted(rows, key=time):
-        if not found or time(row) - time(found[-1][-1]) > seconds(300):
+        if not found or time(row) - time(found[-1][-1]) > seconds(gap):
             found.append([])
         found[-1].append(row)
     return found
@@ -239,6 +239,20 @@ def alerts(by_window):
     return rows
 
 
+def screened(messages):
+    """What each stage of the detector makes of raw messages."""
+    judged = checked(messages)
+    gated = gate(valid(judged))
+    kept = dedup(timely(gated))
+    return SimpleNamespace(
+        invalid=[message for message in judged if message.code],
+        late=[event for event in gated if event.too_late],
+        timely=timely(gated),
+        kept=kept,
+        alerts=alerts(windows(kept, lateness=120)),
+    )
+
+
 def panes(payments):
     """(card, window start, pane index, the late payment or None, payments so far) of every pane."""
     for (card, start), rows in windows(payments, lateness=120).items():

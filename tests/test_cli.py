@@ -1,4 +1,5 @@
 import json
+from collections import Counter
 
 import pytest
 
@@ -66,10 +67,15 @@ def test_files_in_json_lines_out(spark, tmp_path):
     assert SnapshotTable(spark, f"{tmp_path}/out/outcomes").read().count() == 9
 
 
-def test_consume_once(spark, odd, tmp_path):
+def test_consume_twice_and_compact(spark, odd, tmp_path, capsys):
     main(["consume", "--once", "--folder", as_folder(odd, "output_messages", tmp_path), "--output", f"{tmp_path}/out"])
-    expected = {(alert.alert_id,) for alert in model.well_formed_alerts(odd.output_messages)}
-    assert_same_rows(Consumer(spark, f"{tmp_path}/out").alerts.read().select("alert_id"), expected)
+    (tmp_path / "output_messages" / "again.parquet").hardlink_to(f"{odd.path}/output_messages.parquet")
+    main(["consume", "--once", "--folder", f"{tmp_path}/output_messages", "--output", f"{tmp_path}/out"])
+    main(["compact", "--output", f"{tmp_path}/out"])
+    alerts = Consumer(spark, f"{tmp_path}/out").alerts.read()
+    expected = Counter(alert.alert_id for alert in 2 * model.well_formed_alerts(odd.output_messages))
+    assert_same_rows(alerts.select("alert_id", "versions"), expected.items())
+    assert all("/compacted/" in name for name in alerts.inputFiles()) and "distinct_alerts" in capsys.readouterr().out
 
 
 def test_skew_prints_its_verdict_and_refuses_an_unknown_topic(odd, empty, tmp_path, capsys):

@@ -9,7 +9,7 @@ from swipewatch.operators.alerts import stamp
 from swipewatch.operators.messages import encode_alerts, encode_rejects, read_alerts
 from swipewatch.plans.windows import rule_alerts
 from swipewatch.sources.folders import SHARED_FOLDER_SETTING, Folder, scratch_path
-from swipewatch.sources.json_lines import read_lines
+from swipewatch.sources.json_lines import HiddenFileError, read_lines
 from swipewatch.sources.kafka import Broker, TopicSink, from_records
 from swipewatch.sources.outputs import BatchTable, SnapshotTable, UpsertTable, latest_by
 from swipewatch.sources.tables import literal_table
@@ -43,7 +43,7 @@ def test_a_batch_is_written_once_and_wholly_or_not_at_all(spark, tmp_path):
     assert not table.write(pairs(spark, a=2), 1)
     with pytest.raises(PySparkException):
         table.write(pairs(spark, a=3, b=0).withColumn("value", 1 % F.col("value")), 2)
-    table.write_each(pairs(spark, c=1, d=2).withColumn("batch", F.col("value")))
+    assert table.write(pairs(spark, d=2), 2)
     assert_same_rows(BatchTable(spark, str(tmp_path)).read(), [("a", 1, 1), ("d", 2, 2)])
 
 
@@ -75,6 +75,26 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path, tiny_segments, s
     assert_same_rows(found, [(name, *line) for name, texts in lines.items() for line in enumerate(texts, 1)])
 
 
+def test_only_files_of_equal_name_and_content_are_a_second_delivery(spark, tmp_path):
+    folder = tmp_path / "in box"
+    for name, content in {"d1": b"a\r\n{\r}\n", "d2": b"b\xff\r\n", "d3": b"a\r\n{\r}\n"}.items():
+        (folder / name).mkdir(parents=True)
+        (folder / name / "part-0.jsonl").write_bytes(content)
+        (folder / name / "_SUCCESS").touch()
+    lines = read_lines(spark, str(folder)).withColumn("line_text", F.col("line_text").cast("binary"))
+    expected = [("d1/part-0.jsonl", 1, b"a"), ("d1/part-0.jsonl", 2, b"{\r}"), ("d2/part-0.jsonl", 1, b"b\xff")]
+    assert_same_rows(lines, expected)
+    (folder / "d2" / "_b.jsonl").write_text("{}")
+    with pytest.raises(HiddenFileError, match="_b.jsonl"):
+        read_lines(spark, str(folder))
+
+
+def test_a_table_is_not_compacted_with_another_kinds_merge(spark, tmp_path):
+    UpsertTable(spark, str(tmp_path), lambda rows: rows.groupBy("name").sum(), "sums").write(pairs(spark, a=1), 1)
+    with pytest.raises(ValueError, match="kind sums"):
+        UpsertTable(spark, str(tmp_path), latest_by("name")).compact()
+
+
 def test_subscription_starts_at_the_oldest_message():
     assert BROKER.subscription(["a", "b"]) == {
         "subscribe": "a,b",

@@ -1,7 +1,6 @@
 """What the streaming jobs do from one micro-batch to the next. All payments are made up."""
 
 import json
-from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,10 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from swipewatch.settings import Limits
-from swipewatch.sources.tables import SCHEMAS, stream_folder
 from swipewatch.streaming import stages
-from swipewatch.streaming.consumer import JournalingConsumer
-from swipewatch.streaming.detector import Detector, Outputs
+from swipewatch.streaming.consumer import JournalingConsumer, SessionConsumer
+from swipewatch.streaming.detector import Detector, Mode, Outputs, Timing
 from swipewatch.streaming.live_rules import ConfiguredDetector
 from swipewatch.streaming.panes import AlertPublisher, PaneStream
 from swipewatch.streaming.replay import Replay
@@ -20,58 +18,16 @@ from swipewatch.streaming.screening import DedupStream, GateStream
 from swipewatch.streaming.sketches import HotCardStream, MerchantSketchStream
 from swipewatch.streaming.windows import EarlyAlertStream, SessionStream
 from tests.support import made_up, model
-from tests.support.data import arrow_table, assert_same_rows, frame, rows_of
+from tests.support.data import assert_same_rows, frame, rows_of
+from tests.support.inbox import BURST, Inbox
 from tests.support.made_up import at
 
 
-class Inbox:
-    """A watched folder. Each delivery is one file, which the job handles in a run of its own."""
-
-    def __init__(self, spark, folder, table):
-        self.folder, self.table, self.numbers = folder, table, count()
-        folder.mkdir()
-        self.stream = stream_folder(spark, str(folder), SCHEMAS[table])
-
-    def deliver(self, job, *events):
-        """Deliver (arrival, event time) pairs in seconds, each optionally followed by changed members."""
-        rows = []
-        for arrival, time, *more in events:
-            number = next(self.numbers)
-            changes = {"event_id": f"e{number}", **dict(*more)}
-            message = {"msg_key": changes.get("key"), "msg_value": made_up.payload(time, **changes)}
-            rows.append(made_up.payment(number, at(arrival), at(time), **changes) | message)
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{next(self.numbers)}.parquet")
-        return self.run(job)
-
-    def run(self, job):
-        query = job.start(self.stream, trigger_seconds=None)
-        query.awaitTermination()
-        return query.lastProgress
-
-
 class BrokenSink:
     def write(self, rows, batch):
         raise OSError("the output is out of reach")
 
 
-@pytest.fixture
-def messages(spark, tmp_path):
-    return Inbox(spark, tmp_path / "inbox", "raw_messages")
-
-
-@pytest.fixture
-def payments(spark, tmp_path):
-    return Inbox(spark, tmp_path / "inbox", "card_payments")
-
-
-@pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "output")
-
-
-BURST = [(second, second) for second in (0, 5, 10, 15, 20, 30)]
-
-
 def test_detector_updates_refuses_and_forgets(spark, messages, output):
     detector = Detector(spark, output)
 
@@ -87,6 +43,8 @@ def test_detector_updates_refuses_and_forgets(spark, messages, output):
     messages.deliver(detector, (9000, 9000, {"key": "c2"}))
     for stage in (stages.CARDS, stages.EVENTS, stages.WINDOWS):
         assert detector.state(stage).read().count() == 1
+    messages.deliver(detector, (9001, 9001, {"key": "c2"}))
+    for stage in (stages.CARDS, stages.EVENTS, stages.WINDOWS):
         assert len(list(Path(output, "checkpoint", "stages", stage).iterdir())) == 2
     files = sorted(Path(output).rglob("*.parquet"))
     messages.run(detector)
@@ -202,7 +160,7 @@ def test_hot_card_state_stays_bounded(spark, messages, output):
     for start in (0, 100):
         keys = ["hot"] * 100 + [f"k{n}" for n in range(start, start + 100)] + ["warm"] * 5
         messages.deliver(job, *((0, 0, {"key": key}) for key in keys))
-        assert job.state("counters").read().count() <= 10
+        assert job.summary("counters").read().count() <= 10
         assert rows_of(job.hot_cards().select("msg_key")) == [("hot",)]
 
 
@@ -216,3 +174,56 @@ def test_consumer_resumes_after_a_stop(spark, odd, output):
     assert_same_rows(consumer.journal.read().select("record_id", "version_no"), numbered)
     reasons = [(reject.record_id, reject.reason) for reject in model.reject_envelopes(odd.output_messages)]
     assert_same_rows(consumer.reasons.read().select("record_id", "reason"), reasons)
+
+
+def test_the_detector_can_publish_at_the_windows_end_and_after_each_late_payment(spark, messages, output):
+    def deliver(*events):
+        messages.deliver(Detector(spark, output, timing=Timing.WINDOW_END), *events)
+        return sorted(rows_of(detector.versions.read().select("transaction_count", "timing", "due_at")))
+
+    detector = Detector(spark, output, timing=Timing.WINDOW_END)
+    assert [total for _, total in rows_of(detector.counters())] == [0] * 5
+    assert deliver(*BURST) == []
+    assert deliver((60, 60, {"key": "c2", "amount": 6_000_000})) == [(6, "ON_TIME", at(60))]
+    assert deliver((70, 25))[1:] == [(7, "LATE", at(70))]
+    detector.finish()
+    assert_same_rows(detector.outputs.alerts.read().select("card_key", "transaction_count"), [("c1", 7), ("c2", 1)])
+    counters = detector.counters(with_alerts=True)
+    assert [total for _, total in rows_of(counters)] == [0, 8, 0, 0, 8, 3] and len(counters.inputFiles()) == 1
+
+
+def test_slices_stay_even_beside_a_stray_arrival_and_bound_the_batches_of_a_run(spark, output):
+    rows = [{"record_id": n, "arrival_time": at(n or -(10**8)), "msg_value": made_up.payload(n)} for n in range(300)]
+    detector = Detector(spark, output, mode=Mode.BOUNDED)
+    Replay(frame(spark, "raw_messages", rows)).catch_up(detector)
+    sizes = [size for (size,) in rows_of(detector.tallies.read().select("kept"))]
+    assert len(sizes) == 3 and sum(sizes) == 300 and max(sizes) < 130
+
+
+def test_the_consumer_reads_no_more_files_as_it_ages(spark, odd, output):
+    consumer, folders = JournalingConsumer(spark, output, compact_every=2), []
+
+    def count_folders(_):
+        folders.append(len({Path(name).parent for name in consumer.alerts.read().inputFiles()}))
+
+    alerts = [message for message in odd.output_messages if message.topic == "fraud.alerts"]
+    Replay(frame(spark, "output_messages", alerts), min_slices=7).feed(consumer, watch=count_folders)
+    assert folders == [1, 2, 2, 3, 2, 3, 2]
+    versions = model.group(model.well_formed_alerts(alerts), lambda alert: alert.alert_id)
+    numbered = [(alert.record_id, number) for own in versions.values() for number, alert in enumerate(own, 1)]
+    assert_same_rows(consumer.journal.read().select("record_id", "version_no"), numbered)
+    assert dict(rows_of(consumer.alerts.read().select("alert_id", "versions"))) == {
+        alert_id: len(own) for alert_id, own in versions.items()
+    }
+
+
+def test_the_consumer_exits_when_idle_and_starts_its_next_session_afresh(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path / "inbox", "output_messages")
+
+    def session(*numbers):
+        for number in numbers:
+            inbox.add([{"record_id": number, "topic": "invalid.events", "arrival_time": at(0), "msg_value": "{}"}])
+        reports = SessionConsumer(spark, output, idle_seconds=1).run(inbox.stream, trigger_seconds=0)
+        return rows_of(reports["sessions"].select("first_record_id", "invalid_events", "alert_messages"))
+
+    assert [session(1, 2), session(), session(3)] == [[(1, 2, 0)], [(None, 0, 0)], [(3, 1, 0)]]

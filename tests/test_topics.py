@@ -2,7 +2,9 @@
 
 import json
 import pickle
+import re
 from pathlib import Path
+from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
@@ -68,15 +70,25 @@ def broker(spark, tmp_path, monkeypatch):
 
     spark.dataSource.register(Topics)
     monkeypatch.setattr(kafka, "CONNECTOR", Topics.name())
+    listed = [SimpleNamespace(partition=lambda number=number: number) for number in (0, 1)]
+    client = SimpleNamespace(partitionsFor=lambda topic: listed, close=lambda: None)
+    monkeypatch.setattr(kafka, "open_client", lambda spark, settings: settings["bootstrap.servers"] and client)
     return tmp_path
 
 
-def test_from_topic_to_topics_to_the_alert_table(spark, broker):
+def test_from_topic_to_topics_to_the_alert_table(spark, broker, capsys):
     # Made up: a burst of six payments, a resend and a message that was cut off.
     payloads = [made_up.payload(second) for second in (0, 1, 2, 3, 4, 5, 5)] + [b'{"cut']
     (broker / "transactions.raw-0").write_bytes(pickle.dumps([(b"c1", payload) for payload in payloads]))
     source = ["--brokers", str(broker)]
-    main(["detect", *source, "--publish-to", str(broker), "--mode", "scheduled", "--output", f"{broker}/detector"])
+    detector = ["--output", f"{broker}/detector"]
+    main(["status", *detector])
+    assert re.search(r"alerts_emitted\| +0", capsys.readouterr().out)
+    main(["detect", *source, *detector, "--publish-to", str(broker), "--mode", "bounded", "--timing", "window-end"])
+    main(["status", *detector])
+    assert re.search(r"(?s)alerts_emitted\| +1.*checkpoint_age_seconds", capsys.readouterr().out)
+    main(["reconcile", *source, "--output", f"{broker}/audit"])
+    assert SnapshotTable(spark, f"{broker}/audit/partitions").read().where("messages = 0").count() == 4
     main(["consume", *source, "--once", "--output", f"{broker}/consumer"])
     main(["skew", *source, "--output", f"{broker}/skew"])
 
@@ -88,4 +100,5 @@ def test_from_topic_to_topics_to_the_alert_table(spark, broker):
     ((alert_id, _),) = topic("fraud.alerts")
     alerts = Consumer(spark, f"{broker}/consumer").alerts.read()
     assert rows_of(alerts.select("alert_id", "transaction_count")) == [(alert_id.decode(), 6)]
-    assert rows_of(SnapshotTable(spark, f"{broker}/skew/partitions").read()) == [(0, 8, 100.0, 1, 0)]
+    partitions = SnapshotTable(spark, f"{broker}/skew/partitions").read()
+    assert sorted(rows_of(partitions)) == [(0, 8, 100.0, 1, 0), (1, 0, 0.0, 0, 0)]
