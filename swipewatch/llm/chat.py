@@ -7,34 +7,41 @@ form is unambiguous too.
 Conversations are sorted by the hashes of their turns, which lists the corpus's prefix tree depth-first.
 Range partitioning cuts that list wherever it must, so a first turn or a whole conversation that a large
 share of the corpus has in common is spread over many tasks. Each task streams its part into trees of
-bounded size. Like a document, a single conversation has to fit into one row.
+bounded size. Before that, a very long conversation is cut between turns into chapters, so that no task
+has to hold it whole.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from swipewatch.llm.batches import SLICE_BYTES
 from swipewatch.llm.byte_bpe import Codec, serialise_model
 from swipewatch.llm.columns import per_worker, whole_text
 from swipewatch.llm.tables import MULTILINGUAL_RANKS, read_ranked_tokens
+from swipewatch.operators.hot_keys import KeySplit, following, running_sum
+from swipewatch.sources.folders import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TREES = (
-    "tree_id long, token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,"
+    "tree_id long, chapter long, token_ids array<int>, position_ids array<long>, loss_mask array<boolean>,"
     " nodes array<struct<start int, end int, parent int, weight int, attends array<struct<start int, end int>>>>,"
-    " conversations array<struct<conv_id long, node int>>"
+    " conversations array<struct<conv_id long, node int, n_tokens long, is_whole boolean>>"
+)
+CHAPTERS = (
+    "conv_id long, chapter long, turns array<struct<role string, text string>>, loss_text string, formatted string"
 )
-CONVERSATIONS = "conv_id long, turns array<struct<role string, text string>>, loss_text string, formatted string"
 
 _TURN = re.compile(rf"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
-_ROWS_AT_ONCE = 128
+_TURN_OVERHEAD_BYTES = 32
+_SORTED_CHARS = 64
 
 
 def escape(text: str) -> str:
@@ -58,8 +65,8 @@ def _unescape_role(role: str) -> str:
 class _Tree:
     """A prefix tree to which conversations are added in depth-first order, each as a list of (ids, mask)."""
 
-    def __init__(self):
-        self.size, self.conversations = 0, []
+    def __init__(self, chapter: int):
+        self.chapter, self.size, self.conversations = chapter, 0, []
         self._nodes, self._turns, self._positions, self._trail = [], [], [], []
 
     def shared_turns(self, turns: list[tuple]) -> int:
@@ -68,7 +75,7 @@ class _Tree:
         differ = (depth for depth, (node, (ids, _)) in pairs if not np.array_equal(self._turns[node][0], ids))
         return next(differ, min(len(self._trail), len(turns)))
 
-    def add(self, conv_id: int | None, turns: list[tuple], shared: int) -> None:
+    def add(self, conv_id: int | None, is_whole: bool, turns: list[tuple], shared: int) -> None:
         """Append the turns after the `shared` ones."""
         del self._trail[shared:]
         position = sum(len(ids) for ids, _ in turns[:shared])
@@ -80,21 +87,34 @@ class _Tree:
             self._trail.append(len(self._nodes))
             self._nodes.append({"start": start, "end": end, "parent": parent, "weight": 0, "attends": attends})
             self._turns.append((ids, mask))
-            self._positions.append(np.arange(position, position + len(ids), dtype=np.int32))
+            self._positions.append(np.arange(position, position + len(ids)))
             self.size, position = end, position + len(ids)
         for node in self._trail:
             self._nodes[node]["weight"] += 1
-        self.conversations.append((conv_id, self._trail[-1]))
+        self.conversations.append((conv_id, self._trail[-1], position, is_whole))
 
     def row(self) -> dict:
         """The tree as a row of `TREES`."""
         ids, masks = map(np.concatenate, zip(*self._turns, strict=True))
         tokens = {"token_ids": ids, "position_ids": np.concatenate(self._positions), "loss_mask": masks}
-        return tokens | {"tree_id": self.conversations[0][0], "nodes": self._nodes, "conversations": self.conversations}
+        names = {"tree_id": self.conversations[0][0], "chapter": self.chapter}
+        return names | tokens | {"nodes": self._nodes, "conversations": self.conversations}
+
+
+def _in_groups(rows: Iterable[dict], size_of: Callable[[dict], int]) -> Iterator[list[dict]]:
+    """Consecutive rows whose sizes add up to about `SLICE_BYTES`."""
+    group, size = [], 0
+    for row in rows:
+        group.append(row)
+        if (size := size + size_of(row)) >= SLICE_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], codec: Codec, learn_end: bool) -> Iterator[tuple]:
-    """Each conversation's id, and the token ids and loss mask of each of its turns."""
+    """Each chapter's row, and the token ids and loss mask of each of its turns."""
     opening, closing = [codec.size], [codec.size + 1, *codec.encode(pa.array(["\n"]))[0].as_py()]
 
     def ids_of(texts: list[str]) -> Iterator[np.ndarray]:
@@ -108,24 +128,24 @@ def _encoded(batches: Iterable[pa.RecordBatch], codec: Codec, learn_end: bool) -
         mask[1 + len(header) : 1 + len(header) + len(body) + learn_end] = turn["role"] == "assistant"
         return ids, mask
 
-    for batch in batches:
-        for first in range(0, len(batch), _ROWS_AT_ONCE):
-            rows = batch.slice(first, _ROWS_AT_ONCE).to_pylist()
-            turns = [turn for row in rows for turn in row["turns"]]
-            headers = ids_of([_escape_role(turn["role"]) + "\n" for turn in turns])
-            encoded = map(laid_out, turns, headers, ids_of([escape(turn["text"]) for turn in turns]))
-            yield from ((row["conv_id"], list(islice(encoded, len(row["turns"])))) for row in rows)
+    stream = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    for rows in _in_groups(stream, lambda row: row["bytes"]):
+        turns = [turn for row in rows for turn in row["turns"]]
+        headers = ids_of([_escape_role(turn["role"]) + "\n" for turn in turns])
+        encoded = map(laid_out, turns, headers, ids_of([escape(turn["text"]) for turn in turns]))
+        yield from ((row, list(islice(encoded, len(row["turns"])))) for row in rows)
 
 
-def _grown(conversations: Iterable[tuple], max_tokens: int, max_conversations: int) -> Iterator[dict]:
-    tree = _Tree()
-    for conv_id, turns in conversations:
-        shared = tree.shared_turns(turns)
+def _grown(chapters: Iterable[tuple], max_tokens: int, max_conversations: int) -> Iterator[dict]:
+    tree = _Tree(0)
+    for row, turns in chapters:
+        shared = 0 if tree.chapter or row["chapter"] else tree.shared_turns(turns)
         added = sum(len(ids) for ids, _ in turns[shared:])
-        if tree.size and (not shared or tree.size + added > max_tokens or len(tree.conversations) >= max_conversations):
-            yield tree.row()
-            tree, shared = _Tree(), 0
-        tree.add(conv_id, turns, shared)
+        if not shared or tree.size + added > max_tokens or len(tree.conversations) >= max_conversations:
+            if tree.size:
+                yield tree.row()
+            tree, shared = _Tree(row["chapter"]), 0
+        tree.add(row["conv_id"], row["is_whole"], turns, shared)
     if tree.size:
         yield tree.row()
 
@@ -147,68 +167,105 @@ def _read_back(batches: Iterable[pa.RecordBatch], codec: Codec) -> Iterator[dict
             learned = np.split(ids, np.flatnonzero(np.diff(all_mask[seen] & is_text)) + 1)[1::2]
             yield {
                 "conv_id": conversation["conv_id"],
+                "chapter": tree["chapter"].as_py(),
                 "turns": [(_unescape_role(role), unescape(text)) for role, text in _TURN.findall(formatted)],
                 "loss_text": "".join(map(unescape, texts_of(learned))),
                 "formatted": formatted,
             }
 
 
-def _map_rows(source: DataFrame, ranks: str, rows_of, layout: str) -> DataFrame:
+def _map_rows(source: DataFrame, ranks: str, rows_of: Callable, size_of: Callable, layout: str) -> DataFrame:
     """`mapInArrow` with a function from batches and a codec to rows."""
     model = serialise_model(read_ranked_tokens(ranks))
     codec, schema = per_worker(source.sparkSession, lambda: Codec(model)), to_arrow_schema(StructType.fromDDL(layout))
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = rows_of(batches, codec())
-        while some := list(islice(rows, _ROWS_AT_ONCE)):
-            yield pa.RecordBatch.from_pylist(some, schema)
+        return (pa.RecordBatch.from_pylist(rows, schema) for rows in _in_groups(rows_of(batches, codec()), size_of))
 
     return source.mapInArrow(apply, layout)
 
 
+def _chapters(turns: DataFrame, chapter_bytes: int) -> DataFrame:
+    """The ordered `turns` and the `bytes` of each `conv_id` and `chapter`, and whether that `is_whole`."""
+    role, text = whole_text("role"), whole_text()
+    openings = (F.left(each, F.lit(_SORTED_CHARS)) for each in (role, text))
+    placed = turns.select(
+        F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation"),
+        F.struct(F.col("turn").isNull(), "turn", *openings, F.xxhash64(role, text)).alias("place"),
+        F.struct(role.alias("role"), text.alias("text")).alias("said"),
+        (F.octet_length(role) + F.octet_length(text) + _TURN_OVERHEAD_BYTES).alias("bytes"),
+    )
+    split = KeySplit.plan(placed, ["conversation"], ["place"])
+    summed = split.running(placed, bytes_so_far=running_sum("bytes"), next_bytes=following("bytes"))
+    chapter = F.floor((F.col("bytes_so_far") - F.col("bytes")) / chapter_bytes).alias("chapter")
+    chapters = summed.groupBy("conversation", chapter).agg(
+        F.sort_array(F.collect_list(F.struct("place", "said")))["said"].alias("turns"),
+        F.sum("bytes").alias("bytes"),
+        F.bool_or(F.col("next_bytes").isNull()).alias("is_last"),
+    )
+    is_whole = (F.col("is_last") & (F.col("chapter") == 0)).alias("is_whole")
+    return chapters.select("conversation.conv_id", "chapter", "turns", "bytes", is_whole)
+
+
+def _continued(trees: DataFrame) -> DataFrame:
+    """The stored trees, with the positions of each later chapter moved past the tokens of the earlier ones."""
+    parts = trees.select("chapter", F.inline("conversations")).where("not is_whole")
+    before = F.sum("n_tokens").over(Window.partitionBy("conv_id").orderBy("chapter")) - F.col("n_tokens")
+    offsets = parts.select(F.struct(F.col("conv_id").alias("tree_id"), "chapter").alias("part"), before.alias("before"))
+    later = trees.where("chapter > 0").withColumn("part", F.struct("tree_id", "chapter")).join(offsets, "part")
+    moved = later.withColumn("position_ids", F.transform("position_ids", lambda position: position + F.col("before")))
+    return trees.where("chapter = 0").union(moved.select(*trees.columns))
+
+
 def prefix_trees(
     turns: DataFrame,
     ranks: str = MULTILINGUAL_RANKS,
     max_tokens: int = 16_384,
     max_conversations: int = 4096,
     learn_end: bool = False,
+    chapter_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Merge conversations that open with the same turns into training sequences, one row per tree.
 
-    Every row is a turn, repeated ones too. Turns are ordered by `turn` with nulls last, then by role and
-    text. A null role or text is empty, and the rows without a `conv_id` are one conversation. How
-    conversations are divided among trees depends on the partitioning; what each one reads as does not.
+    Every row is a turn, repeated ones too. Turns are ordered by `turn` with nulls last, then by how role
+    and text begin, then by their hash. A null role or text is empty, and the rows without a `conv_id` are
+    one conversation. How conversations are divided among trees depends on the partitioning; what each one
+    reads as does not.
 
     Args:
-        turns: Rows of `conv_id`, `turn`, `role` and `text`; other columns are ignored.
+        turns: Stored rows of `conv_id`, `turn`, `role` and `text`; other columns are ignored.
         ranks: A `.tiktoken` file.
         max_tokens: The most tokens in a tree. A longer conversation is not cut but has a tree to itself.
         max_conversations: The most conversations in a tree; further ones begin the next.
         learn_end: Whether the loss also covers the marker that ends an assistant's turn.
+        chapter_bytes: After about so much text a conversation goes on in a further row.
 
     Returns:
         `tree_id`, the id of its first conversation. `token_ids`, each turn once in depth-first order.
         `position_ids`, each token's place in its own conversations. `loss_mask`, true on assistants'
         texts. `nodes`, per turn its tokens from `start` to `end`, its `parent`, the number of
         conversations through it as loss `weight`, and the intervals of tokens that it `attends` to
-        causally: its ancestors and itself. `conversations`, each `conv_id` with its last `node`.
+        causally: its ancestors and itself. `conversations`, each `conv_id` with its last `node`, its
+        `n_tokens` here, and whether it `is_whole`. A `chapter` above 0 continues a single conversation:
+        its positions go on from the earlier chapters, all of whose tokens are its ancestors too.
     """
-    said = F.struct(whole_text("role").alias("role"), whole_text().alias("text"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", said.alias("said"))))
-    conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(ordered["said"].alias("turns"))
-    path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
-    routed = conversations.withColumn("path", path).repartitionByRange("path", "conv_id")
+    path = F.transform("turns", lambda turn: F.xxhash64("chapter", turn["role"], turn["text"]))
+    order = "path", "conv_id", "chapter"
+    routed = _chapters(turns, chapter_bytes).withColumn("path", path).repartitionByRange(*order)
 
     def trees(batches: Iterable[pa.RecordBatch], codec: Codec) -> Iterator[dict]:
         return _grown(_encoded(batches, codec, learn_end), max_tokens, max_conversations)
 
-    return _map_rows(routed.sortWithinPartitions("path", "conv_id").drop("path"), ranks, trees, TREES)
+    listed = routed.sortWithinPartitions(*order).drop("path")
+    grown = _map_rows(listed, ranks, trees, lambda tree: 4 * len(tree["token_ids"]) + len(tree["conversations"]), TREES)
+    return _continued(materialize(grown, "trees"))
 
 
 def read_conversations(trees: DataFrame, ranks: str = MULTILINGUAL_RANKS) -> DataFrame:
-    """Decode each conversation from the tokens that its last turn attends to.
+    """Decode each chapter of each conversation from the tokens that its last turn attends to.
 
     Returns:
-        `conv_id`, its unescaped `turns`, the unescaped `loss_text` under the mask, and the `formatted` text.
+        `conv_id`, `chapter`, its unescaped `turns`, the unescaped `loss_text` under the mask, and the
+        `formatted` text.
     """
-    return _map_rows(trees.select("token_ids", "loss_mask", "nodes", "conversations"), ranks, _read_back, CONVERSATIONS)
+    return _map_rows(trees.drop("position_ids"), ranks, _read_back, lambda row: len(row["formatted"]), CHAPTERS)

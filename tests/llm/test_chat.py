@@ -20,7 +20,7 @@ def assert_reads_back(trees, rows):
         conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
     ordered = {conv_id: [turn[2:] for turn in sorted(turns)] for conv_id, turns in conversations.items()}
     expected = [(i, own, "".join(text for role, text in own if role == "assistant")) for i, own in ordered.items()]
-    assert_same_rows(read_conversations(trees).drop("formatted").collect(), expected)
+    assert_same_rows(read_conversations(trees).drop("chapter", "formatted").collect(), expected)
 
 
 def branching():
@@ -76,3 +76,15 @@ def test_a_common_opening_is_spread_over_trees_of_bounded_size(spark, setting):
     assert all(len(tree.token_ids) <= 60 and len(tree.conversations) <= 25 for tree in trees.collect())
     assert trees.selectExpr("spark_partition_id()").distinct().count() > 4
     assert_reads_back(trees, rows)
+
+
+def test_a_very_long_conversation_goes_on_in_chapters_with_unbroken_positions(spark, tiny_segments):
+    said = [(("user", "assistant")[turn % 2], f"turn {turn % 7}") for turn in range(200)]
+    rows = [(conv_id, turn, *own) for conv_id in (None, 1) for turn, own in enumerate(said)]
+    trees = prefix_trees(frame(spark, [*rows, (2, 0, *said[0])], "conversations"), chapter_bytes=500)
+    for conv_id in ("null", 1):
+        own = trees.where(f"exists(conversations, each -> each.conv_id <=> {conv_id})")
+        positions = [tree.position_ids for tree in own.orderBy("chapter").collect()]
+        assert len(positions) > 10 and sum(positions, []) == list(range(positions[-1][-1] + 1))
+        chapters = read_conversations(own).where(f"conv_id <=> {conv_id}").orderBy("chapter").collect()
+        assert [tuple(turn) for chapter in chapters for turn in chapter.turns] == said
