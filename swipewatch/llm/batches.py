@@ -9,11 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 ASCII_SPACE = b" \t\n\v\f\r"
 
-_ENTRY_OVERHEAD_BYTES = 130
+_MAX_CACHE_CHUNKS = 256
 # The last two UTF-8 bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
@@ -120,27 +121,36 @@ def whole_texts(texts: pa.Array) -> Words:
 
 
 class WordCache:
-    """Remembers the numbers that a function gives for each word, within `max_bytes` of memory.
+    """Remembers the numbers that a function gives for each word, within about `max_bytes` of memory.
 
-    `compute` takes a list of words and gives, for each, the bytes of any number of `dtype` values.
+    `compute` takes a list of words and gives, for each, the bytes of any number of `dtype` values. Words
+    and numbers are held in Arrow arrays, which take a fifth of the memory of a dictionary.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], dtype: type, max_bytes: int = 128 << 20):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], dtype: type, max_bytes: int = 64 << 20):
         self._compute, self._dtype, self._max_bytes = compute, np.dtype(dtype), max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._known = pa.schema({"word": pa.binary(), "numbers": pa.binary()}).empty_table()
 
     def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all words in order, and where each text begins in them."""
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, distinct))
-        if missing := [place for place, value in enumerate(values) if value is None]:
-            for place, value in zip(missing, self._compute([distinct[place] for place in missing]), strict=True):
-                values[place] = self._known[distinct[place]] = value
-                self._bytes += len(distinct[place]) + len(value) + _ENTRY_OVERHEAD_BYTES
-        data, offsets = unpack(pa.array(values, pa.large_binary()).take(words.codes))
+        if self._known.nbytes > self._max_bytes:
+            # Common words are met early.
+            self._known = self._known[: len(self._known) // 4]
+        vocabulary = words.vocabulary.cast(pa.binary())
+        places = pc.index_in(self._known["word"], vocabulary)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(vocabulary)), known)
+        new = vocabulary.take(missing)
+        computed = pa.array(list(self._compute(new.to_numpy(zero_copy_only=False).tolist())), pa.binary())
+        numbers = pa.concat_arrays([*self._known["numbers"].filter(places.is_valid()).chunks, computed])
+        if len(new):
+            self._known = pa.concat_tables([self._known, pa.table({"word": new, "numbers": computed})])
+        if self._known["word"].num_chunks > _MAX_CACHE_CHUNKS:
+            self._known = self._known.combine_chunks()
+
+        slots = np.empty(len(vocabulary), np.int32)
+        slots[np.concatenate([known, missing])] = np.arange(len(vocabulary))
+        data, offsets = unpack(numbers.take(slots).cast(pa.large_binary()).take(words.codes))
         return data.view(self._dtype), offsets[words.offsets] // self._dtype.itemsize
 
 

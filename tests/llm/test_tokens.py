@@ -110,6 +110,14 @@ def test_token_files_read_back_in_id_order(spark, corpus):
     assert_same_rows(jobs.token_file_index(spark, corpus), expected)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_token_files_equal_the_library_on_odd_texts(spark, tmp_path, name):
+    library, rows = Tokenizer.from_str(read_tokenizer(name)), list(enumerate(fuzzed_texts()))
+    write_tokens(frame(spark, rows), str(tmp_path), name, end_id=7)
+    expected = [(doc_id, [*library.encode(text).ids, 7]) for doc_id, text in rows]
+    assert_same_rows(read_tokens(spark, str(tmp_path)).select("doc_id", "ids"), expected)
+
+
 @pytest.mark.parametrize(
     ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )
@@ -132,12 +140,12 @@ def test_layout_of_token_files(spark, tmp_path, encoding, stored_as):
     assert "EqualTo(doc_id,7)" in plan and "ids" not in plan
 
 
-def test_word_cache_stays_within_its_bound():
+def test_a_full_word_cache_keeps_only_the_words_that_it_met_first():
     asked = []
-    cache = WordCache(lambda words: asked.extend(words) or words, "uint8", max_bytes=400)
+    cache = WordCache(lambda words: asked.extend(words) or words, "uint8", max_bytes=50)
     for text in ("a b", "a b", "c d e f", "a b"):
         assert cache(cut_before_spaces(pa.array([text])))[0].tobytes() == text.encode()
-    assert asked.count(b"a") == 2
+    assert asked == [b"a", b" b", b"c", b" d", b" e", b" f", b" b"]
 
 
 def test_slices_hold_whole_texts():
