@@ -7,9 +7,9 @@ with its place in the whole stream. It is written last, so a folder without it i
 """
 
 import json
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 from typing import Literal
 
 import numpy as np
@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from swipewatch.llm.batches import WordCache, lists, slices
+from swipewatch.llm.batches import WordCache, cut_before_spaces, lists, offsets_of, pack, slices
 from swipewatch.llm.columns import per_worker, whole_text
 from swipewatch.llm.tables import read_tokenizer
-from swipewatch.llm.tokenizer_json import safe_cut
+from swipewatch.llm.tokenizer_json import safe_cut, token_sizes
 from swipewatch.operators.hot_keys import SEGMENT, KeySplit
 
 TOKENS = "shard int, doc_id long, offset long, n_tokens long, ids array<int>"
@@ -69,7 +69,9 @@ class _ShardEncoder:
     """Encodes the sorted documents of one shard and numbers their tokens."""
 
     def __init__(self, described: str, end_id: int):
-        self._cut, self._end_id = safe_cut(json.loads(described)), end_id
+        config = json.loads(described)
+        self._cut, self._end_id = safe_cut(config), end_id
+        self._sizes = token_sizes(config) if self._cut is cut_before_spaces else None
         self._tokenizer = Tokenizer.from_str(described)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -87,10 +89,19 @@ class _ShardEncoder:
                 batch, written = batch[len(texts) :], written + len(ids)
 
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            texts = [word.decode() for word in words[start : start + _WORDS_PER_CALL]]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
+        """The library is twice as fast on one text as on its words, so words that it would cut apart are joined."""
+        for can_join, run in groupby(words, self._can_join):
+            while some := list(islice(run, _WORDS_PER_CALL if can_join else 1)):
+                (encoding,) = self._tokenizer.encode_batch_fast([b"".join(some).decode()], add_special_tokens=False)
+                ids = np.array(encoding.ids, np.int32)
+                if not can_join:
+                    yield ids.tobytes()
+                    continue
+                cuts = np.searchsorted(offsets_of(self._sizes[ids]), offsets_of(list(map(len, some))))
+                yield from pack(ids, ids.itemsize * cuts).to_numpy(zero_copy_only=False)
+
+    def _can_join(self, word: bytes) -> bool:
+        return self._sizes is not None and word[0] in b" \n" and not word.decode()[-1].isspace()
 
 
 def write_tokens(

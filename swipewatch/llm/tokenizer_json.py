@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 
 from swipewatch.llm.batches import Words, cut_before_spaces, whole_texts
@@ -30,6 +31,19 @@ def safe_cut(config: dict) -> Callable[[pa.Array], Words]:
     return cut_before_spaces if is_safe else whole_texts
 
 
+def token_sizes(config: dict) -> np.ndarray | None:
+    """The bytes of text that each id stands for, if the tokenizer's ids always spell out their text."""
+    model, added = config["model"], config["added_tokens"]
+    is_marked = model.get("end_of_word_suffix") or model.get("continuing_subword_prefix")
+    if model["type"] != "BPE" or is_marked or config["normalizer"] or any(token["lstrip"] for token in added):
+        return None
+    if not _only_maps_bytes(config["pre_tokenizer"] or {}) or sum(len(token) == 1 for token in model["vocab"]) != 256:
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
 def _steps(step: dict | None, members: str) -> list[dict]:
     return step.get(members, [step]) if step else []
 
