@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import DAY
 from swipewatch.functions.rules import METRICS, builtin_rules
+from swipewatch.operators.ranking import last_per_key
 from swipewatch.operators.windows import WINDOW, assign_windows, window_length
 from swipewatch.settings import Thresholds
 from swipewatch.sources.tables import SCHEMAS, literal_table
@@ -36,6 +37,17 @@ def usable_rules(settings: DataFrame) -> DataFrame:
     return usable.fillna(False, "is_inclusive").drop("is_enabled")
 
 
+def editions_in_force(editions: DataFrame) -> DataFrame:
+    """The usable rules of every edition of the settings, from its `effective_at` until it is `replaced_at`.
+
+    An edition is a complete set of rules. Of its rows with one id only the last written counts, usable or not.
+    """
+    # One row per edit by hand, so this window stays small.
+    replaced_at = F.lead("effective_at").over(Window.orderBy("effective_at"))
+    terms = editions.select("effective_at").distinct().withColumn("replaced_at", replaced_at)
+    return usable_rules(last_per_key(editions, ["effective_at", "rule_id"], ["setting_id"])).join(terms, "effective_at")
+
+
 def window_lengths(rules: DataFrame) -> set[int]:
     """The window lengths of usable rules; there can be no more than `MAX_WINDOW_SECONDS` of them."""
     return set(rules.agg(F.collect_set("window_seconds")).first()[0])
@@ -53,21 +65,21 @@ def evaluate_on_stats(stats: DataFrame, rules: DataFrame) -> DataFrame:
     return _firings(measured.withColumn("window_seconds", window_length()), rules)
 
 
-def evaluate_on_payments(payments: DataFrame, rules: DataFrame) -> DataFrame:
-    """Like `evaluate_on_stats`, but computes only the metrics that rules of each window length test."""
+def evaluate_on_payments(payments: DataFrame, rules: DataFrame, *carried: str) -> DataFrame:
+    """Like `evaluate_on_stats`, but computes only the metrics that are tested, and adds `carried` rule columns."""
     wanted = rules.agg(F.collect_set(F.struct(*_MEASURE))).scalar()
     repeated = payments.withColumn("_wanted", wanted).select(*payments.columns, F.inline("_wanted"))
     metric = F.col("metric")
     summed = F.when(metric == "transaction_count", 1).when(metric == "amount_sum", F.col("amount")).otherwise(0)
     counted = F.when(metric == "country_count", F.col("country")).when(metric == "merchant_count", F.col("merchant_id"))
     groups = assign_windows(repeated, F.col("window_seconds")).groupBy(*WINDOW, *_MEASURE)
-    return _firings(groups.agg((F.sum(summed) + F.count_distinct(counted)).alias("metric_value")), rules)
+    return _firings(groups.agg((F.sum(summed) + F.count_distinct(counted)).alias("metric_value")), rules, *carried)
 
 
-def _firings(measured: DataFrame, rules: DataFrame) -> DataFrame:
+def _firings(measured: DataFrame, rules: DataFrame, *carried: str) -> DataFrame:
     # Few measures hold all rows, so the rules go to the rows unless there are absurdly many.
     if rules.count() <= MAX_BROADCAST_RULES:
         rules = F.broadcast(rules)
     value, threshold = F.col("metric_value"), F.col("threshold")
     fired = measured.join(rules, _MEASURE).where((value > threshold) | (F.col("is_inclusive") & (value == threshold)))
-    return fired.select("rule_id", *WINDOW, "alert_type", value, threshold)
+    return fired.select("rule_id", *WINDOW, "alert_type", value, threshold, *carried)

@@ -7,6 +7,7 @@ scratch space that lasts as long as the application.
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,11 +28,15 @@ AREAS = (
 )
 
 
-def catalogue() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs and reports by name, area by area."""
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module of jobs defines, by name."""
     return {
-        name: plan
-        for module in (import_module(f"{__name__}.{area}") for area in AREAS)
-        for name, plan in vars(module).items()
-        if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
+        name: job
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def catalogue() -> dict[str, Callable[..., DataFrame]]:
+    """All jobs and reports by name, area by area."""
+    return {name: job for area in AREAS for name, job in jobs_of(import_module(f"{__name__}.{area}")).items()}

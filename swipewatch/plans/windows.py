@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import HOUR, floor_time
 from swipewatch.operators.alerts import raise_alerts
-from swipewatch.operators.configured_rules import evaluate_on_payments, usable_rules
+from swipewatch.operators.configured_rules import editions_in_force, evaluate_on_payments, usable_rules
 from swipewatch.operators.hot_keys import KeySplit, previous
 from swipewatch.operators.windows import STATISTICS, WINDOW, as_cells, assign_windows, cell_stats, merge_cells
 from swipewatch.plans.history import read_deliveries, read_history, read_window_stats
@@ -40,6 +40,16 @@ def configured_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_on_payments(read_history(spark, data_dir), rules).drop("threshold")
 
 
+def rule_edition_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts of the deduplicated history under the rules of their time, to account for past decisions.
+
+    Each window is judged by the edition of the settings that was in force at its last instant.
+    """
+    rules, end = editions_in_force(read_table(spark, data_dir, "rule_editions")), F.col("window_end")
+    fired = evaluate_on_payments(read_history(spark, data_dir), rules, "effective_at", "replaced_at")
+    return fired.where((F.col("effective_at") < end) & (end <= F.coalesce("replaced_at", end))).drop("replaced_at")
+
+
 def window_stats_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each day's load as mergeable minute cells, and derive hourly card statistics from those alone.
 

@@ -207,6 +207,15 @@ def _rule_settings():
     return [dict(zip(names, (number, *rule), strict=True)) for number, rule in enumerate(rules, 1)]
 
 
+def _rule_editions(rng):
+    rows = [
+        rule | {"effective_at": at(offset), "rule_id": rng.randrange(8)}
+        for offset in (300, 1800, 1845.5, 4000, 10**6)
+        for rule in _rule_settings()
+    ]
+    return [row | {"setting_id": number} for number, row in enumerate(rng.sample(rows, len(rows)))]
+
+
 def _faulty_run(rng, deliveries):
     """The input of a run whose reader pauses, and its outputs with some lost, repeated, altered or cut off."""
     waits = [0] * 25 + [-5, 60, 119, 120, 121, 130, 140, 180, 300]
@@ -262,4 +271,5 @@ def tables(seed=7):
         "topic_partitions": [{"topic": topic, "partition_id": number} for topic, number in listed],
         "rule_settings": _rule_settings(),
         **_faulty_run(rng, deliveries),
+        "rule_editions": _rule_editions(rng),
     }
