@@ -123,7 +123,8 @@ class SessionConsumer(Consumer):
         Returns the `reports` on what this call read, with a single session of zeros if that was nothing.
         """
         before = set(self._tallies.changes.batches())
-        query, last_batch, quiet_since = self.start(stream, trigger_seconds), None, time.monotonic()
+        query = self.start(stream, trigger_seconds and min(trigger_seconds, self.idle_seconds // 2))
+        last_batch, quiet_since = None, time.monotonic()
         try:
             while not query.awaitTermination(_POLL_SECONDS):
                 is_busy, progress = query.status["isDataAvailable"], query.lastProgress
