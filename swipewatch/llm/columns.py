@@ -1,4 +1,4 @@
-"""What the operators share on Spark's side: document identity, Arrow functions and array expressions."""
+"""What the operators share on Spark's side: document identity, and functions that run on Arrow batches."""
 
 import pickle
 from collections.abc import Callable, Iterator
@@ -63,27 +63,3 @@ def text_function(
             yield from map(worker(), slices(batch, max_bytes))
 
     return F.arrow_udf(apply, layout)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of `value`, which is computed once even if `body` uses it inside a loop over an array."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
-
-
-def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running results of an associative `combine` over an array without nulls.
-
-    SQL has no scan, and appending inside `aggregate` is quadratic. This doubles the reach of every
-    element in each of logarithmically many passes (Hillis and Steele, 1986).
-    """
-
-    def double(partial: Column, reach: Column) -> Column:
-        return F.transform(
-            partial, lambda own, at: F.when(at >= reach, combine(F.get(partial, at - reach), own)).otherwise(own)
-        )
-
-    def passes(given: Column) -> Column:
-        powers = F.sequence(F.lit(0), F.ceil(F.log2(F.size(given) + 1)))
-        return F.aggregate(F.transform(powers, lambda power: F.pow(2, power).cast("int")), given, double)
-
-    return let(values, passes)

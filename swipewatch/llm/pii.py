@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.llm.columns import keyed, let, whole_text
+from swipewatch.functions.arrays import bind
+from swipewatch.llm.columns import keyed, whole_text
 from swipewatch.llm.pii_spans import has_known_span, kind_name, known_spans, locate, mask, may_hold_pii, span
 from swipewatch.operators.hot_keys import KeySplit, salted_join
 from swipewatch.sources.folders import materialize
@@ -86,7 +87,7 @@ def redact_pii(
             return row
         return row.withField(length_column, F.length(text).cast(docs.schema[length_column].dataType))
 
-    changed = let(mask(whole_text("row.text"), F.col("spans")), with_text)
+    changed = bind(mask(whole_text("row.text"), F.col("spans")), with_text)
     suspect = may_hold_pii(F.col("text"))
     judged = rows.where(suspect).drop("text").join(found, "key", "left")
     masked = judged.select(F.when(F.col("spans").isNotNull(), changed).otherwise(F.col("row")).alias("row"))
@@ -157,5 +158,5 @@ def _patterns(before: Column, after: Column) -> Column:
         last, second_last = F.try_element_at(left, F.lit(-1)), F.try_element_at(left, F.lit(-2))
         return F.array(last, F.concat(second_last, F.lit(" "), last), F.concat(last, F.lit(" _ "), right))
 
-    found = let(words(F.substring_index(F.right(before, F.lit(_CONTEXT_CHARS)), "\n", -1)), contexts)
+    found = bind(words(F.substring_index(F.right(before, F.lit(_CONTEXT_CHARS)), "\n", -1)), contexts)
     return F.transform(F.filter(found, lambda context: context.isNotNull()), lambda context: F.xxhash64(context))

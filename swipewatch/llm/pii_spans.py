@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from swipewatch.llm.columns import let, scan
+from swipewatch.functions.arrays import bind, scan
 
 KINDS = ("email", "ip", "card", "phone", "identifier")
 
@@ -54,7 +54,7 @@ _FORMATS = (
         lambda _: F.lit(True),
     ),
     _Format("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", lambda text: text.contains("."), _is_address),
-    _Format("card", r"[0-9](?:[ -]?[0-9]){11,}+", lambda _: F.lit(True), lambda value: let(_digits(value), _is_card)),
+    _Format("card", r"[0-9](?:[ -]?[0-9]){11,}+", lambda _: F.lit(True), lambda value: bind(_digits(value), _is_card)),
     _Format(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
@@ -96,9 +96,9 @@ def locate(text: Column, pattern: str) -> Column:
         )
 
     def with_gaps(values: Column) -> Column:
-        return let(F.when(F.size(values) > 0, F.split(text, pattern)), lambda gaps: place(values, gaps))
+        return bind(F.when(F.size(values) > 0, F.split(text, pattern)), lambda gaps: place(values, gaps))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
 
 def known_spans(text: Column) -> Column:
@@ -110,7 +110,7 @@ def known_spans(text: Column) -> Column:
     """
 
     def spans_of(form: _Format) -> Column:
-        matches = let(F.when(form.may_hold(text), text).otherwise(""), lambda own: locate(own, form.pattern))
+        matches = bind(F.when(form.may_hold(text), text).otherwise(""), lambda own: locate(own, form.pattern))
         valid = F.filter(matches, lambda match: form.is_valid(match["value"]))
         return F.transform(valid, lambda match: span(match["start"], form.kind, match["end"]))
 
@@ -147,4 +147,4 @@ def mask(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(spans, up_to_end_of), ""), rest)
 
     furthest_ends = scan(spans["end"], F.greatest)
-    return let(F.encode(text, "UTF-32"), lambda wide: let(furthest_ends, lambda reach: masked(wide, reach)))
+    return bind(F.encode(text, "UTF-32"), lambda wide: bind(furthest_ends, lambda reach: masked(wide, reach)))

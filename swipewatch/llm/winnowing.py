@@ -10,7 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.llm.columns import let, whole_text
+from swipewatch.functions.arrays import bind
+from swipewatch.llm.columns import whole_text
 
 # Thai, Lao, kana and ideographs are written without spaces, so each character counts as a word.
 _UNSPACED = r"\x{0E01}-\x{0EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
@@ -26,13 +27,13 @@ def fingerprint(text: Column, k: int = 5, window: int = 8) -> Column:
     if not 1 <= k <= 64 or window < 1:
         raise ValueError("k must be from 1 to 64, and window at least 1")
     words = F.regexp_extract_all(F.lower(whole_text(text)), F.lit(_WORD), 0)
-    hashes = _complete(let(F.transform(words, lambda word: F.xxhash64(word)), lambda ones: _rolled(ones, k)), k)
+    hashes = _complete(bind(F.transform(words, lambda word: F.xxhash64(word)), lambda ones: _rolled(ones, k)), k)
 
     def marks(known: Column) -> Column:
         positions = F.array_distinct(_complete(_least_positions(known, window), window))
         return F.transform(positions, lambda at: F.struct(at.alias("position"), F.get(known, at).alias("hash")))
 
-    return let(hashes, marks)
+    return bind(hashes, marks)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -41,10 +42,10 @@ def likeness(one: Column, other: Column) -> Column:
     def jaccard(sets: Column) -> Column:
         total = F.size(sets["one"]) + F.size(sets["other"])
         shared = F.size(F.array_intersect(sets["one"], sets["other"]))
-        return let(shared, lambda size: F.coalesce(F.try_divide(size, total - size), F.lit(1.0)))
+        return bind(shared, lambda size: F.coalesce(F.try_divide(size, total - size), F.lit(1.0)))
 
     distinct = F.struct(F.array_distinct(one["hash"]).alias("one"), F.array_distinct(other["hash"]).alias("other"))
-    return let(distinct, jaccard)
+    return bind(distinct, jaccard)
 
 
 def as_text(marks: Column) -> Column:
@@ -72,7 +73,7 @@ def _rolled(ones: Column, k: int) -> Column:
         rotated = F.shiftleft(head, appended).bitwiseOR(F.shiftrightunsigned(head, 64 - appended))
         return rotated.bitwiseXOR(F.coalesce(tail, F.lit(0)))
 
-    return let(_rolled(ones, shorter), lambda heads: _zip_ahead(heads, ones if k % 2 else heads, shorter, roll))
+    return bind(_rolled(ones, shorter), lambda heads: _zip_ahead(heads, ones if k % 2 else heads, shorter, roll))
 
 
 def _least_positions(hashes: Column, window: int) -> Column:
@@ -84,7 +85,7 @@ def _least_positions(hashes: Column, window: int) -> Column:
     def lesser(left: Column, right: Column) -> Column:
         return F.when(F.get(hashes, right) <= F.get(hashes, left), right).otherwise(left)
 
-    return let(_least_positions(hashes, half), lambda halves: _zip_ahead(halves, halves, window - half, lesser))
+    return bind(_least_positions(hashes, half), lambda halves: _zip_ahead(halves, halves, window - half, lesser))
 
 
 def _zip_ahead(own: Column, others: Column, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
@@ -93,4 +94,4 @@ def _zip_ahead(own: Column, others: Column, distance: int, combine: Callable[[Co
 
 def _complete(runs: Column, length: int) -> Column:
     """Drop the runs that reach past the end, but never the first."""
-    return let(runs, lambda every: F.slice(every, 1, F.greatest(F.size(every) - (length - 1), F.lit(1))))
+    return bind(runs, lambda every: F.slice(every, 1, F.greatest(F.size(every) - (length - 1), F.lit(1))))
