@@ -98,11 +98,11 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     return encode_words(letters, offsets_of(ends - starts), np.searchsorted(starts, offsets))
 
 
-def cut_before_spaces(texts: pa.Array) -> Words:
+def cut_before_spaces(texts: pa.Array, max_bytes: int | None = None) -> Words:
     """Cut texts, losing nothing, wherever a blank or line feed follows something that is not white space.
 
     The usual split patterns of BPE tokenizers never match across such a place or look past it, so the
-    parts can be tokenised on their own.
+    parts can be tokenised on their own. With `max_bytes`, longer parts are also cut between characters.
     """
     data, offsets = unpack(texts)
     spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
@@ -112,6 +112,11 @@ def cut_before_spaces(texts: pa.Array) -> Words:
     border = np.zeros(len(data) + 1, bool)
     border[spaces[is_cut]] = border[offsets] = True
     bounds = np.flatnonzero(border)
+    if max_bytes and len(long := np.flatnonzero(np.diff(bounds) > max_bytes)):
+        extra = np.concatenate([np.arange(bounds[part], bounds[part + 1], max_bytes) for part in long])
+        while (is_inside_character := data[extra] & 0xC0 == 0x80).any():
+            extra -= is_inside_character
+        bounds = np.union1d(bounds, extra)
     return encode_words(data, bounds, np.searchsorted(bounds, offsets))
 
 

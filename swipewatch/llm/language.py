@@ -3,8 +3,10 @@
 A language gives every piece of the vocabulary a probability. A text's likelihood is the sum, over all
 ways to cut it into pieces, of the product of their probabilities, and the forward algorithm finds that
 sum. Pieces do not reach across the start of a space, so the sum is a product over words, and a word is
-scored once however often it occurs. Training is expectation maximisation over the word counts of all
-labelled text; only the table of languages by pieces is ever collected.
+scored once however often it occurs. A run without any space counts as a new word every `MAX_WORD_BYTES`.
+
+Training is expectation maximisation over the word counts of all labelled text; only the table of
+languages by pieces is ever collected.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -25,6 +27,7 @@ from swipewatch.sources.folders import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
+MAX_WORD_BYTES = 4096
 
 # Bytes of words times languages in one lattice, which bounds a task's memory.
 _LATTICE_CELLS = 1 << 18
@@ -203,7 +206,7 @@ class _Judge:
         self._cache = WordCache(self._score_words, np.float32)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words, width = cut_before_spaces(texts), len(self._model.languages)
+        words, width = cut_before_spaces(texts, MAX_WORD_BYTES), len(self._model.languages)
         sizes = np.diff(words.offsets)
         totals = sum_per_text(self._cache(words)[0].reshape(-1, width), words.offsets, np.float64)
         behind = (totals - totals.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(sizes, 1))[:, None]
@@ -226,7 +229,8 @@ def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar,
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, rows in _by_language(batches):
-        for words in map(cut_before_spaces, slices(rows["text"])):
+        for texts in slices(rows["text"]):
+            words = cut_before_spaces(texts, MAX_WORD_BYTES)
             distinct, weights = words.vocabulary.cast(pa.binary()), np.bincount(words.codes)
             yield pa.record_batch({"lang": pa.repeat(language, len(distinct)), "word": distinct, "weight": weights})
 

@@ -63,6 +63,11 @@ def test_odd_rows(spark, model):
         assert found_id == doc_id and (0.5 <= score <= 1 if has_letter else (predicted, score) == ("und", 0))
 
 
+def test_all_of_a_very_long_run_without_spaces_counts(spark, model):
+    text = ENGLISH.replace(" ", "") * 2000 + "schön\U0001f600großen" * 100_000
+    assert_same_rows(language.identify(frame(spark, [(1, text)]), model), [(1, "de", 1.0)])
+
+
 def test_ties_go_to_the_first_language(spark):
     docs = frame(spark, [(1, ENGLISH, "b"), (2, ENGLISH, "a")])
     assert_same_rows(language.identify(docs, language.train(docs, iterations=1)), [(1, "a", 0.5), (2, "a", 0.5)])
