@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs, each a function of a session and a folder of tables, with one row per document."""
+"""Ready-made corpus jobs, each a function of a session and a folder of tables."""
 
 import zlib
 from itertools import pairwise
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm import byte_bpe, language
 from swipewatch.llm.batches import offsets_of
+from swipewatch.llm.chat import prefix_trees
 from swipewatch.llm.decontamination import contamination
 from swipewatch.llm.near_duplicates import Likeness, near_duplicates
 from swipewatch.llm.pii import find_pii
@@ -16,6 +17,7 @@ from swipewatch.llm.repeats import remove_repeats
 from swipewatch.llm.tables import read_corpus
 from swipewatch.llm.token_counts import count_tokens
 from swipewatch.llm.token_files import read_tokens, write_tokens
+from swipewatch.llm.winnowing import fingerprints
 from swipewatch.sources.folders import output_path
 
 
@@ -34,6 +36,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's winnowing marks; texts that have twelve consecutive words in common share one."""
+    return fingerprints(read_corpus(spark, data_dir))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word passages of the benchmark, and of which items."""
     findings = contamination(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
@@ -86,6 +93,11 @@ def token_budget(spark: SparkSession, data_dir: str, limit: int = 2048) -> DataF
     return count_tokens(read_corpus(spark, data_dir)).withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def chat_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as training sequences in which shared opening turns appear once."""
+    return prefix_trees(read_corpus(spark, data_dir, "conversations"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the third of them marked `held_out`."""
     docs = read_corpus(spark, data_dir)
