@@ -5,6 +5,8 @@ All but the last return the columns that they were given, whatever else is among
 labels pass through, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             result.write(stage(spark, docs, sf_dir), 0)
         docs = spark.read.parquet(result.batch_folder(0).path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder of the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="the folder of every stage's result")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("swipewatch corpus pipeline").getOrCreate(), args.tables, args.output)
