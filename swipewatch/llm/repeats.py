@@ -69,15 +69,23 @@ class _UnitDigests:
         chosen = np.unique(ranges[:, 0] << 32 | ranges[:, 1], return_index=True)[1]
         spans, hashed = spans[chosen], hashes.tobytes()
         digests = b"".join([xxhash.xxh3_128_digest(hashed[low:high]) for low, high in (8 * ranges[chosen]).tolist()])
+        spans, digests = _fold_runs(spans, np.frombuffer(digests, np.int64).reshape(-1, 2))
 
         text_of = np.searchsorted(offsets, spans[:, 0], "right") - 1
         places = np.column_stack([offsets[text_of], spans])
         origin, start, end = (places - np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), places)).astype(np.int32).T
-        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        units = structs(high=high, low=low, start=start - origin, end=end - origin)
+        units = structs(high=digests[:, 0], low=digests[:, 1], start=start - origin, end=end - origin)
         return lists(units, np.searchsorted(text_of, np.arange(len(offsets))))
 
 
+def _fold_runs(spans: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Reduce each run of equal, overlapping units to its first and one span for the others, which go in any case."""
+    repeats_previous = np.zeros(len(spans), bool)
+    repeats_previous[1:] = (digests[1:] == digests[:-1]).all(axis=1) & (spans[1:, 0] < spans[:-1, 1])
+    firsts = np.flatnonzero(~(repeats_previous & np.roll(repeats_previous, 1)))
+    return np.column_stack([spans[firsts, 0], np.maximum.reduceat(spans[:, 1], firsts)]), digests[firsts]
+
+
 def _wrap(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
     """The first words of the wrapped lines: a text's first and last, and the lowest-scoring of any `width` in a row."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])

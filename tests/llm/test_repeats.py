@@ -1,4 +1,5 @@
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -74,3 +75,9 @@ def test_spans_account_for_all_that_is_removed(spark, corpus):
         bounds = [0, *(side for span in row.removed for side in (span.start, span.end)), None]
         assert row.text == "".join(originals[row.doc_id][a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True))
         assert all((span.kept_doc_id, span.kept_start) < (row.doc_id, span.start) for span in row.removed)
+
+
+def test_of_a_run_of_one_word_only_the_ends_are_left(spark):
+    result = cleaned(spark, [(1, "start " + "la " * 5000 + "end"), (2, "la " * 30)])
+    assert re.fullmatch("start( la){1,20} end", result[1].text) and result[1].n_removed == 1
+    assert result[2].text == ""
