@@ -166,4 +166,5 @@ class _Settlement:
         """Add a `part` to rows of `block` and `node`, such that each part of a block is one side of a tile."""
         weighed = materialize(rows.join(self._texts.select("node", "weight"), "node"), "weighed")
         parts = weighed.groupBy("block").agg(F.ceil(F.sum("weight") / self._likeness.tile_docs).alias("parts"))
-        return salted_join(weighed, parts, ["block"], ["node"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        by_block = KeySplit.plan(weighed, ["block"], ["node"], self._likeness.tile_docs)
+        return by_block.join(weighed, parts).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
