@@ -68,6 +68,8 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     while start < len(texts):
         end = max(start + 1, np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1)
         yield texts[start:end]
+        # Arrow would otherwise keep the working memory of its largest step for the life of the worker.
+        pa.default_memory_pool().release_unused()
         start = end
 
 
