@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm.batches import ASCII_SPACE, WordCache, encode_words, lists, offsets_of, structs, unpack, word_bounds
 from swipewatch.llm.columns import keyed, text_function, whole_text
-from swipewatch.operators.hot_keys import KeySplit, opening
+from swipewatch.operators.hot_keys import KeySplit, opening, segment_rows
 from swipewatch.sources.folders import materialize
 
+_MAX_COPIES_PER_TASK = 4096
 _UNIT_PATTERNS = {"line": rb"[^\r\n]+", "paragraph": rb"[^\r\n]+(?:\r?\n[ \t]*+[^\r\n]+)*"}
 _UNITS = "array<struct<high long, low long, start int, end int>>"
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "kept_doc_id": pa.int64(), "kept_start": pa.int32()})
@@ -69,7 +70,7 @@ class _UnitDigests:
         chosen = np.unique(ranges[:, 0] << 32 | ranges[:, 1], return_index=True)[1]
         spans, hashed = spans[chosen], hashes.tobytes()
         digests = b"".join([xxhash.xxh3_128_digest(hashed[low:high]) for low, high in (8 * ranges[chosen]).tolist()])
-        spans, digests = _fold_runs(spans, np.frombuffer(digests, np.int64).reshape(-1, 2))
+        spans, digests = _fold_runs(spans, np.frombuffer(digests, np.int64).reshape(-1, 2), offsets)
 
         text_of = np.searchsorted(offsets, spans[:, 0], "right") - 1
         places = np.column_stack([offsets[text_of], spans])
@@ -78,11 +79,14 @@ class _UnitDigests:
         return lists(units, np.searchsorted(text_of, np.arange(len(offsets))))
 
 
-def _fold_runs(spans: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Reduce each run of equal, overlapping units to its first and one span for the others, which go in any case."""
-    repeats_previous = np.zeros(len(spans), bool)
-    repeats_previous[1:] = (digests[1:] == digests[:-1]).all(axis=1) & (spans[1:, 0] < spans[:-1, 1])
-    firsts = np.flatnonzero(~(repeats_previous & np.roll(repeats_previous, 1)))
+def _fold_runs(spans: np.ndarray, digests: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Make one unit of each run of overlapping ones that repeat something in their own text; they go in any case."""
+    named = np.column_stack([digests, np.searchsorted(offsets, spans[:, 0], "right")])
+    order = np.argsort(digests[:, 0], kind="stable")
+    is_repeat, continues = np.zeros((2, len(spans)), bool)
+    is_repeat[order[1:]] = (named[order[1:]] == named[order[:-1]]).all(axis=1)
+    continues[1:] = is_repeat[1:] & is_repeat[:-1] & (spans[1:, 0] < spans[:-1, 1])
+    firsts = np.flatnonzero(~continues)
     return np.column_stack([spans[firsts, 0], np.maximum.reduceat(spans[:, 1], firsts)]), digests[firsts]
 
 
@@ -164,7 +168,8 @@ def remove_repeats(
     stored = materialize(ranked.select(*order[:-1], units).where(F.col("start").isNotNull()), "units")
 
     place = F.struct("doc_id", "text_hash", "start")
-    placed = KeySplit.plan(stored, ["high", "low"], order).running(stored, kept=opening(place))
+    by_digest = KeySplit.plan(stored, ["high", "low"], order, min(segment_rows(stored), _MAX_COPIES_PER_TASK))
+    placed = by_digest.running(stored, kept=opening(place))
     earliest = F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start")
     repeats = (
         placed.where(F.col("kept") != place)
