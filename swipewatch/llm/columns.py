@@ -1,5 +1,6 @@
 """What the operators share on Spark's side: document identity, and functions that run on Arrow batches."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator
 from typing import TypeVar
@@ -46,6 +47,8 @@ def per_worker(spark: SparkSession, make: Callable[[], Made]) -> Callable[[], Ma
     def get() -> Made:
         held = holder.value
         if "made" not in held:
+            # A reused worker may still hold the last operator's model and cache in a cycle of objects.
+            gc.collect()
             held["made"] = pickle.loads(held["recipe"])()
         return held["made"]
 

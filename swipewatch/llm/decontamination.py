@@ -21,6 +21,7 @@ from swipewatch.operators.ranking import first_per_key
 
 WINDOW = 10
 BLOCK_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _MATCH = pa.struct({"item_id": pa.string(), "item_start": pa.int32(), "start": pa.int32(), "length": pa.int32()})
@@ -143,7 +144,7 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: i
         raise ValueError("window must be at least 1")
 
     def search(items: list[tuple[str, str]]) -> DataFrame:
-        find = text_function(docs.sparkSession, partial(_BlockSearch, items, window), _FINDINGS)
+        find = text_function(docs.sparkSession, partial(_BlockSearch, items, window), _FINDINGS, SHARD_BYTES)
         return keyed(docs).select("key", "row", find("text").alias("found")).select("key", "row", "found.*")
 
     def gathered(name: str) -> Column:

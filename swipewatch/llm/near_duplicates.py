@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm.columns import broadcast_if_few, keyed, text_function
 from swipewatch.llm.hamming import SIGNATURE_BYTES, close_buckets
-from swipewatch.llm.shingles import SKETCH, confirm_links, sketch
+from swipewatch.llm.shingles import SKETCH, SKETCH_BYTES, confirm_links, sketch
 from swipewatch.operators.graph import component_leaders
-from swipewatch.operators.hot_keys import KeySplit, salted_join
+from swipewatch.operators.hot_keys import KeySplit
 from swipewatch.operators.ranking import first_per_key
 from swipewatch.sources.folders import materialize
 
@@ -85,7 +85,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _grouped(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Per row its `key` and `n_shingles` and, if it has words, its component's `keeper` key and number of `rows`."""
     rows = keyed(docs)
-    sketch_of = text_function(docs.sparkSession, lambda: partial(sketch, width=likeness.shingle_words), SKETCH)
+    sketcher = partial(sketch, width=likeness.shingle_words)
+    sketch_of = text_function(docs.sparkSession, lambda: sketcher, SKETCH, SKETCH_BYTES)
     weight = F.ceil(F.octet_length("text") / 4096).alias("weight")
     sketches = rows.select("key", weight, sketch_of("text").alias("sketch")).select("key", "weight", "sketch.*")
     sketches = materialize(sketches, "sketches")
@@ -104,9 +105,14 @@ def _grouped(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     led = materialize(_with_leader(nodes, leaders).select("digest", "key", "rows", "leader"), "led")
     components = led.groupBy("leader").agg(_first_key().alias("keeper"), F.sum("rows").alias("rows"))
-    by_set = salted_join(led.select("digest", "leader"), components, ["leader"], ["digest"])
+    by_set = _spread_join(led.select("digest", "leader"), components, "leader", "digest", likeness)
     placed = sketches.select("key", "key.doc_id", "n_shingles", "digest")
-    return salted_join(placed, by_set, ["digest"], ["doc_id"], "left")
+    return _spread_join(placed, by_set, "digest", "doc_id", likeness)
+
+
+def _spread_join(rows: DataFrame, per_key: DataFrame, key: str, salt: str, likeness: Likeness) -> DataFrame:
+    """A left join to one row per key, in which no task gets more of a group than a tile would."""
+    return KeySplit.plan(rows, [key], [salt], likeness.tile_docs).join(rows, per_key, "left")
 
 
 def _with_leader(rows: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -166,5 +172,5 @@ class _Settlement:
         """Add a `part` to rows of `block` and `node`, such that each part of a block is one side of a tile."""
         weighed = materialize(rows.join(self._texts.select("node", "weight"), "node"), "weighed")
         parts = weighed.groupBy("block").agg(F.ceil(F.sum("weight") / self._likeness.tile_docs).alias("parts"))
-        by_block = KeySplit.plan(weighed, ["block"], ["node"], self._likeness.tile_docs)
-        return by_block.join(weighed, parts).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        counted = _spread_join(weighed, parts, "block", "node", self._likeness)
+        return counted.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))

@@ -11,6 +11,7 @@ from swipewatch.llm.batches import ASCII_SPACE, Words, lists, offsets_of, split_
 from swipewatch.llm.hamming import CHUNK_BYTES, CHUNKS, SIGNATURE_BYTES
 
 SKETCH = "n_shingles long, digest binary, signature array<long>"
+SKETCH_BYTES = 1 << 20
 
 # An odd multiplier for each MinHash function, and the golden ratio as one that mixes bits.
 _MULTIPLIERS = np.array([[xxhash.xxh32_intdigest(bytes([n])) | 1] for n in range(SIGNATURE_BYTES)], np.uint32)
