@@ -63,9 +63,11 @@ def test_odd_rows(spark, model):
         assert found_id == doc_id and (0.5 <= score <= 1 if has_letter else (predicted, score) == ("und", 0))
 
 
-def test_all_of_a_very_long_run_without_spaces_counts(spark, model):
-    text = ENGLISH.replace(" ", "") * 2000 + "schön\U0001f600großen" * 100_000
-    assert_same_rows(language.identify(frame(spark, [(1, text)]), model), [(1, "de", 1.0)])
+def test_all_of_a_very_long_run_without_spaces_counts(spark):
+    one, other = "abc", "é\U0001f600x"
+    learned = language.train(frame(spark, [(1, one * 50, "one"), (2, other * 50, "other")]))
+    docs = frame(spark, [(1, one * 20_000 + other * 200_000), (2, other * 20_000 + one * 400_000)])
+    assert_same_rows(language.identify(docs, learned), [(1, "other", 1.0), (2, "one", 1.0)])
 
 
 def test_ties_go_to_the_first_language(spark):

@@ -80,4 +80,6 @@ def test_spans_account_for_all_that_is_removed(spark, corpus):
 def test_of_a_run_of_one_word_only_the_ends_are_left(spark):
     result = cleaned(spark, [(1, "start " + "la " * 5000 + "end"), (2, "la " * 30), (3, "to and fro " * 900)])
     assert re.fullmatch("start( la){1,20} end", result[1].text) and result[1].n_removed == 1
-    assert result[2].text == "" and len(result[3].text.split()) < 20
+    (span,) = result[3].removed
+    ends = result[3].text[: span.start], result[3].text[span.start :]
+    assert result[2].text == "" and all(len(end.split()) < 20 for end in ends)
