@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from swipewatch.llm.batches import SLICE_BYTES, slices
 
 MAX_BROADCAST_KEYS = 500_000
+ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Made = TypeVar("Made")
 
@@ -40,8 +41,11 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 def per_worker(spark: SparkSession, make: Callable[[], Made]) -> Callable[[], Made]:
     """A function that gives tasks the result of `make`, built once in each Python worker.
 
-    All that `make` refers to is broadcast, so it must be of bounded size.
+    All that `make` refers to is broadcast, so it must be of bounded size. Unless the session sets a size
+    for Arrow batches, it is given one that fits a slice: larger batches are held twice for nothing.
     """
+    if spark.conf.get(ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(ARROW_BYTES_SETTING, SLICE_BYTES * 15 // 16)
     holder = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(make)})
 
     def get() -> Made:
