@@ -110,7 +110,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="swipewatch-"))
+    own = Folder(spark, tempfile.mkdtemp(prefix="swipewatch-"))
+    own.remove(at_exit=True)
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 

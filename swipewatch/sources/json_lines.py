@@ -26,7 +26,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     folder = Folder(spark, path)
     _refuse_hidden(folder)
     text = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(path)
-    escaped_name = F.regexp_replace("_metadata.file_path", f"^[^:]+:(//[^/]*)?(/[^/]+){{{folder.depth()}}}/", "")
+    escaped_name = F.regexp_replace("_metadata.file_path", f"^[^:]+:(//[^/]*)?(/[^/]+){{0,{folder.depth()}}}/", "")
     lines = materialize(
         text.select(
             F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),

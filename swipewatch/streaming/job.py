@@ -32,6 +32,7 @@ TRIGGER_SECONDS = 10
 BATCHES_PER_RUN = 10**9
 MAX_BROADCAST_KEYS = 1_000_000
 
+_FINISHED = "finished"
 _MAX_PARTITIONS = 1 << 15
 _QUERY_ID = "sql.streaming.queryId"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -138,6 +139,7 @@ class StreamJob:
 
     def emit_last(self, sink: Sink, rows: DataFrame) -> None:
         """Write rows as the last batch of this run, once its input has ended for good."""
+        (self.checkpoint_folder / _FINISHED).create()
         sink.write(rows, (self._claim_run() + 1) * BATCHES_PER_RUN - 1)
 
     def _claim_run(self) -> int:
@@ -151,6 +153,8 @@ class StreamJob:
         return run
 
     def _run_batch(self, run: int, rows: DataFrame, number: int) -> None:
+        if (self.checkpoint_folder / _FINISHED).exists():
+            raise RuntimeError("this run has reported its last windows; further input needs a new checkpoint")
         # This session is the query's private copy, and the work below is ordinary batch work.
         for name, value in _BATCH_SETTINGS.items():
             rows.sparkSession.conf.set(name, value)

@@ -84,6 +84,7 @@ def test_only_files_of_equal_name_and_content_are_a_second_delivery(spark, tmp_p
     lines = read_lines(spark, str(folder)).withColumn("line_text", F.col("line_text").cast("binary"))
     expected = [("d1/part-0.jsonl", 1, b"a"), ("d1/part-0.jsonl", 2, b"{\r}"), ("d2/part-0.jsonl", 1, b"b\xff")]
     assert_same_rows(lines, expected)
+    assert read_lines(spark, str(folder / "d2" / "part-0.jsonl")).first().file_name == "part-0.jsonl"
     (folder / "d2" / "_b.jsonl").write_text("{}")
     with pytest.raises(HiddenFileError, match="_b.jsonl"):
         read_lines(spark, str(folder))

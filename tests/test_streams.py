@@ -121,6 +121,8 @@ def test_a_pane_waits_for_the_end_of_its_window(spark, payments, output):
     job.finish()
     assert_same_rows(panes().where("transaction_count in (1, 4)"), [(at(0), 2, "LATE", 4), (at(180), 0, "ON_TIME", 1)])
     assert panes().count() == 4
+    with pytest.raises(StreamingQueryException, match="needs a new checkpoint"):
+        payments.deliver(job, (181, 181))
 
 
 def test_alert_versions_are_written_in_order(spark, payments, output):
