@@ -97,6 +97,7 @@ def encode(docs: DataFrame, ranks: str = MULTILINGUAL_RANKS, pattern: str = SPLI
     """Each row's `doc_id` and the token `ids` of its whole text, without special tokens.
 
     Rows are independent: null and repeated ids pass through, and a null or empty text has no ids.
+    Other columns are ignored, and an empty table gives no rows.
 
     Args:
         docs: Documents.

@@ -230,7 +230,7 @@ def prefix_trees(
     Every row is a turn, repeated ones too. Turns are ordered by `turn` with nulls last, then by how role
     and text begin, then by their hash. A null role or text is empty, and the rows without a `conv_id` are
     one conversation. How conversations are divided among trees depends on the partitioning; what each one
-    reads as does not.
+    reads as does not. No text is ever cut, and an empty table gives no trees.
 
     Args:
         turns: Stored rows of `conv_id`, `turn`, `role` and `text`; other columns are ignored.

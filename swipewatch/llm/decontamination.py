@@ -115,7 +115,9 @@ def contamination(
     `window` consecutive words of an item; a shorter item is one window, and one without words has none.
 
     Every row of `docs` gets a result, whatever its id; a null text has no words. Repeated benchmark rows
-    count once, and a null `item_id` is reported as the empty string.
+    count once, and a null `item_id` is reported as the empty string. Texts and items of any length are
+    searched whole, and an empty benchmark matches nothing.
+    Other columns are ignored, and an empty table gives no rows.
 
     Returns:
         `doc_id`; `n_words`; `hits`, the positions of the words inside any occurrence of a window; and

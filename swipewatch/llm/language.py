@@ -167,6 +167,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     likelihoods divided by the root of the number of words, because words are not independent. Ties go
     to the language that sorts first. A null text, one without a letter, and any text under a model
     without languages are `und` with score 0. Null and repeated ids pass through.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", _verdict(docs, model).alias("verdict")).select("doc_id", "verdict.*")
 

@@ -65,7 +65,8 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
 
     A row is kept if its id is that of its component. A null text or one without words is linked with
     nothing. Each row is linked by its own text, whatever its id; a component's id is null only if all
-    its ids are. `docs` should be stored, as they are read twice.
+    its ids are, and repeated rows share one result. Texts of any length are compared whole.
+    Other columns are ignored, and an empty table gives no rows. `docs` should be stored, as they are read twice.
     """
     component = F.coalesce("keeper.doc_id", "key.doc_id")
     kept = component.eqNullSafe(F.col("key.doc_id")).alias("kept")

@@ -53,7 +53,7 @@ def find_pii(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstr
     be discovered, so ordinary words never are. Spans are ordered by start and then as in `KINDS`.
 
     Every row gets a result, whatever its id; a null or empty text has no spans. Repeated rows and
-    mentions add no evidence.
+    mentions add no evidence. Other columns are ignored, and an empty table gives no rows.
 
     Args:
         docs: Documents.

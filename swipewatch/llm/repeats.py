@@ -143,7 +143,8 @@ def remove_repeats(
     Units are compared by their words after NFKC and case folding, without punctuation and spacing.
     Occurrences are ordered by `rank`, then `doc_id` (nulls first in both), then a hash of the text, then
     offset. Rows equal in id and text count as one document and all get its result. A text that loses
-    nothing, such as a null or empty one, is returned as it came.
+    nothing, such as a null or empty one, is returned as it came. Texts of any length are read whole.
+    Other columns are ignored, and an empty table gives no rows.
 
     Args:
         docs: Stored documents; they are read twice.

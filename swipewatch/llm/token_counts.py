@@ -85,6 +85,7 @@ def count_tokens(docs: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataF
 
     No begin or end token is counted; the string of a special token inside a text is one token. Rows are
     independent: null and repeated ids pass through, and a null or empty text counts zero.
+    Other columns are ignored, and an empty table gives no rows.
 
     Args:
         docs: Documents.

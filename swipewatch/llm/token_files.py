@@ -110,7 +110,8 @@ def write_tokens(
     """Encode every whole text, append `end_id`, and write a token folder at `path`, which must not hold one.
 
     Texts are shuffled once and encoded once. Every row is written: a null or empty text is the end id
-    alone, null ids come first, and rows that share an id are ordered by text.
+    alone, null ids come first, and rows that share an id are ordered by text. Other columns are ignored,
+    and an empty table gives a folder that reads as empty.
 
     Args:
         docs: Stored documents; their ids are read twice more to choose the shards.

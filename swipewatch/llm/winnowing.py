@@ -55,7 +55,11 @@ def as_text(marks: Column) -> Column:
 
 
 def fingerprints(docs: DataFrame, k: int = 5, window: int = 8) -> DataFrame:
-    """Each row's `doc_id` and the `fingerprint` of its whole text. Null and repeated ids pass through."""
+    """Each row's `doc_id` and the `fingerprint` of its whole text.
+
+    Rows are independent: null and repeated ids pass through, and a null or empty text has no marks.
+    Other columns are ignored, and an empty table gives no rows.
+    """
     return docs.select("doc_id", fingerprint(F.col("text"), k, window).alias("fingerprint"))
 
 

@@ -1,9 +1,11 @@
 import random
 
+import pytest
+
 import corpus_pipeline
 from swipewatch.llm import byte_bpe
 from swipewatch.llm.tables import read_corpus
-from tests.llm.support import prose, write_tables
+from tests.llm.support import awkward_rows, prose, write_tables
 from tests.support.data import assert_same_rows
 
 
@@ -32,3 +34,19 @@ def test_awkward_and_empty_tables(spark, awkward_corpus, empty_corpus):
     ids = [row.doc_id for row in corpus_pipeline.run(spark, awkward_corpus).select("doc_id").collect()]
     assert sorted(ids) == [5, 6, 7, 8, 10, 11, 51, 51]
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("language_id", [0, 1, 2, 3, 9, None]),
+        ("near_dedup", [50]),
+        ("decontamination", [4, 50, 50, None]),
+        ("pii", []),
+        ("byte_bpe", []),
+    ],
+)
+def test_each_stage_takes_awkward_rows_on_its_own(spark, awkward_corpus, name, dropped):
+    kept = dict(corpus_pipeline.STAGES)[name](spark, read_corpus(spark, awkward_corpus), awkward_corpus)
+    ids = [row.doc_id for row in kept.collect()] + dropped
+    assert_same_rows([(doc_id,) for doc_id in ids], [row[:1] for row in awkward_rows()])
