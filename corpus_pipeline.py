@@ -2,7 +2,7 @@
 
 Each stage is a function of a session, the documents that its predecessor kept, and the folder of tables.
 All but the last return the columns that they were given, whatever else is among them. Null ids and
-labels pass through, and an empty table stays empty.
+labels pass through, texts of any length are read whole, and an empty table stays empty.
 """
 
 from argparse import ArgumentParser
