@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.arrays import bind
 from swipewatch.llm.columns import keyed, whole_text
-from swipewatch.llm.pii_spans import has_known_span, kind_name, known_spans, locate, mask, may_hold_pii, span
+from swipewatch.llm.pii_spans import kind_name, known_spans, locate, mask, may_hold_pii, span
 from swipewatch.operators.hot_keys import KeySplit, salted_join
 from swipewatch.sources.folders import materialize
 
@@ -49,8 +49,9 @@ def find_pii(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstr
     """Each row's `doc_id` and the `spans` of personal data in its whole text: `kind`, `start` and `end`.
 
     Spans of known formats always stay. Every mention of a discovered instance, in any context, adds a
-    span of the kind `identifier`. Only tokens of six or more characters with an at sign or four digits can
-    be discovered, so ordinary words never are. Spans are ordered by start and then as in `KINDS`.
+    span of the kind `identifier`, as does a seed with more digits than its known formats account for.
+    Only tokens of six or more characters with an at sign or four digits can be discovered, so ordinary
+    words never are. Spans are ordered by start and then as in `KINDS`.
 
     Every row gets a result, whatever its id; a null or empty text has no spans. Repeated rows and
     mentions add no evidence. Other columns are ignored, and an empty table gives no rows.
@@ -106,7 +107,7 @@ def _spans(rows: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> Da
     edges = materialize(mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct(), "edges")
     personal = _score_instances(edges, certain.distinct(), bootstrap).select("instance")
 
-    discovered = salted_join(mentions.where("not is_seed"), personal, ["instance"], ["doc_id", "start"])
+    discovered = salted_join(mentions.where("not is_covered"), personal, ["instance"], ["doc_id", "start"])
     added = F.collect_set(span(F.col("start"), "identifier", F.col("end"))).alias("added")
     spans = F.coalesce(F.sort_array(F.concat("known", "added")), "known").alias("spans")
     return examined.join(discovered.groupBy("key").agg(added), "key", "left").select("key", spans)
@@ -133,18 +134,23 @@ def _instance(value: Column) -> Column:
 
 
 def _mentions(text: Column) -> Column:
-    """The identifier-like tokens of a text: `start`, `end`, `instance`, `is_seed` and `patterns`."""
-    tokens = F.filter(locate(text, _TOKEN), lambda token: token["value"].rlike(_IDENTIFIER_LIKE))
-    return F.transform(
-        tokens,
-        lambda token: F.struct(
+    """The identifier-like tokens of a text: `start`, `end`, `instance` and `patterns`.
+
+    A token `is_seed` if it holds a known format, and `is_covered` if nothing identifier-like is left beside that.
+    """
+
+    def describe(token: Column, known: Column) -> Column:
+        return F.struct(
             token["start"].alias("start"),
             token["end"].alias("end"),
             _instance(token["value"]).alias("instance"),
-            has_known_span(token["value"]).alias("is_seed"),
+            (F.size(known) > 0).alias("is_seed"),
+            (~mask(token["value"], known).rlike(_IDENTIFIER_LIKE)).alias("is_covered"),
             _patterns(token["before"], token["after"]).alias("patterns"),
-        ),
-    )
+        )
+
+    tokens = F.filter(locate(text, _TOKEN), lambda token: token["value"].rlike(_IDENTIFIER_LIKE))
+    return F.transform(tokens, lambda token: bind(known_spans(token["value"]), lambda known: describe(token, known)))
 
 
 def _patterns(before: Column, after: Column) -> Column:

@@ -53,6 +53,7 @@ def test_known_formats_equal_plain_patterns_on_dense_and_long_texts(spark):
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(4000)]
     texts += ["7" * 3000, "1 " * 100_000, "x@y" + ".z" * 50_000, "é a@example.com, 10.0.0.1;" * 10_000]
     found = find_pii(frame(spark, [*enumerate(texts), (-1, "a" * 300_000 + " @")]), bootstrap=Bootstrap(iterations=0))
+    found = found.selectExpr("doc_id", "filter(spans, span -> span.kind != 'identifier')")
     assert_same_rows(found.collect(), [*((n, known(text)) for n, text in enumerate(texts)), (-1, [])])
 
 
@@ -76,6 +77,7 @@ def test_redaction_changes_only_the_spans(spark):
     changes = {
         "\ufeff\U0001f600 a@example.com\ufeff, 10.0.0.1.": "\ufeff\U0001f600 <EMAIL>\ufeff, <IP>.",
         "root@10.0.0.1 +1 (202) 555-0100": "<EMAIL> <PHONE>",
+        "from 10.0.0.1 4242424242424242 paid": "from <IP> paid",
         "pay 4242-4242-4242-4242 é": "pay <CARD> é",
     }
     untouched = [*awkward_rows(), (7, "version 2.0", "en", "web", 1)]
