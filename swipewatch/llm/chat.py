@@ -4,10 +4,11 @@ A turn is written `<|im_start|>role\ntext<|im_end|>\n`. The two markers have the
 vocabulary, which no text encodes to. They are also escaped inside roles and texts, so that the decoded
 form is unambiguous too.
 
-Conversations are sorted by the hashes of their turns, which lists the corpus's prefix tree depth-first.
-Range partitioning cuts that list wherever it must, so a first turn or a whole conversation that a large
-share of the corpus has in common is spread over many tasks. Each task streams its part into trees of
-bounded size. Before that, a very long conversation is cut between turns into chapters, so that no task
+Conversations that share their first turn with another are sorted by the hashes of their turns, which
+lists their prefix tree depth-first. Range partitioning cuts that list wherever it must, so a first turn
+or a whole conversation that a large share of the corpus has in common is spread over many tasks. Each
+task streams its part into trees of bounded size. A conversation with an opening of its own has nothing
+to merge with and skips the sort. A very long one is cut between turns into chapters, so that no task
 has to hold it whole.
 """
 
@@ -24,16 +25,16 @@ from pyspark.sql.types import StructType
 
 from swipewatch.llm.batches import SLICE_BYTES
 from swipewatch.llm.byte_bpe import Codec, serialise_model
-from swipewatch.llm.columns import per_worker, whole_text
+from swipewatch.llm.columns import broadcast_if_few, per_worker, whole_text
 from swipewatch.llm.tables import MULTILINGUAL_RANKS, read_ranked_tokens
-from swipewatch.operators.hot_keys import KeySplit, following, running_sum
+from swipewatch.operators.hot_keys import KeySplit, running_sum, salted_join
 from swipewatch.sources.folders import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TREES = (
     "tree_id long, chapter long, token_ids array<int>, position_ids array<long>, loss_mask array<boolean>,"
     " nodes array<struct<start int, end int, parent int, weight int, attends array<struct<start int, end int>>>>,"
-    " conversations array<struct<conv_id long, node int, n_tokens long, is_whole boolean>>"
+    " conversations array<struct<conv_id long, node int, n_tokens long>>"
 )
 CHAPTERS = (
     "conv_id long, chapter long, turns array<struct<role string, text string>>, loss_text string, formatted string"
@@ -75,7 +76,7 @@ class _Tree:
         differ = (depth for depth, (node, (ids, _)) in pairs if not np.array_equal(self._turns[node][0], ids))
         return next(differ, min(len(self._trail), len(turns)))
 
-    def add(self, conv_id: int | None, is_whole: bool, turns: list[tuple], shared: int) -> None:
+    def add(self, conv_id: int | None, turns: list[tuple], shared: int) -> None:
         """Append the turns after the `shared` ones."""
         del self._trail[shared:]
         position = sum(len(ids) for ids, _ in turns[:shared])
@@ -91,7 +92,7 @@ class _Tree:
             self.size, position = end, position + len(ids)
         for node in self._trail:
             self._nodes[node]["weight"] += 1
-        self.conversations.append((conv_id, self._trail[-1], position, is_whole))
+        self.conversations.append((conv_id, self._trail[-1], position))
 
     def row(self) -> dict:
         """The tree as a row of `TREES`."""
@@ -101,6 +102,10 @@ class _Tree:
         return names | tokens | {"nodes": self._nodes, "conversations": self.conversations}
 
 
+def _tree_bytes(tree: dict) -> int:
+    return 4 * len(tree["token_ids"]) + len(tree["conversations"])
+
+
 def _in_groups(rows: Iterable[dict], size_of: Callable[[dict], int]) -> Iterator[list[dict]]:
     """Consecutive rows whose sizes add up to about `SLICE_BYTES`."""
     group, size = [], 0
@@ -139,13 +144,13 @@ def _encoded(batches: Iterable[pa.RecordBatch], codec: Codec, learn_end: bool) -
 def _grown(chapters: Iterable[tuple], max_tokens: int, max_conversations: int) -> Iterator[dict]:
     tree = _Tree(0)
     for row, turns in chapters:
-        shared = 0 if tree.chapter or row["chapter"] else tree.shared_turns(turns)
+        shared = tree.shared_turns(turns)
         added = sum(len(ids) for ids, _ in turns[shared:])
         if not shared or tree.size + added > max_tokens or len(tree.conversations) >= max_conversations:
             if tree.size:
                 yield tree.row()
             tree, shared = _Tree(row["chapter"]), 0
-        tree.add(row["conv_id"], row["is_whole"], turns, shared)
+        tree.add(row["conv_id"], turns, shared)
     if tree.size:
         yield tree.row()
 
@@ -185,31 +190,53 @@ def _map_rows(source: DataFrame, ranks: str, rows_of: Callable, size_of: Callabl
     return source.mapInArrow(apply, layout)
 
 
-def _chapters(turns: DataFrame, chapter_bytes: int) -> DataFrame:
-    """The ordered `turns` and the `bytes` of each `conv_id` and `chapter`, and whether that `is_whole`."""
+def _placed(turns: DataFrame) -> DataFrame:
+    """Each turn's `conversation`, its `place` there, what is `said`, and the `hash` and `bytes` of that."""
     role, text = whole_text("role"), whole_text()
     openings = (F.left(each, F.lit(_SORTED_CHARS)) for each in (role, text))
-    placed = turns.select(
+    return turns.select(
         F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation"),
         F.struct(F.col("turn").isNull(), "turn", *openings, F.xxhash64(role, text)).alias("place"),
         F.struct(role.alias("role"), text.alias("text")).alias("said"),
+        F.xxhash64(role, text).alias("hash"),
         (F.octet_length(role) + F.octet_length(text) + _TURN_OVERHEAD_BYTES).alias("bytes"),
     )
-    split = KeySplit.plan(placed, ["conversation"], ["place"])
-    summed = split.running(placed, bytes_so_far=running_sum("bytes"), next_bytes=following("bytes"))
-    chapter = F.floor((F.col("bytes_so_far") - F.col("bytes")) / chapter_bytes).alias("chapter")
-    chapters = summed.groupBy("conversation", chapter).agg(
-        F.sort_array(F.collect_list(F.struct("place", "said")))["said"].alias("turns"),
-        F.sum("bytes").alias("bytes"),
-        F.bool_or(F.col("next_bytes").isNull()).alias("is_last"),
-    )
-    is_whole = (F.col("is_last") & (F.col("chapter") == 0)).alias("is_whole")
-    return chapters.select("conversation.conv_id", "chapter", "turns", "bytes", is_whole)
+
+
+def _outlines(placed: DataFrame, chapter_bytes: int) -> DataFrame:
+    """Stored rows of each `conversation`, the hash of its `opening` turn, and whether it `is_long`."""
+    opening, is_long = F.min_by("hash", "place").alias("opening"), (F.sum("bytes") > chapter_bytes).alias("is_long")
+    return materialize(placed.groupBy("conversation").agg(opening, is_long), "outlines")
+
+
+def _gathered(placed: DataFrame) -> DataFrame:
+    """The ordered `turns` and the `bytes` of each `conv_id` and `chapter`."""
+    turns = F.sort_array(F.collect_list(F.struct("place", "said")))["said"].alias("turns")
+    chapters = placed.groupBy("conversation", "chapter").agg(turns, F.sum("bytes").alias("bytes"))
+    return chapters.select("conversation.conv_id", "chapter", "turns", "bytes")
+
+
+def _depth_first(placed: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Whole conversations, in such an order that those with the same opening turns follow each other."""
+    common = outlines.groupBy("opening").count().where(F.col("count") > 1)
+    sharing = salted_join(outlines, common, ["opening"], ["conversation"]).select("conversation")
+    sharing, whole = materialize(sharing, "sharing"), placed.withColumn("chapter", F.lit(0).cast("long"))
+    alone, related = (_gathered(whole.join(sharing, "conversation", how)) for how in ("left_anti", "left_semi"))
+    path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
+    listed = related.withColumn("path", path).repartitionByRange("path", "conv_id")
+    return alone.union(listed.sortWithinPartitions("path", "conv_id").drop("path"))
+
+
+def _chapters(placed: DataFrame, split: KeySplit, chapter_bytes: int) -> DataFrame:
+    """Conversations in chapters of about `chapter_bytes`, which are dealt over all tasks."""
+    summed = split.running(placed, bytes_so_far=running_sum("bytes"))
+    numbered = summed.withColumn("chapter", F.floor((F.col("bytes_so_far") - F.col("bytes")) / chapter_bytes))
+    return _gathered(numbered.repartition("conversation", "chapter"))
 
 
 def _continued(trees: DataFrame) -> DataFrame:
-    """The stored trees, with the positions of each later chapter moved past the tokens of the earlier ones."""
-    parts = trees.select("chapter", F.inline("conversations")).where("not is_whole")
+    """Stored trees of one chapter each, with their positions moved past the tokens of the earlier chapters."""
+    parts = trees.select("chapter", F.inline("conversations"))
     before = F.sum("n_tokens").over(Window.partitionBy("conv_id").orderBy("chapter")) - F.col("n_tokens")
     offsets = parts.select(F.struct(F.col("conv_id").alias("tree_id"), "chapter").alias("part"), before.alias("before"))
     later = trees.where("chapter > 0").withColumn("part", F.struct("tree_id", "chapter")).join(offsets, "part")
@@ -233,32 +260,37 @@ def prefix_trees(
     reads as does not. No text is ever cut, and an empty table gives no trees.
 
     Args:
-        turns: Stored rows of `conv_id`, `turn`, `role` and `text`; other columns are ignored.
+        turns: Stored rows of `conv_id`, `turn`, `role` and `text`, read several times; other columns are ignored.
         ranks: A `.tiktoken` file.
         max_tokens: The most tokens in a tree. A longer conversation is not cut but has a tree to itself.
         max_conversations: The most conversations in a tree; further ones begin the next.
         learn_end: Whether the loss also covers the marker that ends an assistant's turn.
-        chapter_bytes: After about so much text a conversation goes on in a further row.
+        chapter_bytes: A conversation of more text is merged with no other, and takes a row for about so much.
 
     Returns:
         `tree_id`, the id of its first conversation. `token_ids`, each turn once in depth-first order.
         `position_ids`, each token's place in its own conversations. `loss_mask`, true on assistants'
         texts. `nodes`, per turn its tokens from `start` to `end`, its `parent`, the number of
         conversations through it as loss `weight`, and the intervals of tokens that it `attends` to
-        causally: its ancestors and itself. `conversations`, each `conv_id` with its last `node`, its
-        `n_tokens` here, and whether it `is_whole`. A `chapter` above 0 continues a single conversation:
-        its positions go on from the earlier chapters, all of whose tokens are its ancestors too.
+        causally: its ancestors and itself. `conversations`, each `conv_id` with its last `node` and its
+        `n_tokens` here. `is_long`, whether the tree is a `chapter` of one conversation over
+        `chapter_bytes`. Its positions then go on from the earlier chapters, all of whose tokens are its
+        ancestors too.
     """
-    path = F.transform("turns", lambda turn: F.xxhash64("chapter", turn["role"], turn["text"]))
-    order = "path", "conv_id", "chapter"
-    routed = _chapters(turns, chapter_bytes).withColumn("path", path).repartitionByRange(*order)
 
-    def trees(batches: Iterable[pa.RecordBatch], codec: Codec) -> Iterator[dict]:
-        return _grown(_encoded(batches, codec, learn_end), max_tokens, max_conversations)
+    def trees(chapters: DataFrame, most_conversations: int) -> DataFrame:
+        def grow(batches: Iterable[pa.RecordBatch], codec: Codec) -> Iterator[dict]:
+            return _grown(_encoded(batches, codec, learn_end), max_tokens, most_conversations)
+
+        return _map_rows(chapters, ranks, grow, _tree_bytes, TREES)
 
-    listed = routed.sortWithinPartitions(*order).drop("path")
-    grown = _map_rows(listed, ranks, trees, lambda tree: 4 * len(tree["token_ids"]) + len(tree["conversations"]), TREES)
-    return _continued(materialize(grown, "trees"))
+    placed = _placed(turns)
+    outlines, split = _outlines(placed, chapter_bytes), KeySplit.plan(placed, ["conversation"], ["place"])
+    marked = split.join(placed, broadcast_if_few(outlines.where("is_long").drop("opening")), "left")
+    whole = _depth_first(marked.where(F.col("is_long").isNull()), outlines.where("not is_long"))
+    cut = _continued(materialize(trees(_chapters(marked.where("is_long"), split, chapter_bytes), 1), "chapters"))
+    merged = trees(whole, max_conversations)
+    return merged.withColumn("is_long", F.lit(False)).union(cut.withColumn("is_long", F.lit(True)))
 
 
 def read_conversations(trees: DataFrame, ranks: str = MULTILINGUAL_RANKS) -> DataFrame:

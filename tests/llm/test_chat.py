@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -88,3 +89,15 @@ def test_a_very_long_conversation_goes_on_in_chapters_with_unbroken_positions(sp
         assert len(positions) > 10 and sum(positions, []) == list(range(positions[-1][-1] + 1))
         chapters = read_conversations(own).where(f"conv_id <=> {conv_id}").orderBy("chapter").collect()
         assert [tuple(turn) for chapter in chapters for turn in chapter.turns] == said
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_shared_unshared_and_long_conversations_side_by_side(spark, setting, broadcast_bytes):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    setting("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    said = {None: ("hi", "yes"), 1: ("hi", "no"), 2: ("hello", "no"), 3: ("hi", "so " * 200), 4: ("hi", "so " * 200)}
+    rows = [(n, turn, ("user", "assistant")[turn], text) for n, own in said.items() for turn, text in enumerate(own)]
+    trees = prefix_trees(frame(spark, rows, "conversations"), chapter_bytes=500)
+    found = {tuple(sorted(str(each.conv_id) for each in tree.conversations)): tree.is_long for tree in trees.collect()}
+    assert found == {("1", "None"): False, ("2",): False, ("3",): True, ("4",): True}
+    assert_reads_back(trees, rows)
