@@ -141,8 +141,9 @@ class WordCache:
     def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all words in order, and where each text begins in them."""
         if self._known.nbytes > self._max_bytes:
-            # Common words are met early.
-            self._known = self._known[: len(self._known) // 4]
+            # Common words are met early. They are copied, as a slice would keep the others' memory alive.
+            early = self._known[: len(self._known) // 4]
+            self._known = early.take(np.arange(len(early)))
         vocabulary = words.vocabulary.cast(pa.binary())
         places = pc.index_in(self._known["word"], vocabulary)
         known = places.drop_null().to_numpy()

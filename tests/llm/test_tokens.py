@@ -151,3 +151,12 @@ def test_a_full_word_cache_keeps_only_the_words_that_it_met_first():
 def test_slices_hold_whole_texts():
     texts = pa.array(["aa", "", "bb", "c" * 9, "d"])
     assert [part.to_pylist() for part in slices(texts, 4)] == [["aa", "", "bb"], ["c" * 9], ["d"]]
+
+
+def test_a_long_lived_word_cache_stays_within_its_memory():
+    limit, before, held = 1 << 20, pa.total_allocated_bytes(), []
+    cache = WordCache(lambda words: words, "uint8", max_bytes=limit)
+    for batch in range(700):
+        cache(cut_before_spaces(pa.array([" ".join(f"{batch:07}{n:08}" for n in range(100))])))
+        held.append(pa.total_allocated_bytes() - before)
+    assert max(held) < 1.25 * limit
