@@ -14,6 +14,7 @@ has to hold it whole.
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import islice, pairwise
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from swipewatch.llm.batches import SLICE_BYTES
+from swipewatch.llm.batches import SLICE_BYTES, unpack
 from swipewatch.llm.byte_bpe import Codec, serialise_model
 from swipewatch.llm.columns import broadcast_if_few, per_worker, whole_text
 from swipewatch.llm.tables import MULTILINGUAL_RANKS, read_ranked_tokens
@@ -155,37 +156,32 @@ def _grown(chapters: Iterable[tuple], max_tokens: int, max_conversations: int) -
         yield tree.row()
 
 
-def _read_back(batches: Iterable[pa.RecordBatch], codec: Codec) -> Iterator[dict]:
-    def texts_of(runs: list[np.ndarray]) -> list[str]:
-        return [part.decode() for part in codec.decode(pa.array(runs, pa.list_(pa.int32()))).to_pylist()]
-
+def _read_back(batches: Iterable[pa.RecordBatch], tokens: pa.Array) -> Iterator[dict]:
+    """The rows of `CHAPTERS` in trees, given the bytes of all `tokens`, of which the last two are the markers."""
     for tree in (tree for batch in batches for tree in batch.to_struct_array()):
-        all_ids, all_mask = (tree[name].values.to_numpy(zero_copy_only=False) for name in ("token_ids", "loss_mask"))
+        ids, mask = (tree[name].values.to_numpy(zero_copy_only=False) for name in ("token_ids", "loss_mask"))
+        is_learned_text = mask & (ids < len(tokens) - 2)
         for conversation in tree["conversations"].as_py():
             attends = tree["nodes"][conversation["node"]]["attends"].as_py()
             seen = np.concatenate([np.arange(interval["start"], interval["end"]) for interval in attends])
-            ids = all_ids[seen]
-            is_text = ids < codec.size
-            markers = np.flatnonzero(~is_text)
-            parts = zip(ids[markers], texts_of([run[1:] for run in np.split(ids, markers[1:])]), strict=True)
-            formatted = "".join((TURN_START if marker == codec.size else TURN_END) + text for marker, text in parts)
-            learned = np.split(ids, np.flatnonzero(np.diff(all_mask[seen] & is_text)) + 1)[1::2]
+            data, offsets = unpack(tokens.take(ids[seen]))
+            formatted = str(data, "utf-8")
+            learned = offsets[np.flatnonzero(np.diff(is_learned_text[seen])) + 1].reshape(-1, 2)
             yield {
                 "conv_id": conversation["conv_id"],
                 "chapter": tree["chapter"].as_py(),
                 "turns": [(_unescape_role(role), unescape(text)) for role, text in _TURN.findall(formatted)],
-                "loss_text": "".join(map(unescape, texts_of(learned))),
+                "loss_text": "".join(unescape(str(data[start:end], "utf-8")) for start, end in learned.tolist()),
                 "formatted": formatted,
             }
 
 
-def _map_rows(source: DataFrame, ranks: str, rows_of: Callable, size_of: Callable, layout: str) -> DataFrame:
-    """`mapInArrow` with a function from batches and a codec to rows."""
-    model = serialise_model(read_ranked_tokens(ranks))
-    codec, schema = per_worker(source.sparkSession, lambda: Codec(model)), to_arrow_schema(StructType.fromDDL(layout))
+def _map_rows(source: DataFrame, make: Callable, rows_of: Callable, size_of: Callable, layout: str) -> DataFrame:
+    """`mapInArrow` with a function from batches, and from what `make` builds once per worker, to rows."""
+    made, schema = per_worker(source.sparkSession, make), to_arrow_schema(StructType.fromDDL(layout))
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pylist(rows, schema) for rows in _in_groups(rows_of(batches, codec()), size_of))
+        return (pa.RecordBatch.from_pylist(rows, schema) for rows in _in_groups(rows_of(batches, made()), size_of))
 
     return source.mapInArrow(apply, layout)
 
@@ -277,12 +273,13 @@ def prefix_trees(
         `chapter_bytes`. Its positions then go on from the earlier chapters, all of whose tokens are its
         ancestors too.
     """
+    make_codec = partial(Codec, serialise_model(read_ranked_tokens(ranks)))
 
     def trees(chapters: DataFrame, most_conversations: int) -> DataFrame:
         def grow(batches: Iterable[pa.RecordBatch], codec: Codec) -> Iterator[dict]:
             return _grown(_encoded(batches, codec, learn_end), max_tokens, most_conversations)
 
-        return _map_rows(chapters, ranks, grow, _tree_bytes, TREES)
+        return _map_rows(chapters, make_codec, grow, _tree_bytes, TREES)
 
     placed = _placed(turns)
     outlines, split = _outlines(placed, chapter_bytes), KeySplit.plan(placed, ["conversation"], ["place"])
@@ -300,4 +297,6 @@ def read_conversations(trees: DataFrame, ranks: str = MULTILINGUAL_RANKS) -> Dat
         `conv_id`, `chapter`, its unescaped `turns`, the unescaped `loss_text` under the mask, and the
         `formatted` text.
     """
-    return _map_rows(trees.drop("position_ids"), ranks, _read_back, lambda row: len(row["formatted"]), CHAPTERS)
+    tokens = pa.array([*read_ranked_tokens(ranks), TURN_START.encode(), TURN_END.encode()], pa.large_binary())
+    needed = trees.select("chapter", "token_ids", "loss_mask", "nodes", "conversations")
+    return _map_rows(needed, lambda: tokens, _read_back, lambda row: len(row["formatted"]), CHAPTERS)
