@@ -1,6 +1,7 @@
 """All chat turns here, including those that forge control strings, are made up for the tests."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -101,3 +102,12 @@ def test_shared_unshared_and_long_conversations_side_by_side(spark, setting, bro
     found = {tuple(sorted(str(each.conv_id) for each in tree.conversations)): tree.is_long for tree in trees.collect()}
     assert found == {("1", "None"): False, ("2",): False, ("3",): True, ("4",): True}
     assert_reads_back(trees, rows)
+
+
+def test_turns_are_gathered_where_a_shuffled_join_has_put_them(spark, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    prefix_trees(frame(spark, branching(), "conversations")).where("not is_long").explain()
+    plan = capsys.readouterr().out
+    assert "ReusedExchange [conversation" in plan
+    assert not re.search(r"hashpartitioning\(conversation#\d+, chapter", plan)
