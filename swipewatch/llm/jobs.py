@@ -22,7 +22,7 @@ from swipewatch.sources.folders import output_path
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the long lines and passages that occur earlier in the corpus, and where they stood."""
+    """Each text without the lines and passages that it repeats from earlier in the corpus, and where they stood."""
     return remove_repeats(read_corpus(spark, data_dir))
 
 

@@ -4,6 +4,9 @@ Texts are cut into units, and each unit is normalised and digested. Of all units
 earliest stays and the others are cut out. Only digests and offsets are grouped; a digest that occurs
 very often is split over several tasks.
 
+A short line may recur by chance, whereas boilerplate recurs in many documents. So the documents that hold
+each short unit are counted, exactly and over the whole corpus, and the shorter it is the more it takes.
+
 A passage pasted into the middle of a line leaves no two lines equal. So besides its own lines, a text is
 also read as if wrapped into short lines that begin where its content says, not where its layout does.
 Those fall on the same words in every copy of a passage.
@@ -24,13 +27,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.llm.batches import ASCII_SPACE, WordCache, encode_words, lists, offsets_of, structs, unpack, word_bounds
-from swipewatch.llm.columns import keyed, text_function, whole_text
+from swipewatch.llm.columns import broadcast_if_few, keyed, text_function, whole_text
 from swipewatch.operators.hot_keys import KeySplit, opening, segment_rows
 from swipewatch.sources.folders import materialize
 
 _MAX_COPIES_PER_TASK = 4096
 _UNIT_PATTERNS = {"line": rb"[^\r\n]+", "paragraph": rb"[^\r\n]+(?:\r?\n[ \t]*+[^\r\n]+)*"}
-_UNITS = "array<struct<high long, low long, start int, end int>>"
+_UNITS = "array<struct<high long, low long, start int, end int, min_docs int>>"
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "kept_doc_id": pa.int64(), "kept_start": pa.int32()})
 _CUT = "text string, removed array<struct<start int, end int, kept_doc_id long, kept_start int>>"
 _NOT_ALPHANUMERIC = regex.compile(r"[^\p{L}\p{M}\p{N}]+")
@@ -44,7 +47,10 @@ def _hash_word(word: bytes) -> bytes:
 
 
 class _UnitDigests:
-    """Gives the units of each text in an Arrow array, with 128-bit digests and offsets in code points."""
+    """Gives the units of each text in an Arrow array, with 128-bit digests and offsets in code points.
+
+    A unit's `min_docs` is the number of documents that must hold it for its later copies to go.
+    """
 
     def __init__(self, pattern: bytes, min_words: int, wrap_words: int | None):
         self._pattern, self._min_words, self._wrap_words = re.compile(pattern), min_words, wrap_words
@@ -61,7 +67,7 @@ class _UnitDigests:
 
         found = [unit.span() for text in pairwise(offsets.tolist()) for unit in self._pattern.finditer(content, *text)]
         spans = np.array(found, np.int64).reshape(-1, 2)
-        spans = spans[np.diff(np.searchsorted(starts, spans)).ravel() >= self._min_words]
+        spans = spans[np.diff(np.searchsorted(starts, spans)).ravel() > 0]
         if self._wrap_words:
             firsts = _wrap(hashes, np.searchsorted(starts, offsets), self._wrap_words)
             spans = np.concatenate([spans, np.column_stack([starts[firsts], ends[firsts + self._wrap_words - 1]])])
@@ -70,24 +76,34 @@ class _UnitDigests:
         chosen = np.unique(ranges[:, 0] << 32 | ranges[:, 1], return_index=True)[1]
         spans, hashed = spans[chosen], hashes.tobytes()
         digests = b"".join([xxhash.xxh3_128_digest(hashed[low:high]) for low, high in (8 * ranges[chosen]).tolist()])
-        spans, digests = _fold_runs(spans, np.frombuffer(digests, np.int64).reshape(-1, 2), offsets)
+        digests, sizes = np.frombuffer(digests, np.int64).reshape(-1, 2), np.diff(ranges[chosen]).ravel()
+        min_docs = np.where(sizes == self._wrap_words, 1, np.ceil(self._min_words / sizes)).astype(np.int32)
+
+        # Other texts decide whether a short unit goes, so it joins no run.
+        is_listed, long = min_docs > 1, np.flatnonzero(min_docs == 1)
+        leaders, run_ends = _runs(spans[long], digests[long], offsets)
+        is_listed[long[leaders]], spans[long[leaders], 1] = True, run_ends
+        spans, (high, low), min_docs = spans[is_listed], digests[is_listed].T, min_docs[is_listed]
 
         text_of = np.searchsorted(offsets, spans[:, 0], "right") - 1
         places = np.column_stack([offsets[text_of], spans])
         origin, start, end = (places - np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), places)).astype(np.int32).T
-        units = structs(high=digests[:, 0], low=digests[:, 1], start=start - origin, end=end - origin)
+        units = structs(high=high, low=low, start=start - origin, end=end - origin, min_docs=min_docs)
         return lists(units, np.searchsorted(text_of, np.arange(len(offsets))))
 
 
-def _fold_runs(spans: np.ndarray, digests: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Make one unit of each run of overlapping ones that repeat something in their own text; they go in any case."""
+def _runs(spans: np.ndarray, digests: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first unit and the end of each run.
+
+    Overlapping units that repeat something in their own text go in any case, and are one run. Any other is its own.
+    """
     named = np.column_stack([digests, np.searchsorted(offsets, spans[:, 0], "right")])
     order = np.argsort(digests[:, 0], kind="stable")
     is_repeat, continues = np.zeros((2, len(spans)), bool)
     is_repeat[order[1:]] = (named[order[1:]] == named[order[:-1]]).all(axis=1)
     continues[1:] = is_repeat[1:] & is_repeat[:-1] & (spans[1:, 0] < spans[:-1, 1])
     firsts = np.flatnonzero(~continues)
-    return np.column_stack([spans[firsts, 0], np.maximum.reduceat(spans[:, 1], firsts)]), digests[firsts]
+    return firsts, np.maximum.reduceat(spans[:, 1], firsts)
 
 
 def _wrap(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
@@ -131,6 +147,13 @@ def _cut_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arra
         yield pa.array(results, pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN)}))
 
 
+def _widespread(short: DataFrame) -> DataFrame:
+    """The stored digests of the units that are in at least their `min_docs` documents."""
+    holders = short.select("high", "low", "min_docs", "doc_id", "text_hash").distinct()
+    counted = holders.groupBy("high", "low", "min_docs").count()
+    return materialize(counted.where(F.col("count") >= F.col("min_docs")).select("high", "low"), "widespread")
+
+
 def remove_repeats(
     docs: DataFrame,
     unit: Literal["line", "paragraph"] = "line",
@@ -141,6 +164,7 @@ def remove_repeats(
     """Cut out every occurrence of a unit but the earliest, within documents as well as across them.
 
     Units are compared by their words after NFKC and case folding, without punctuation and spacing.
+    One without any letter or digit thus reads as blank, and is no repeat by itself.
     Occurrences are ordered by `rank`, then `doc_id` (nulls first in both), then a hash of the text, then
     offset. Rows equal in id and text count as one document and all get its result. A text that loses
     nothing, such as a null or empty one, is returned as it came. Texts of any length are read whole.
@@ -149,7 +173,9 @@ def remove_repeats(
     Args:
         docs: Stored documents; they are read twice.
         unit: Lines, or paragraphs between blank lines.
-        min_words: Shorter units always stay, as they repeat by chance or by right. With 1, all repeats go.
+        min_words: What a unit's words times the number of documents that hold it must reach to rule out chance.
+            With 20, a line of 20 words goes whenever it recurs, one of ten words if two documents hold
+            it, and a single word if 20 do. With 1, all repeats go.
         wrap_words: The length of the wrapped lines, or None for none. Every repeated passage of twice
             as many words is found, and fewer than that many words of it are left at either end.
         rank: An expression over `docs`; the lowest keeps a unit.
@@ -170,7 +196,9 @@ def remove_repeats(
 
     place = F.struct("doc_id", "text_hash", "start")
     by_digest = KeySplit.plan(stored, ["high", "low"], order, min(segment_rows(stored), _MAX_COPIES_PER_TASK))
-    placed = by_digest.running(stored, kept=opening(place))
+    short = stored.where("min_docs > 1")
+    boilerplate = by_digest.join(short, broadcast_if_few(_widespread(short)))
+    placed = by_digest.running(stored.where("min_docs = 1").unionByName(boilerplate), kept=opening(place))
     earliest = F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start")
     repeats = (
         placed.where(F.col("kept") != place)

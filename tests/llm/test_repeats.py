@@ -1,11 +1,13 @@
 import random
 import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from swipewatch.llm import jobs
+from swipewatch.llm import columns, jobs
 from swipewatch.llm.repeats import remove_repeats
-from tests.llm.support import frame, prose, stored_rows
+from tests.llm.support import frame, prose, stored_rows, write_tables
 from tests.support.data import assert_same_rows
 
 
@@ -24,6 +26,44 @@ def test_lines_equal_a_sequential_model_with_hot_lines_split(spark, tiny_segment
     assert_same_rows(result.select("doc_id", "text"), expected)
 
 
+def test_the_job_removes_short_boilerplate_and_leaves_chance_repeats(spark, tmp_path):
+    # The menu and the licence line are made up for the test.
+    bodies = [f"{prose(n, 30)}\n{'yes' if n < 3 else n}\n" for n in range(20)]
+    rows = [(n, f"Menu\n{body}All rights reserved.") for n, body in enumerate(bodies)]
+    result = jobs.repeated_passages(spark, write_tables(tmp_path, documents=rows))
+    assert_same_rows(result.select("doc_id", "text"), [rows[0], *enumerate(bodies[1:], 1)])
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, columns.MAX_BROADCAST_KEYS])
+def test_short_lines_go_by_their_exact_count_of_documents(spark, tiny_segments, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(columns, "MAX_BROADCAST_KEYS", broadcast_keys)
+    rng, lines = random.Random(3), [f"{prose(n, 1 + n % 22)}\n" for n in range(110)]
+    docs = [rng.choices(lines, [1 / (1 + n) for n in range(110)], k=8) for _ in range(60)]
+    counts, seen, expected = Counter(line for own in docs for line in set(own)), set(), []
+    rare = {line for line, count in counts.items() if len(line.split()) * count < 20}
+    for doc_id, own in enumerate(docs):
+        new = [line for line in own if line in rare or (line not in seen and not seen.add(line))]
+        expected.append((doc_id, "".join(new)))
+    result = remove_repeats(frame(spark, list(enumerate(map("".join, docs)))[::-1]), wrap_words=None)
+    assert_same_rows(result.select("doc_id", "text"), expected)
+
+
+def test_equal_rows_count_as_one_document_and_rows_without_an_id_count_too(spark):
+    in_two, in_three = prose(1, 7), prose(2, 7)
+    staying = [(1, f"{in_two}\n{in_two}"), (1, f"{in_two}\n{in_two}"), (2, in_two), (None, in_three)]
+    result = remove_repeats(frame(spark, [*staying, (3, f"{in_three}\na"), (3, f"{in_three}\nb")]))
+    assert_same_rows(result.select("doc_id", "text"), [*staying, (3, "a"), (3, "b")])
+
+
+def test_a_passage_of_rare_short_lines_goes_when_its_own_text_repeats_it(spark):
+    passages = [prose(n, 120, width=1 + n % 5) for n in range(10)]
+    result = cleaned(spark, [(n, f"{passage}\n{passage}") for n, passage in enumerate(passages)])
+    for n, passage in enumerate(passages):
+        (span,) = result[n].removed
+        ends = result[n].text[len(passage) : span.start], result[n].text[span.start :]
+        assert span.start > len(passage) and all(len(end.split()) < 20 for end in ends)
+
+
 def test_units_are_normalised_and_keep_their_offsets(spark):
     rows = [(1, "\U0001f600 x\nThe ﬁrst line\nshort"), (2, "éé\r\n  the FIRST - line! \r\nshort")]
     result = cleaned(spark, rows, min_words=3)
