@@ -77,6 +77,13 @@ class _Tree:
         differ = (depth for depth, (node, (ids, _)) in pairs if not np.array_equal(self._turns[node][0], ids))
         return next(differ, min(len(self._trail), len(turns)))
 
+    def has_room(self, turns: list[tuple], shared: int, max_tokens: int) -> bool:
+        """Whether the turns after the `shared` ones fit."""
+        opening, added = (sum(len(ids) for ids, _ in part) for part in (turns[:shared], turns[shared:]))
+        # Once either is over the limit by itself, keeping them apart cannot meet it and only repeats the opening.
+        exempt = opening if max(self.size, opening + added) > max_tokens else 0
+        return not added or self.size + added - exempt <= max_tokens
+
     def add(self, conv_id: int | None, turns: list[tuple], shared: int) -> None:
         """Append the turns after the `shared` ones."""
         del self._trail[shared:]
@@ -146,8 +153,7 @@ def _grown(chapters: Iterable[tuple], max_tokens: int, max_conversations: int) -
     tree = _Tree(0)
     for row, turns in chapters:
         shared = tree.shared_turns(turns)
-        added = sum(len(ids) for ids, _ in turns[shared:])
-        if not shared or tree.size + added > max_tokens or len(tree.conversations) >= max_conversations:
+        if not shared or not tree.has_room(turns, shared, max_tokens) or len(tree.conversations) >= max_conversations:
             if tree.size:
                 yield tree.row()
             tree, shared = _Tree(row["chapter"]), 0
@@ -258,7 +264,8 @@ def prefix_trees(
     Args:
         turns: Stored rows of `conv_id`, `turn`, `role` and `text`, read several times; other columns are ignored.
         ranks: A `.tiktoken` file.
-        max_tokens: The most tokens in a tree. A longer conversation is not cut but has a tree to itself.
+        max_tokens: The most tokens in a tree. A longer conversation is not cut; in its tree, only the tokens beyond
+            the opening that a newcomer shares count. It never keeps out a conversation that adds no token.
         max_conversations: The most conversations in a tree; further ones begin the next.
         learn_end: Whether the loss also covers the marker that ends an assistant's turn.
         chapter_bytes: A conversation of more text is merged with no other, and takes a row for about so much.

@@ -80,6 +80,26 @@ def test_a_common_opening_is_spread_over_trees_of_bounded_size(spark, setting):
     assert_reads_back(trees, rows)
 
 
+def test_copies_of_a_conversation_over_the_token_limit_share_one_tree(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    said = [("user", "so " * 17_000), ("assistant", "yes")]
+    rows = [(n, turn, *own) for n in range(4) for turn, own in enumerate(said[: n + 1])]
+    trees = prefix_trees(frame(spark, rows, "conversations"))
+    (tree,) = trees.collect()
+    assert len(tree.token_ids) > 16_384 and [node.weight for node in tree.nodes] == [4, 3]
+    assert_reads_back(trees, rows)
+
+
+def test_only_tokens_beyond_an_overlong_opening_count_against_the_limit(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    said = [[("user", "so " * 100), ("assistant", answer)] for answer in "abcdefghijklmnopqrstuvwxyz"]
+    rows = [(n, turn, *own) for n, turns in enumerate(said) for turn, own in enumerate(turns)]
+    trees = prefix_trees(frame(spark, rows, "conversations"), max_tokens=60)
+    beyond = sorted(len(tree.token_ids) - tree.nodes[0].end for tree in trees.collect())
+    assert 50 < beyond[1] <= beyond[-1] <= 60
+    assert_reads_back(trees, rows)
+
+
 def test_a_very_long_conversation_goes_on_in_chapters_with_unbroken_positions(spark, tiny_segments):
     said = [(("user", "assistant")[turn % 2], f"turn {turn % 7}") for turn in range(200)]
     rows = [(conv_id, turn, *own) for conv_id in (None, 1) for turn, own in enumerate(said)]
