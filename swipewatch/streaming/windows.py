@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import millis_between, plus_seconds
@@ -23,7 +23,8 @@ from swipewatch.operators.windows import (
     while_open,
 )
 from swipewatch.settings import Limits
-from swipewatch.sources.outputs import latest_by
+from swipewatch.sources.outputs import TransientTable, latest_by
+from swipewatch.sources.tables import stream_folder
 from swipewatch.streaming import stages
 from swipewatch.streaming.job import MicroBatch, StreamJob, with_earlier
 
@@ -38,7 +39,7 @@ class PaymentStream(StreamJob):
         return stream.select(*stages.PAYMENT_COLUMNS)
 
 
-def in_open_windows(payments: DataFrame, seconds: int, limits: Limits) -> DataFrame:
+def in_open_windows(payments: DataFrame, seconds: int, limits: Limits, slide_seconds: int | None = None) -> DataFrame:
     """The payments of a stream that arrive before their window `closes_at`, for grouping in Spark's state store.
 
     The watermark follows arrivals, so a wrong event clock cannot advance it. Giving its marker to the
@@ -47,7 +48,9 @@ def in_open_windows(payments: DataFrame, seconds: int, limits: Limits) -> DataFr
     timed = payments.withWatermark("arrival_time", f"{limits.state_grace_seconds} seconds")
     marker = timed.schema["arrival_time"].metadata if limits.expiring else {}
     closes_at = closing_time(limits).alias("closes_at", metadata=marker)
-    return while_open(assign_windows(timed, seconds), limits).select("*", closes_at)
+    is_fixed = slide_seconds is None
+    windowed = assign_windows(timed, seconds) if is_fixed else assign_sliding_windows(timed, seconds, slide_seconds)
+    return while_open(windowed, limits).select("*", closes_at)
 
 
 class WindowStatsStream(StreamJob):
@@ -89,21 +92,61 @@ class EarlyAlertStream(PaymentStream):
 
 
 @dataclass(eq=False)
-class SlidingAlertStream(PaymentStream):
-    """Keeps `alerts` current for overlapping windows that start every `slide_seconds`."""
+class _SlidingSums(StreamJob):
+    """A sink that sums deduplicated payments by overlapping window in Spark's state store, and upserts `alerts`."""
 
     slide_seconds: int = 10
 
+    output_mode = "update"
+
     def __post_init__(self) -> None:
         self.alerts = self.upsert_table("alerts", latest_by(*_ALERT))
+        self._payments = TransientTable(self.spark, (self.checkpoint_folder / "payments").path)
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch of payments unless it is there, and run until its alerts are written."""
+        self._payments.write(rows, batch)
+        query = self.start(stream_folder(self.spark, self._payments.folder.path, rows.schema), trigger_seconds=None)
+        query.awaitTermination()
+        self.check_progress(query)
+        self._payments.release(keep=[batch])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        windowed = in_open_windows(stream, self.limits.window_seconds, self.limits, self.slide_seconds)
+        return windowed.groupBy(*WINDOW, "closes_at").agg(
+            F.count("*").alias("transaction_count"),
+            F.sum("amount").alias("amount_sum"),
+            F.size(F.collect_set("country")).alias("country_count"),
+            F.size(F.collect_set("merchant_id")).alias("merchant_count"),
+        )
 
     def process(self, batch: MicroBatch) -> None:
-        windowed = assign_sliding_windows(stages.drop_resends(batch), self.limits.window_seconds, self.slide_seconds)
-        changed = stages.current_stats(stages.open_cells(batch, windowed)).where("changed")
-        alerts = changed.withColumn("alert_type", F.explode(rules_met(self.thresholds)))
+        alerts = batch.rows.withColumn("alert_type", F.explode(rules_met(self.thresholds)))
         batch.emit(self.alerts, alerts.select(*_ALERT, "transaction_count", "amount_sum"))
 
 
+@dataclass(eq=False)
+class SlidingAlertStream(PaymentStream):
+    """Keeps `alerts` current for overlapping windows that start every `slide_seconds`.
+
+    Only deduplication depends on order. What it keeps goes on to a streaming aggregation within the same batch.
+    """
+
+    slide_seconds: int = 10
+
+    def __post_init__(self) -> None:
+        if (self.checkpoint_folder / "stages" / stages.WINDOWS).exists():
+            raise ValueError("this job cannot resume from windows in a state log; rerun it from a new checkpoint")
+        self.alerts = self._sums(self.spark).alerts
+
+    def process(self, batch: MicroBatch) -> None:
+        batch.emit(self._sums(batch.rows.sparkSession), stages.drop_resends(batch))
+
+    def _sums(self, spark: SparkSession) -> _SlidingSums:
+        checkpoint = (self.checkpoint_folder / "sums").path
+        return _SlidingSums(spark, self.output, checkpoint, self.limits, self.thresholds, self.slide_seconds)
+
+
 @dataclass(eq=False)
 class SessionStream(PaymentStream):
     """Groups each card's payments into sessions without pauses of more than `gap_seconds`.

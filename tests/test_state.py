@@ -15,7 +15,7 @@ from swipewatch.streaming.detector import Detector
 from swipewatch.streaming.job import ArrivalOrderError
 from swipewatch.streaming.panes import PaneStream
 from swipewatch.streaming.screening import DedupStream, GateStream
-from swipewatch.streaming.windows import WindowStatsStream
+from swipewatch.streaming.windows import SlidingAlertStream, WindowStatsStream
 from tests.support import model
 from tests.support.data import assert_same_rows, rows_of
 from tests.support.inbox import BURST
@@ -96,6 +96,23 @@ def test_rows_behind_released_state_stop_the_job_until_the_grace_is_raised(spark
     assert job.kept.read().count() == 3
 
 
+def test_sliding_sums_outlast_restarts_and_retries_outside_the_log(spark, payments, output):
+    payments.deliver(SlidingAlertStream(spark, output), *BURST[:3])
+    for name in ("0", ".0.crc"):
+        Path(output, "checkpoint", "commits", name).unlink()
+    job = SlidingAlertStream(spark, output)
+    payments.deliver(job, *BURST[3:], (31, 0, {"event_id": "e0"}))
+    assert_same_rows(job.alerts.read().select("alert_type", "transaction_count"), [("HIGH_FREQUENCY", 6)] * 3)
+    assert (job.checkpoint_folder / "stages").names() == [stages.EVENTS]
+    assert (job.checkpoint_folder / "sums" / "payments").names() == ["batch=1000000001"]
+
+
+def test_sliding_alerts_refuse_a_checkpoint_with_windows_in_the_log(spark, output):
+    Path(output, "checkpoint", "stages", stages.WINDOWS).mkdir(parents=True)
+    with pytest.raises(ValueError, match="new checkpoint"):
+        SlidingAlertStream(spark, output)
+
+
 def test_rows_behind_the_watermark_are_reported(spark, payments, output):
     job = WindowStatsStream(spark, output)
     for clock in (900, 901):
