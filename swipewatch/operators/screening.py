@@ -127,9 +127,8 @@ def sift(
     order: Sequence[str] = ARRIVAL,
 ) -> DataFrame:
     """Add the `mark`, `lag_seconds` and `outcome` to stored or cached valid events; arguments as for `screen`."""
-    gated = apply_gate(events, limits, marks, order).drop("is_fresh")
-    by_event = KeySplit.plan(events, ["event_id"], order)
-    # Hot event ids take a second pass over the gate's result.
-    flagged = flag_duplicates(keep(gated) if by_event.has_cuts else gated, limits, seen, by_event, F.col("too_late"))
+    # Single, repeated and hot event ids each read the gate's result.
+    gated = keep(apply_gate(events, limits, marks, order).drop("is_fresh"))
+    flagged = flag_duplicates(gated, limits, seen, KeySplit.plan(gated, ["event_id"], order), F.col("too_late"))
     outcome = F.when(F.col("too_late"), LATE).when(F.col("is_duplicate"), DUPLICATE).otherwise(PROCESSED)
     return flagged.select(*events.columns, "mark", "lag_seconds", outcome.alias("outcome"))

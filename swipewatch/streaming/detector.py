@@ -102,7 +102,7 @@ class Detector(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         marks, seen = stages.recall_marks(batch), stages.recall_seen(batch)
-        screening = screen(batch.rows, batch.cache, self.limits, marks, seen)
+        screening = screen(batch.rows, batch.store, self.limits, marks, seen)
         stages.save_marks(batch, screening.sifted, marks)
         stages.save_seen(batch, screening.kept(), seen)
 

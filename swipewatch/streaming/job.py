@@ -7,6 +7,7 @@ State lives in one of two places. Aggregates of bounded size that do not depend
 state store, where partial aggregation absorbs hot keys. The other stages would put a hot key's whole
 traffic through one task there, so they run in `foreachBatch` as the batch operators, which split hot
 keys. They look up the keys of a batch in a `StateLog` in the checkpoint, and append what changes.
+State that is much smaller than the batch is cheaper to read and write whole.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -14,6 +15,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,7 +184,9 @@ class MicroBatch:
         self._job = job
         self._output_number = run * BATCHES_PER_RUN + number
         self._cached: list[DataFrame] = []
+        self._stored: list[Folder] = []
         self._recalled: dict[str, DataFrame] = {}
+        self._recalled_whole: set[str] = set()
         self._writes: list[Callable[[], object]] = []
         self.rows = self.cache(rows)
         # Reading every row also commits the state store when all outputs exist already.
@@ -211,6 +215,17 @@ class MicroBatch:
         self._cached.append(rows.persist())
         return rows
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` now into the checkpoint, where they stay until the batch ends.
+
+        Unlike `cache` this cuts their plan off. Spark plans a cached step anew within every later one, and
+        does not share a shuffle of cached rows between the branches of a query.
+        """
+        folder = self._job.checkpoint_folder / "scratch" / uuid4().hex
+        self._stored.append(folder)
+        rows.write.parquet(folder.path)
+        return self.rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
     def touched(self, stored: DataFrame, key: str, own_key: str) -> DataFrame:
         """The `stored` rows whose `key` hashes like the `own_key` of a row of this batch."""
         keys = self.rows.select(F.xxhash64(own_key).alias("_key"))
@@ -220,19 +235,24 @@ class MicroBatch:
     def recall(self, name: str, key: str, due: Column | None = None) -> DataFrame | None:
         """A stage's state for the values of `key` in this batch, and any that is `due`; None in a run's first batch.
 
-        The batch's keys go to the state, so the rest of it is neither shuffled nor rewritten.
+        The batch's keys go to the state, so the rest of it is neither shuffled nor rewritten. A stage that
+        names nothing as `due` gets all of its state if that has at most half as many rows as the batch.
         """
         if not self.number:
             return None
         log = self._job.state(name)
-        if self.size and (behind := log.contents(self.number - 1).clock - self._first) > self._grace:
+        contents = log.contents(self.number - 1)
+        if self.size and (behind := contents.clock - self._first) > self._grace:
             raise ArrivalOrderError(f"micro-batch {self.number} has rows {behind / MICROS:g} s behind the clock")
+        if due is None and 2 * contents.rows <= self.size:
+            self._recalled_whole.add(name)
+            return log.read(self.number - 1)
 
         def pick(state: DataFrame) -> DataFrame:
             touched = self.touched(state, key, key)
             return touched if due is None else touched.where(~due).union(state.where(due))
 
-        self._recalled[name] = self.cache(log.entries(self.number - 1, pick))
+        self._recalled[name] = self.store(log.entries(self.number - 1, pick))
         return self._recalled[name].drop(EXPIRES, SIGN)
 
     def revise(self, name: str, rows: DataFrame, expires_at: Column) -> None:
@@ -240,7 +260,8 @@ class MicroBatch:
         changes = rows.withColumns({EXPIRES: F.unix_micros(expires_at), SIGN: F.lit(1).cast("long")})
         if name in self._recalled:
             changes = changes.unionByName(self._recalled[name].withColumn(SIGN, -F.col(SIGN)))
-        self._writes.append(partial(self._job.state(name).append, changes, self.number, self._clock, self._released))
+        log, is_whole = self._job.state(name), not self.number or name in self._recalled_whole
+        self._writes.append(partial(log.append, changes, self.number, self._clock, self._released, is_whole))
 
     def summary(self, name: str) -> DataFrame | None:
         """A small table as the previous batch left it; None in the first batch of a run."""
@@ -270,9 +291,11 @@ class MicroBatch:
         write_together(self.rows.sparkSession, *self._writes)
 
     def release(self) -> None:
-        """Free the cached rows."""
+        """Free the cached and the stored rows."""
         for rows in reversed(self._cached):
             rows.unpersist()
+        for folder in self._stored:
+            folder.remove()
 
 
 def with_earlier(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:

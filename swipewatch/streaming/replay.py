@@ -29,8 +29,9 @@ Job = TypeVar("Job", bound=StreamJob)
 class Replay:
     """An archive cut into slices of equal size along arrival order, which land in a watched folder one by one.
 
-    The archive is range-partitioned into files of bounded size. A slice is up to one file per core, and
-    no micro-batch is larger than a slice.
+    The archive is range-partitioned into files of bounded size. A slice is up to one such file per core, and
+    no micro-batch is larger than a slice. Where periods cut slices into pieces, the files are smaller
+    accordingly, so that each piece still occupies all cores.
 
     Args:
         rows: The archive, with an `arrival_time` column.
@@ -39,11 +40,15 @@ class Replay:
     """
 
     def __init__(self, rows: DataFrame, period: Column | None = None, min_slices: int = MIN_SLICES) -> None:
-        spark, total = rows.sparkSession, rows.count()
-        self._files = min(spark.sparkContext.defaultParallelism, total // (min_slices * _MIN_FILE_ROWS) + 1)
-        slices = max(min_slices, ceil(total / (self._files * MAX_FILE_ROWS)))
-        ranges = rows.repartitionByRange(slices * self._files, *(name for name in ARRIVAL if name in rows.columns))
-        number = F.floor(F.spark_partition_id() / self._files)
+        spark = rows.sparkSession
+        total, periods = rows.agg(F.count("*"), F.lit(1) if period is None else F.count_distinct(period)).first()
+        most_files = total // (min_slices * _MIN_FILE_ROWS) + 1
+        self._tasks = min(spark.sparkContext.defaultParallelism, most_files)
+        slices = max(min_slices, ceil(total / (self._tasks * MAX_FILE_ROWS)))
+        pieces = slices + max(periods - 1, 0)
+        files = min(self._tasks * ceil(pieces / slices), most_files)
+        ranges = rows.repartitionByRange(slices * files, *(name for name in ARRIVAL if name in rows.columns))
+        number = F.floor(F.spark_partition_id() / files)
         if period is not None:
             number += period.cast("long") * _SLICES_PER_PERIOD
 
@@ -55,7 +60,7 @@ class Replay:
         self._inbox.create()
         self._millis = count(int(1000 * time.time()))
         self.pending = deque(self._waiting.numbers("slice"))
-        self.stream = stream_folder(spark, self._inbox.path, rows.schema, maxFilesPerTrigger=self._files)
+        self.stream = stream_folder(spark, self._inbox.path, rows.schema, maxFilesPerTrigger=files)
 
     @property
     def next_period(self) -> int | None:
@@ -94,7 +99,7 @@ class Replay:
         self._start(job, trigger_seconds=None).awaitTermination()
 
     def _start(self, job: StreamJob, trigger_seconds: int | None) -> StreamingQuery:
-        with unless_set(job.spark, {"spark.sql.shuffle.partitions": str(self._files)}):
+        with unless_set(job.spark, {"spark.sql.shuffle.partitions": str(self._tasks)}):
             return job.start(self.stream, trigger_seconds)
 
 

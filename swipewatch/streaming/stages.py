@@ -36,8 +36,9 @@ def recall_seen(batch: MicroBatch) -> DataFrame | None:
 
 def save_seen(batch: MicroBatch, kept: DataFrame, earlier: DataFrame | None) -> None:
     """Store deduplication's new state for the event ids of the batch."""
-    ids = with_earlier(horizons(kept, batch.limits), earlier).groupBy("event_id")
-    batch.revise(EVENTS, ids.agg(F.max("expires_at").alias("expires_at")), F.col("expires_at"))
+    expires_at = F.col("expires_at")
+    ids = with_earlier(horizons(kept, batch.limits), earlier).where(~batch.releases(expires_at)).groupBy("event_id")
+    batch.revise(EVENTS, ids.agg(F.max(expires_at).alias("expires_at")), expires_at)
 
 
 def flag_resends(batch: MicroBatch) -> DataFrame:

@@ -44,12 +44,19 @@ class Contents(NamedTuple):
         released: State that expires at this time or before is gone.
         batches: Of each batch with live rows: their number, the batch, and when most of them have expired.
         schema: The schema of the stored rows, as JSON.
+        is_whole: Whether the last batch wrote the whole state, so that no row of it is retracted.
     """
 
     clock: int = LONG_AGO
     released: int = LONG_AGO
     batches: tuple = ()
     schema: dict | None = None
+    is_whole: bool = False
+
+    @property
+    def rows(self) -> int:
+        """How many rows are stored, live or not."""
+        return sum(rows for rows, _, _ in self.batches)
 
 
 class StateLog:
@@ -70,9 +77,11 @@ class StateLog:
             return Contents()
         return Contents(**json.loads((self._table.batch_folder(batch) / _CONTENTS).read_text()))
 
-    def append(self, changes: DataFrame, batch: int, clock: int, released: int) -> None:
-        """Store a batch's `changes`, which have the columns `EXPIRES` and `SIGN`, unless they are there."""
+    def append(self, changes: DataFrame, batch: int, clock: int, released: int, is_whole: bool = False) -> None:
+        """Store a batch's `changes`, or its whole state, with `EXPIRES` and `SIGN`, unless they are there."""
         before = self.contents(batch - 1)
+        if is_whole:
+            before = before._replace(batches=())
         clock, released = max(clock, before.clock), max(released, before.released)
         staying = sorted(entry for entry in before.batches if entry[2] > released)
         if len(staying) >= MAX_LIVE_BATCHES:
@@ -85,7 +94,7 @@ class StateLog:
             written = self._spark.read.schema(changes.schema).parquet(path)
             rows, stale_at = written.agg(F.count("*"), F.percentile_approx(EXPIRES, _STALE_SHARE, 100)).first()
             batches = [*staying, [rows, batch, stale_at]] if rows else staying
-            contents = Contents(clock, released, batches, changes.schema.jsonValue())
+            contents = Contents(clock, released, batches, changes.schema.jsonValue(), is_whole)
             (Folder(self._spark, path) / _CONTENTS).write_text(json.dumps(contents._asdict()))
 
         self._table.commit(save, batch)
@@ -98,7 +107,8 @@ class StateLog:
     def read(self, batch: int | None = None) -> DataFrame:
         """The whole state after `batch`, or after the latest one."""
         contents = self.contents(self._table.batches()[-1] if batch is None else batch)
-        return _netted(self._stored(contents)).drop(EXPIRES, SIGN)
+        stored = self._stored(contents)
+        return (stored if contents.is_whole else _netted(stored)).drop(EXPIRES, SIGN)
 
     def size(self, batch: int) -> int:
         """The bytes that the state after `batch` takes up."""

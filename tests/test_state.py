@@ -11,7 +11,7 @@ from swipewatch.jobs.backfill import detect
 from swipewatch.settings import Limits
 from swipewatch.sources.outputs import TransientTable
 from swipewatch.streaming import stages, state
-from swipewatch.streaming.detector import Detector
+from swipewatch.streaming.detector import Detector, Outputs
 from swipewatch.streaming.job import ArrivalOrderError
 from swipewatch.streaming.panes import PaneStream
 from swipewatch.streaming.screening import DedupStream, GateStream
@@ -119,3 +119,25 @@ def test_rows_behind_the_watermark_are_reported(spark, payments, output):
         payments.deliver(job, (clock, clock))
     with pytest.raises(ArrivalOrderError, match="behind the watermark"):
         payments.deliver(job, (30, 30))
+
+
+def test_a_large_batch_replaces_a_small_state_without_retractions(spark, payments, output):
+    job = DedupStream(spark, output)
+    payments.deliver(job, (0, 0), (0, 0))
+    payments.deliver(job, (1, 1, {"event_id": "e0"}), *[(1, 1)] * 9)
+    assert pq.read_table(state_folders(output, stages.EVENTS)[1])[state.SIGN].to_pylist() == [1] * 11
+    payments.deliver(job, (2, 2, {"event_id": "e1"}))
+    assert job.state(stages.EVENTS).read().count() == job.kept.read().count() == 11
+
+
+def test_outputs_read_stored_verdicts_that_go_when_the_batch_ends(spark, messages, output):
+    plans = []
+
+    class PlanSink:
+        def write(self, rows, batch):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    detector = Detector(spark, output, outputs=Outputs(PlanSink(), PlanSink(), PlanSink()))
+    messages.deliver(detector, *BURST)
+    assert len(plans) == 3 and not any("MapInArrow" in plan for plan in plans)
+    assert (detector.checkpoint_folder / "scratch").names() == []

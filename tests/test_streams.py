@@ -6,7 +6,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from swipewatch.functions.clock import day_number
 from swipewatch.settings import Limits
 from swipewatch.streaming import stages
 from swipewatch.streaming.consumer import JournalingConsumer, SessionConsumer
@@ -202,6 +204,13 @@ def test_slices_stay_even_beside_a_stray_arrival_and_bound_the_batches_of_a_run(
     assert len(sizes) == 3 and sum(sizes) == 300 and max(sizes) < 130
 
 
+def test_every_day_of_a_replay_has_files_for_several_cores(spark):
+    rows = spark.range(7 * 86_400).select(F.timestamp_seconds("id").alias("arrival_time"))
+    replay = Replay(rows, day_number("arrival_time"), min_slices=1)
+    files = [len(list(day.glob("*.parquet"))) for day in Path(replay._waiting.path.removeprefix("file:")).glob("s*")]
+    assert len(files) == 7 and min(files) >= min(spark.sparkContext.defaultParallelism, 16) - 1
+
+
 def test_the_consumer_reads_no_more_files_as_it_ages(spark, odd, output):
     consumer, folders = JournalingConsumer(spark, output, compact_every=2), []
 
