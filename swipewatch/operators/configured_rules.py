@@ -1,8 +1,8 @@
 """Alert rules that analysts keep in a table, each with its own metric, window length and threshold."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import DAY
@@ -59,14 +59,38 @@ def assign_rule_windows(payments: DataFrame, lengths: Iterable[int]) -> DataFram
     return assign_windows(repeated, F.col("_length")).drop("_length")
 
 
-def evaluate_on_stats(stats: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row for each usable rule and window of its length in which it fires."""
-    measured = stats.unpivot(list(WINDOW), list(METRICS), "metric", "metric_value")
-    return _firings(measured.withColumn("window_seconds", window_length()), rules)
+def measure_cells(cells: DataFrame, rules: DataFrame, **extra: Column) -> DataFrame:
+    """One row per window and `metric` that a rule tests at its length, with `metric_value` and `extra` aggregates.
+
+    No sets are gathered, so these are plain hash aggregations, and they spread even the busiest window.
+    """
+    (tested,) = rules.agg(F.collect_set(F.struct(*_MEASURE))).first()
+    extras = [aggregate.alias(name) for name, aggregate in extra.items()]
+
+    def is_tested(*metrics: str) -> Column:
+        return window_length().isin(sorted({seconds for seconds, metric in tested if metric in metrics}))
+
+    def by_metric(rows: DataFrame, **values: str) -> DataFrame:
+        named = rows.withColumnsRenamed({column: metric for metric, column in values.items()})
+        stacked = named.unpivot(named.drop(*values).columns, list(values), "metric", "metric_value")
+        return stacked.where(F.greatest(*((F.col("metric") == metric) & is_tested(metric) for metric in values)))
+
+    summed = {"transaction_count": "payments", "amount_sum": "amount"}
+    counted = {"country_count": "country", "merchant_count": "merchant_id"}
+    totals = (F.sum(column).alias(column) for column in summed.values())
+    sums = cells.where(is_tested(*summed)).groupBy(*WINDOW).agg(*totals, *extras)
+    members = by_metric(cells.where(is_tested(*counted)), **counted).groupBy(*WINDOW, "metric")
+    counts = members.agg(F.count_distinct("metric_value").alias("metric_value"), *extras)
+    return by_metric(sums, **summed).unionByName(counts)
+
+
+def evaluate_on_measures(measured: DataFrame, rules: DataFrame, *within: str) -> DataFrame:
+    """One row for each usable rule and window of `measure_cells` in which it fires, `within` these shared columns."""
+    return _firings(measured.withColumn("window_seconds", window_length()), rules, within=within)
 
 
 def evaluate_on_payments(payments: DataFrame, rules: DataFrame, *carried: str) -> DataFrame:
-    """Like `evaluate_on_stats`, but computes only the metrics that are tested, and adds `carried` rule columns."""
+    """Like `evaluate_on_measures`, but straight from payments, and with any `carried` rule columns."""
     wanted = rules.agg(F.collect_set(F.struct(*_MEASURE))).scalar()
     repeated = payments.withColumn("_wanted", wanted).select(*payments.columns, F.inline("_wanted"))
     metric = F.col("metric")
@@ -76,10 +100,11 @@ def evaluate_on_payments(payments: DataFrame, rules: DataFrame, *carried: str) -
     return _firings(groups.agg((F.sum(summed) + F.count_distinct(counted)).alias("metric_value")), rules, *carried)
 
 
-def _firings(measured: DataFrame, rules: DataFrame, *carried: str) -> DataFrame:
+def _firings(measured: DataFrame, rules: DataFrame, *carried: str, within: Sequence[str] = ()) -> DataFrame:
     # Few measures hold all rows, so the rules go to the rows unless there are absurdly many.
     if rules.count() <= MAX_BROADCAST_RULES:
         rules = F.broadcast(rules)
     value, threshold = F.col("metric_value"), F.col("threshold")
-    fired = measured.join(rules, _MEASURE).where((value > threshold) | (F.col("is_inclusive") & (value == threshold)))
+    judged = measured.join(rules, [*_MEASURE, *within])
+    fired = judged.where((value > threshold) | (F.col("is_inclusive") & (value == threshold)))
     return fired.select("rule_id", *WINDOW, "alert_type", value, threshold, *carried)

@@ -11,7 +11,8 @@ from swipewatch.operators.alerts import stamp
 from swipewatch.operators.configured_rules import (
     assign_rule_windows,
     default_settings,
-    evaluate_on_stats,
+    evaluate_on_measures,
+    measure_cells,
     usable_rules,
     window_lengths,
 )
@@ -59,13 +60,15 @@ class ConfiguredDetector(MonitoredDetector):
             windowed = windowed.unionByName(self._earlier_payments(batch, new_lengths).select(*windowed.columns))
         # Only an edit concerns the windows of cards that the batch does not touch.
         is_edit = lengths != earlier_lengths or not edited.isEmpty()
-        cells = stages.open_cells(batch, windowed, F.lit(is_edit), window_length().isin(*lengths))
-        windows = batch.cache(stages.current_stats(cells))
+        cells = stages.open_cells(batch, windowed, F.lit(True) if is_edit else None, window_length().isin(*lengths))
+        measured = measure_cells(cells, rules, changed=F.count("record_id") > 0)
 
-        fired = evaluate_on_stats(windows.where("changed"), rules)
+        # All rules judge the windows that changed, and the edited ones also the other open windows.
+        judges = rules.withColumn("changed", F.lit(True))
         if is_edit:
-            waiting = windows.where(self._is_open(batch) & ~F.col("changed"))
-            fired = fired.unionByName(evaluate_on_stats(waiting, edited))
+            judges = judges.unionByName(edited.withColumn("changed", F.lit(False)))
+        concerned = measured.where(F.col("changed") | self._is_open(batch))
+        fired = batch.store(evaluate_on_measures(concerned, judges, "changed"))
         batch.emit(self.alerts, stamp(fired))
         return fired
 

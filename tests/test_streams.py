@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import day_number
+from swipewatch.operators.configured_rules import assign_rule_windows, measure_cells
+from swipewatch.operators.windows import as_cells, window_length
 from swipewatch.settings import Limits
 from swipewatch.streaming import stages
 from swipewatch.streaming.consumer import JournalingConsumer, SessionConsumer
@@ -93,6 +95,16 @@ def test_a_rule_that_is_switched_off_and_on_counts_every_payment_once(spark, mes
     assert counts == [(1,), (1,), (3,)]
 
 
+def test_windows_are_measured_only_as_the_rules_need_and_without_sets(spark):
+    rows = [made_up.payment(n, at(n), at(n), merchant_id=f"m{n % 2}", amount=7) for n in range(3)]
+    tested = [("amount_sum", 10), ("merchant_count", 60), ("transaction_count", 60)]
+    rules = frame(spark, "rule_settings", [model.Rule(1, "ANY", *each, 1, True, True)._asdict() for each in tested])
+    measured = measure_cells(as_cells(assign_rule_windows(frame(spark, "card_payments", rows), [10, 60])), rules)
+    expected = [("amount_sum", 10, 21), ("merchant_count", 60, 2), ("transaction_count", 60, 3)]
+    assert_same_rows(measured.select("metric", window_length(), "metric_value"), expected)
+    assert "ObjectHashAggregate" not in measured._jdf.queryExecution().executedPlan().toString()
+
+
 def test_gate_sends_every_payment_one_way(spark, payments, output):
     gate = GateStream(spark, output, limits=Limits(late_limit_seconds=10, max_step_seconds=20, card_ttl_seconds=100))
     payments.deliver(gate, (0, 0), (1, 500), (2, 9), (3, 10), (110, 0))
