@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import iso_text
 from swipewatch.functions.rules import Rule, builtin_rules, is_alerting, rules_met
+from swipewatch.operators.prefilter import possibly_among
 from swipewatch.operators.windows import STATISTICS, WINDOW
 from swipewatch.settings import Thresholds
 
 ALERT_COLUMNS = ("alert_id", *WINDOW, "alert_type", *STATISTICS)
 
+_CELLS_PER_WORD = 32
+
 
 def raise_alerts(stats: DataFrame, thresholds: Thresholds = Thresholds(), *carried: str) -> DataFrame:
     """One alert for each row of window statistics and rule that it meets, with any `carried` columns.
@@ -22,6 +25,23 @@ def raise_alerts(stats: DataFrame, thresholds: Thresholds = Thresholds(), *carri
     return typed.withColumn("alert_id", F.concat_ws("|", *WINDOW, "alert_type")).select(*ALERT_COLUMNS, *carried)
 
 
+def suspect_cells(cells: DataFrame, thresholds: Thresholds, size: int) -> DataFrame:
+    """Of about `size` stored or cached cells, the whole windows of which all or a part may meet a rule.
+
+    Most windows hold one ordinary payment. Upper bounds of fixed size rule them out far more cheaply than
+    exact statistics would. Windows that hash alike only raise each other's bounds.
+    """
+    window, country = F.xxhash64(*WINDOW), F.xxhash64("country")
+    bounds = cells.groupBy(window.alias("window_hash")).agg(
+        F.sum("payments").alias("transaction_count"),
+        F.sum(F.greatest("amount", F.lit(0))).alias("amount_sum"),
+        F.when(F.min(country) == F.max(country), 1).otherwise(F.count("*")).alias("country_count"),
+        F.count("*").alias("merchant_count"),
+    )
+    suspects = bounds.where(is_alerting(thresholds)).select("window_hash")
+    return possibly_among(cells, window, suspects, size // _CELLS_PER_WORD)
+
+
 def stamp(alerts: DataFrame) -> DataFrame:
     """Add `generated_at`, the wall-clock time at which the alerts are computed."""
     return alerts.withColumn("generated_at", iso_text(F.current_timestamp(), with_micros=True))

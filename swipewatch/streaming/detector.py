@@ -115,7 +115,7 @@ class Detector(StreamJob):
     def alert(self, batch: MicroBatch, kept: DataFrame) -> DataFrame:
         """Add the batch's kept events to their windows, and emit and return the alerts that are due."""
         if self.timing is Timing.WINDOW_END:
-            alerts = panes.alert_versions(panes.due_panes(batch, kept), self.thresholds)
+            alerts = panes.alert_versions(panes.due_panes(batch, kept, self.thresholds), self.thresholds)
         else:
             cells = stages.open_cells(batch, assign_windows(kept, self.limits.window_seconds))
             alerts = stamp(raise_alerts(stages.current_stats(cells).where("changed"), self.thresholds))

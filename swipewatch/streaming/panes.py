@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.operators.alerts import raise_alerts, stamp
+from swipewatch.operators.alerts import raise_alerts, stamp, suspect_cells
 from swipewatch.operators.hot_keys import following, running_sum
 from swipewatch.operators.messages import encode_alerts
 from swipewatch.operators.windows import (
@@ -33,11 +33,12 @@ _COUNTERS = ("late_count", "unreported")
 _FIGURES = (*STATISTICS, "country_count")
 
 
-def due_panes(batch: MicroBatch, payments: DataFrame) -> DataFrame:
+def due_panes(batch: MicroBatch, payments: DataFrame, thresholds: Thresholds | None = None) -> DataFrame:
     """Add payments to their windows, and give the statistics of the panes that fall due in this batch.
 
     A late pane has the arrival position of its payment, and an on-time pane has none. The on-time pane is
-    due when the clock, or the window's first late payment, shows that the window has ended.
+    due when the clock, or the window's first late payment, shows that the window has ended. Given
+    `thresholds`, windows that cannot meet any of them may be left out.
     """
     windowed = while_open(assign_windows(payments, batch.limits.window_seconds), batch.limits)
     counters = is_late().cast("long").alias("late_count"), (~is_late()).cast("long").alias("unreported")
@@ -47,7 +48,8 @@ def due_panes(batch: MicroBatch, payments: DataFrame) -> DataFrame:
 
     just_came_late = is_late().eqNullSafe(True)
     sums = {f"all_{name}": running_sum(name) for name in _COUNTERS}
-    steps = running_stats(cells, next_is_late=following(just_came_late), **sums)
+    reported = cells if thresholds is None else batch.store(suspect_cells(cells, thresholds, batch.size))
+    steps = running_stats(reported, next_is_late=following(just_came_late), **sums)
     is_news = (F.col("all_unreported") > 0) & ((F.col("all_late_count") == 0) | F.col("record_id").isNotNull())
     due = steps.where(just_came_late | is_news & F.coalesce("next_is_late", has_ended))
     # Until the clock passes a window's end, all its cells stay marked, so that they are recalled together.

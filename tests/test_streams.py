@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import day_number
+from swipewatch.operators.alerts import suspect_cells
 from swipewatch.operators.configured_rules import assign_rule_windows, measure_cells
-from swipewatch.operators.windows import as_cells, window_length
-from swipewatch.settings import Limits
+from swipewatch.operators.windows import as_cells, assign_windows, window_length
+from swipewatch.settings import Limits, Thresholds
 from swipewatch.streaming import stages
 from swipewatch.streaming.consumer import JournalingConsumer, SessionConsumer
 from swipewatch.streaming.detector import Detector, Mode, Outputs, Timing
@@ -208,6 +209,20 @@ def test_the_detector_can_publish_at_the_windows_end_and_after_each_late_payment
     assert [total for _, total in rows_of(counters)] == [0, 8, 0, 0, 8, 3] and len(counters.inputFiles()) == 1
 
 
+def test_only_windows_that_may_alert_at_some_point_are_followed_payment_by_payment(spark):
+    suspects = {
+        "busy": [{}] * 6,
+        "refunded": [{"amount": 6_000_000}, {"amount": -6_000_000}],
+        "abroad": [{"country": "PY"}, {"country": "BR"}],
+        "shopper": [{"merchant_id": f"m{n}"} for n in range(4)],
+    }
+    cards = suspects | {f"quiet{n}": [{}, {}] for n in range(100)}
+    rows = [made_up.payment(0, card_key=card, **each) for card, own in cards.items() for each in own]
+    cells = as_cells(assign_windows(frame(spark, "card_payments", rows)))
+    followed = suspect_cells(cells, Thresholds(), len(rows)).groupBy("card_key").count()
+    assert dict(rows_of(followed)) == {card: len(own) for card, own in suspects.items()}
+
+
 def test_slices_stay_even_beside_a_stray_arrival_and_bound_the_batches_of_a_run(spark, output):
     rows = [{"record_id": n, "arrival_time": at(n or -(10**8)), "msg_value": made_up.payload(n)} for n in range(300)]
     detector = Detector(spark, output, mode=Mode.BOUNDED)
