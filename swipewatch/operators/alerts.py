@@ -25,11 +25,14 @@ def raise_alerts(stats: DataFrame, thresholds: Thresholds = Thresholds(), *carri
     return typed.withColumn("alert_id", F.concat_ws("|", *WINDOW, "alert_type")).select(*ALERT_COLUMNS, *carried)
 
 
-def suspect_cells(cells: DataFrame, thresholds: Thresholds, size: int) -> DataFrame:
+def suspect_cells(
+    cells: DataFrame, thresholds: Thresholds, size: int, incomplete: DataFrame | None = None
+) -> DataFrame:
     """Of about `size` stored or cached cells, the whole windows of which all or a part may meet a rule.
 
     Most windows hold one ordinary payment. Upper bounds of fixed size rule them out far more cheaply than
-    exact statistics would. Windows that hash alike only raise each other's bounds.
+    exact statistics would. Windows that hash alike only raise each other's bounds. The `incomplete`
+    windows, which may have further cells elsewhere, are never ruled out.
     """
     window, country = F.xxhash64(*WINDOW), F.xxhash64("country")
     bounds = cells.groupBy(window.alias("window_hash")).agg(
@@ -39,6 +42,8 @@ def suspect_cells(cells: DataFrame, thresholds: Thresholds, size: int) -> DataFr
         F.count("*").alias("merchant_count"),
     )
     suspects = bounds.where(is_alerting(thresholds)).select("window_hash")
+    if incomplete is not None:
+        suspects = suspects.union(incomplete.select(window))
     return possibly_among(cells, window, suspects, size // _CELLS_PER_WORD)
 
 

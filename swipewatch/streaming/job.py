@@ -202,6 +202,12 @@ class MicroBatch:
         self._grace = self.limits.state_grace_seconds * MICROS
         self._released = self._clock - self._grace if self.limits.expiring else LONG_AGO
 
+    @property
+    def outlasts_windows(self) -> bool:
+        """Whether a window that begins with this batch is released by the end of it."""
+        lifetime = self.limits.window_seconds + self.limits.allowed_lateness_seconds
+        return self._first is not None and self._first + lifetime * MICROS <= self._released
+
     def reached(self, moment: Column) -> Column:
         """Whether the clock has reached `moment` by the end of this batch."""
         return F.unix_micros(moment) <= self._clock

@@ -44,7 +44,7 @@ def save_seen(batch: MicroBatch, kept: DataFrame, earlier: DataFrame | None) ->
 def flag_resends(batch: MicroBatch) -> DataFrame:
     """The batch's payments with `is_duplicate`, judged against earlier batches too."""
     seen = recall_seen(batch)
-    flagged = batch.cache(flag_duplicates(batch.rows, batch.limits, seen))
+    flagged = batch.store(flag_duplicates(batch.rows, batch.limits, seen))
     save_seen(batch, flagged.where(~F.col("is_duplicate")), seen)
     return flagged
 

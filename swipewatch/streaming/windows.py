@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import millis_between, plus_seconds
 from swipewatch.functions.rules import rules_met
-from swipewatch.operators.alerts import first_crossings
+from swipewatch.operators.alerts import first_crossings, suspect_cells
 from swipewatch.operators.sessions import SESSION, join_sessions
 from swipewatch.operators.windows import (
     STATISTICS,
@@ -39,18 +39,21 @@ class PaymentStream(StreamJob):
         return stream.select(*stages.PAYMENT_COLUMNS)
 
 
-def in_open_windows(payments: DataFrame, seconds: int, limits: Limits, slide_seconds: int | None = None) -> DataFrame:
-    """The payments of a stream that arrive before their window `closes_at`, for grouping in Spark's state store.
+def in_open_windows(payments: DataFrame, seconds: int, limits: Limits) -> DataFrame:
+    """The payments of a stream that arrive before their window `closes_at`, for grouping in Spark's state store."""
+    return _until_closed(assign_windows(payments, seconds), limits)
+
+
+def _until_closed(windowed: DataFrame, limits: Limits) -> DataFrame:
+    """Like `in_open_windows`, for payments that have their windows.
 
     The watermark follows arrivals, so a wrong event clock cannot advance it. Giving its marker to the
     closing time makes Spark release a window that is grouped by it when arrivals have passed that time.
     """
-    timed = payments.withWatermark("arrival_time", f"{limits.state_grace_seconds} seconds")
+    timed = windowed.withWatermark("arrival_time", f"{limits.state_grace_seconds} seconds")
     marker = timed.schema["arrival_time"].metadata if limits.expiring else {}
     closes_at = closing_time(limits).alias("closes_at", metadata=marker)
-    is_fixed = slide_seconds is None
-    windowed = assign_windows(timed, seconds) if is_fixed else assign_sliding_windows(timed, seconds, slide_seconds)
-    return while_open(windowed, limits).select("*", closes_at)
+    return while_open(timed, limits).select("*", closes_at)
 
 
 class WindowStatsStream(StreamJob):
@@ -91,11 +94,8 @@ class EarlyAlertStream(PaymentStream):
         batch.emit(self.alerts, crossed.select(*_ALERT, "record_id", "transaction_count", "amount_sum", lead))
 
 
-@dataclass(eq=False)
 class _SlidingSums(StreamJob):
-    """A sink that sums deduplicated payments by overlapping window in Spark's state store, and upserts `alerts`."""
-
-    slide_seconds: int = 10
+    """A sink that sums windowed, deduplicated payments in Spark's state store, and upserts `alerts`."""
 
     output_mode = "update"
 
@@ -111,8 +111,14 @@ class _SlidingSums(StreamJob):
         self.check_progress(query)
         self._payments.release(keep=[batch])
 
+    def held_windows(self) -> DataFrame | None:
+        """The windows whose sums are in the state store; None before the first batch."""
+        if not any(name.isdigit() for name in (self.checkpoint_folder / "commits").names()):
+            return None
+        return self.spark.read.format("statestore").load(self.checkpoint_folder.path).select("key.*").select(*WINDOW)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        windowed = in_open_windows(stream, self.limits.window_seconds, self.limits, self.slide_seconds)
+        windowed = _until_closed(stream, self.limits)
         return windowed.groupBy(*WINDOW, "closes_at").agg(
             F.count("*").alias("transaction_count"),
             F.sum("amount").alias("amount_sum"),
@@ -130,6 +136,7 @@ class SlidingAlertStream(PaymentStream):
     """Keeps `alerts` current for overlapping windows that start every `slide_seconds`.
 
     Only deduplication depends on order. What it keeps goes on to a streaming aggregation within the same batch.
+    That is spared the windows which begin and close within one batch and cannot meet a rule: in a backlog, nearly all.
     """
 
     slide_seconds: int = 10
@@ -140,11 +147,21 @@ class SlidingAlertStream(PaymentStream):
         self.alerts = self._sums(self.spark).alerts
 
     def process(self, batch: MicroBatch) -> None:
-        batch.emit(self._sums(batch.rows.sparkSession), stages.drop_resends(batch))
+        sums = self._sums(batch.rows.sparkSession)
+        payments = stages.drop_resends(batch).drop("record_id", "event_id")
+        windowed = assign_sliding_windows(payments, self.limits.window_seconds, self.slide_seconds)
+        windowed = while_open(windowed, self.limits)
+        batch.emit(sums, self._worth_summing(batch, windowed, sums) if batch.outlasts_windows else windowed)
+
+    def _worth_summing(self, batch: MicroBatch, windowed: DataFrame, sums: _SlidingSums) -> DataFrame:
+        lasting = windowed.where(~batch.releases(closing_time(self.limits))).select(*WINDOW)
+        incomplete = with_earlier(lasting, sums.held_windows())
+        size = batch.size * self.limits.window_seconds // self.slide_seconds
+        return suspect_cells(as_cells(windowed), self.thresholds, size, incomplete).drop("payments")
 
     def _sums(self, spark: SparkSession) -> _SlidingSums:
         checkpoint = (self.checkpoint_folder / "sums").path
-        return _SlidingSums(spark, self.output, checkpoint, self.limits, self.thresholds, self.slide_seconds)
+        return _SlidingSums(spark, self.output, checkpoint, self.limits, self.thresholds)
 
 
 @dataclass(eq=False)

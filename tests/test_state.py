@@ -107,6 +107,19 @@ def test_sliding_sums_outlast_restarts_and_retries_outside_the_log(spark, paymen
     assert (job.checkpoint_folder / "sums" / "payments").names() == ["batch=1000000001"]
 
 
+def test_quiet_windows_of_a_backlog_skip_the_state_store_but_split_bursts_do_not(spark, payments, output):
+    def quiet(start):
+        return [(second, second, {"card_key": f"q{second}"}) for second in range(start, start + 100)]
+
+    job, future = SlidingAlertStream(spark, output), {"card_key": "c2", "country": "BR"}
+    payments.deliver(job, *quiet(-2000), (-1000, 500, future), *BURST[:3])
+    held = spark.read.format("statestore").load((job.checkpoint_folder / "sums").path)
+    assert held.where("key.card_key like 'q%'").count() < 10
+    payments.deliver(job, *BURST[3:], (500, 500, future | {"country": "AR"}), *quiet(2000))
+    expected = [("HIGH_FREQUENCY", 6)] * 3 + [("MULTI_COUNTRY", 2)] * 6
+    assert_same_rows(job.alerts.read().select("alert_type", "transaction_count"), expected)
+
+
 def test_sliding_alerts_refuse_a_checkpoint_with_windows_in_the_log(spark, output):
     Path(output, "checkpoint", "stages", stages.WINDOWS).mkdir(parents=True)
     with pytest.raises(ValueError, match="new checkpoint"):
