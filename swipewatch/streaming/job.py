@@ -10,7 +10,7 @@ keys. They look up the keys of a batch in a `StateLog` in the checkpoint, and ap
 State that is much smaller than the batch is cheaper to read and write whole.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swipewatch.functions.clock import MICROS
 from swipewatch.operators.folds import LONG_AGO
+from swipewatch.operators.prefilter import possibly_among
 from swipewatch.settings import Limits, Thresholds
 from swipewatch.sources.folders import Folder
 from swipewatch.sources.outputs import BatchTable, Sink, UpsertTable, write_together
@@ -35,6 +36,7 @@ BATCHES_PER_RUN = 10**9
 MAX_BROADCAST_KEYS = 1_000_000
 
 _FINISHED = "finished"
+_KEYS_PER_WORD = 4
 _MAX_PARTITIONS = 1 << 15
 _QUERY_ID = "sql.streaming.queryId"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -234,12 +236,12 @@ class MicroBatch:
 
     def touched(self, stored: DataFrame, key: str, own_key: str) -> DataFrame:
         """The `stored` rows whose `key` hashes like the `own_key` of a row of this batch."""
-        keys = self.rows.select(F.xxhash64(own_key).alias("_key"))
-        keys = F.broadcast(keys) if self.size <= MAX_BROADCAST_KEYS else keys.distinct()
-        return stored.join(keys, F.xxhash64(key) == F.col("_key"), "left_semi")
+        return _matching(stored, F.xxhash64(key), self.rows.select(F.xxhash64(own_key)), self.size)
 
-    def recall(self, name: str, key: str, due: Column | None = None) -> DataFrame | None:
-        """A stage's state for the values of `key` in this batch, and any that is `due`; None in a run's first batch.
+    def recall(
+        self, name: str, keys: Sequence[str], due: Column | None = None, own: DataFrame | None = None
+    ) -> DataFrame | None:
+        """A stage's state for the `keys` of this batch or of `own`, and any that is `due`; None in a run's first batch.
 
         The batch's keys go to the state, so the rest of it is neither shuffled nor rewritten. A stage that
         names nothing as `due` gets all of its state if that has at most half as many rows as the batch.
@@ -255,7 +257,8 @@ class MicroBatch:
             return log.read(self.number - 1)
 
         def pick(state: DataFrame) -> DataFrame:
-            touched = self.touched(state, key, key)
+            rows, size = (self.rows, self.size) if own is None else (own, own.count())
+            touched = _matching(state, F.xxhash64(*keys), rows.select(F.xxhash64(*keys)), size)
             return touched if due is None else touched.where(~due).union(state.where(due))
 
         self._recalled[name] = self.store(log.entries(self.number - 1, pick))
@@ -304,6 +307,16 @@ class MicroBatch:
             folder.remove()
 
 
+def _matching(stored: DataFrame, key_hash: Column, hashes: DataFrame, size: int) -> DataFrame:
+    """The `stored` rows whose `key_hash` is among `size` hashes. Few of the others are shuffled, if any."""
+    keys = hashes.toDF("_key")
+    if size <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    else:
+        stored, keys = possibly_among(stored, key_hash, keys, size // _KEYS_PER_WORD), keys.distinct()
+    return stored.join(keys, key_hash == F.col("_key"), "left_semi")
+
+
 def with_earlier(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """`rows` and what earlier batches left, if anything, with nulls where their columns differ."""
     return rows if earlier is None else rows.unionByName(earlier, allowMissingColumns=True)

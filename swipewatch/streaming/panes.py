@@ -44,7 +44,7 @@ def due_panes(batch: MicroBatch, payments: DataFrame, thresholds: Thresholds | N
     counters = is_late().cast("long").alias("late_count"), (~is_late()).cast("long").alias("unreported")
     fresh = as_cells(windowed.select(*WINDOW, *ARRIVAL, "merchant_id", "country", "amount", *counters))
     has_ended, is_waiting = batch.reached(F.col("window_end")), F.col("unreported") > 0
-    cells = with_earlier(fresh, batch.recall(stages.WINDOWS, "card_key", has_ended & is_waiting))
+    cells = with_earlier(fresh, stages.recall_cells(batch, fresh, has_ended & is_waiting))
 
     just_came_late = is_late().eqNullSafe(True)
     sums = {f"all_{name}": running_sum(name) for name in _COUNTERS}

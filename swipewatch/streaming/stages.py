@@ -21,7 +21,7 @@ PAYMENT_COLUMNS = (*ARRIVAL, "event_id", "card_key", "event_time", "merchant_id"
 
 def recall_marks(batch: MicroBatch) -> DataFrame | None:
     """The gate's state for the cards of the batch."""
-    return batch.recall(CARDS, "card_key")
+    return batch.recall(CARDS, ["card_key"])
 
 
 def save_marks(batch: MicroBatch, gated: DataFrame, earlier: DataFrame | None) -> None:
@@ -31,7 +31,7 @@ def save_marks(batch: MicroBatch, gated: DataFrame, earlier: DataFrame | None) -
 
 def recall_seen(batch: MicroBatch) -> DataFrame | None:
     """Deduplication's state for the event ids of the batch."""
-    return batch.recall(EVENTS, "event_id")
+    return batch.recall(EVENTS, ["event_id"])
 
 
 def save_seen(batch: MicroBatch, kept: DataFrame, earlier: DataFrame | None) -> None:
@@ -54,16 +54,26 @@ def drop_resends(batch: MicroBatch) -> DataFrame:
     return flag_resends(batch).where(~F.col("is_duplicate")).drop("is_duplicate")
 
 
+def recall_cells(batch: MicroBatch, fresh: DataFrame, due: Column | None = None) -> DataFrame | None:
+    """At least the earlier cells of the windows of `fresh`, and those that are `due`.
+
+    While windows close a card has few, so they are looked up by card. Otherwise that would fetch its whole past.
+    """
+    if batch.limits.expiring:
+        return batch.recall(WINDOWS, ["card_key"], due)
+    return batch.recall(WINDOWS, WINDOW, due, fresh)
+
+
 def open_cells(
     batch: MicroBatch, windowed: DataFrame, due: Column | None = None, is_wanted: Column | None = None
 ) -> DataFrame:
     """Add payments to the open windows, and store the windows that stay open.
 
-    Returns a cell for each accepted payment, and without an arrival position the earlier cells of the
-    batch's cards and those that are `due`. Of these, windows that fail `is_wanted` are given up.
+    Returns a cell for each accepted payment, and without an arrival position the earlier cells that
+    `recall_cells` gives. Of these, windows that fail `is_wanted` are given up.
     """
     fresh = as_cells(while_open(windowed, batch.limits).select(*WINDOW, *ARRIVAL, "merchant_id", "country", "amount"))
-    cells = with_earlier(fresh, batch.recall(WINDOWS, "card_key", due))
+    cells = with_earlier(fresh, recall_cells(batch, fresh, due))
     if is_wanted is not None:
         cells = cells.where(is_wanted)
     save_cells(batch, cells)

@@ -184,7 +184,7 @@ class SessionStream(PaymentStream):
         fresh = as_cells(instants.select(*SESSION, "record_id", "merchant_id", "country", "amount"))
         over_at = plus_seconds("session_end", self.gap_seconds + max_delay + 1)
         is_over = batch.releases(over_at)
-        spans = with_earlier(fresh, batch.recall(_SESSIONS, "card_key", is_over))
+        spans = with_earlier(fresh, batch.recall(_SESSIONS, ["card_key"], is_over))
         cells = batch.cache(join_sessions(spans, self.gap_seconds, ["record_id", "merchant_id"]))
         batch.revise(_SESSIONS, merge_cells(cells.where(~is_over), SESSION), over_at)
         batch.emit(self.closed, _session_stats(cells.where(is_over)))

@@ -11,7 +11,7 @@ from swipewatch.jobs.backfill import detect
 from swipewatch.settings import Limits
 from swipewatch.sources.outputs import TransientTable
 from swipewatch.streaming import stages, state
-from swipewatch.streaming.detector import Detector, Outputs
+from swipewatch.streaming.detector import Detector, Mode, Outputs
 from swipewatch.streaming.job import ArrivalOrderError
 from swipewatch.streaming.panes import PaneStream
 from swipewatch.streaming.screening import DedupStream, GateStream
@@ -154,3 +154,12 @@ def test_outputs_read_stored_verdicts_that_go_when_the_batch_ends(spark, message
     messages.deliver(detector, *BURST)
     assert len(plans) == 3 and not any("MapInArrow" in plan for plan in plans)
     assert (detector.checkpoint_folder / "scratch").names() == []
+
+
+def test_a_bounded_run_rewrites_only_the_windows_that_it_adds_to(spark, messages, output, monkeypatch):
+    monkeypatch.setattr("swipewatch.streaming.job.MAX_BROADCAST_KEYS", 0)
+    detector = Detector(spark, output, mode=Mode.BOUNDED)
+    messages.deliver(detector, *((second, second) for second in range(-3000, 0, 60)), *BURST[:5])
+    messages.deliver(detector, BURST[5], (31, 0, {"event_id": "e0"}))
+    assert pq.read_table(state_folders(output, stages.WINDOWS)[1]).num_rows == 2
+    assert rows_of(detector.outputs.alerts.read().select("transaction_count")) == [(6,)]
